@@ -39,10 +39,10 @@ class Shop:
         """The sales model, cleaned on the fly: for queries that pass over it once."""
         return Sales.from_tables(self.clean)
 
-    def clean_zone(self) -> CleanZone:
-        """The four sales tables, cleaned and stored: for queries that come back to them."""
+    def clean_zone(self, tables: Iterable[str] = schemas.SALES_TABLES) -> CleanZone:
+        """Tables that are cleaned once and stored: for queries that come back to them."""
         zone = CleanZone(self.spark, scratch_folder(self.spark, "clean"))
-        store_clean_tables(self.raw_tables(schemas.SALES_TABLES), zone, AS_OF)
+        store_clean_tables(self.raw_tables(tables), zone, AS_OF)
         return zone
 
     def order_updates(self) -> DataFrame:

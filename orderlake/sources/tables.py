@@ -19,7 +19,7 @@ Partitions = Collection | None
 _WHOLE_TABLE, _SOME_PARTITIONS, _SETTLED = "table", "partitions", "settled"
 
 
-def id_range(id_column: str, ids_per_range: int = 1 << 20, folders: int = 256) -> Column:
+def id_range(id_column: str, ids_per_range: int = 1 << 24, folders: int = 1_024) -> Column:
     """A partition value shared by neighbouring ids.
 
     Changes to recent ids touch few partitions, and even scattered ids cannot make more than
@@ -77,11 +77,15 @@ class ParquetTable:
             self._rewrite(partitions, lookup(stored, keys, key, "left_anti").unionByName(self._laid_out(incoming)))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match one of the distinct `keys`, wherever they are, and add `rows`."""
+        """Remove the stored rows that match one of the distinct `keys`, and add `rows`.
+
+        Unless the keys include the partition column, all partitions are searched for them.
+        """
         self.recover()
         with cached(keys) as outdated, cached(rows.select(*self.schema.names)) as incoming:
-            leaving = lookup(self.read(), outdated, keys.columns, "left_semi")
-            partitions = self._partitions_of(incoming.unionByName(leaving))
+            located = self.partition_by in keys.columns
+            leaving = outdated if located else lookup(self.read(), outdated, keys.columns, "left_semi")
+            partitions = self._partitions_of(incoming.unionByName(leaving, allowMissingColumns=True))
             kept = lookup(self.read(partitions), outdated, keys.columns, "left_anti")
             self._rewrite(partitions, kept.unionByName(self._laid_out(incoming)))
 
