@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import or_default
+from orderlake.operators.dedup import first_per_key
 from orderlake.operators.joins import lookup
 from orderlake.workspace import materialize
 
@@ -80,3 +81,30 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float
     return nodes.join(scores.select("node", "score"), "node", "left").select(
         "node", or_default("degree", 0).alias("degree"), F.coalesce("score", F.lit(base)).alias("score")
     )
+
+
+def bipartite_communities(links: DataFrame, sweeps: int) -> DataFrame:
+    """The `community` of each node in the first column of `links`, a stored table of distinct pairs.
+
+    Every node of the second column starts as a community of its own. The two sides then take turns:
+    a node joins the community to which it has the most links beyond those expected by chance
+    (Barber and Clark, "Detecting network communities by propagating labels under constraints").
+    The number of communities follows from the data.
+    """
+    left, right = links.columns
+    total = links.count()
+    degrees = {side: links.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in (left, right)}
+    links = materialize(lookup(lookup(links, degrees[left], left), degrees[right], right), "links")
+
+    def choose(side: str, other: str, others: DataFrame) -> DataFrame:
+        volumes = others.groupBy("community").agg(F.sum(f"{other}_degree").alias("volume"))
+        offers = lookup(others.select(other, "community"), volumes, "community")
+        votes = lookup(links, offers, other).groupBy(side, f"{side}_degree", "community", "volume").count()
+        excess = F.col("count") - F.col(f"{side}_degree") * (F.col("volume") / total)
+        best = first_per_key(votes, [side], [excess.desc(), "community"])
+        return materialize(best.select(side, f"{side}_degree", "community"), "communities")
+
+    lefts = choose(left, right, degrees[right].withColumn("community", F.col(right)))
+    for _ in range(sweeps):
+        lefts = choose(left, right, choose(right, left, lefts))
+    return lefts.select(left, "community")

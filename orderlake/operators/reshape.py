@@ -19,14 +19,17 @@ def union_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column `times` says. A huge count is spread over many tasks."""
+def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
+    """Each row as often as its column `times` says, with the copies counted from 1 in `number`.
+
+    A huge count is cut into chunks that different tasks expand.
+    """
     count, start = F.col(times), F.col("_start")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.where(count > 0)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK))))
         .repartition(tasks, *rows.columns, "_start")
-        .withColumn("_copy", F.explode(F.sequence(start, F.least(count, start + (_COPIES_PER_CHUNK - 1)))))
-        .drop(times, "_start", "_copy")
+        .withColumn(number, F.explode(F.sequence(start, F.least(count, start + (_COPIES_PER_CHUNK - 1)))))
+        .drop(times, "_start")
     )

@@ -50,18 +50,22 @@ class Rules:
         return F.coalesce(*(rule.failure() for rule in self.requirements))
 
 
-def _refers_to(name: str) -> Requirement:
-    return Requirement(F.isnotnull(name), "null_reference")
+def require_not_null(name: str, reason: str = "null_reference") -> Requirement:
+    return Requirement(F.isnotnull(name), reason)
 
 
-def _not_after(time: Column, limit: Column) -> Requirement:
-    return Requirement(time <= limit, "future_date", reason_if_null="bad_date")
+def require_positive(name: str, reason: str) -> Requirement:
+    return Requirement(is_positive(name), reason)
+
+
+def require_not_future(time: Column, now: Column) -> Requirement:
+    return Requirement(time <= now, "future_date", reason_if_null="bad_date")
 
 
 def _customer_rules(now: Column) -> Rules:
     signup_date = parse_date("signup_date")
     return Rules(
-        [_not_after(signup_date, F.to_date(now))],
+        [require_not_future(signup_date, F.to_date(now))],
         {
             "first_name": F.trim("first_name"),
             "last_name": F.trim("last_name"),
@@ -75,7 +79,7 @@ def _customer_rules(now: Column) -> Rules:
 
 def _product_rules(_now: Column) -> Rules:
     return Rules(
-        [Requirement(is_positive("price"), "bad_price")],
+        [require_positive("price", "bad_price")],
         {
             "product_name": F.trim("product_name"),
             "category": or_default(F.trim("category"), "Uncategorized"),
@@ -87,7 +91,7 @@ def _product_rules(_now: Column) -> Rules:
 def _order_rules(now: Column) -> Rules:
     order_date = parse_timestamp("order_date")
     return Rules(
-        [_refers_to("customer_id"), _not_after(order_date, now)],
+        [require_not_null("customer_id"), require_not_future(order_date, now)],
         {
             "order_date": order_date,
             "status": code_word("status"),
@@ -99,10 +103,10 @@ def _order_rules(now: Column) -> Rules:
 def _order_item_rules(_now: Column) -> Rules:
     return Rules(
         [
-            _refers_to("order_id"),
-            _refers_to("product_id"),
-            Requirement(F.col("quantity") > 0, "bad_quantity"),
-            Requirement(is_positive("unit_price"), "bad_price"),
+            require_not_null("order_id"),
+            require_not_null("product_id"),
+            require_positive("quantity", "bad_quantity"),
+            require_positive("unit_price", "bad_price"),
         ]
     )
 
@@ -110,7 +114,7 @@ def _order_item_rules(_now: Column) -> Rules:
 def _payment_rules(_now: Column) -> Rules:
     """Money has moved even if its date or amount looks wrong, so neither rejects a payment."""
     return Rules(
-        [_refers_to("order_id")],
+        [require_not_null("order_id")],
         {"payment_status": code_word("payment_status"), "payment_date": parse_timestamp("payment_date")},
     )
 
@@ -175,4 +179,4 @@ def _surplus_rows(rows: DataFrame, key: str) -> DataFrame:
     versions = repeated_versions(rows, key)
     kept = least_per_key(versions, key).withColumn("copies", F.lit(-1))
     surplus = versions.unionByName(kept).groupBy(*rows.columns).agg(F.sum("copies").alias("copies"))
-    return repeat_rows(surplus, "copies")
+    return repeat_rows(surplus, "copies", "copy").drop("copy")

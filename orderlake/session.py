@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OVERRIDE_LOCK = RLock()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that the caller owns."""
@@ -44,15 +47,16 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Override session settings for the length of a block."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    """Override session settings for the length of a short block. Threads take turns."""
+    with _OVERRIDE_LOCK:
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
