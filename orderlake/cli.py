@@ -16,11 +16,13 @@ from orderlake import queries
 from orderlake.jobs import refresh, source
 from orderlake.jobs.full_load import STAGES, FullLoad
 from orderlake.jobs.publish import inventory, publish
+from orderlake.jobs.quarantine import quarantine_rejected_rows
 from orderlake.jobs.transform import transform
 from orderlake.jobs.validate import validate
+from orderlake.operators.reshape import union_labelled
 from orderlake.plans.history import valid_order_updates
 from orderlake.plans.sales import Sales
-from orderlake.schemas import CLEAN_SCHEMAS, ORDER_UPDATES
+from orderlake.schemas import ORDER_UPDATES, SOURCE_TABLES
 from orderlake.session import build_session
 from orderlake.sources.catalog import Warehouse
 from orderlake.sources.database import Database
@@ -41,7 +43,7 @@ def _generate(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Recreate the source tables in a database and load the generated rows."""
-    tables = {name: spark.read.schema(schema).parquet(f"{args.tables}/{name}") for name, schema in CLEAN_SCHEMAS.items()}
+    tables = {name: CleanZone(spark, args.tables).read(name) for name in SOURCE_TABLES}
     for name, stats in source.load_database(tables, _database(spark, args.jdbc_url, args.connections)).items():
         print(f"{name}: {stats.rows} rows")
 
@@ -75,24 +77,29 @@ def _validate(spark: SparkSession, args: Arguments) -> int:
     else:
         read = RawZone(spark, args.source, args.multiline).read
     report = AnalyticsZone(spark, args.analytics).validation_report()
-    return _verdict(validate({name: read(name) for name in CLEAN_SCHEMAS}, _warehouse(spark, args), report, args.as_of))
+    return _verdict(validate({name: read(name) for name in SOURCE_TABLES}, _warehouse(spark, args), report, args.as_of))
 
 
 def _full_load(spark: SparkSession, args: Arguments) -> int:
     """Transform, publish and validate. Repeat it with the same --as-of to resume a load that stopped."""
     raw, analytics = RawZone(spark, args.raw, args.multiline), AnalyticsZone(spark, args.analytics)
-    FullLoad(raw, CleanZone(spark, args.clean), analytics, Warehouse(spark, args.database), args.as_of).run(args.stop_after)
+    load = FullLoad(raw, CleanZone(spark, args.clean), analytics, Warehouse(spark, args.database), args.as_of)
+    load.run(args.stop_after)
     return _verdict(analytics.validation_report().read()) if args.stop_after == "validate" else 0
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Apply the order updates since the last load to the fact table and the daily mart."""
+    """Apply the order updates since the last load to the fact table and all marts."""
     sales, zone = Sales.from_tables(CleanZone(spark, args.clean).read), AnalyticsZone(spark, args.analytics)
     updates = valid_order_updates(spark.read.schema(ORDER_UPDATES).parquet(args.updates), args.as_of)
-    refresh.refresh_fact(zone.table("fact_sales"), sales, updates)
-    days = refresh.refresh_daily(spark, zone.table("daily_sales").path, sales, updates)
-    publish(zone, Warehouse(spark, args.database))
-    _show(days.where("restated").orderBy("year", "month", "day"))
+    refresh.refresh_analytics(zone, Warehouse(spark, args.database), sales, updates)
+
+
+def _quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Store the raw rows that cleaning drops, and count them by table and reason."""
+    raw = RawZone(spark, args.raw, args.multiline).read_all()
+    rejected = union_labelled(quarantine_rejected_rows(spark, raw, args.quarantine, args.as_of), "table_name")
+    _show(rejected.groupBy("table_name", "reason").count().orderBy("table_name", "reason"))
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -123,6 +130,7 @@ _OPTIONS = {
     "--multiline": {"action": "store_true", "help": "quoted values in the raw zone may hold line breaks"},
     "--clean": {"required": True, "help": "root of the clean zone"},
     "--analytics": {"required": True, "help": "root of the analytics zone"},
+    "--quarantine": {"required": True, "help": "folder for the rejected rows"},
     "--database": {"default": "orderlake", "help": "name of the warehouse database"},
     "--updates": {"required": True, "help": "Parquet table of order updates"},
     "--stop-after": {"choices": STAGES, "default": STAGES[-1]},
@@ -143,6 +151,7 @@ _COMMANDS = {
     "validate": (_validate, "--source --connections --multiline --analytics --database --as-of"),
     "full-load": (_full_load, "--raw --multiline --clean --analytics --database --as-of --stop-after"),
     "refresh": (_refresh, "--updates --clean --analytics --database --as-of"),
+    "quarantine": (_quarantine, "--raw --multiline --quarantine --as-of"),
     "sql": (_sql, "statement --analytics --database"),
     "query": (_query, "name --data --out"),
 }

@@ -1,6 +1,6 @@
 """Strict parsing of source dates and times, and calendar buckets. Everything is in UTC."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,3 +53,12 @@ def month_start(time: Column | str) -> Column:
 def month_number(time: Column | str) -> Column:
     """Months since the start of the calendar, so that neighbouring months differ by one."""
     return F.year(time) * 12 + F.month(time)
+
+
+def micros_in(duration: timedelta) -> int:
+    return duration // timedelta(microseconds=1)
+
+
+def slice_start(micros: Column, length: int) -> Column:
+    """The start of the slice that a time falls in, when time is cut into slices of `length` microseconds."""
+    return micros - F.pmod(micros, F.lit(length))

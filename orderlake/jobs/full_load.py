@@ -9,7 +9,9 @@ from orderlake.functions.dates import in_utc
 from orderlake.jobs.publish import publish
 from orderlake.jobs.transform import store_analytics, store_clean_table
 from orderlake.jobs.validate import validate
+from orderlake.plans.sales import Sales
 from orderlake.schemas import SOURCE_TABLES, WAREHOUSE_TABLES
+from orderlake.session import fit_shuffles
 from orderlake.sources.catalog import Warehouse
 from orderlake.sources.raw_zone import RawZone
 from orderlake.sources.zones import AnalyticsZone, CleanZone
@@ -36,6 +38,7 @@ class FullLoad:
 
     def run(self, stop_after: str = STAGES[-1]) -> None:
         """Run the stages in order, up to and including `stop_after`."""
+        fit_shuffles(self.raw.spark, self.raw.size())
         label = f"load-{in_utc(self.as_of):%Y%m%dT%H%M%S%f}-{self.raw.fingerprint()}"
         stages = {
             "clean": lambda: self._clean(label),
@@ -59,7 +62,8 @@ class FullLoad:
     def _build_analytics(self, label: str) -> None:
         tables = [self.analytics.table(name) for name in WAREHOUSE_TABLES]
         if not all(table.is_marked(label) for table in tables):
-            log.info("sales summary: %s", store_analytics(self.clean, self.analytics).asDict())
+            summary = store_analytics(Sales.from_tables(self.clean.read), self.analytics)
+            log.info("sales summary: %s", summary.first().asDict())
             for table in tables:
                 table.mark(label)
 

@@ -1,4 +1,4 @@
-"""Set aside the lines and rows that do not make it into the clean zone, each with its reason."""
+"""Set aside faulty lines and rows, each with its reason."""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.concurrency import run_for_each
-from orderlake.plans import cleaning, diagnostics
+from orderlake.plans import cleaning, diagnostics, quality
 from orderlake.sources.tables import store
 
 
@@ -20,3 +20,8 @@ def quarantine_rejected_rows(
 ) -> dict[str, DataFrame]:
     """Replace each table's folder under `root` with the raw rows that cleaning drops, and return them."""
     return run_for_each(spark, lambda name: store(cleaning.rejected(name, raw[name], as_of), f"{root}/{name}"), raw)
+
+
+def quarantine_violating_rows(fact: DataFrame, path: str, as_of: datetime) -> DataFrame:
+    """Replace the table at `path` with copies of the fact rows that break a rule, and return it."""
+    return store(quality.violating_rows(fact, as_of), path)

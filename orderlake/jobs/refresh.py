@@ -1,18 +1,22 @@
 """Bring stored tables up to date with later order extractions, without rebuilding them.
 
-All three jobs take updates that have passed `plans.history.valid_order_updates`, and running one
+All these jobs take updates that have passed `plans.history.valid_order_updates`, and running one
 again with the same updates changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.jobs.publish import publish
+from orderlake.jobs.transform import store_marts
 from orderlake.operators.joins import lookup
 from orderlake.plans import marts
 from orderlake.plans.history import UPDATE_VERSION, latest_order_updates, updated_orders
 from orderlake.plans.sales import Sales
 from orderlake.schemas import CLEAN_SCHEMAS, FLAG, INT, LONG, TIME, WAREHOUSE_TABLES, schema_of, types_of
+from orderlake.sources.catalog import Warehouse
 from orderlake.sources.tables import ParquetTable, id_range
+from orderlake.sources.zones import AnalyticsZone
 from orderlake.workspace import materialize
 
 VERSIONED_ORDERS = schema_of(**types_of(CLEAN_SCHEMAS["orders"]), extracted_at=TIME, update_id=LONG, id_range=INT)
@@ -50,6 +54,13 @@ def refresh_fact(fact: ParquetTable, sales: Sales, updates: DataFrame) -> None:
     fact.replace_keys(changed.select("order_id"), sales.of_orders(changed).fact())
 
 
+def refresh_analytics(zone: AnalyticsZone, warehouse: Warehouse, sales: Sales, updates: DataFrame) -> None:
+    """Refresh the fact table, derive all marts from it again so that none lags behind, and publish them."""
+    refresh_fact(zone.table("fact_sales"), sales, updates)
+    store_marts(sales, zone)
+    publish(zone, warehouse)
+
+
 def refresh_daily(spark: SparkSession, path: str, sales: Sales, updates: DataFrame) -> DataFrame:
     """Recompute the days that updated orders leave or enter in the daily mart at `path`, and return it.
 

@@ -5,15 +5,18 @@ four-way join runs once, and the loss of an executor never reaches back further
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.concurrency import run_for_each, run_together
 from orderlake.plans import cleaning, marts, quality
-from orderlake.plans.sales import Sales, additive_measures, fact_lines, totals_by_customer, totals_by_product
+from orderlake.plans.sales import Sales, fact_by_customer_and_by_day, fact_by_product
+from orderlake.schemas import MARTS
+from orderlake.session import fit_shuffles
 from orderlake.sources.raw_zone import RawZone
 from orderlake.sources.zones import AnalyticsZone, CleanZone
 from orderlake.workspace import materialize
@@ -34,15 +37,19 @@ def transform(
     spark: SparkSession, raw_root: str, clean_root: str, analytics_root: str, as_of: datetime, multiline: bool = False
 ) -> TransformReport:
     """Rebuild the clean and analytics zones from the raw zone. See `RawZone` for `multiline`."""
-    raw = RawZone(spark, raw_root, multiline).read_all()
-    clean, analytics = CleanZone(spark, clean_root), AnalyticsZone(spark, analytics_root)
+    raw_zone = RawZone(spark, raw_root, multiline)
+    fit_shuffles(spark, raw_zone.size())
+    raw, clean, analytics = raw_zone.read_all(), CleanZone(spark, clean_root), AnalyticsZone(spark, analytics_root)
     store_clean_tables(raw, clean, as_of)
-    audit = quality.cleaning_audit(raw, {name: clean.read(name) for name in raw})
-    counts, summary = run_together(spark, audit.collect, lambda: store_analytics(clean, analytics))
-    report = TransformReport(counts, analytics.read("fact_sales").count(), summary)
+    counts, summary = run_together(
+        spark,
+        lambda: quality.cleaning_audit(raw, {name: clean.read(name) for name in raw}).collect(),
+        lambda: store_analytics(Sales.from_tables(clean.read), analytics),
+    )
+    report = TransformReport(counts, *run_together(spark, analytics.read("fact_sales").count, summary.first))
     for table in report.cleaning:
         log.info("%s: %d raw rows, %d clean, %d dropped", *table)
-    log.info("%d sales lines: %s", report.joined_rows, summary.asDict())
+    log.info("%d sales lines: %s", report.joined_rows, report.summary.asDict())
     return report
 
 
@@ -59,35 +66,40 @@ def store_mart(name: str, rows: DataFrame, zone: AnalyticsZone) -> None:
     zone.table(name).overwrite(marts.in_reading_order(name, rows))
 
 
-def store_analytics(clean: CleanZone, zone: AnalyticsZone) -> Row:
-    """Store the fact table and the seven marts, and return the overall sales summary.
+def store_analytics(sales: Sales, zone: AnalyticsZone, names: Collection[str] = MARTS) -> DataFrame:
+    """Store the fact table and the named marts, and return the overall sales summary."""
+    zone.table("fact_sales").overwrite(sales.fact())
+    return store_marts(sales, zone, names)
 
-    The stored fact is read twice, to total it by order and by product. All marts come from those
-    two much smaller tables.
+
+def store_marts(sales: Sales, zone: AnalyticsZone, names: Collection[str] = MARTS) -> DataFrame:
+    """Rebuild the named marts from the stored fact table, and return the overall sales summary.
+
+    The fact is read twice: by product, and by order on the way to customers and days. All marts come
+    from those two much smaller tables, and `sales` only supplies the names of products and customers.
     """
-    spark = zone.spark
-    sales = Sales.from_tables(clean.read)
-    lines = fact_lines(zone.table("fact_sales").overwrite(sales.fact()).read())
+    spark, fact = zone.spark, zone.read("fact_sales")
 
-    def store(totals: DataFrame, *builders) -> None:
-        run_for_each(spark, lambda build: store_mart(build.__name__, build(totals), zone), builders)
+    def store(**built: DataFrame) -> None:
+        run_for_each(spark, lambda name: store_mart(name, built[name], zone), built.keys() & set(names))
 
     def by_product() -> None:
-        totals = materialize(totals_by_product(lines, sales.products), "product_totals")
-        store(totals, marts.product_sales, marts.sales_by_category)
-
-    def by_customer(orders: DataFrame) -> Row:
-        customers = sales.customers.select("customer_id", "first_name", "last_name", "country")
-        totals = materialize(totals_by_customer(orders, customers), "customer_totals")
-        store(totals, marts.customer_sales, marts.sales_by_country)
-        return marts.sales_summary(totals).first()
-
-    def by_order() -> Row:
-        orders = lines.groupBy("order_id", "customer_id", "order_date").agg(*additive_measures())
-        orders = materialize(orders.drop("order_id"), "order_totals")
-        by_calendar = marts.daily_sales, marts.monthly_sales, marts.yearly_sales
-        summary, _ = run_together(spark, lambda: by_customer(orders), lambda: store(orders, *by_calendar))
-        return summary
+        products = materialize(fact_by_product(fact), "product_totals")
+        named = products.join(sales.products.select("product_id", "product_name"), "product_id")
+        store(product_sales=marts.product_sales(named), sales_by_category=marts.sales_by_category(products))
+
+    def by_order() -> DataFrame:
+        totals = materialize(fact_by_customer_and_by_day(fact), "order_totals")
+        customers, days = totals.where(F.isnotnull("customer_id")), totals.where(F.isnotnull("order_date"))
+        named = customers.join(sales.customers.select("customer_id", "first_name", "last_name"), "customer_id")
+        store(
+            customer_sales=marts.customer_sales(named),
+            sales_by_country=marts.sales_by_country(customers),
+            daily_sales=marts.daily_sales(days),
+            monthly_sales=marts.monthly_sales(days),
+            yearly_sales=marts.yearly_sales(days),
+        )
+        return marts.sales_summary(customers)
 
     summary, _ = run_together(spark, by_order, by_product)
     return summary

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import first_label
 from orderlake.functions.money import line_cents, ratio, sum_cents, to_amount, to_cents
-from orderlake.functions.text import code_word
+from orderlake.functions.text import code_word, or_default
 from orderlake.operators.joins import lookup
 from orderlake.operators.ranking import running_totals
 from orderlake.operators.reshape import union_all
@@ -79,21 +79,26 @@ def _traits() -> dict[str, Column]:
         {"no time": F.isnull("payment_date"), "no order": F.isnull("order_date"), "before the order": seconds < 0}
     )
     return {
-        "size": F.coalesce(odd_amount, _band(F.col("amount"), 2, "under %.2f")),
+        "size": F.coalesce(odd_amount, _worded("under ", _next_power(F.col("amount") + 1, 2))),
         "share_of_order": _share(cents, due),
         "order_paid": _share(F.col("paid"), due),
-        "delay": F.coalesce(odd_time, _band(seconds + 1, 4, "under %.0f seconds")),
+        "delay": F.coalesce(odd_time, _worded("under ", _next_power(seconds + 1, 4), " seconds")),
         "method": code_word("payment_method"),
         "status": F.col("payment_status"),
     }
 
 
-def _band(value: Column, base: int, pattern: str) -> Column:
-    """A positive value's band on a logarithmic scale, named by its upper end."""
-    return F.format_string(pattern, F.pow(float(base), F.floor(F.log(float(base), value)) + 1))
+def _next_power(value: Column, base: float) -> Column:
+    """The upper end of a positive value's band on a logarithmic scale."""
+    return F.pow(float(base), F.floor(F.log(float(base), value)) + 1)
 
 
 def _share(part: Column, whole: Column) -> Column:
     """`part` as a rough percentage of `whole`, with an exact match set apart."""
-    roughly = F.format_string("about %.0f%%", F.rint(ratio(part, whole) * 10) * 10)
-    return F.when(whole.isNull() | (whole == 0) | part.isNull(), "unknown").when(part == whole, "exact").otherwise(roughly)
+    roughly = _worded("about ", F.rint(ratio(part, whole) * 10) * 10, "%")
+    return or_default(F.when((part == whole) & (whole != 0), "exact").otherwise(roughly), "unknown")
+
+
+def _worded(before: str, number: Column, after: str = "") -> Column:
+    digits = F.coalesce(number.try_cast("long").cast("string"), number.cast("string"))
+    return F.concat(F.lit(before), digits, F.lit(after))

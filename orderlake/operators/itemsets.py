@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.text import or_default
 from orderlake.operators.joins import lookup
 from orderlake.operators.reshape import union_all
+from orderlake.session import fixed_task_count
 from orderlake.workspace import materialize
 
 _MAX_SET_ASIDE = 63
@@ -31,7 +32,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int, tile
     occurrences = _item_occurrences(contents, min_baskets, tile_size)
     levels, prefix = [], []
     for size in range(2, max_size + 1):
-        candidates = _extend(materialize(occurrences, "occurrences"), prefix, f"item_{size - 1}")
+        candidates = _extend(occurrences, prefix, f"item_{size - 1}")
         prefix = [*prefix, f"item_{size - 1}"]
         members = [*prefix, "item"]
         frequent = (
@@ -41,7 +42,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int, tile
         )
         if size < max_size:
             frequent = materialize(frequent, "itemsets")
-            occurrences = lookup(candidates, frequent.select(*members), members, "left_semi")
+            occurrences = materialize(lookup(candidates, frequent, members, "left_semi"), "occurrences")
         levels.append(frequent.select(F.sort_array(F.array(*members)).alias("items"), "baskets"))
     return union_all(levels)
 
@@ -72,25 +73,32 @@ def _bit_of(baskets: list) -> Column:
 
 
 def _extend(occurrences: DataFrame, prefix: list[str], grown: str) -> DataFrame:
-    """Join each occurrence of a set to its later siblings. Its own last item moves to column `grown`."""
-    blocks = F.col("blocks")
-    spread = occurrences.withColumn("own", F.pmod(F.xxhash64("item"), blocks)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    )
-    own, other = F.col("own"), F.col("other")
-    earlier = spread.select(
-        "basket",
-        *prefix,
-        (own * blocks + other).alias("tile"),
-        F.col("item").alias(grown),
-        F.col("support").alias("earlier_support"),
-        F.col("in_largest").alias("earlier_in_largest"),
+    """Combine each occurrence of a set with its later siblings. Its own last item moves to column `grown`.
+
+    A basket's items are dealt into blocks of about `tile_size`, and a tile holds one or two blocks,
+    which bounds the list that is gathered for it. Two items meet in exactly one tile.
+    """
+    block, other = F.col("block"), F.col("other")
+    tile = ["basket", *prefix, "low", "high"]
+    tiles = (
+        occurrences.withColumn("block", F.pmod(F.hash("item"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
+        .repartition(fixed_task_count(occurrences.sparkSession), *tile)
+        .groupBy(*tile, "blocks")
+        .agg(F.sort_array(F.collect_list(F.struct("support", "item", "in_largest", "block"))).alias("siblings"))
     )
-    later = spread.select(*occurrences.columns, (other * blocks + own).alias("tile"))
-    rarer, as_rare = F.col("earlier_support") < F.col("support"), F.col("earlier_support") == F.col("support")
     return (
-        earlier.join(later, ["basket", *prefix, "tile"])
-        .where(rarer | (as_rare & (F.col(grown) < F.col("item"))))
-        .withColumn("in_largest", F.col("in_largest").bitwiseAND(F.col("earlier_in_largest")))
-        .select(*occurrences.columns, grown)
+        tiles.select("*", F.posexplode("siblings").alias("position", "earlier"))
+        .withColumn("later", F.explode(F.slice("siblings", F.col("position") + 2, F.size("siblings"))))
+        .where((F.col("low") == F.col("high")) | (F.col("earlier.block") != F.col("later.block")))
+        .select(
+            "basket",
+            "blocks",
+            *prefix,
+            F.col("earlier.item").alias(grown),
+            "later.item",
+            "later.support",
+            F.col("earlier.in_largest").bitwiseAND(F.col("later.in_largest")).alias("in_largest"),
+        )
     )

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import fixed_task_count
+
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -25,11 +27,10 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     A huge count is cut into chunks that different tasks expand.
     """
     count, start = F.col(times), F.col("_start")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.where(count > 0)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK))))
-        .repartition(tasks, *rows.columns, "_start")
+        .repartition(fixed_task_count(rows.sparkSession), *rows.columns, "_start")
         .withColumn(number, F.explode(F.sequence(start, F.least(count, start + (_COPIES_PER_CHUNK - 1)))))
         .drop(times, "_start")
     )

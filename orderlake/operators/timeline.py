@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from orderlake.functions.dates import micros_in, slice_start
 from orderlake.operators.joins import lookup
 
 _MICROS_PER_SLICE = 3_600_000_000
@@ -44,26 +45,25 @@ def as_of_join(rows: DataFrame, changes: DataFrame, key: str, time: str) -> Data
     return sliced.where("_is_row").select(*rows.columns, "_change.*")
 
 
-def with_session_start(rows: DataFrame, key: str, time: str, gap: timedelta, name: str) -> DataFrame:
-    """Add the first time of the row's session: a run of a key's rows at most `gap` apart.
+def in_shared_sessions(rows: DataFrame, key: str, time: str, gap: timedelta, start: str) -> DataFrame:
+    """The rows that are not alone in their session, with the session's first time as `start`.
 
-    Rows in one slice of length `gap` always share a session, so only the slices are put in order.
+    A session is a run of a key's rows at most `gap` apart. Rows in one slice of that length always
+    share a session, so only the slices are put in order.
     """
-    gap_micros = gap // timedelta(microseconds=1)
-    sliced = rows.withColumn("_slice", _slice_start(F.unix_micros(time), gap_micros))
+    sliced = rows.withColumn("_slice", slice_start(F.unix_micros(time), micros_in(gap)))
     in_order = Window.partitionBy(key).orderBy("_slice")
-    continues = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order)) <= gap_micros
+    continues = F.col("_first") <= F.lag("_last").over(in_order) + gap
+    is_continued = F.lead("_first").over(in_order) <= F.col("_last") + gap
     starts = (
         sliced.groupBy(key, "_slice")
-        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.count("*").alias("_rows"))
         .withColumn("_opens_at", F.when(continues, None).otherwise(F.col("_first")))
-        .select(key, "_slice", F.max("_opens_at").over(in_order).alias(name))
+        .withColumn("_is_shared", (F.col("_rows") > 1) | continues | is_continued)
+        .where("_is_shared")
+        .select(key, "_slice", F.max("_opens_at").over(in_order).alias(start))
     )
-    return lookup(sliced, starts, [key, "_slice"]).select(*rows.columns, name)
-
-
-def _slice_start(micros: Column, length: int) -> Column:
-    return micros - F.pmod(micros, F.lit(length))
+    return lookup(sliced, starts, [key, "_slice"]).select(*rows.columns, start)
 
 
 def _with_neighbour(rows: DataFrame, key: str, micros: Column, value: Column | str, name: str) -> DataFrame:
@@ -78,7 +78,7 @@ def _with_neighbour(rows: DataFrame, key: str, micros: Column, value: Column | s
 def _slice(rows: DataFrame, key: str, micros: Column, *tie_breakers: str) -> tuple[DataFrame, WindowSpec, WindowSpec]:
     """The rows with their place in their hour, the window over an hour, and the one across hours."""
     within = Window.partitionBy(key, "_slice").orderBy("_micros", *tie_breakers)
-    sliced = rows.withColumns({"_micros": micros, "_slice": _slice_start(micros, _MICROS_PER_SLICE)}).withColumns(
+    sliced = rows.withColumns({"_micros": micros, "_slice": slice_start(micros, _MICROS_PER_SLICE)}).withColumns(
         {"_position": F.row_number().over(within), "_is_last": F.isnull(F.lead("_micros").over(within))}
     )
     # Inner rows take no part across hours; they stay with their own hour instead of piling up.

@@ -56,7 +56,7 @@ class Baskets:
 
     def _shared(self, min_orders: int) -> DataFrame:
         pairs = frequent_itemsets(self.contents, min_orders, max_size=2)
-        return pairs.select(F.get("items", 0).alias("a"), F.get("items", 1).alias("b"), F.col("baskets").alias("weight"))
+        return pairs.select(F.get("items", 0), F.get("items", 1), "baskets").toDF("a", "b", "weight")
 
     def _count(self) -> Column:
         return self.contents.select(F.count_distinct("basket")).scalar()

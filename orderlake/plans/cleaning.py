@@ -7,7 +7,7 @@ declared once and serve both the clean tables and the account of what was reject
 
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import clamp_non_negative, is_positive
 from orderlake.functions.dates import instant, parse_date, parse_timestamp
-from orderlake.functions.text import code_word, empty_as_null, folded, or_default, place_name
+from orderlake.functions.text import code_word, folded, or_default, place_name
 from orderlake.operators.dedup import least_per_key
 from orderlake.operators.joins import lookup
 from orderlake.operators.reshape import repeat_rows, union_all
-from orderlake.schemas import KEYS, TEXT
+from orderlake.schemas import KEYS
 
 
 @dataclass(frozen=True)
@@ -128,13 +128,14 @@ _RULES = {
 }
 
 
+@lru_cache(maxsize=len(_RULES))
 def rules_for(table: str, as_of: datetime) -> Rules:
     """The rules of a source table. Dates after `as_of` lie in the future."""
     return _RULES[table](instant(as_of))
 
 
 def without_empty_text(raw: DataFrame) -> DataFrame:
-    return raw.withColumns({column.name: empty_as_null(column.name) for column in raw.schema if column.dataType == TEXT})
+    return raw.selectExpr(*(f"nullif({name}, '') AS {name}" if kind == "string" else name for name, kind in raw.dtypes))
 
 
 def survivors(table: str, raw: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import MICROS_PER_DAY, calendar, instant, month_number, month_start
-from orderlake.functions.money import ratio, sum_amount, sum_cents, to_amount, to_cents
+from orderlake.functions.money import ratio, sum_amount, to_amount, to_cents
 from orderlake.functions.text import or_default
 from orderlake.operators.graph import connected_components
 from orderlake.operators.joins import lookup
@@ -49,7 +49,7 @@ def buying_profiles(customer_totals: DataFrame, as_of: datetime) -> DataFrame:
     return customer_totals.select(
         "customer_id",
         F.date_diff(instant(as_of), "last_order_at").alias("recency_days"),
-        "total_orders",
+        F.col("orders").alias("total_orders"),
         to_amount("cents").alias("total_spending"),
     )
 

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructField
 
 from orderlake.functions.conditions import first_label
 from orderlake.functions.draws import Draws
-from orderlake.functions.money import line_cents, sum_amount
+from orderlake.functions.money import line_cents, ratio, sum_amount
 from orderlake.functions.text import is_blank, or_default
+from orderlake.operators.dedup import first_per_key
 from orderlake.operators.joins import lookup
 from orderlake.operators.reshape import union_labelled
 from orderlake.plans import cleaning
@@ -61,6 +62,17 @@ def _first_bad_number(table: str) -> Column:
     return first_label({column.name: is_bad(F.get("fields", index), column) for index, column in numbers})
 
 
+def repeated_lines_by_file(lines: DataFrame) -> DataFrame:
+    """Each landed file with the number and share of its lines that are not the first of their text in the table."""
+    file = ["table_name", "file_name"]
+    sizes = lines.groupBy(*file).agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("line_count"))
+    new_lines = first_per_key(lines, ["line_text", "table_name"], ["landed_at", "file_name"]).groupBy(*file).count()
+    repeated = F.col("line_count") - or_default("count", 0)
+    return sizes.join(new_lines, file, "left").select(
+        *sizes.columns, repeated.alias("repeated_lines"), ratio(repeated, F.col("line_count")).alias("repeated_share")
+    )
+
+
 def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     """The ids, in a table's first column, whose rows disagree, and the columns in which they do."""
     key, *others = raw.columns

@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import MICROS_PER_DAY
 from orderlake.functions.money import sum_amount
 from orderlake.functions.text import empty_as_null, folded, place_name
 from orderlake.operators.dedup import latest_per_key
+from orderlake.operators.joins import lookup
 from orderlake.operators.timeline import as_of_join, with_next, with_previous
 from orderlake.plans.cleaning import rules_for, without_empty_text
 from orderlake.plans.sales import additive_measures
@@ -33,6 +35,23 @@ def updated_orders(orders: DataFrame, valid_updates: DataFrame) -> DataFrame:
     return orders.join(latest, "order_id", "left_anti").unionByName(latest)
 
 
+def status_transitions(orders: DataFrame, valid_updates: DataFrame) -> DataFrame:
+    """How often orders were seen to go from each status to each other, and their mean age by then.
+
+    An order's first update is compared with its stored row. If it has none, `from_status` is null.
+    """
+    age = (F.unix_micros("extracted_at") - F.unix_micros("order_date")) / MICROS_PER_DAY
+    seen = latest_per_key(valid_updates, ["order_id", "extracted_at"], ["update_id"])
+    seen = with_previous(seen, "order_id", "extracted_at", "status", "previous")
+    return (
+        lookup(seen, orders.select("order_id", F.col("status").alias("stored")), "order_id", "left")
+        .withColumn("from_status", F.coalesce("previous", "stored"))
+        .where(~F.col("from_status").eqNullSafe(F.col("status")))
+        .groupBy("from_status", F.col("status").alias("to_status"))
+        .agg(F.count("*").alias("transition_count"), F.avg(age).alias("mean_age_days"))
+    )
+
+
 def customer_states(versions: DataFrame) -> DataFrame:
     """Each customer's normalised email, country and city at every time they were extracted."""
     states = versions.where(F.isnotnull("customer_id")).select(

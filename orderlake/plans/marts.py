@@ -1,7 +1,7 @@
 """The seven sales marts and the overall summary.
 
 Each takes one of the pre-aggregated views of `Sales`. An order has one date and one customer, so
-on `order_totals` a plain row count is the exact number of distinct orders.
+once lines are merged by order, its count of `orders` adds up to the exact number of distinct ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,25 +15,26 @@ from orderlake.schemas import WAREHOUSE_TABLES
 DAY = ("year", "month", "day")
 
 
-def period_measures(orders: Column) -> list[Column]:
-    """The measures of a calendar mart, given the aggregate that counts a period's orders."""
-    return [orders.alias("total_orders"), F.sum("quantity").alias("total_quantity"), sum_amount().alias("total_sales")]
-
-
-def day_measures(orders: Column) -> list[Column]:
-    return [*period_measures(orders), mean_amount(F.sum("cents"), orders).alias("average_order_value")]
-
-
 def daily_sales(order_totals: DataFrame) -> DataFrame:
-    return order_totals.groupBy(*calendar("order_date", *DAY)).agg(*day_measures(F.count("*")))
+    average = mean_amount(F.sum("cents"), F.sum("orders")).alias("average_order_value")
+    return _sales_by_period(order_totals, DAY, average)
 
 
 def monthly_sales(order_totals: DataFrame) -> DataFrame:
-    return order_totals.groupBy(*calendar("order_date", "year", "month")).agg(*period_measures(F.count("*")))
+    return _sales_by_period(order_totals, ("year", "month"))
 
 
 def yearly_sales(order_totals: DataFrame) -> DataFrame:
-    return order_totals.groupBy(*calendar("order_date", "year")).agg(*period_measures(F.count("*")))
+    return _sales_by_period(order_totals, ("year",))
+
+
+def _sales_by_period(totals: DataFrame, period: tuple[str, ...], *extras: Column) -> DataFrame:
+    return totals.groupBy(*calendar("order_date", *period)).agg(
+        F.sum("orders").alias("total_orders"),
+        F.sum("quantity").alias("total_quantity"),
+        sum_amount().alias("total_sales"),
+        *extras,
+    )
 
 
 def sales_by_country(customer_totals: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def customer_sales(customer_totals: DataFrame) -> DataFrame:
         "customer_id",
         full_name("first_name", "last_name").alias("customer_name"),
         "country",
-        "total_orders",
+        F.col("orders").alias("total_orders"),
         F.col("quantity").alias("total_quantity"),
         to_amount("cents").alias("total_spending"),
     )
@@ -71,7 +72,7 @@ def product_sales(product_totals: DataFrame) -> DataFrame:
 
 def sales_summary(customer_totals: DataFrame) -> DataFrame:
     """One row of overall figures. Without sales the counts are zero and the rest is null."""
-    orders = or_default(F.sum("total_orders"), 0)
+    orders = or_default(F.sum("orders"), 0)
     return customer_totals.agg(
         to_amount(F.sum("cents")).alias("total_sales"),
         F.sum("quantity").alias("total_quantity_sold"),

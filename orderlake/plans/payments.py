@@ -1,12 +1,14 @@
-"""Payment reports: money collected by method, and payments set against what orders cost."""
+"""Payment reports: money collected by method, failed attempts, and payments set against what orders cost."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import first_label
-from orderlake.functions.dates import month_start
+from orderlake.functions.dates import MICROS_PER_DAY, month_start
 from orderlake.functions.money import line_cents, ratio, sum_amount, sum_cents, to_amount, to_cents
 from orderlake.functions.text import code_word
+from orderlake.operators.dedup import first_per_key
+from orderlake.operators.joins import lookup
 from orderlake.operators.reshape import union_all
 
 
@@ -17,8 +19,8 @@ def has_status(status: str) -> Column:
 def method_summary(payments: DataFrame) -> DataFrame:
     """Attempts, failures, refunds and money per payment method and month."""
     return (
-        payments.withColumn("cents", to_cents(F.col("amount")))
-        .groupBy(code_word("payment_method").alias("payment_method"), month_start("payment_date").alias("payment_month"))
+        payments.withColumns({"cents": to_cents(F.col("amount")), "payment_method": code_word("payment_method")})
+        .groupBy("payment_method", month_start("payment_date").alias("payment_month"))
         .agg(
             F.count("*").alias("payment_count"),
             *(F.count_if(has_status(status)).alias(f"{status}_count") for status in ("paid", "failed", "refunded")),
@@ -63,3 +65,62 @@ def reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) ->
         to_amount("refunded").alias("refunded_amount"),
         first_label(verdicts, otherwise="overpaid").alias("verdict"),
     )
+
+
+def double_charges(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Amounts that were paid several times for one order, with the `excess_amount` to give back.
+
+    Equal instalments are not double charges: a repeat counts only if the order's items were paid for without it.
+    """
+    cents, charges = F.col("cents"), F.col("charge_count")
+    repeated = (
+        payments.where(has_status("paid"))
+        .groupBy("order_id", to_cents(F.col("amount")).alias("cents"))
+        .agg(F.count("*").alias("charge_count"), F.max("payment_date").alias("last_charged_at"))
+        .where((cents > 0) & (charges > 1))
+    )
+    dues = items.groupBy("order_id").agg(F.sum(line_cents()).alias("due"))
+    needed = F.greatest(F.call_function("div", F.col("due") + cents - 1, cents), F.lit(1))
+    return (
+        lookup(repeated, dues, "order_id")
+        .where(charges > needed)
+        .select(
+            "order_id",
+            to_amount(cents).alias("amount"),
+            "charge_count",
+            "last_charged_at",
+            to_amount("due").alias("due_amount"),
+            to_amount((charges - needed) * cents).alias("excess_amount"),
+        )
+    )
+
+
+def recovery_after_failure(payments: DataFrame) -> DataFrame:
+    """By the method of an order's first failed payment: how many such orders were paid afterwards, and how soon.
+
+    `lost_amount` adds up the failed amounts of the other orders. Payments without a time are left out.
+    """
+    timed = payments.where(F.isnotnull("payment_date"))
+    failures = first_per_key(timed.where(has_status("failed")), ["order_id"], ["payment_date", "payment_id"]).select(
+        "order_id",
+        code_word("payment_method").alias("payment_method"),
+        F.col("payment_date").alias("failed_at"),
+        to_cents(F.col("amount")).alias("cents"),
+    )
+    recoveries = (
+        lookup(timed.where(has_status("paid")), failures.select("order_id", "failed_at"), "order_id")
+        .where(F.col("payment_date") >= F.col("failed_at"))
+        .groupBy("order_id")
+        .agg(F.min(F.unix_micros("payment_date") - F.unix_micros("failed_at")).alias("wait"))
+    )
+    return (
+        failures.join(recoveries, "order_id", "left")
+        .groupBy("payment_method")
+        .agg(
+            F.count("*").alias("failed_orders"),
+            F.count("wait").alias("recovered_orders"),
+            ratio(F.count("wait"), F.count("*")).alias("recovery_rate"),
+            (F.avg("wait") / MICROS_PER_DAY).alias("mean_wait_days"),
+            sum_amount(where=F.isnull("wait")).alias("lost_amount"),
+        )
+    )

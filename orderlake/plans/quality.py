@@ -25,7 +25,8 @@ _POSITIVE_COLUMNS = {"bad_quantity": "quantity", "bad_unit_price": "unit_price",
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `row_count` of every table, empty ones included."""
-    return union_labelled({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}, "table_name")
+    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
+    return union_labelled(counts, "table_name")
 
 
 def cleaning_audit(raw: Mapping[str, DataFrame], clean: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,6 +57,28 @@ def _with_revenue_cents(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn("cents", to_cents(F.col(WAREHOUSE_TABLES[name].revenue)))
 
 
+def compare_copy(source: DataFrame, copy: DataFrame, ids_per_range: int = 1 << 16) -> DataFrame:
+    """Row counts of a table and of its copy by range of ids, and whether the rows are the same.
+
+    The id is the first column; null ids form a range of their own. Each range is reduced to a sum of
+    row hashes before the shuffle, so a damaged value is found without moving any rows.
+    """
+    key, columns = F.col(source.columns[0]), source.columns
+    first_id = (key - F.pmod(key, F.lit(ids_per_range))).alias("first_id")
+    # A hash skips nulls, so where they are is hashed as well.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)").alias("hash")
+    is_source = F.col("side") == "source"
+    return (
+        union_labelled({"source": source.select(first_id, row_hash), "copy": copy.select(first_id, row_hash)}, "side")
+        .groupBy("first_id")
+        .agg(
+            F.count_if(is_source).alias("source_rows"),
+            F.count_if(~is_source).alias("copied_rows"),
+            (F.sum(F.when(is_source, F.col("hash")).otherwise(-F.col("hash"))) == 0).alias("is_identical"),
+        )
+    )
+
+
 def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Each value of `key`, null included, that no parent row has, and how many rows refer to it."""
     referred = rows.groupBy(key).agg(F.count("*").alias("row_count"))
@@ -65,7 +88,8 @@ def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The orphans of all four foreign keys between the source tables."""
     broken = {
-        f"{table}.{KEYS[parent]}": orphans(tables[table], tables[parent], KEYS[parent]) for table, parent in FOREIGN_KEYS
+        f"{table}.{KEYS[parent]}": orphans(tables[table], tables[parent], KEYS[parent])
+        for table, parent in FOREIGN_KEYS
     }
     return union_labelled(broken, "reference_name")
 
@@ -104,6 +128,12 @@ def rule_violations(fact: DataFrame, as_of: datetime) -> DataFrame:
     return fact.agg(F.count("*").alias("row_count"), *_violation_counts(as_of))
 
 
+def violating_rows(fact: DataFrame, as_of: datetime) -> DataFrame:
+    """The fact rows that break a rule, with the names of all their `broken_rules`."""
+    names = F.concat_ws(",", *(F.when(broken, rule) for rule, broken in fact_rules(as_of).items()))
+    return fact.withColumn("broken_rules", names).where(F.col("broken_rules") != "")
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
     """The values of `key` with more than one row, and their `dup_count`."""
     return rows.groupBy(*key).agg(F.count("*").alias("dup_count")).where(F.col("dup_count") > 1)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import instant
 from orderlake.functions.money import line_cents, to_amount, to_cents
+from orderlake.functions.text import or_default
 from orderlake.operators.joins import lookup
 from orderlake.schemas import FACT_SCHEMA, SALES_TABLES
 
@@ -66,22 +67,23 @@ class Sales:
         return self.priced_lines().select(*FACT_SCHEMA.names)
 
     def order_totals(self) -> DataFrame:
-        """One row per order with a line: its own and its customer's columns, `quantity` and `cents`."""
+        """One row per order with a line: its own and its customer's columns, and the measures of `valued_orders`."""
         return lookup(self.valued_orders(), self.customers, "customer_id")
 
     def valued_orders(self) -> DataFrame:
-        """Orders with the `quantity` and `cents` of their known products, whoever the customer is."""
+        """Orders of any customer, with the `quantity` and `cents` of their known products and an `orders` of 1."""
         items = lookup(self.order_items, self.products.select("product_id"), "product_id", "left_semi")
         totals = items.withColumn("cents", line_cents()).groupBy("order_id").agg(*additive_measures())
-        return self.orders.join(totals, "order_id")
+        return self.orders.join(totals, "order_id").withColumn("orders", F.lit(1))
 
     def customer_totals(self) -> DataFrame:
-        """One row per buyer: their columns, `total_orders`, `last_order_at`, `quantity` and `cents`."""
-        return totals_by_customer(self.valued_orders(), self.customers)
+        """One row per buyer: their columns, `last_order_at`, `orders`, `quantity` and `cents`."""
+        measures = F.max("order_date").alias("last_order_at"), F.count("*").alias("orders"), *additive_measures()
+        return self.customers.join(self.valued_orders().groupBy("customer_id").agg(*measures), "customer_id")
 
     def product_totals(self) -> DataFrame:
         """One row per sold product: its columns, `quantity` and `cents`."""
-        return totals_by_product(self.ordered_items(), self.products)
+        return self.products.join(self.ordered_items().groupBy("product_id").agg(*additive_measures()), "product_id")
 
     def ordered_items(self) -> DataFrame:
         """Items that a known customer ordered, whatever the product is, with the order's columns and `cents`."""
@@ -89,17 +91,6 @@ class Sales:
         return lookup(self.order_items, orders, "order_id").withColumn("cents", line_cents())
 
 
-def totals_by_customer(order_totals: DataFrame, customers: DataFrame) -> DataFrame:
-    totals = order_totals.groupBy("customer_id").agg(
-        F.count("*").alias("total_orders"), F.max("order_date").alias("last_order_at"), *additive_measures()
-    )
-    return customers.join(totals, "customer_id")
-
-
-def totals_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
-    return products.join(lines.groupBy("product_id").agg(*additive_measures()), "product_id")
-
-
 def fact_lines(fact: DataFrame) -> DataFrame:
     """The rows of a stored fact table, with their booked amount as `cents`."""
     return fact.withColumn("cents", to_cents(F.col("total_amount")))
@@ -109,3 +100,20 @@ def booked_lines(fact: DataFrame, as_of: datetime) -> DataFrame:
     """The rows of an unchecked fact table that count as revenue: in the past, and a cent or more."""
     is_revenue = F.col("total_amount").between(0.01, sys.float_info.max)
     return fact_lines(fact.where(is_revenue & (F.col("order_date") <= instant(as_of))))
+
+
+def fact_by_product(fact: DataFrame) -> DataFrame:
+    """The `quantity` and `cents` of each product of a stored fact table, with its category."""
+    return fact_lines(fact).groupBy("product_id", "category").agg(*additive_measures())
+
+
+def fact_by_customer_and_by_day(fact: DataFrame) -> DataFrame:
+    """The `orders`, `quantity` and `cents` of each customer and of each day, from one pass over a stored fact table.
+
+    A customer's row has a `customer_id` and `country`, a day's row has an `order_date`.
+    """
+    # Clean customers always have a country; an empty one was only read back as null from its folder.
+    country, day = or_default("country", "").alias("country"), F.to_date("order_date").alias("order_date")
+    orders = fact_lines(fact).groupBy("order_id", "customer_id", country, day).agg(*additive_measures())
+    groups = orders.groupingSets([["customer_id", "country"], ["order_date"]], "customer_id", "country", "order_date")
+    return groups.agg(F.count("*").alias("orders"), *additive_measures())

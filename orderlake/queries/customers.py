@@ -28,9 +28,10 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_scores(customers.buying_profiles(Shop(spark, data_dir).sales().customer_totals(), AS_OF))
 
 
+_WORST_FIRST = {"recency": "recency_days DESC", "frequency": "total_orders", "monetary": "total_spending"}
 _SCORES = ", ".join(
-    f"CAST(1 + 5 * (rank() OVER (ORDER BY {worst_first}) - 1) // count(*) OVER () AS INTEGER) AS {measure}_score"
-    for measure, worst_first in (("recency", "recency_days DESC"), ("frequency", "total_orders"), ("monetary", "total_spending"))
+    f"CAST(1 + 5 * (rank() OVER (ORDER BY {order}) - 1) // count(*) OVER () AS INTEGER) AS {measure}_score"
+    for measure, order in _WORST_FIRST.items()
 )
 CUSTOMER_RFM_SQL = f"""{WITH_LINES}
     SELECT *, {_SCORES} FROM (

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import instant
-from orderlake.jobs.refresh import OrderStore, refresh_daily, refresh_fact
+from orderlake.jobs.refresh import OrderStore, refresh_analytics, refresh_daily, refresh_fact
 from orderlake.jobs.transform import store_mart
-from orderlake.plans import history, marts, revenue
-from orderlake.plans.sales import Sales
+from orderlake.plans import history, marts, quality, revenue
 from orderlake.queries import sql
 from orderlake.queries.cleaning import valid_orders_sql
 from orderlake.queries.marts import WITH_LINES, daily_sales_sql, fact_sql, lines_sql
-from orderlake.queries.shop import AS_OF, Shop
+from orderlake.queries.shop import AS_OF, Shop, new_analytics_zone, new_warehouse
+from orderlake.queries.warehouse import table_totals_sql
 from orderlake.sources.tables import store
-from orderlake.sources.zones import AnalyticsZone
 from orderlake.workspace import output_folder
 
 # The start of a WITH clause that adds the `current_orders` and `current_lines` after all updates.
@@ -46,8 +45,8 @@ CURRENT_ORDERS_SQL = f"{WITH_UPDATES} SELECT * FROM current_orders"
 def refresh_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table, replace the lines of changed and late orders in it, and read the result."""
     shop = Shop(spark, data_dir)
-    sales = Sales.from_tables(shop.clean_zone().read)
-    fact = AnalyticsZone(spark, output_folder(spark, "analytics")).table("fact_sales").overwrite(sales.fact())
+    sales = shop.stored_sales()
+    fact = new_analytics_zone(spark).table("fact_sales").overwrite(sales.fact())
     refresh_fact(fact, sales, shop.valid_order_updates())
     return fact.read()
 
@@ -58,8 +57,8 @@ REFRESHED_FACT_SALES_SQL = WITH_UPDATES + fact_sql("current_lines")
 def refresh_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily mart, recompute the days that updates touch, and flag those whose figures changed."""
     shop = Shop(spark, data_dir)
-    sales = Sales.from_tables(shop.clean_zone().read)
-    zone = AnalyticsZone(spark, output_folder(spark, "analytics"))
+    sales = shop.stored_sales()
+    zone = new_analytics_zone(spark)
     store_mart("daily_sales", marts.daily_sales(sales.order_totals()), zone)
     return refresh_daily(spark, zone.table("daily_sales").path, sales, shop.valid_order_updates())
 
@@ -72,6 +71,38 @@ REFRESHED_DAILY_SALES_SQL = f"""{WITH_UPDATES}
 """
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table, carry the order updates through to it and all marts, and measure the published tables."""
+    shop = Shop(spark, data_dir)
+    sales, zone, warehouse = shop.stored_sales(), new_analytics_zone(spark), new_warehouse(spark)
+    zone.table("fact_sales").overwrite(sales.fact())
+    refresh_analytics(zone, warehouse, sales, shop.valid_order_updates())
+    return quality.table_totals({name: warehouse.table(name) for name in warehouse.table_names()})
+
+
+REFRESHED_TABLE_TOTALS_SQL = f"{WITH_UPDATES} SELECT * FROM ({table_totals_sql('current_lines')})"
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often later extractions move an order from one status to another, and at what age."""
+    shop = Shop(spark, data_dir)
+    return history.status_transitions(shop.clean("orders"), shop.valid_order_updates())
+
+
+STATUS_TRANSITIONS_SQL = f"""{WITH_LINES},
+    seen AS (
+        SELECT * FROM ({valid_orders_sql("order_updates")})
+        QUALIFY row_number() OVER (PARTITION BY order_id, extracted_at ORDER BY update_id DESC) = 1
+    )
+    SELECT from_status, to_status, count(*) AS transition_count, avg(age) / 86400e6 AS mean_age_days
+    FROM (
+        SELECT seen.status AS to_status, epoch_us(extracted_at) - epoch_us(seen.order_date) AS age,
+            lag(seen.status, 1, stored.status) OVER (PARTITION BY order_id ORDER BY extracted_at) AS from_status
+        FROM seen LEFT JOIN clean_orders AS stored USING (order_id)
+    ) WHERE from_status IS DISTINCT FROM to_status GROUP BY ALL
+"""
+
+
 def backfill_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the monthly mart over archived and current sales together."""
     shop = Shop(spark, data_dir)

@@ -6,9 +6,7 @@ from orderlake.jobs.transform import store_mart
 from orderlake.plans import marts
 from orderlake.queries import sql
 from orderlake.queries.cleaning import WITH_CLEAN_TABLES
-from orderlake.queries.shop import Shop
-from orderlake.sources.zones import AnalyticsZone
-from orderlake.workspace import output_folder
+from orderlake.queries.shop import Shop, new_analytics_zone
 
 _LINE_COLUMNS = (
     "order_item_id order_id customer_id product_id quantity unit_price order_date status shipping_country "
@@ -31,7 +29,7 @@ WITH_LINES = f"{WITH_CLEAN_TABLES}, lines AS ({lines_sql('clean_orders')})"
 
 def _stored(name: str, rows: DataFrame) -> DataFrame:
     """Store a mart and read it back in order."""
-    zone = AnalyticsZone(rows.sparkSession, output_folder(rows.sparkSession, "analytics"))
+    zone = new_analytics_zone(rows.sparkSession)
     store_mart(name, rows, zone)
     return marts.in_reading_order(name, zone.read(name))
 
@@ -47,7 +45,7 @@ SALES_JOIN_SQL = f"{WITH_LINES} SELECT {', '.join(_LINE_COLUMNS)} FROM lines"
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table with one folder per customer country, and read it back."""
     fact = Shop(spark, data_dir).sales().fact()
-    return AnalyticsZone(spark, output_folder(spark, "analytics")).table("fact_sales").overwrite(fact).read()
+    return new_analytics_zone(spark).table("fact_sales").overwrite(fact).read()
 
 
 def fact_sql(lines: str) -> str:

@@ -1,4 +1,4 @@
-"""Segments, recommendations, forecasts and risk scores. Those that predict hold back the latest data to be judged on."""
+"""Segments, recommendations, forecasts and risk scores. Those that predict hold back the latest data as a test."""
 
 from datetime import date, datetime
 

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.jobs.quarantine import quarantine_violating_rows
 from orderlake.jobs.validate import check_warehouse, validate
 from orderlake.plans import history, marts, quality
-from orderlake.plans.sales import Sales
 from orderlake.queries import sql
 from orderlake.queries.incremental import WITH_UPDATES
 from orderlake.queries.marts import WITH_LINES
-from orderlake.queries.shop import AS_OF, Shop
+from orderlake.queries.shop import AS_OF, Shop, new_analytics_zone
 from orderlake.queries.warehouse import WAREHOUSE_ROWS, published_warehouse
 from orderlake.schemas import SOURCE_TABLES
-from orderlake.sources.zones import AnalyticsZone
 from orderlake.workspace import output_folder
 
 
@@ -20,8 +19,9 @@ def validate_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_checks(Shop(spark, data_dir).raw_tables())
 
 
+_ROW_COUNTS = [f"SELECT '{name}_rows' AS check_name, count(*) AS observed FROM raw_{name}" for name in SOURCE_TABLES]
 SOURCE_CHECKS_SQL = f"""
-    {sql.union_all(f"SELECT '{name}_rows' AS check_name, count(*) AS observed FROM raw_{name}" for name in SOURCE_TABLES)}
+    {sql.union_all(_ROW_COUNTS)}
     UNION ALL SELECT 'orphan_orders', count(*) FROM raw_orders ANTI JOIN raw_customers USING (customer_id)
 """
 
@@ -49,6 +49,18 @@ RULE_VIOLATIONS_SQL = f"""
 """
 
 
+def quarantine_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the archived fact rows that break a rule, so that they can be repaired."""
+    archive = Shop(spark, data_dir).fact_archive()
+    return quarantine_violating_rows(archive, f"{output_folder(spark, 'quarantine')}/fact_sales", AS_OF)
+
+
+_BROKEN_RULES = ", ".join(f"CASE WHEN {broken} THEN '{rule}' END" for rule, broken in _VIOLATIONS.items())
+VIOLATING_ROWS_SQL = f"""
+    SELECT *, concat_ws(',', {_BROKEN_RULES}) AS broken_rules FROM fact_archive WHERE broken_rules <> ''
+"""
+
+
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty order and product pairs with the most rows in the archived fact table."""
     return quality.most_repeated(quality.repeated_keys(Shop(spark, data_dir).fact_archive()))
@@ -62,7 +74,7 @@ MOST_REPEATED_PAIRS_SQL = """
 
 def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the warehouse and check it: row counts, fact rules, revenue totals and repeated pairs."""
-    return check_warehouse(published_warehouse(Shop(spark, data_dir)), AS_OF)
+    return check_warehouse(published_warehouse(Shop(spark, data_dir), quality.RECONCILED_MARTS), AS_OF)
 
 
 _WAREHOUSE_MEASURES = {
@@ -83,8 +95,8 @@ WAREHOUSE_CHECKS_SQL = f"""{WITH_LINES},
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the source and warehouse checks, and save and return one report with a verdict for each."""
     shop = Shop(spark, data_dir)
-    report = AnalyticsZone(spark, output_folder(spark, "report")).validation_report()
-    return validate(shop.raw_tables(), published_warehouse(shop), report, AS_OF)
+    report = new_analytics_zone(spark).validation_report()
+    return validate(shop.raw_tables(), published_warehouse(shop, quality.RECONCILED_MARTS), report, AS_OF)
 
 
 VALIDATION_REPORT_SQL = f"""
@@ -97,7 +109,8 @@ VALIDATION_REPORT_SQL = f"""
     FROM (
         SELECT *, CASE
             WHEN check_name LIKE '%_rows' OR check_name IN ('fact_sales_total', 'duplicate_pairs') THEN NULL
-            WHEN check_name LIKE '%_sales_total' THEN (SELECT observed FROM checks WHERE check_name = 'fact_sales_total')
+            WHEN check_name LIKE '%_sales_total'
+                THEN (SELECT observed FROM checks WHERE check_name = 'fact_sales_total')
             ELSE 0 END AS expected
         FROM checks
     )
@@ -107,7 +120,7 @@ VALIDATION_REPORT_SQL = f"""
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far marts built from the raw tables lag a fact table that has taken in the order updates."""
     shop = Shop(spark, data_dir)
-    loaded = Sales.from_tables(shop.clean_zone().read)
+    loaded = shop.stored_sales()
     current = loaded.with_orders(history.updated_orders(loaded.orders, shop.valid_order_updates()))
     stale = {
         "daily_sales": marts.daily_sales(loaded.order_totals()),

@@ -1,10 +1,9 @@
-"""Revenue and payment reports."""
+"""Revenue reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import payments, revenue
+from orderlake.plans import revenue
 from orderlake.queries import sql
-from orderlake.queries.cleaning import WITH_CLEAN_TABLES
 from orderlake.queries.marts import WITH_LINES
 from orderlake.queries.shop import Shop
 
@@ -33,7 +32,9 @@ def order_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.status_mix(Shop(spark, data_dir).sales().order_totals())
 
 
-_STATUS_SALES = ", ".join(sql.total(where=f"status = '{name}'") + f" AS {name}_sales" for name in revenue.ORDER_STATUSES)
+_STATUS_SALES = ", ".join(
+    sql.total(where=f"status = '{name}'") + f" AS {name}_sales" for name in revenue.ORDER_STATUSES
+)
 ORDER_STATUS_MIX_SQL = f"""{WITH_LINES}
     SELECT {sql.calendar("order_date", "year", "month")}, {_STATUS_SALES},
         {sql.total(where=f"status NOT IN {revenue.ORDER_STATUSES}")} AS other_sales,
@@ -49,7 +50,8 @@ def cross_border_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CROSS_BORDER_SALES_SQL = f"""{WITH_LINES}
     SELECT country, trim(shipping_country, ' ') AS shipping_country, count(DISTINCT order_id) AS total_orders,
-        {sql.total()} AS total_sales, sum(cents) / nullif(sum(sum(cents)) OVER (PARTITION BY country), 0) AS country_share
+        {sql.total()} AS total_sales,
+        sum(cents) / nullif(sum(sum(cents)) OVER (PARTITION BY country), 0) AS country_share
     FROM lines GROUP BY 1, 2
 """
 
@@ -88,44 +90,3 @@ CATEGORY_GROWTH_SQL = f"""
     LEFT JOIN months AS m ON m.category IS NOT DISTINCT FROM now.category AND m.start = now.start - INTERVAL 1 MONTH
     LEFT JOIN months AS y ON y.category IS NOT DISTINCT FROM now.category AND y.start = now.start - INTERVAL 1 YEAR
 """
-
-
-def payment_method_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment attempts, failures, refunds and money collected per method and month."""
-    return payments.method_summary(Shop(spark, data_dir).clean("payments"))
-
-
-_PAID, _REFUNDED = (sql.total(sql.cents("amount"), f"payment_status = '{name}'") for name in ("paid", "refunded"))
-PAYMENT_METHOD_SUMMARY_SQL = f"""{WITH_CLEAN_TABLES}
-    SELECT coalesce(lower(trim(payment_method, ' ')), 'unknown') AS payment_method,
-        CAST(date_trunc('month', payment_date) AS DATE) AS payment_month, count(*) AS payment_count,
-        count(*) FILTER (payment_status = 'paid') AS paid_count,
-        count(*) FILTER (payment_status = 'failed') AS failed_count,
-        count(*) FILTER (payment_status = 'refunded') AS refunded_count,
-        {_PAID} AS paid_amount, {_REFUNDED} AS refunded_amount, failed_count / payment_count AS failure_rate
-    FROM clean_payments GROUP BY 1, 2
-"""
-
-
-def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each order's items cost against what was paid and refunded, with a verdict."""
-    shop = Shop(spark, data_dir)
-    return payments.reconciliation(shop.clean("orders"), shop.clean("order_items"), shop.clean("payments"))
-
-
-PAYMENT_RECONCILIATION_SQL = f"""{WITH_CLEAN_TABLES},
-    ids AS (SELECT order_id FROM clean_orders UNION SELECT order_id FROM clean_payments),
-    due AS (
-        SELECT order_id, {sql.total(sql.cents("quantity * unit_price"))} AS due_amount
-        FROM ids LEFT JOIN clean_order_items USING (order_id) GROUP BY 1
-    ),
-    received AS (
-        SELECT order_id, count(payment_id) AS payment_count, {_PAID} AS paid_amount, {_REFUNDED} AS refunded_amount
-        FROM ids LEFT JOIN clean_payments USING (order_id) GROUP BY 1
-    )
-    SELECT *, CASE WHEN order_id NOT IN (SELECT order_id FROM clean_orders) THEN 'no_order'
-        WHEN payment_count = 0 THEN 'no_payment' WHEN paid_amount = 0 AND refunded_amount > 0 THEN 'refunded'
-        WHEN paid_amount = due_amount THEN 'matched' WHEN paid_amount < due_amount THEN 'underpaid'
-        ELSE 'overpaid' END AS verdict
-    FROM due JOIN received USING (order_id)
-"""

@@ -1,7 +1,8 @@
-"""The input of the ready-made queries: one Parquet table per name in a folder."""
+"""Where the ready-made queries find their input, one Parquet table per name, and put their output."""
 
 from collections.abc import Iterable
 from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,9 +11,11 @@ from orderlake import schemas
 from orderlake.jobs.transform import store_clean_tables
 from orderlake.plans import cleaning, history
 from orderlake.plans.sales import Sales, booked_lines
-from orderlake.session import configure
-from orderlake.sources.zones import CleanZone
-from orderlake.workspace import scratch_folder
+from orderlake.session import configure, fit_shuffles
+from orderlake.sources.catalog import Warehouse
+from orderlake.sources.files import FileStore
+from orderlake.sources.zones import AnalyticsZone, CleanZone
+from orderlake.workspace import output_folder, scratch_folder
 
 # The time of the shop's main extract. Whatever is dated later lies in the future.
 AS_OF = datetime(2025, 6, 30, 12, tzinfo=timezone.utc)
@@ -25,6 +28,7 @@ class Shop:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = configure(spark)
         self._data_dir = data_dir
+        self._files = FileStore(spark, data_dir)
 
     def raw(self, table: str) -> DataFrame:
         return self._read(f"raw_{table}", schemas.RAW_SCHEMAS[table])
@@ -45,6 +49,9 @@ class Shop:
         store_clean_tables(self.raw_tables(tables), zone, AS_OF)
         return zone
 
+    def stored_sales(self) -> Sales:
+        return Sales.from_tables(self.clean_zone().read)
+
     def order_updates(self) -> DataFrame:
         return self._read("order_updates", schemas.ORDER_UPDATES)
 
@@ -64,4 +71,15 @@ class Shop:
         return self._read("landed_lines", schemas.LANDED_LINES)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self._data_dir}/{name}.parquet")
+        path = f"{self._data_dir}/{name}.parquet"
+        fit_shuffles(self.spark, self._files.size(path))
+        return self.spark.read.schema(schema).parquet(path)
+
+
+def new_analytics_zone(spark: SparkSession) -> AnalyticsZone:
+    return AnalyticsZone(spark, output_folder(spark, "analytics"))
+
+
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """A database of its own for one query, so that it cannot replace anybody else's tables."""
+    return Warehouse(spark, f"orderlake_{uuid4().hex[:12]}")

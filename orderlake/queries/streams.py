@@ -21,13 +21,11 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.summary()
 
 
+_ID_BY_TABLE = " ".join(f"WHEN '{name}' THEN {key}" for name, key in KEYS.items())
 INGESTED_ROWS_SQL = f"""
     SELECT table_name, count(*) AS line_count, count(*) - count(id) AS null_id_lines,
         count(DISTINCT id) AS stored_rows, min(id) AS min_id, max(id) AS max_id
-    FROM (
-        SELECT table_name, CASE table_name {" ".join(f"WHEN '{name}' THEN {key}" for name, key in KEYS.items())} END AS id
-        FROM ({PARSED_LINES_SQL})
-    ) GROUP BY 1
+    FROM (SELECT table_name, CASE table_name {_ID_BY_TABLE} END AS id FROM ({PARSED_LINES_SQL})) GROUP BY 1
 """
 
 
@@ -73,15 +71,16 @@ _PLACED = f"""
     WHERE order_id IS NOT NULL AND placed_at <= {sql.NOW}
 """
 _ATTEMPTED = f"""
-    SELECT payment_id, order_id, {sql.code_word("payment_method")} AS method, {sql.code_word("payment_status")} AS outcome,
-        {sql.strict_time("payment_date")} AS attempted_at
+    SELECT payment_id, order_id, {sql.code_word("payment_method")} AS method,
+        {sql.code_word("payment_status")} AS outcome, {sql.strict_time("payment_date")} AS attempted_at
     FROM raw_payments WHERE payment_id IS NOT NULL AND attempted_at <= {sql.NOW}
 """
 TIMELY_PAYMENTS_SQL = f"""
     SELECT o.order_id, placed_at AS order_date, count(DISTINCT payment_id) AS paid_payments,
         min(attempted_at) AS first_paid_at
     FROM ({_PLACED}) AS o LEFT JOIN ({_ATTEMPTED}) AS p
-        ON o.order_id = p.order_id AND outcome = 'paid' AND attempted_at BETWEEN placed_at AND placed_at + INTERVAL 24 HOUR
+        ON o.order_id = p.order_id AND outcome = 'paid'
+            AND attempted_at BETWEEN placed_at AND placed_at + INTERVAL 24 HOUR
     GROUP BY 1, 2
 """
 
@@ -95,7 +94,8 @@ def stream_payment_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAYMENT_FAILURE_RATES_SQL = f"""
     SELECT time_bucket(INTERVAL 6 HOUR, attempted_at) - to_hours(back) AS window_start, method AS payment_method,
-        count(DISTINCT payment_id) AS payment_count, count(DISTINCT payment_id) FILTER (outcome = 'failed') AS failed_count,
+        count(DISTINCT payment_id) AS payment_count,
+        count(DISTINCT payment_id) FILTER (outcome = 'failed') AS failed_count,
         failed_count / payment_count AS failure_rate
     FROM (SELECT *, unnest([0, 6, 12, 18]) AS back FROM ({_ATTEMPTED})) GROUP BY 1, 2
 """
@@ -110,8 +110,9 @@ def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDER_BURSTS_SQL = f"""
     WITH spaced AS (
-        SELECT *, placed_at > lag(placed_at) OVER (PARTITION BY customer_id ORDER BY placed_at) + INTERVAL 30 MINUTE AS opens
+        SELECT *, placed_at > lag(placed_at) OVER timeline + INTERVAL 30 MINUTE AS opens
         FROM ({_PLACED}) WHERE customer_id IS NOT NULL
+        WINDOW timeline AS (PARTITION BY customer_id ORDER BY placed_at)
     )
     SELECT customer_id, min(placed_at) AS first_order_at, max(placed_at) AS last_order_at,
         count(DISTINCT order_id) AS order_count

@@ -1,7 +1,5 @@
 """Building, publishing and querying the warehouse."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,30 +12,25 @@ from orderlake.plans import quality
 from orderlake.queries import sql
 from orderlake.queries.ingestion import PARSED_LINES_SQL, landed_files
 from orderlake.queries.marts import DAILY_SALES_SQL, WITH_LINES
-from orderlake.queries.shop import AS_OF, Shop
-from orderlake.schemas import RAW_SCHEMAS, SOURCE_TABLES, WAREHOUSE_TABLES
+from orderlake.queries.shop import AS_OF, Shop, new_analytics_zone, new_warehouse
+from orderlake.schemas import MARTS, RAW_SCHEMAS, SOURCE_TABLES, WAREHOUSE_TABLES
 from orderlake.sources.catalog import Warehouse
 from orderlake.sources.raw_zone import RawZone
 from orderlake.sources.zones import AnalyticsZone, CleanZone
 from orderlake.workspace import output_folder
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    """A database of its own for one query, so that it cannot replace anybody else's tables."""
-    return Warehouse(spark, f"orderlake_{uuid4().hex[:12]}")
-
-
-def published_warehouse(shop: Shop) -> Warehouse:
-    """Build the fact table and the marts from the raw tables, and publish them."""
-    zone, warehouse = AnalyticsZone(shop.spark, output_folder(shop.spark, "analytics")), _new_warehouse(shop.spark)
-    store_analytics(shop.clean_zone(), zone)
-    publish(zone, warehouse)
+def published_warehouse(shop: Shop, marts: tuple[str, ...] = MARTS) -> Warehouse:
+    """Build the fact table and the given marts from the raw tables, and publish them."""
+    zone, warehouse = new_analytics_zone(shop.spark), new_warehouse(shop.spark)
+    store_analytics(shop.sales(), zone, marts)
+    publish(zone, warehouse, ("fact_sales", *marts))
     return warehouse
 
 
 def _published_archive(shop: Shop) -> Warehouse:
     """Store the archive with one folder per country, then register those folders as `fact_sales`."""
-    zone, warehouse = AnalyticsZone(shop.spark, output_folder(shop.spark, "archive")), _new_warehouse(shop.spark)
+    zone, warehouse = new_analytics_zone(shop.spark), new_warehouse(shop.spark)
     zone.table("fact_sales").overwrite(shop.fact_archive())
     publish(zone, warehouse, ("fact_sales",))
     return warehouse
@@ -68,17 +61,26 @@ WAREHOUSE_ROWS = {
     "sales_by_country": "count(DISTINCT country)",
     "sales_by_category": "count(DISTINCT category)",
 }
-_CLEAN_SIZES = [
-    f"SELECT 'clean' AS zone, '{table}' AS table_name, count(*) AS row_count FROM clean_{table}"
-    for table in SOURCE_TABLES
-]
-_ANALYTICS_SIZES = [
-    f"""SELECT 'analytics' AS zone, '{table}' AS table_name, {rows} AS row_count,
-            CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity, {sql.total()} AS total_sales
-        FROM lines"""
-    for table, rows in WAREHOUSE_ROWS.items()
+
+
+def table_totals_sql(lines: str) -> str:
+    """Rows, units and revenue of each warehouse table that is built from the named lines."""
+    return sql.union_all(
+        f"""SELECT '{table}' AS table_name, {rows} AS row_count,
+                CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity, {sql.total()} AS total_sales
+            FROM {lines}"""
+        for table, rows in WAREHOUSE_ROWS.items()
+    )
+
+
+_STORED_SIZES = [
+    *(
+        f"SELECT 'clean' AS zone, '{table}' AS table_name, count(*) AS row_count FROM clean_{table}"
+        for table in SOURCE_TABLES
+    ),
+    f"SELECT 'analytics' AS zone, * FROM ({table_totals_sql('lines')})",
 ]
-STORED_TABLE_SIZES_SQL = f"{WITH_LINES} SELECT * FROM ({sql.union_all(_CLEAN_SIZES + _ANALYTICS_SIZES)})"
+STORED_TABLE_SIZES_SQL = f"{WITH_LINES} SELECT * FROM ({sql.union_all(_STORED_SIZES)})"
 
 
 def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ WAREHOUSE_INVENTORY_SQL = f"{WITH_LINES} SELECT * FROM ({_INVENTORY})"
 def full_load_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files in two runs, the first ending after cleaning, and read the published daily mart."""
     raw = landed_files(Shop(spark, data_dir))
-    root, warehouse = output_folder(spark, "lake"), _new_warehouse(spark)
+    root, warehouse = output_folder(spark, "lake"), new_warehouse(spark)
     load = FullLoad(raw, CleanZone(spark, f"{root}/clean"), AnalyticsZone(spark, f"{root}/analytics"), warehouse, AS_OF)
     load.run(stop_after="clean")
     load.run()
@@ -140,7 +142,9 @@ _MARKET_REPORT = """
 """
 
 
-def query_warehouse(spark: SparkSession, data_dir: str, country: str = "Veloria", status: str = "completed") -> DataFrame:
+def query_warehouse(
+    spark: SparkSession, data_dir: str, country: str = "Veloria", status: str = "completed"
+) -> DataFrame:
     """Publish the archive and ask it, in SQL, for one country's sales of one status per month and category."""
     warehouse = _published_archive(Shop(spark, data_dir))
     return warehouse.sql(_MARKET_REPORT, {"country": country, "status": status, "as_of": AS_OF})

@@ -16,28 +16,58 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-TUNING = {
-    "spark.ui.enabled": "false",
+# These yield to whatever the cluster or the caller has chosen.
+DEFAULT_SETTINGS = {
+    # The rows of a hot key compress well, so its partition looks smaller than the work it holds.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hash instead of sorting once every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let adaptive execution size the last shuffle of a cached table too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+# These can only be chosen before the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A load generates far more classes than the hundred that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INPUT_BYTES_PER_PARTITION = 32 << 20
+_MAX_PARTITIONS = 200_000
+
 _OVERRIDE_LOCK = RLock()
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that the caller owns."""
-    for key, value in REQUIRED_SETTINGS.items():
+    """Prepare a session that the caller owns."""
+    unset = {key: value for key, value in DEFAULT_SETTINGS.items() if spark.conf.get(key, None) is None}
+    for key, value in {**unset, **REQUIRED_SETTINGS}.items():
         spark.conf.set(key, value)
     return spark
 
 
 def build_session(app_name: str = "orderlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a tuned session. The master and the cluster's size are left to spark-submit."""
-    options = {**TUNING, **(settings or {}), **REQUIRED_SETTINGS}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    return configure(SparkSession.builder.appName(app_name).config(map=options).getOrCreate())
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, before adaptive execution merges the small ones."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
+
+
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions if a table of this stored size would overfill them."""
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    if needed > shuffle_partitions(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, str(needed))
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -45,6 +75,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def fixed_task_count(spark: SparkSession) -> int:
+    """The number of tasks for a step whose partitions must not be merged by their size.
+
+    One machine gains nothing by more tasks than cores, unless the size of the data called for them.
+    """
+    if is_local(spark) and spark.conf.get(_INITIAL_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return shuffle_partitions(spark)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Override session settings for the length of a short block. Threads take turns."""

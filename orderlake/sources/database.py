@@ -3,10 +3,10 @@
 import logging
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from tempfile import TemporaryDirectory
 from typing import NamedTuple
-from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -25,7 +25,6 @@ MONEY_COLUMN = DecimalType(10, 2)
 
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_CONNECTION = 50_000
-_DERBY_DATABASE_DROPPED = "08006"
 
 
 class TableStats(NamedTuple):
@@ -72,6 +71,7 @@ class Database:
     def load_keyed(self, table: str, rows: DataFrame) -> None:
         """Recreate a table with its primary key and insert `rows`, whose ids are distinct and not null.
 
+        Each connection inserts a range of ids in order, so that they do not contend for index pages.
         A task that commits and is then lost runs again and collides with its own rows. The load
         then carries on with the ids that the database does not have yet.
         """
@@ -81,8 +81,10 @@ class Database:
         self._execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({self._quoted(key)})")
         missing = rows
         for attempt in range(1, _LOAD_ATTEMPTS + 1):
+            in_ranges = missing.repartitionByRange(self.connections, key).sortWithinPartitions(key)
             try:
-                return self._write(table, missing, "append")
+                self._write(table, in_ranges, "append")
+                return
             except (Py4JJavaError, PySparkException):
                 if attempt == _LOAD_ATTEMPTS:
                     raise
@@ -153,14 +155,12 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     java = spark._jvm.java
     # Derby would otherwise leave a log file in the working directory.
     java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:source_{uuid4().hex}"
-    java.sql.DriverManager.getConnection(f"{url};create=true").close()
-    try:
-        yield Database(spark, url)
-    finally:
+    with TemporaryDirectory(prefix="orderlake-database-") as folder:
+        url = f"jdbc:derby:{folder}/source"
+        java.sql.DriverManager.getConnection(f"{url};create=true").close()
         try:
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
-        except Py4JJavaError as outcome:
-            # Derby reports even a successful drop as an exception.
-            if outcome.java_exception.getSQLState() != _DERBY_DATABASE_DROPPED:
-                log.warning("the embedded database could not be dropped: %s", outcome.java_exception.getMessage())
+            yield Database(spark, url)
+        finally:
+            # Derby reports even a successful shutdown as an exception.
+            with suppress(Py4JJavaError):
+                java.sql.DriverManager.getConnection(f"{url};shutdown=true")

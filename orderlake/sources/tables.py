@@ -1,7 +1,7 @@
 """Plain Parquet tables that can be replaced whole or updated in place."""
 
 import posixpath
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +14,7 @@ from orderlake.sources.files import FileStore, NewFolder
 from orderlake.workspace import cached
 
 Partitions = Collection | None
+Combiner = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Markers beside a staged copy: what it replaces once it is complete, and that it is done with.
 _WHOLE_TABLE, _SOME_PARTITIONS, _SETTLED = "table", "partitions", "settled"
@@ -62,19 +63,22 @@ class ParquetTable:
         files = self._files()
         return files.exists(self.path) and files.exists(self._marker(label))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> None:
-        """Insert `rows`, or replace the stored rows with their key, which must fix the partition.
+    def merge(self, rows: DataFrame, key: Sequence[str], combine: Combiner) -> None:
+        """Merge `rows` into the table by a key that fixes their partition.
 
-        With `version` columns, a stored row is replaced only by one with a greater version, so
-        batches can arrive in any order and any number of times.
+        `combine` gets the stored rows that have one of the incoming keys, and the incoming rows. What
+        it returns takes the place of both.
         """
         self.recover()
-        with cached(rows.select(*self.schema.names)) as incoming:
+        with cached(rows.to(self.schema)) as incoming:
             partitions = self._partitions_of(incoming)
-            stored, keys = self.read(partitions), incoming.select(*key)
-            if version:
-                incoming = latest_per_key(incoming.unionByName(lookup(stored, keys, key, "left_semi")), key, version)
-            self._rewrite(partitions, lookup(stored, keys, key, "left_anti").unionByName(self._laid_out(incoming)))
+            stored, keys = self.read(partitions), incoming.select(*key).distinct()
+            merged = combine(lookup(stored, keys, key, "left_semi"), incoming)
+            self._rewrite(partitions, lookup(stored, keys, key, "left_anti").unionByName(self._laid_out(merged)))
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
+        """Keep the greatest `version` of each key, so batches can arrive in any order and any number of times."""
+        self.merge(rows, key, lambda stored, incoming: latest_per_key(stored.unionByName(incoming), key, version))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match one of the distinct `keys`, and add `rows`.

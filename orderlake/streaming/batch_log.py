@@ -1,11 +1,16 @@
-"""Append-only tables for `foreachBatch`, which may hand over the same batch more than once."""
+"""Append-only tables for `foreachBatch`, which may hand over the same batch more than once.
+
+A batch that works only from its own rows and those of earlier batches, and replaces its own folder,
+leaves the same table however often it is repeated.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from orderlake.operators.dedup import least_per_key
 from orderlake.operators.joins import lookup
 from orderlake.schemas import LONG, schema_of, types_of
 from orderlake.sources.files import FileStore
@@ -16,7 +21,7 @@ _MAX_BLOCKS_IN_FILTER = 4_096
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A Parquet table with one folder per batch. A repeated batch replaces its own folder."""
+    """A Parquet table with one folder per batch."""
 
     spark: SparkSession
     path: str
@@ -28,12 +33,15 @@ class BatchLog:
         self._laid_out(rows.to(self.schema)).write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def read(self) -> DataFrame:
-        return self._scan().drop("batch")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before the given one."""
+        return self._scan(before)
 
-    def _scan(self, **extra_columns) -> DataFrame:
+    def _scan(self, before: int | None, **extra_columns: DataType) -> DataFrame:
         FileStore(self.spark, self.path).make_folder(self.path)
-        return self.spark.read.schema(schema_of(**types_of(self.schema), **extra_columns, batch=LONG)).parquet(self.path)
+        schema = schema_of(**types_of(self.schema), **extra_columns, batch=LONG)
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -49,13 +57,22 @@ class KeyedBatchLog(BatchLog):
 
     key: str
 
+    def earlier_rows_near(self, batch: int, wanted: DataFrame) -> DataFrame:
+        """Rows of the batches before `batch`: at least all those whose id occurs in `wanted`."""
+        rows = self._scan(batch, id_block=LONG)
+        blocks = wanted.select(self._block()).dropna().distinct().take(_MAX_BLOCKS_IN_FILTER + 1) if batch else []
+        if len(blocks) <= _MAX_BLOCKS_IN_FILTER:
+            rows = rows.where(F.col("id_block").isin([block for (block,) in blocks]))
+        return rows.drop("id_block")
+
     def earlier_rows(self, batch: int, wanted: DataFrame) -> DataFrame:
         """The rows of the batches before `batch` whose id occurs in `wanted`, which has each id once."""
-        rows = self._scan(id_block=LONG).where(F.col("batch") < batch)
-        blocks = [block for (block,) in wanted.select(self._block()).distinct().take(_MAX_BLOCKS_IN_FILTER + 1)]
-        if len(blocks) <= _MAX_BLOCKS_IN_FILTER:
-            rows = rows.where(F.col("id_block").isin(blocks))
-        return lookup(rows.select(*self.schema.names), wanted.select(self.key), self.key, "left_semi")
+        return lookup(self.earlier_rows_near(batch, wanted), wanted.select(self.key), self.key, "left_semi")
+
+    def write_unseen(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store and return one row for each non-null id that no earlier batch has stored."""
+        seen = self.earlier_rows_near(batch, rows).select(self.key)
+        return self.write(batch, least_per_key(rows, self.key).join(seen, self.key, "left_anti"))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("id_block", self._block()).sortWithinPartitions("id_block")

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.dates import calendar
 from orderlake.functions.money import TOTAL_CENTS, line_cents
 from orderlake.functions.text import or_default
 from orderlake.operators.dedup import least_per_key
@@ -22,8 +21,8 @@ from orderlake.workspace import cached
 
 _ITEM = RAW_SCHEMAS["order_items"]
 _ITEM_CHANGES = schema_of(**types_of(_ITEM), sign=INT)
-_ORDER_CHANGES = schema_of(order_id=LONG, sales_date=DATE, lines=LONG, quantity=LONG, cents=TOTAL_CENTS)
-_DAY_CHANGES = schema_of(sales_date=DATE, orders=LONG, quantity=LONG, cents=TOTAL_CENTS)
+_ORDER_CHANGES = schema_of(order_id=LONG, order_date=DATE, lines=LONG, quantity=LONG, cents=TOTAL_CENTS)
+_DAY_CHANGES = schema_of(order_date=DATE, orders=LONG, quantity=LONG, cents=TOTAL_CENTS)
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,7 @@ class LiveDailySales(StreamJob):
 
     def start(self, items: DataFrame) -> StreamingQuery:
         self.mart().recover()
-        return self._start(items.writeStream.foreachBatch(self._update))
+        return self._start(items, self._update)
 
     def mart(self) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/daily_sales", WAREHOUSE_TABLES["daily_sales"].schema)
@@ -56,9 +55,7 @@ class LiveDailySales(StreamJob):
             changed_items = item_log.write(batch, _item_changes(arrived, item_log.earlier_rows(batch, arrived)))
         changed_orders = order_log.write(batch, self._order_changes(changed_items))
         day_log.write(batch, _day_changes(changed_orders, order_log.earlier_rows(batch, changed_orders)))
-
-        days = day_log.read().groupBy(*calendar("sales_date", *marts.DAY)).agg(*marts.day_measures(F.sum("orders")))
-        self.mart().overwrite(days.where(F.col("total_orders") > 0))
+        self.mart().overwrite(marts.daily_sales(day_log.read()).where(F.col("total_orders") > 0))
 
     def _order_changes(self, changed_items: DataFrame) -> DataFrame:
         """The lines, units and revenue that each order gains or loses."""
@@ -72,7 +69,7 @@ class LiveDailySales(StreamJob):
             .join(self.orders, "order_id")
         )
         known = lookup(changes, self.customers.select("customer_id"), "customer_id", "left_semi")
-        return known.withColumn("sales_date", F.to_date("order_date"))
+        return known.withColumn("order_date", F.to_date("order_date"))
 
 
 def _item_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -85,9 +82,10 @@ def _item_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         parts = [part for name in version for part in (F.isnull(prefix + name), F.col(prefix + name))]
         return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
 
+    new_and_old = F.stack(F.lit(2), F.lit(1), F.struct(*version), F.lit(-1), "old")
     return (
         compared.where(F.isnull("old") | (nulls_last("") < nulls_last("old.")))
-        .select("order_item_id", F.stack(F.lit(2), F.lit(1), F.struct(*version), F.lit(-1), "old").alias("sign", "item"))
+        .select("order_item_id", new_and_old.alias("sign", "item"))
         .where(F.isnotnull("item"))
         .select("order_item_id", "item.*", "sign")
     )
@@ -100,6 +98,6 @@ def _day_changes(changed_orders: DataFrame, earlier: DataFrame) -> DataFrame:
     counted = (before + F.col("lines") > 0).cast("int") - (before > 0).cast("int")
     return (
         changed_orders.join(had, "order_id", "left")
-        .groupBy("sales_date")
+        .groupBy("order_date")
         .agg(F.sum(counted).alias("orders"), *additive_measures())
     )

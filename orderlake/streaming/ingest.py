@@ -7,58 +7,60 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.concurrency import run_for_each
 from orderlake.functions.text import is_blank
 from orderlake.operators.reshape import union_labelled
-from orderlake.schemas import KEYS, LONG, RAW_SCHEMAS, SOURCE_TABLES, TEXT, schema_of
-from orderlake.sources.raw_zone import parse_id, parse_line
-from orderlake.streaming.batch_log import BatchLog
+from orderlake.schemas import KEYS, LONG, RAW_SCHEMAS, SOURCE_TABLES, schema_of
+from orderlake.sources.raw_zone import parse_lines
+from orderlake.streaming.batch_log import BatchLog, KeyedBatchLog
 from orderlake.streaming.job import StreamJob
 from orderlake.workspace import cached
 
-_SCHEMAS = {**RAW_SCHEMAS, "line_counts": schema_of(table_name=TEXT, line_count=LONG, null_id_lines=LONG)}
+_LINE_COUNTS = schema_of(line_count=LONG, null_id_lines=LONG)
 
 
 class RawIngest(StreamJob):
     """Stores the first version of every source row in five typed tables, and counts all lines.
 
-    The ids seen so far are streaming state, so a batch costs the same however much is stored.
+    The stored tables themselves tell which ids have been seen, so a repeat is recognised however
+    late it comes, and copies within a batch are dropped before they are shuffled.
     """
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         known = lines.where(F.col("table_name").isin(*SOURCE_TABLES) & ~is_blank("line_text"))
-        identified = known.select("table_name", "line_text", parse_id("line_text").alias("id"))
-        parts = {
-            "store": identified.where(F.isnotnull("id")).dropDuplicates(["table_name", "id"]),
-            "count": identified.drop("line_text"),
-        }
-        return self._start(union_labelled(parts, "purpose").writeStream.foreachBatch(self._store))
+        return self._start(known.select("table_name", "line_text"), self._store)
 
     def table(self, name: str) -> DataFrame:
-        return self._log(name).read()
+        return self._rows(name).read()
 
     def summary(self) -> DataFrame:
         """Per table with a line: the lines seen, those without an id, and the rows and ids stored."""
-        seen = self.table("line_counts").groupBy("table_name")
-        seen = seen.agg(*(F.sum(name).alias(name) for name in ("line_count", "null_id_lines")))
-        stored = {
-            name: self.table(name).agg(
-                F.count("*").alias("stored_rows"), F.min(key).alias("min_id"), F.max(key).alias("max_id")
-            )
-            for name, key in KEYS.items()
-        }
-        return seen.join(union_labelled(stored, "table_name"), "table_name")
 
-    def _store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            new, seen = (rows.where(F.col("purpose") == purpose) for purpose in ("store", "count"))
-            outputs = {
-                name: new.where(F.col("table_name") == name).select(F.inline(F.array(parse_line(name, "line_text"))))
-                for name in SOURCE_TABLES
-            }
-            outputs["line_counts"] = seen.groupBy("table_name").agg(
-                F.count("*").alias("line_count"), F.count_if(F.isnull("id")).alias("null_id_lines")
+        def entries(name: str) -> DataFrame:
+            ids = self.table(name).select(F.col(KEYS[name]).alias("id"))
+            return self._counts(name).read().unionByName(ids, allowMissingColumns=True)
+
+        return (
+            union_labelled({name: entries(name) for name in SOURCE_TABLES}, "table_name")
+            .groupBy("table_name")
+            .agg(
+                *(F.sum(name).alias(name) for name in _LINE_COUNTS.names),
+                F.count("id").alias("stored_rows"),
+                F.min("id").alias("min_id"),
+                F.max("id").alias("max_id"),
             )
-            # One action fills the cache, so that the writes below do not each run the stateful step.
-            rows.count()
-            run_for_each(self.spark, lambda name: self._log(name).write(batch, outputs[name]), outputs)
+            .where(F.col("line_count") > 0)
+        )
+
+    def _store(self, lines: DataFrame, batch: int) -> None:
+        def store(name: str) -> None:
+            with cached(parse_lines(name, lines.where(F.col("table_name") == name))) as rows:
+                counts = F.count("*").alias("line_count"), F.count_if(F.isnull(KEYS[name])).alias("null_id_lines")
+                self._counts(name).write(batch, rows.agg(*counts))
+                self._rows(name).write_unseen(batch, rows)
+
+        with cached(lines):
+            run_for_each(self.spark, store, SOURCE_TABLES)
+
+    def _rows(self, name: str) -> KeyedBatchLog:
+        return KeyedBatchLog(self.spark, f"{self.root}/{name}", RAW_SCHEMAS[name], KEYS[name])
 
-    def _log(self, name: str) -> BatchLog:
-        return BatchLog(self.spark, f"{self.root}/{name}", _SCHEMAS[name])
+    def _counts(self, name: str) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/line_counts/{name}", _LINE_COUNTS)

@@ -1,14 +1,17 @@
 """What all streaming jobs share: a home folder, a checkpoint, a trigger and a clock."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.dates import instant, parse_timestamp
-from orderlake.session import is_local, temporary_settings
+from orderlake.session import fixed_task_count, temporary_settings
+
+BatchHandler = Callable[[DataFrame, int], object]
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it on disk instead of the heap,
 # and with a changelog each batch uploads only what it changed.
@@ -18,7 +21,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -34,15 +36,16 @@ class StreamJob:
     interval: str | None = field(default=None, kw_only=True)
     as_of: datetime | None = field(default=None, kw_only=True)
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """Hand the new or changed rows of every batch to `handle`, with the number of the batch."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = dict(_STATE_SETTINGS)
-        if is_local(self.spark):
-            # Every partition opens and commits a store in every batch; one machine gains nothing by more than its cores.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings[_PARTITIONS] = str(min(cores, int(self.spark.conf.get(_PARTITIONS))))
-        with temporary_settings(self.spark, settings):
-            return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
+
+    def _start_stateful(self, aggregates: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        partitions = {"spark.sql.shuffle.partitions": str(fixed_task_count(self.spark))}
+        with temporary_settings(self.spark, {**_STATE_SETTINGS, **partitions}):
+            return self._start(aggregates, handle)
 
     def _with_valid_time(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows whose text column `name` holds a real time that is not in the future, parsed."""

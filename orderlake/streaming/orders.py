@@ -7,108 +7,129 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.dates import month_start
 from orderlake.functions.text import code_word, empty_as_null
 from orderlake.operators.joins import lookup
-from orderlake.operators.timeline import with_session_start
+from orderlake.operators.timeline import in_shared_sessions
 from orderlake.plans.history import UPDATE_VERSION
-from orderlake.schemas import DATE, FLAG, INT, LONG, TEXT, TIME, schema_of
+from orderlake.schemas import DATE, FLAG, INT, LONG, TEXT, TIME, schema_of, types_of
 from orderlake.sources.tables import ParquetTable, id_range
-from orderlake.streaming.batch_log import BatchLog
+from orderlake.streaming.batch_log import BatchLog, KeyedBatchLog
 from orderlake.streaming.job import StreamJob
 from orderlake.workspace import cached
 
+_UPDATES = schema_of(order_id=LONG, update_id=LONG, extracted_at=TIME, status=TEXT)
 _STATUSES = schema_of(
-    order_id=LONG,
-    update_id=LONG,
-    extracted_at=TIME,
-    status=TEXT,
-    first_seen_at=TIME,
-    update_count=LONG,
-    ever_cancelled=FLAG,
-    id_range=INT,
+    **types_of(_UPDATES), first_seen_at=TIME, update_count=LONG, ever_cancelled=FLAG, last_batch=LONG, id_range=INT
 )
-_PLACED_ORDERS = schema_of(customer_id=LONG, order_id=LONG, order_date=TIME, order_day=DATE)
-_SESSIONS = schema_of(customer_id=LONG, first_order_at=TIME, last_order_at=TIME, order_count=LONG, last_month=DATE)
+_PLACED_ORDERS = schema_of(customer_id=LONG, order_id=LONG, order_date=TIME, day=DATE)
+_SESSION = schema_of(customer_id=LONG, first_order_at=TIME, last_order_at=TIME, order_count=LONG)
+_SESSION_CHANGES = schema_of(**types_of(_SESSION), last_day=DATE, sign=INT)
 
 
 class LatestOrderStatus(StreamJob):
     """Keeps a table of each order's latest status from updates that come late or twice.
 
-    The state of an order is one small row, however many updates it has.
+    Only updates that were never seen before are folded into an order's row, so the work for a batch
+    does not depend on how many updates the order has had.
     """
 
     def start(self, updates: DataFrame) -> StreamingQuery:
         self._table().recover()
-        statuses = (
-            updates.where(F.isnotnull("order_id"))
-            .select("order_id", *UPDATE_VERSION, code_word(empty_as_null("status")).alias("status"))
-            .dropDuplicates(["update_id"])
-            .groupBy("order_id")
-            .agg(
-                F.max(F.struct(*UPDATE_VERSION, "status")).alias("latest"),
-                F.min("extracted_at").alias("first_seen_at"),
-                F.count("*").alias("update_count"),
-                F.bool_or(F.col("status") == "cancelled").alias("ever_cancelled"),
-            )
-            .select("*", "latest.*", id_range("order_id").alias("id_range"))
-        )
-        return self._start(statuses.writeStream.outputMode("update").foreachBatch(self._upsert))
+        normalised = updates.where(F.isnotnull("order_id")).withColumn("status", code_word(empty_as_null("status")))
+        return self._start(normalised.select(*_UPDATES.names), self._update)
 
     def statuses(self) -> DataFrame:
-        return self._table().read().drop("id_range")
+        return self._table().read().drop("last_batch", "id_range")
+
+    def _update(self, updates: DataFrame, batch: int) -> None:
+        unseen = KeyedBatchLog(self.spark, f"{self.root}/updates", _UPDATES, "update_id").write_unseen(batch, updates)
+        statuses = unseen.withColumns(
+            {
+                "first_seen_at": F.col("extracted_at"),
+                "update_count": F.lit(1),
+                "ever_cancelled": F.col("status") == "cancelled",
+                "last_batch": F.lit(batch),
+            }
+        )
+
+        def fold(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            # A row that bears this batch's number has taken it in already, before a stop.
+            done = stored.where(F.col("last_batch") == batch)
+            return _combined_statuses(stored.unionByName(incoming.join(done, "order_id", "left_anti")))
 
-    def _upsert(self, changed: DataFrame, _batch: int) -> None:
-        self._table().upsert(changed, ["order_id"])
+        self._table().merge(_combined_statuses(statuses), ["order_id"], fold)
 
     def _table(self) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/statuses", _STATUSES, partition_by="id_range")
 
 
+def _combined_statuses(statuses: DataFrame) -> DataFrame:
+    """One row per order from rows that each sum up different updates of it."""
+    combined = statuses.groupBy("order_id").agg(
+        F.max(F.struct(*UPDATE_VERSION, "status")).alias("latest"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.sum("update_count").alias("update_count"),
+        F.bool_or("ever_cancelled").alias("ever_cancelled"),
+        F.max("last_batch").alias("last_batch"),
+    )
+    return combined.select("*", "latest.*", id_range("order_id").alias("id_range")).drop("latest")
+
+
 @dataclass(frozen=True)
 class OrderBursts(StreamJob):
-    """Keeps a table of sessions: runs of a customer's orders that are at most `gap` apart.
+    """Keeps track of sessions: runs of a customer's orders that are at most `gap` apart.
 
     Spark's session windows need a watermark, which would drop late rows, and put a whole customer
-    into one task. Instead, each batch reopens its customers' sessions from their earliest new
-    order on and works those out again from a log of orders. Older sessions are not touched.
+    into one task. Instead, each batch withdraws its customers' sessions from their earliest new
+    order on and works those out again from a log of orders. Older sessions are not touched, and an
+    order that stands alone, as most do, is not stored as a session.
     """
 
     gap: timedelta = timedelta(minutes=30)
 
     def start(self, orders: DataFrame) -> StreamingQuery:
-        self._sessions().recover()
         placed = self._with_valid_time(orders.dropna(subset=["order_id", "customer_id"]), "order_date")
-        return self._start(placed.withColumn("order_day", F.to_date("order_date")).writeStream.foreachBatch(self._update))
+        return self._start(placed.withColumn("day", F.to_date("order_date")).to(_PLACED_ORDERS), self._update)
 
     def bursts(self) -> DataFrame:
         """The sessions with at least two different orders."""
-        return self._sessions().read().where(F.col("order_count") > 1).drop("last_month")
+        return _standing(self._sessions().read()).where(F.col("order_count") > 1)
 
     def _update(self, orders: DataFrame, batch: int) -> None:
         log, sessions = BatchLog(self.spark, f"{self.root}/orders", _PLACED_ORDERS), self._sessions()
-        arrived = log.write(batch, orders)
-        first_month = arrived.agg(month_start(F.min("order_date") - self.gap)).first()[0]
-        if first_month is None:
-            return
-
-        earliest = arrived.groupBy("customer_id").agg(F.min("order_date").alias("since"))
-        recent = sessions.read().where(F.col("last_month") >= first_month)
-        reopened = lookup(recent, earliest, "customer_id").where(F.col("last_order_at") >= F.col("since") - self.gap)
-        starts = earliest.union(reopened.select("customer_id", "first_order_at"))
-        with cached(starts.groupBy("customer_id").agg(F.min("since").alias("since"))) as spans:
-            first_day = spans.agg(F.to_date(F.min("since"))).first()[0]
-            history = lookup(log.read().where(F.col("order_day") >= first_day), spans, "customer_id")
-            renewed = self._summarise(history.where(F.col("order_date") >= F.col("since")))
-            sessions.replace_keys(reopened.select("customer_id", "first_order_at", "last_month"), renewed)
+        reach = log.write(batch, orders).select("customer_id", (F.col("order_date") - self.gap).alias("since"))
+        since = F.col("since")
+
+        recent = _standing(_from_first_day(sessions.read(before=batch), "last_day", reach))
+        reopened = lookup(recent, _earliest(reach), "customer_id").where(F.col("last_order_at") >= since)
+        with cached(reopened.select(*_SESSION.names)) as withdrawn:
+            reach = reach.union(withdrawn.select("customer_id", "first_order_at"))
+            history = lookup(_from_first_day(log.read(), "day", reach), _earliest(reach), "customer_id")
+            renewed = self._summarise(history.where(F.col("order_date") >= since))
+            changes = withdrawn.withColumn("sign", F.lit(-1)).unionByName(renewed.withColumn("sign", F.lit(1)))
+            sessions.write(batch, changes.withColumn("last_day", F.to_date("last_order_at")))
 
     def _summarise(self, orders: DataFrame) -> DataFrame:
         return (
-            with_session_start(orders, "customer_id", "order_date", self.gap, "first_order_at")
+            in_shared_sessions(orders, "customer_id", "order_date", self.gap, "first_order_at")
             .groupBy("customer_id", "first_order_at")
             .agg(F.max("order_date").alias("last_order_at"), F.count_distinct("order_id").alias("order_count"))
-            .withColumn("last_month", month_start("last_order_at"))
         )
 
-    def _sessions(self) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.root}/sessions", _SESSIONS, partition_by="last_month")
+    def _sessions(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/session_changes", _SESSION_CHANGES)
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    """The sessions that were added and have not been withdrawn since."""
+    return changes.groupBy(*_SESSION.names).agg(F.sum("sign").alias("sign")).where(F.col("sign") > 0).drop("sign")
+
+
+def _earliest(reach: DataFrame) -> DataFrame:
+    return reach.groupBy("customer_id").agg(F.min("since").alias("since"))
+
+
+def _from_first_day(stored: DataFrame, day: str, reach: DataFrame) -> DataFrame:
+    """The stored rows from the first day that the batch reaches back to; older files are skipped."""
+    (first_day,) = reach.agg(F.unix_date(F.to_date(F.min("since")))).first()
+    return stored.where(F.col(day) >= F.date_from_unix_date(F.lit(first_day)))

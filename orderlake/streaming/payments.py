@@ -9,95 +9,105 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.money import ratio
 from orderlake.functions.text import code_word, empty_as_null, folded
-from orderlake.schemas import LONG, NUMBER, TEXT, TIME, schema_of
-from orderlake.sources.tables import ParquetTable
+from orderlake.operators.intervals import count_following
+from orderlake.operators.joins import lookup
+from orderlake.operators.reshape import union_all
+from orderlake.schemas import LONG, TEXT, TIME, schema_of
+from orderlake.streaming.batch_log import BatchLog, KeyedBatchLog
 from orderlake.streaming.job import StreamJob
+from orderlake.workspace import cached
 
-_MATCHES = schema_of(order_id=LONG, order_date=TIME, payment_id=LONG, payment_date=TIME)
-_FAILURE_RATES = schema_of(
-    window_start=TIME, payment_method=TEXT, payment_count=LONG, failed_count=LONG, failure_rate=NUMBER
-)
+# The placing of an order is an event without a payment id.
+_ORDER_EVENTS = schema_of(order_id=LONG, time=TIME, payment_id=LONG)
+_MATCHES = schema_of(order_id=LONG, order_date=TIME, paid_payments=LONG, first_paid_at=TIME)
+_PAYMENT_BITMAPS = schema_of(window_start=TIME, payment_method=TEXT, word=LONG, attempted=LONG, failed=LONG)
+
+_WORD_BITS = 6
 
 
 @dataclass(frozen=True)
 class OrderPaymentMatch(StreamJob):
-    """Joins the order stream with the stream of paid payments made up to `deadline` later.
+    """Matches the order stream with the paid payments made up to `deadline` later.
 
-    Both sides stay in the join's state, so either may arrive first. An outer join would have to
-    give up on an order at some watermark; instead every order is logged beside the matches, and
-    counts as unpaid for as long as it has none.
+    An outer join of two streams would have to give up on an order at some watermark. Instead both
+    streams go into one log, and each batch is matched together with the logged events near its own,
+    so either side may come first. An order counts as unpaid for as long as it has no match.
     """
 
     deadline: timedelta = timedelta(hours=24)
 
     def start(self, orders: DataFrame, payments: DataFrame) -> StreamingQuery:
-        placed = self._with_valid_time(orders.where(F.isnotnull("order_id")), "order_date").select("order_id", "order_date")
         paid = payments.where(F.isnotnull("payment_id") & (folded("payment_status") == "paid"))
-        paid = self._with_valid_time(paid, "payment_date").select("order_id", "payment_id", "payment_date")
-
-        # Copies are dropped so that they cannot multiply, and the day spreads a busy order id over many tasks.
-        days = F.sequence(F.to_date("order_date"), F.to_date(F.col("order_date") + self.deadline))
-        matches = (
-            placed.dropDuplicates()
-            .withColumn("day", F.explode(days))
-            .join(paid.dropDuplicates().withColumn("day", F.to_date("payment_date")), ["order_id", "day"])
-            .where(F.col("payment_date").between(F.col("order_date"), F.col("order_date") + self.deadline))
+        events = union_all(
+            [
+                orders.select("order_id", F.col("order_date").alias("time")),
+                paid.select("order_id", F.col("payment_date").alias("time"), "payment_id"),
+            ]
         )
-        events = matches.drop("day").unionByName(placed, allowMissingColumns=True)
-        return self._start(events.writeStream.format("parquet").option("path", self._path()))
+        return self._start(self._with_valid_time(events.where(F.isnotnull("order_id")), "time"), self._match)
 
     def orders(self) -> DataFrame:
         """Each order with the number of its timely payments and the time of the first."""
-        return (
-            self.spark.read.schema(_MATCHES)
-            .parquet(self._path())
-            .groupBy("order_id", "order_date")
-            .agg(F.count_distinct("payment_id").alias("paid_payments"), F.min("payment_date").alias("first_paid_at"))
+        # A batch can only add payments to an order, so its best finding so far is the right one.
+        findings = self._matches().read().groupBy("order_id", "order_date")
+        return findings.agg(F.max("paid_payments"), F.min("first_paid_at")).toDF(*_MATCHES.names)
+
+    def _match(self, events: DataFrame, batch: int) -> None:
+        log = KeyedBatchLog(self.spark, f"{self.root}/events", _ORDER_EVENTS, "order_id")
+        arrived = log.write(batch, events)
+        spans = arrived.groupBy("order_id").agg(
+            (F.min("time") - self.deadline).alias("since"), (F.max("time") + self.deadline).alias("until")
         )
+        earlier = lookup(log.earlier_rows_near(batch, arrived), spans, "order_id")
+        earlier = earlier.where(F.col("time").between(F.col("since"), F.col("until"))).select(*arrived.columns)
+        with cached(arrived.union(earlier)) as nearby:
+            placed = nearby.where(F.isnull("payment_id")).select("order_id", "time")
+            matches = count_following(placed, nearby.where(F.isnotnull("payment_id")), self.deadline)
+            self._matches().write(batch, matches.toDF(*_MATCHES.names))
 
-    def _path(self) -> str:
-        return f"{self.root}/matches"
+    def _matches(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/matches", _MATCHES)
 
 
 @dataclass(frozen=True)
 class PaymentFailureRates(StreamJob):
-    """Keeps a table of payments and failures per method over sliding windows.
+    """Counts distinct payments and failures per method over sliding windows.
 
-    A stream cannot count distinct values directly. Each row therefore becomes the facts "attempted"
-    and possibly "failed" for each of its windows, and only the first occurrence of a fact is counted.
+    A stream cannot count distinct values directly. The state of a window is therefore a bitmap of
+    payment ids, in one row for each word of 64 neighbouring ids. Setting a bit again changes
+    nothing, tasks combine their bits before the shuffle, and a busy window spreads over all tasks.
     """
 
     window: str = "24 hours"
     slide: str = "6 hours"
 
     def start(self, payments: DataFrame) -> StreamingQuery:
-        self._table().recover()
-        has_failed = folded("payment_status") == "failed"
-        facts = F.when(has_failed, F.lit(["attempted", "failed"])).otherwise(F.lit(["attempted"]))
-        rates = (
+        place_in_word = F.pmod("payment_id", F.lit(1 << _WORD_BITS)).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place_in_word)
+        bitmaps = (
             self._with_valid_time(payments.where(F.isnotnull("payment_id")), "payment_date")
-            .withColumn("fact", F.explode(facts))
             .select(
                 F.window("payment_date", self.window, self.slide)["start"].alias("window_start"),
                 code_word(empty_as_null("payment_method")).alias("payment_method"),
-                "payment_id",
-                "fact",
+                F.shiftright("payment_id", _WORD_BITS).alias("word"),
+                bit.alias("attempted"),
+                F.when(folded("payment_status") == "failed", bit).otherwise(0).alias("failed"),
             )
-            .dropDuplicates()
-            .groupBy("window_start", "payment_method")
-            .agg(
-                F.count_if(F.col("fact") == "attempted").alias("payment_count"),
-                F.count_if(F.col("fact") == "failed").alias("failed_count"),
-            )
-            .withColumn("failure_rate", ratio(F.col("failed_count"), F.col("payment_count")))
+            .groupBy("window_start", "payment_method", "word")
+            .agg(F.bit_or("attempted").alias("attempted"), F.bit_or("failed").alias("failed"))
         )
-        return self._start(rates.writeStream.outputMode("update").foreachBatch(self._upsert))
+        return self._start_stateful(bitmaps, lambda changed, batch: self._bitmaps().write(batch, changed))
 
     def rates(self) -> DataFrame:
-        return self._table().read()
-
-    def _upsert(self, changed: DataFrame, _batch: int) -> None:
-        self._table().upsert(changed, ["window_start", "payment_method"])
+        """Payments, failures and the failure rate of every window and method with a payment."""
+        window = "window_start", "payment_method"
+        words = self._bitmaps().read().groupBy(*window, "word")
+        return (
+            words.agg(*(F.bit_count(F.bit_or(name)).alias(name) for name in ("attempted", "failed")))
+            .groupBy(*window)
+            .agg(F.sum("attempted").alias("payment_count"), F.sum("failed").alias("failed_count"))
+            .withColumn("failure_rate", ratio(F.col("failed_count"), F.col("payment_count")))
+        )
 
-    def _table(self) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.root}/failure_rates", _FAILURE_RATES)
+    def _bitmaps(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/bitmaps", _PAYMENT_BITMAPS)

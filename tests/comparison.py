@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # Quotients and fitted values may differ in their last digits. Every other double must match exactly.
-_UNROUNDED = ("share", "rate", "growth", "days", "confidence", "lift", "support", "elasticity", "intercept", "r_squared")
+_UNROUNDED = "share rate growth days confidence lift support elasticity intercept r_squared".split()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -51,4 +51,4 @@ def assert_same_result(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]
