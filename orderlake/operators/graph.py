@@ -89,7 +89,8 @@ def bipartite_communities(links: DataFrame, sweeps: int) -> DataFrame:
     Every node of the second column starts as a community of its own. The two sides then take turns:
     a node joins the community to which it has the most links beyond those expected by chance
     (Barber and Clark, "Detecting network communities by propagating labels under constraints").
-    The number of communities follows from the data.
+    This finds a local optimum: the number of communities follows from the data, and a close-knit
+    group may end up divided between two.
     """
     left, right = links.columns
     total = links.count()

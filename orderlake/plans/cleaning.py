@@ -18,8 +18,9 @@ from orderlake.functions.dates import instant, parse_date, parse_timestamp
 from orderlake.functions.text import code_word, folded, or_default, place_name
 from orderlake.operators.dedup import least_per_key
 from orderlake.operators.joins import lookup
-from orderlake.operators.reshape import repeat_rows, union_all
+from orderlake.operators.reshape import repeat_rows
 from orderlake.schemas import KEYS
+from orderlake.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -154,30 +155,24 @@ def verdicts(table: str, raw: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def rejected(table: str, raw: DataFrame, as_of: datetime) -> DataFrame:
-    """Every raw row that `clean` drops, with its `reason`. Together the two hold all raw rows."""
-    key = KEYS[table]
-    rows = without_empty_text(raw)
-    return union_all(
-        [
-            rows.where(F.isnull(key)).withColumn("reason", F.lit("null_id")),
-            _surplus_rows(rows, key).withColumn("reason", F.lit("duplicate")),
-            verdicts(table, raw, as_of).where(F.isnotnull("reason")),
-        ]
-    )
-
+    """Every raw row that `clean` drops, with its `reason`. Together the two hold all raw rows.
 
-def repeated_versions(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct rows of every id that occurs more than once, with their number of `copies`.
-
-    Few ids repeat, so they are found on the key column alone before whole rows are compared.
+    Only rows that are invalid or share their id can be dropped. They are few, so they are stored
+    first, with the copies of each merged, and the survivors are chosen among them alone.
     """
-    repeated = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > 1).select(key)
-    return lookup(rows, repeated, key, "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
-
-def _surplus_rows(rows: DataFrame, key: str) -> DataFrame:
-    """All rows of each id but its survivor."""
-    versions = repeated_versions(rows, key)
-    kept = least_per_key(versions, key).withColumn("copies", F.lit(-1))
-    surplus = versions.unionByName(kept).groupBy(*rows.columns).agg(F.sum("copies").alias("copies"))
-    return repeat_rows(surplus, "copies", "copy").drop("copy")
+    key, rows = KEYS[table], without_empty_text(raw)
+    reason = F.when(F.isnull(key), "null_id").otherwise(rules_for(table, as_of).reason())
+    suspects = lookup(rows, repeated_ids(rows, key), key, "left").where(F.isnotnull("id_rows") | reason.isNotNull())
+    versions = materialize(suspects.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "suspects")
+
+    kept = least_per_key(versions.drop("copies"), key)
+    surplus = versions.unionByName(kept.withColumn("copies", F.lit(-1)))
+    surplus = surplus.groupBy(*rows.columns).agg(F.sum("copies").alias("copies"))
+    surplus = surplus.withColumn("reason", F.when(F.isnull(key), "null_id").otherwise("duplicate"))
+    invalid = kept.withColumn("reason", reason).where(F.isnotnull("reason"))
+    return repeat_rows(surplus, "copies", "copy").drop("copy").unionByName(invalid)
+
+
+def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
+    """The ids that occur more than once, with their number of `id_rows`. Only the key column is read."""
+    return rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("id_rows")).where(F.col("id_rows") > 1)

@@ -82,7 +82,9 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, versions - 1)
 
     return (
-        cleaning.repeated_versions(raw, key)
+        lookup(raw, cleaning.repeated_ids(raw, key), key, "left_semi")
+        .groupBy(*raw.columns)
+        .agg(F.count("*").alias("copies"))
         .groupBy(F.col(key).alias("row_id"))
         .agg(
             F.sum("copies").alias("row_count"),
@@ -189,7 +191,8 @@ def heavy_products(items: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = sketches.agg(
+    # Without a grouping key Spark would also merge when there is no sketch at all, and fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_rows")
     )
     estimates = F.expr(f"approx_top_k_estimate(sketch, {candidates})")

@@ -81,16 +81,14 @@ class ParquetTable:
         self.merge(rows, key, lambda stored, incoming: latest_per_key(stored.unionByName(incoming), key, version))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match one of the distinct `keys`, and add `rows`.
-
-        Unless the keys include the partition column, all partitions are searched for them.
-        """
+        """Remove the stored rows that match one of the distinct `keys`, in whatever partition, and add `rows`."""
         self.recover()
-        with cached(keys) as outdated, cached(rows.select(*self.schema.names)) as incoming:
-            located = self.partition_by in keys.columns
-            leaving = outdated if located else lookup(self.read(), outdated, keys.columns, "left_semi")
+        key = keys.columns
+        with cached(rows.to(self.schema)) as incoming:
+            locations = self.read().select(*key, *filter(None, [self.partition_by])).distinct()
+            leaving = lookup(locations, keys, key, "left_semi")
             partitions = self._partitions_of(incoming.unionByName(leaving, allowMissingColumns=True))
-            kept = lookup(self.read(partitions), outdated, keys.columns, "left_anti")
+            kept = lookup(self.read(partitions), keys, key, "left_anti")
             self._rewrite(partitions, kept.unionByName(self._laid_out(incoming)))
 
     def rewrite(self, rows: DataFrame) -> None:

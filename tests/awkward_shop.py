@@ -6,11 +6,10 @@ All people, addresses and damaged lines here are made up for the tests.
 from datetime import datetime
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderlake import schemas
+from tests.frames import arrow_table
 
 NAN, INF = float("nan"), float("inf")
 HUGE_ID = 2**63 - 1
@@ -218,8 +217,7 @@ TABLES = {
 
 def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write all nine input tables into `folder`; those not given are empty."""
-    for name, spark_schema in _SCHEMAS.items():
-        schema = to_arrow_schema(spark_schema, timestamp_utc=False)
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    folder.mkdir(exist_ok=True)
+    for name, schema in _SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema, zoned=False), folder / f"{name}.parquet")
     return str(folder)

@@ -2,16 +2,20 @@ import os
 
 import pytest
 
+from orderlake.queries.shop import Shop
 from orderlake.session import build_session
 from tests import awkward_shop
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # On tiny tables the JVM spends more on optimising code than it ever gets back.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("orderlake-tests", settings)
@@ -29,6 +33,11 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return awkward_shop.write(tmp_path_factory.mktemp("awkward"), awkward_shop.TABLES)
@@ -37,3 +46,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return awkward_shop.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def shop(spark, awkward_dir):
+    return Shop(spark, awkward_dir)
