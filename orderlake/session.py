@@ -20,7 +20,6 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # The rows of a hot key compress well, so its partition looks smaller than the work it holds.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hash instead of sorting once every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let adaptive execution size the last shuffle of a cached table too.
@@ -38,17 +37,25 @@ STARTUP_SETTINGS = {
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_INPUT_BYTES_PER_PARTITION = 32 << 20
+_TASK_SIZES = (
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+)
+_LARGEST_INPUT = "spark.orderlake.largestInputBytes"
+
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 4 << 20, 64 << 20
+_SHUFFLED_BYTES_PER_STORED_BYTE = 2
 _MAX_PARTITIONS = 200_000
 
-_OVERRIDE_LOCK = RLock()
+_SETTINGS_LOCK = RLock()
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that the caller owns."""
-    unset = {key: value for key, value in DEFAULT_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in {**unset, **REQUIRED_SETTINGS}.items():
+    for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in DEFAULT_SETTINGS.items():
+        _suggest(spark, key, value)
     return spark
 
 
@@ -64,10 +71,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Raise the number of shuffle partitions if a table of this stored size would overfill them."""
-    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
-    if needed > shuffle_partitions(spark):
-        spark.conf.set(_INITIAL_PARTITIONS, str(needed))
+    """Size the session's shuffles for the largest stored table that it has been told about.
+
+    A large table gets enough partitions for each to fit in memory. A smaller one gets smaller tasks,
+    so that a hot key is split as soon as it exceeds one core's share of the work.
+    """
+    with _SETTINGS_LOCK:
+        if input_bytes <= int(spark.conf.get(_LARGEST_INPUT, "0")):
+            return
+        spark.conf.set(_LARGEST_INPUT, str(input_bytes))
+        shuffled = input_bytes * _SHUFFLED_BYTES_PER_STORED_BYTE
+        per_core = shuffled // spark.sparkContext.defaultParallelism
+        for key in _TASK_SIZES:
+            _suggest(spark, key, str(min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)))
+        partitions = min(shuffled // _MOST_TASK_BYTES, _MAX_PARTITIONS)
+        if partitions > shuffle_partitions(spark):
+            _suggest(spark, _INITIAL_PARTITIONS, str(partitions))
+
+
+def _suggest(spark: SparkSession, key: str, value: str) -> None:
+    """Change a setting if it is unset or still holds the library's own last suggestion."""
+    suggested = f"spark.orderlake.suggested.{key}"
+    with _SETTINGS_LOCK:
+        current = spark.conf.get(key, None)
+        if current != value and current in (None, spark.conf.get(suggested, None)):
+            spark.conf.set(key, value)
+            spark.conf.set(suggested, value)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -88,7 +117,7 @@ def fixed_task_count(spark: SparkSession) -> int:
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Override session settings for the length of a short block. Threads take turns."""
-    with _OVERRIDE_LOCK:
+    with _SETTINGS_LOCK:
         previous = {key: spark.conf.get(key, None) for key in settings}
         for key, value in settings.items():
             spark.conf.set(key, value)

@@ -65,11 +65,14 @@ def test_a_question_about_one_country_reads_only_its_partition(spark, small_dir)
 
 def test_shuffles_grow_with_the_input_and_never_shrink(spark):
     own = spark.newSession()
-    session.fit_shuffles(own, 1 << 20)
-    assert session.shuffle_partitions(own) == 8
-    for input_bytes in (1 << 40, 1 << 30):
+
+    def fitted_to(input_bytes):
         session.fit_shuffles(own, input_bytes)
-        assert session.shuffle_partitions(own) == session.fixed_task_count(own) == 32_768
+        return session.shuffle_partitions(own), int(own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+
+    assert fitted_to(1 << 20) == (8, 4 << 20)
+    assert fitted_to(1 << 40) == fitted_to(1 << 20) == (32_768, 64 << 20)
+    assert session.fixed_task_count(own) == 32_768
 
 
 def test_defaults_yield_to_the_callers_settings_but_the_time_zone_does_not(spark):
