@@ -26,15 +26,30 @@ from orderlake.schemas import ORDER_UPDATES, SOURCE_TABLES
 from orderlake.session import build_session
 from orderlake.sources.catalog import Warehouse
 from orderlake.sources.database import Database
+from orderlake.sources.files import file_stream
 from orderlake.sources.raw_zone import RawZone
 from orderlake.sources.synthetic import Sizes
 from orderlake.sources.zones import AnalyticsZone, CleanZone
+from orderlake.streaming.daily_sales import LiveDailySales
+from orderlake.streaming.ingest import RawIngest
+from orderlake.streaming.orders import LatestOrderStatus, OrderBursts
+from orderlake.streaming.payments import OrderPaymentMatch, PaymentFailureRates
 
 Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 100
 _CREDENTIALS = {"user": "ORDERLAKE_JDBC_USER", "password": "ORDERLAKE_JDBC_PASSWORD"}
 
+# Each streaming job with the streams it reads and the clean tables it looks up.
+_STREAMS = {
+    "ingest": (RawIngest, ["lines"], []),
+    "daily-sales": (LiveDailySales, ["order_items"], ["orders", "products", "customers"]),
+    "order-status": (LatestOrderStatus, ["order_updates"], []),
+    "order-bursts": (OrderBursts, ["orders"], []),
+    "payment-match": (OrderPaymentMatch, ["orders", "payments"], []),
+    "payment-failures": (PaymentFailureRates, ["payments"], []),
+}
+
 
 def _generate(spark: SparkSession, args: Arguments) -> None:
     """Write five synthetic source tables as Parquet."""
@@ -102,6 +117,24 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
     _show(rejected.groupBy("table_name", "reason").count().orderBy("table_name", "reason"))
 
 
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on arriving files and show its result. With the same --state it resumes."""
+    raw = RawZone(spark, args.input, args.multiline)
+
+    def stream_of(name: str) -> DataFrame:
+        if name == "order_updates":
+            return file_stream(spark).schema(ORDER_UPDATES).parquet(args.input)
+        return raw.stream_lines() if name == "lines" else raw.stream(name)
+
+    kind, inputs, lookups = _STREAMS[args.job]
+    if lookups and not args.lookups:
+        raise SystemExit(f"{args.job} needs --lookups")
+    tables = {name: CleanZone(spark, args.lookups).read(name) for name in lookups}
+    job = kind(spark, args.state, interval=args.interval, **tables)
+    job.start(*map(stream_of, inputs)).awaitTermination()
+    _show(job.result())
+
+
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a statement over the warehouse tables."""
     _show(_warehouse(spark, args).sql(args.statement))
@@ -137,6 +170,11 @@ _OPTIONS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has an offset; now by default"},
     "--data": {"required": True, "help": "folder of the input Parquet tables"},
     "--out": {"help": "new folder for the result as Parquet"},
+    "--input": {"required": True, "help": "root of the raw zone; for order-status, a folder of Parquet updates"},
+    "--state": {"required": True, "help": "folder for the job's checkpoint and tables"},
+    "--lookups": {"help": "root of the clean zone, for daily-sales"},
+    "--interval": {"help": 'keep running, with a batch this often, such as "5 minutes"'},
+    "job": {"choices": _STREAMS},
     "statement": {},
     "name": {},
 }
@@ -152,6 +190,7 @@ _COMMANDS = {
     "full-load": (_full_load, "--raw --multiline --clean --analytics --database --as-of --stop-after"),
     "refresh": (_refresh, "--updates --clean --analytics --database --as-of"),
     "quarantine": (_quarantine, "--raw --multiline --quarantine --as-of"),
+    "stream": (_stream, "job --input --multiline --state --lookups --interval"),
     "sql": (_sql, "statement --analytics --database"),
     "query": (_query, "name --data --out"),
 }

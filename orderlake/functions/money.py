@@ -1,16 +1,16 @@
 """Exact money arithmetic.
 
 Tables store money as doubles, but a sum of doubles depends on the order of its terms, and so on
-the partitioning. Amounts are therefore added up as whole cents, in a decimal that is wide enough
-for any total, and turned back into doubles only when they are published.
+the partitioning. Amounts are therefore added up as whole cents, in 64-bit integers, and turned back
+into doubles only when they are published. That is exact up to 9e16, a thousand times more than a
+double can hold to the cent; a larger total raises an overflow error.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-CENTS = DecimalType(28, 0)
-TOTAL_CENTS = DecimalType(38, 0)
+# From here on, neighbouring doubles are more than a cent apart.
+_COARSER_THAN_CENTS = float(1 << 46)
 
 
 def to_cents(amount: Column) -> Column:
@@ -22,8 +22,8 @@ def to_cents(amount: Column) -> Column:
     scaled = amount * 100
     nearest = F.rint(scaled)
     unambiguous = (F.abs(scaled) < 1e13) & (F.abs(scaled - nearest) < 0.49)
-    by_decimal_form = amount.cast(DecimalType(28, 2)) * 100
-    return F.when(unambiguous, nearest.cast("long").cast(CENTS)).otherwise(by_decimal_form.cast(CENTS))
+    by_decimal_form = amount.cast("decimal(19, 2)") * 100
+    return F.when(unambiguous, nearest.cast("long")).otherwise(by_decimal_form.cast("long"))
 
 
 def to_amount(cents: Column | str) -> Column:
@@ -36,6 +36,12 @@ def line_cents(price: str = "unit_price") -> Column:
     return to_cents(F.col("quantity") * F.col(price))
 
 
+def line_amount() -> Column:
+    """The value of an order line as it is published, rounded half-up to cents."""
+    value = F.col("quantity") * F.col("unit_price")
+    return F.when(F.abs(value) < _COARSER_THAN_CENTS, to_amount(to_cents(value))).otherwise(value)
+
+
 def sum_cents(cents: str = "cents", where: Column | None = None) -> Column:
     """The exact sum over the rows for which `where` holds; zero if there is nothing to add."""
     return F.coalesce(F.sum(cents if where is None else F.when(where, F.col(cents))), F.lit(0))
@@ -51,7 +57,7 @@ def mean_amount(cents: Column, count: Column) -> Column:
 
     Integer division avoids the double rounding of a decimal quotient.
     """
-    return to_amount(F.call_function("div", cents * 2 + count, F.nullif(count * 2, F.lit(0))))
+    return to_amount(F.call_function("div", cents + F.shiftright(count, 1), F.nullif(count, F.lit(0))))
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -7,8 +7,9 @@ from datetime import datetime
 from orderlake.concurrency import run_for_each
 from orderlake.functions.dates import in_utc
 from orderlake.jobs.publish import publish
-from orderlake.jobs.transform import store_analytics, store_clean_table
+from orderlake.jobs.transform import store_analytics
 from orderlake.jobs.validate import validate
+from orderlake.plans import cleaning
 from orderlake.plans.sales import Sales
 from orderlake.schemas import SOURCE_TABLES, WAREHOUSE_TABLES
 from orderlake.session import fit_shuffles
@@ -54,8 +55,7 @@ class FullLoad:
         def store(name: str) -> None:
             table = self.clean.table(name)
             if not table.is_marked(label):
-                store_clean_table(name, self.raw.read(name), self.clean, self.as_of)
-                table.mark(label)
+                table.overwrite(cleaning.clean(name, self.raw.read(name), self.as_of)).mark(label)
 
         run_for_each(self.clean.spark, store, SOURCE_TABLES)
 

@@ -5,7 +5,7 @@ four-way join runs once, and the loss of an executor never reaches back further
 """
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -39,12 +39,12 @@ def transform(
     """Rebuild the clean and analytics zones from the raw zone. See `RawZone` for `multiline`."""
     raw_zone = RawZone(spark, raw_root, multiline)
     fit_shuffles(spark, raw_zone.size())
-    raw, clean, analytics = raw_zone.read_all(), CleanZone(spark, clean_root), AnalyticsZone(spark, analytics_root)
-    store_clean_tables(raw, clean, as_of)
+    raw, analytics = raw_zone.read_all(), AnalyticsZone(spark, analytics_root)
+    clean = CleanZone(spark, clean_root).store({name: cleaning.clean(name, rows, as_of) for name, rows in raw.items()})
     counts, summary = run_together(
         spark,
-        lambda: quality.cleaning_audit(raw, {name: clean.read(name) for name in raw}).collect(),
-        lambda: store_analytics(Sales.from_tables(clean.read), analytics),
+        lambda: quality.cleaning_audit(raw, clean).collect(),
+        lambda: store_analytics(Sales.from_tables(clean.get), analytics),
     )
     report = TransformReport(counts, *run_together(spark, analytics.read("fact_sales").count, summary.first))
     for table in report.cleaning:
@@ -53,15 +53,6 @@ def transform(
     return report
 
 
-def store_clean_tables(raw: Mapping[str, DataFrame], zone: CleanZone, as_of: datetime) -> None:
-    """Clean the given tables side by side and store them in place of earlier ones."""
-    run_for_each(zone.spark, lambda name: store_clean_table(name, raw[name], zone, as_of), raw)
-
-
-def store_clean_table(name: str, raw: DataFrame, zone: CleanZone, as_of: datetime) -> None:
-    zone.table(name).overwrite(cleaning.clean(name, raw, as_of))
-
-
 def store_mart(name: str, rows: DataFrame, zone: AnalyticsZone) -> None:
     zone.table(name).overwrite(marts.in_reading_order(name, rows))
 

@@ -13,7 +13,7 @@ from orderlake.functions.conditions import first_label
 from orderlake.functions.money import line_cents, ratio, sum_cents, to_amount, to_cents
 from orderlake.functions.text import code_word, or_default
 from orderlake.operators.joins import lookup
-from orderlake.operators.ranking import running_totals
+from orderlake.operators.ranking import with_rank
 from orderlake.operators.reshape import union_all
 from orderlake.plans.payments import has_status
 from orderlake.workspace import materialize
@@ -43,8 +43,7 @@ def score_payments(payments: DataFrame, orders: DataFrame, items: DataFrame) ->
         score.alias("anomaly_score"),
         F.when(score > 0, F.greatest(*findings)["reason"]).alias("main_reason"),
     )
-    ranked = running_totals(scored, [F.desc("anomaly_score"), "payment_id"], {"review_rank": F.lit(1)})
-    return ranked.drop("review_rank_overall")
+    return with_rank(scored, [F.desc("anomaly_score"), "payment_id"], "review_rank")
 
 
 def _with_order_context(payments: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:

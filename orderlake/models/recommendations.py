@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.dedup import top_per_key
 from orderlake.operators.graph import bipartite_communities
 from orderlake.operators.joins import lookup
-from orderlake.operators.ranking import running_totals
+from orderlake.operators.ranking import with_rank
 from orderlake.operators.reshape import repeat_rows, union_all
 from orderlake.workspace import materialize
 
@@ -23,7 +23,7 @@ def recommend(lines: DataFrame, per_customer: int = 10, sweeps: int = 2) -> Data
     """For each customer in `lines`, the best products in `lines` that they have not bought."""
     purchases = materialize(lines.select("customer_id", "product_id").distinct(), "purchases")
     members = bipartite_communities(purchases, sweeps)
-    lists = materialize(_ranked_lists(purchases, members), "ranked_lists")
+    lists = _ranked_lists(purchases, members)
 
     sizes = members.groupBy("community").agg(F.count("*").alias("peers"))
     depths = purchases.groupBy("customer_id").agg((F.count("*") + per_customer).alias("depth"))
@@ -54,7 +54,7 @@ def _ranked_lists(purchases: DataFrame, members: DataFrame) -> DataFrame:
     within = lookup(purchases, members, "customer_id").groupBy("community", "product_id").count()
     within = lookup(within, shop_wide, "product_id").withColumn("votes", F.col("count") + F.col("votes")).drop("count")
     order = [F.asc_nulls_first("community"), F.desc("votes"), "product_id"]
-    return running_totals(union_all([within, shop_wide]), order, {"place": F.lit(1)}).drop("place_overall")
+    return with_rank(union_all([within, shop_wide]), order, "place")
 
 
 def _places_to_read(customers: DataFrame, lists: DataFrame) -> DataFrame:

@@ -1,41 +1,55 @@
-"""Ranks and running totals over a whole table, without sorting it in a single task."""
+"""Ranks and running totals over a whole table, without sorting it in a single task.
+
+The rows are cut into consecutive ranges, each range is worked on alone, and the totals of the ranges
+before it are added. The ranges are stored first, because their bounds are sampled and would not come
+out the same twice. The given `order` must leave no ties.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import shuffle_partitions
 from orderlake.workspace import materialize
 
+Order = Sequence[Column | str]
 
-def running_totals(rows: DataFrame, order: Sequence[Column | str], terms: Mapping[str, Column]) -> DataFrame:
-    """Add, for each of the `terms`, its sum up to and including the row and its sum over all rows.
+# `monotonically_increasing_id` counts the rows of a partition in its low 33 bits.
+_PLACE_IN_PARTITION = (1 << 33) - 1
 
-    The two columns are called `<name>` and `<name>_overall`; a term of 1 gives the row's rank.
-    `order` must leave no ties. The rows are cut into consecutive ranges, each range is summed on
-    its own, and the totals of the ranges before it are added. The ranges are stored first, because
-    their bounds are sampled and would not come out the same twice.
-    """
-    ranged = rows.withColumns(dict(terms)).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
-
-    # One row per shuffle partition, whatever the size of the table: safe to sort in one task and broadcast.
-    by_range = Window.orderBy("_range")
-    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
-    everything = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy("_range")
-        .agg(*(F.sum(name).alias(name) for name in terms))
-        .select(
-            "_range",
-            F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in terms)).alias("_offset"),
-            *(F.sum(name).over(everything).alias(f"{name}_overall") for name in terms),
-        )
-    )
 
+def with_rank(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add each row's position, from 1."""
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) + 1
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(in_order.withColumns({"_range": F.spark_partition_id(), name: place}), "ranges")
+    ranked = ranged.join(_range_totals(ranged, {name: F.lit(1)}), "_range")
+    return ranked.select(*rows.columns, (F.col(f"_before.{name}") + F.col(name)).alias(name))
+
+
+def running_totals(rows: DataFrame, order: Order, terms: Mapping[str, Column]) -> DataFrame:
+    """Add, for each term, its sum up to and including the row as `<name>` and over all rows as `<name>_overall`."""
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumns({name: F.col(f"_offset.{name}") + F.sum(name).over(so_far) for name in terms})
-        .drop("_range", "_offset")
+    one_range_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    return one_range_per_task.join(_range_totals(ranged, terms), "_range").select(
+        *rows.columns,
+        *((F.col(f"_before.{name}") + F.sum(term).over(so_far)).alias(name) for name, term in terms.items()),
+        *(F.col(f"_overall.{name}").alias(f"{name}_overall") for name in terms),
     )
+
+
+def _range_totals(ranged: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+    """For each range, the sums of the terms `_before` it and `_overall`.
+
+    That is one row per shuffle partition, whatever the size of the table: safe to sort in one task and broadcast.
+    """
+
+    def sums_until(last: int) -> Column:
+        ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, last)
+        return F.struct(*(F.coalesce(F.sum(name).over(ranges), F.lit(0)).alias(name) for name in terms))
+
+    totals = ranged.groupBy("_range").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    before, overall = sums_until(-1), sums_until(Window.unboundedFollowing)
+    return F.broadcast(totals.select("_range", before.alias("_before"), overall.alias("_overall")))

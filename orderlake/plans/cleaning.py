@@ -5,6 +5,7 @@ Deduplication comes first, so an id whose surviving version is invalid disappear
 declared once and serve both the clean tables and the account of what was rejected.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import lru_cache, reduce
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 from orderlake.functions.conditions import clamp_non_negative, is_positive
 from orderlake.functions.dates import instant, parse_date, parse_timestamp
 from orderlake.functions.text import code_word, folded, or_default, place_name
-from orderlake.operators.dedup import least_per_key
-from orderlake.operators.joins import lookup
+from orderlake.operators.dedup import flag_repeats, least_per_key
 from orderlake.operators.reshape import repeat_rows
 from orderlake.schemas import KEYS
 from orderlake.workspace import materialize
 
+Deduplicator = Callable[[DataFrame, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Requirement:
@@ -37,7 +39,7 @@ class Requirement:
 
 @dataclass(frozen=True)
 class Rules:
-    """What a row must satisfy, in order of precedence, and the clean form of its columns."""
+    """What a row must satisfy, in order of precedence, and the clean form of a valid row's columns."""
 
     requirements: list[Requirement]
     normalised: dict[str, Column] = field(default_factory=dict)
@@ -64,16 +66,15 @@ def require_not_future(time: Column, now: Column) -> Requirement:
 
 
 def _customer_rules(now: Column) -> Rules:
-    signup_date = parse_date("signup_date")
     return Rules(
-        [require_not_future(signup_date, F.to_date(now))],
+        [require_not_future(parse_date("signup_date"), F.to_date(now))],
         {
             "first_name": F.trim("first_name"),
             "last_name": F.trim("last_name"),
             "email": folded("email"),
             "country": place_name("country"),
             "city": place_name("city"),
-            "signup_date": signup_date,
+            "signup_date": F.col("signup_date").try_cast("date"),
         },
     )
 
@@ -90,11 +91,10 @@ def _product_rules(_now: Column) -> Rules:
 
 
 def _order_rules(now: Column) -> Rules:
-    order_date = parse_timestamp("order_date")
     return Rules(
-        [require_not_null("customer_id"), require_not_future(order_date, now)],
+        [require_not_null("customer_id"), require_not_future(parse_timestamp("order_date"), now)],
         {
-            "order_date": order_date,
+            "order_date": F.col("order_date").try_cast("timestamp"),
             "status": code_word("status"),
             "shipping_country": or_default("shipping_country", "Unknown"),
         },
@@ -139,19 +139,14 @@ def without_empty_text(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*(f"nullif({name}, '') AS {name}" if kind == "string" else name for name, kind in raw.dtypes))
 
 
-def survivors(table: str, raw: DataFrame) -> DataFrame:
-    """The one raw row that stands for each id, valid or not."""
-    return least_per_key(without_empty_text(raw), KEYS[table])
-
-
-def clean(table: str, raw: DataFrame, as_of: datetime) -> DataFrame:
+def clean(table: str, raw: DataFrame, as_of: datetime, deduplicate: Deduplicator = least_per_key) -> DataFrame:
     """One valid, normalised row per id of a raw source table."""
-    return rules_for(table, as_of).apply(survivors(table, raw))
+    return rules_for(table, as_of).apply(deduplicate(without_empty_text(raw), KEYS[table]))
 
 
 def verdicts(table: str, raw: DataFrame, as_of: datetime) -> DataFrame:
-    """The survivors with the `reason` for rejecting them, which is null for those that are kept."""
-    return survivors(table, raw).withColumn("reason", rules_for(table, as_of).reason())
+    """The raw row that stands for each id, with the `reason` for rejecting it, or null if it is kept."""
+    return least_per_key(without_empty_text(raw), KEYS[table]).withColumn("reason", rules_for(table, as_of).reason())
 
 
 def rejected(table: str, raw: DataFrame, as_of: datetime) -> DataFrame:
@@ -162,7 +157,7 @@ def rejected(table: str, raw: DataFrame, as_of: datetime) -> DataFrame:
     """
     key, rows = KEYS[table], without_empty_text(raw)
     reason = F.when(F.isnull(key), "null_id").otherwise(rules_for(table, as_of).reason())
-    suspects = lookup(rows, repeated_ids(rows, key), key, "left").where(F.isnotnull("id_rows") | reason.isNotNull())
+    suspects = flag_repeats(rows, key).where(F.col("may_repeat") | reason.isNotNull())
     versions = materialize(suspects.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "suspects")
 
     kept = least_per_key(versions.drop("copies"), key)
@@ -171,8 +166,3 @@ def rejected(table: str, raw: DataFrame, as_of: datetime) -> DataFrame:
     surplus = surplus.withColumn("reason", F.when(F.isnull(key), "null_id").otherwise("duplicate"))
     invalid = kept.withColumn("reason", reason).where(F.isnotnull("reason"))
     return repeat_rows(surplus, "copies", "copy").drop("copy").unionByName(invalid)
-
-
-def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
-    """The ids that occur more than once, with their number of `id_rows`. Only the key column is read."""
-    return rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("id_rows")).where(F.col("id_rows") > 1)

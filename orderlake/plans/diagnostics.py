@@ -11,7 +11,7 @@ from orderlake.functions.conditions import first_label
 from orderlake.functions.draws import Draws
 from orderlake.functions.money import line_cents, ratio, sum_amount
 from orderlake.functions.text import is_blank, or_default
-from orderlake.operators.dedup import first_per_key
+from orderlake.operators.dedup import first_per_key, flag_repeats
 from orderlake.operators.joins import lookup
 from orderlake.operators.reshape import union_labelled
 from orderlake.plans import cleaning
@@ -82,7 +82,8 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, versions - 1)
 
     return (
-        lookup(raw, cleaning.repeated_ids(raw, key), key, "left_semi")
+        flag_repeats(raw, key)
+        .where("may_repeat")
         .groupBy(*raw.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(F.col(key).alias("row_id"))
@@ -150,10 +151,10 @@ def _value_counts(table: DataFrame) -> DataFrame:
     )
 
 
-def join_losses(raw: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
-    """Valid items, units and revenue by what becomes of them in the sales join.
+def join_losses(items: DataFrame, raw: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
+    """Clean items, units and revenue by what becomes of them in the sales join.
 
-    An item is lost if its order, product or customer is missing from the source or was rejected
+    An item is lost if its order, product or customer is missing from the `raw` tables or was rejected
     in cleaning. Neither shows in the cleaning counts of the items.
     """
 
@@ -167,7 +168,6 @@ def join_losses(raw: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
     def summed(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("items", "quantity", "cents")))
 
-    items = cleaning.clean("order_items", raw["order_items"], as_of)
     items = checked(items, "products").withColumns({"items": F.lit(1), "cents": line_cents()})
     orders = checked(summed(items, "order_id", "products_loss"), "orders", "customer_id")
     customers = checked(summed(orders, "customer_id", "orders_loss", "products_loss"), "customers")

@@ -93,7 +93,8 @@ def abc_classes(product_totals: DataFrame) -> DataFrame:
         order=[F.desc("cents"), "product_id"],
         terms={"sales_rank": F.lit(1), "so_far": F.col("cents")},
     )
-    ahead, overall = F.col("so_far") - F.col("cents"), F.col("so_far_overall")
+    wide = "decimal(22, 0)"
+    ahead, overall = (F.col("so_far") - F.col("cents")).cast(wide), F.col("so_far_overall").cast(wide)
     classes = {name: ahead * 100 < overall * percent for name, percent in ABC_LIMITS.items()}
     return ranked.select(
         "product_id",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import instant
-from orderlake.functions.money import line_cents, to_amount, to_cents
+from orderlake.functions.money import line_amount, line_cents, to_cents
 from orderlake.functions.text import or_default
 from orderlake.operators.joins import lookup
 from orderlake.schemas import FACT_SCHEMA, SALES_TABLES
@@ -61,7 +61,7 @@ class Sales:
 
     def priced_lines(self) -> DataFrame:
         """`lines` with the published `total_amount` in place of `cents`."""
-        return self.lines().withColumn("total_amount", to_amount("cents")).drop("cents")
+        return self.lines().withColumn("total_amount", line_amount()).drop("cents")
 
     def fact(self) -> DataFrame:
         return self.priced_lines().select(*FACT_SCHEMA.names)

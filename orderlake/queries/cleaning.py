@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.jobs.quarantine import quarantine_rejected_rows
-from orderlake.jobs.transform import store_clean_tables
 from orderlake.operators.reshape import union_labelled
 from orderlake.plans import quality
 from orderlake.queries import sql
@@ -101,10 +100,9 @@ WITH_CLEAN_TABLES = f"""
 
 def build_clean_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and store all five tables, and count the raw, stored and dropped rows of each."""
-    raw = Shop(spark, data_dir).raw_tables()
-    zone = CleanZone(spark, output_folder(spark, "clean"))
-    store_clean_tables(raw, zone, AS_OF)
-    return quality.cleaning_audit(raw, {name: zone.read(name) for name in raw})
+    shop = Shop(spark, data_dir)
+    stored = CleanZone(spark, output_folder(spark, "clean")).store(shop.clean_tables())
+    return quality.cleaning_audit(shop.raw_tables(), stored)
 
 
 _ROW_COUNTS = sql.union_all(

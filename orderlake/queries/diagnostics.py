@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
+from orderlake.concurrency import run_for_each
 from orderlake.operators.reshape import union_labelled
 from orderlake.plans import diagnostics, quality
 from orderlake.queries import sql
@@ -25,7 +26,8 @@ ORPHAN_REFERENCES_SQL = sql.union_all(
 
 def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many valid items, and how much revenue, the sales join keeps or loses, and why."""
-    return diagnostics.join_losses(Shop(spark, data_dir).raw_tables(SALES_TABLES), AS_OF)
+    shop = Shop(spark, data_dir)
+    return diagnostics.join_losses(shop.clean("order_items"), shop.raw_tables(SALES_TABLES), AS_OF)
 
 
 _LOSSES = " ".join(
@@ -47,7 +49,8 @@ JOIN_LOSSES_SQL = f"""{WITH_CLEAN_TABLES}
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids whose raw rows disagree, so that deduplication has to discard information."""
     raw = Shop(spark, data_dir).raw_tables()
-    return union_labelled({name: diagnostics.conflicting_duplicates(rows) for name, rows in raw.items()}, "table_name")
+    conflicts = run_for_each(spark, lambda name: diagnostics.conflicting_duplicates(raw[name]), raw)
+    return union_labelled(conflicts, "table_name")
 
 
 def _conflicts_sql(table: str) -> str:

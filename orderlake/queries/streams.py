@@ -18,7 +18,7 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in landed lines as a stream, store each source row once, and count lines and rows per table."""
     job = RawIngest(spark, output_folder(spark, "raw_ingest"))
     replay(job.start, Shop(spark, data_dir).landed_lines())
-    return job.summary()
+    return job.result()
 
 
 _ID_BY_TABLE = " ".join(f"WHEN '{name}' THEN {key}" for name, key in KEYS.items())
@@ -32,10 +32,10 @@ INGESTED_ROWS_SQL = f"""
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily sales mart current while raw order items stream in."""
     shop = Shop(spark, data_dir)
-    fixed = "orders", "products", "customers"
-    job = LiveDailySales(spark, output_folder(spark, "live_daily_sales"), *map(shop.clean_zone(fixed).read, fixed))
+    lookups = shop.stored_clean_tables(["orders", "products", "customers"])
+    job = LiveDailySales(spark, output_folder(spark, "live_daily_sales"), **lookups, as_of=AS_OF)
     replay(job.start, shop.raw("order_items"))
-    return job.mart().read()
+    return job.result()
 
 
 STREAMED_DAILY_SALES_SQL = marts.DAILY_SALES_SQL
@@ -45,7 +45,7 @@ def stream_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each order's latest status from a stream of late and repeated updates."""
     job = LatestOrderStatus(spark, output_folder(spark, "latest_orders"))
     replay(job.start, Shop(spark, data_dir).order_updates())
-    return job.statuses()
+    return job.result()
 
 
 LATEST_ORDER_STATUS_SQL = f"""
@@ -63,7 +63,7 @@ def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     job = OrderPaymentMatch(spark, output_folder(spark, "order_payment_match"), as_of=AS_OF)
     replay(job.start, shop.raw("orders"), shop.raw("payments"))
-    return job.orders()
+    return job.result()
 
 
 _PLACED = f"""
@@ -89,7 +89,7 @@ def stream_payment_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's failure rate over 24-hour windows that start every six hours."""
     job = PaymentFailureRates(spark, output_folder(spark, "payment_failures"), as_of=AS_OF)
     replay(job.start, Shop(spark, data_dir).raw("payments"))
-    return job.rates()
+    return job.result()
 
 
 PAYMENT_FAILURE_RATES_SQL = f"""
@@ -105,7 +105,7 @@ def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of orders that one customer places at most 30 minutes apart, such as double submissions."""
     job = OrderBursts(spark, output_folder(spark, "order_bursts"), as_of=AS_OF)
     replay(job.start, Shop(spark, data_dir).raw("orders"))
-    return job.bursts()
+    return job.result()
 
 
 ORDER_BURSTS_SQL = f"""

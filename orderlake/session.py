@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 REQUIRED_SETTINGS = {
     # Source times carry no zone and mean UTC, and so do the calendar buckets of every mart.
     "spark.sql.session.timeZone": "UTC",
+    # A total that overflows must fail rather than wrap around.
+    "spark.sql.ansi.enabled": "true",
     # `operators.joins.lookup` counts on adaptive execution to split a hot key over many tasks,
     # also where the split costs a later aggregation its own shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -47,7 +49,8 @@ _LEAST_TASK_BYTES, _MOST_TASK_BYTES = 4 << 20, 64 << 20
 _SHUFFLED_BYTES_PER_STORED_BYTE = 2
 _MAX_PARTITIONS = 200_000
 
-_SETTINGS_LOCK = RLock()
+# Kept apart: a block that overrides settings may wait for threads that suggest others.
+_SUGGESTION_LOCK, _OVERRIDE_LOCK = RLock(), RLock()
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -76,7 +79,7 @@ def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
     A large table gets enough partitions for each to fit in memory. A smaller one gets smaller tasks,
     so that a hot key is split as soon as it exceeds one core's share of the work.
     """
-    with _SETTINGS_LOCK:
+    with _SUGGESTION_LOCK:
         if input_bytes <= int(spark.conf.get(_LARGEST_INPUT, "0")):
             return
         spark.conf.set(_LARGEST_INPUT, str(input_bytes))
@@ -92,7 +95,7 @@ def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
 def _suggest(spark: SparkSession, key: str, value: str) -> None:
     """Change a setting if it is unset or still holds the library's own last suggestion."""
     suggested = f"spark.orderlake.suggested.{key}"
-    with _SETTINGS_LOCK:
+    with _SUGGESTION_LOCK:
         current = spark.conf.get(key, None)
         if current != value and current in (None, spark.conf.get(suggested, None)):
             spark.conf.set(key, value)
@@ -117,7 +120,7 @@ def fixed_task_count(spark: SparkSession) -> int:
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Override session settings for the length of a short block. Threads take turns."""
-    with _SETTINGS_LOCK:
+    with _OVERRIDE_LOCK:
         previous = {key: spark.conf.get(key, None) for key in settings}
         for key, value in settings.items():
             spark.conf.set(key, value)

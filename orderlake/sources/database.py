@@ -71,7 +71,6 @@ class Database:
     def load_keyed(self, table: str, rows: DataFrame) -> None:
         """Recreate a table with its primary key and insert `rows`, whose ids are distinct and not null.
 
-        Each connection inserts a range of ids in order, so that they do not contend for index pages.
         A task that commits and is then lost runs again and collides with its own rows. The load
         then carries on with the ids that the database does not have yet.
         """
@@ -81,9 +80,8 @@ class Database:
         self._execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({self._quoted(key)})")
         missing = rows
         for attempt in range(1, _LOAD_ATTEMPTS + 1):
-            in_ranges = missing.repartitionByRange(self.connections, key).sortWithinPartitions(key)
             try:
-                self._write(table, in_ranges, "append")
+                self._write(table, missing, "append")
                 return
             except (Py4JJavaError, PySparkException):
                 if attempt == _LOAD_ATTEMPTS:

@@ -1,8 +1,16 @@
-"""File metadata operations on any store that Spark can read, through the Hadoop file system API."""
+"""Files and folders on any store that Spark can read, through the Hadoop file system API."""
 
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+_MAX_BYTES_PER_BATCH = 64 << 30
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in batches of bounded size."""
+    return spark.readStream.option("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH)
 
 
 class FileStore:

@@ -1,9 +1,11 @@
 """The clean and analytics zones: one Parquet table per folder under a root."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.concurrency import run_for_each
 from orderlake.schemas import CLEAN_SCHEMAS, VALIDATION_REPORT, WAREHOUSE_TABLES
 from orderlake.sources.tables import ParquetTable
 
@@ -21,6 +23,10 @@ class CleanZone:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def store(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several tables side by side, in place of earlier ones, and read them back."""
+        return run_for_each(self.spark, lambda name: self.table(name).overwrite(tables[name]).read(), tables)
+
 
 @dataclass(frozen=True)
 class AnalyticsZone:

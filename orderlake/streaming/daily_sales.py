@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.money import TOTAL_CENTS, line_cents
+from orderlake.functions.money import line_cents
 from orderlake.functions.text import or_default
 from orderlake.operators.dedup import least_per_key
 from orderlake.operators.joins import lookup
@@ -21,8 +21,8 @@ from orderlake.workspace import cached
 
 _ITEM = RAW_SCHEMAS["order_items"]
 _ITEM_CHANGES = schema_of(**types_of(_ITEM), sign=INT)
-_ORDER_CHANGES = schema_of(order_id=LONG, order_date=DATE, lines=LONG, quantity=LONG, cents=TOTAL_CENTS)
-_DAY_CHANGES = schema_of(order_date=DATE, orders=LONG, quantity=LONG, cents=TOTAL_CENTS)
+_ORDER_CHANGES = schema_of(order_id=LONG, order_date=DATE, lines=LONG, quantity=LONG, cents=LONG)
+_DAY_CHANGES = schema_of(order_date=DATE, orders=LONG, quantity=LONG, cents=LONG)
 
 
 @dataclass(frozen=True)
@@ -40,10 +40,13 @@ class LiveDailySales(StreamJob):
     customers: DataFrame
 
     def start(self, items: DataFrame) -> StreamingQuery:
-        self.mart().recover()
+        self._mart().recover()
         return self._start(items, self._update)
 
-    def mart(self) -> ParquetTable:
+    def result(self) -> DataFrame:
+        return self._mart().read()
+
+    def _mart(self) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/daily_sales", WAREHOUSE_TABLES["daily_sales"].schema)
 
     def _update(self, items: DataFrame, batch: int) -> None:
@@ -55,7 +58,7 @@ class LiveDailySales(StreamJob):
             changed_items = item_log.write(batch, _item_changes(arrived, item_log.earlier_rows(batch, arrived)))
         changed_orders = order_log.write(batch, self._order_changes(changed_items))
         day_log.write(batch, _day_changes(changed_orders, order_log.earlier_rows(batch, changed_orders)))
-        self.mart().overwrite(marts.daily_sales(day_log.read()).where(F.col("total_orders") > 0))
+        self._mart().overwrite(marts.daily_sales(day_log.read()).where(F.col("total_orders") > 0))
 
     def _order_changes(self, changed_items: DataFrame) -> DataFrame:
         """The lines, units and revenue that each order gains or loses."""

@@ -30,7 +30,7 @@ class RawIngest(StreamJob):
     def table(self, name: str) -> DataFrame:
         return self._rows(name).read()
 
-    def summary(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Per table with a line: the lines seen, those without an id, and the rows and ids stored."""
 
         def entries(name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a home folder, a checkpoint, a trigger and a clock."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -24,7 +25,7 @@ _STATE_SETTINGS = {
 
 
 @dataclass(frozen=True)
-class StreamJob:
+class StreamJob(ABC):
     """A job whose checkpoint and tables lie under `root`. Starting it again there resumes it.
 
     With an `interval` such as "1 minute" it runs until it is stopped; without one it works off
@@ -36,6 +37,14 @@ class StreamJob:
     interval: str | None = field(default=None, kw_only=True)
     as_of: datetime | None = field(default=None, kw_only=True)
 
+    @abstractmethod
+    def start(self, *streams: DataFrame) -> StreamingQuery:
+        """Start or resume the job on its input streams."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has found in the batches so far, read from its stored tables."""
+
     def _start(self, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Hand the new or changed rows of every batch to `handle`, with the number of the batch."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

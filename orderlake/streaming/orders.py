@@ -38,7 +38,7 @@ class LatestOrderStatus(StreamJob):
         normalised = updates.where(F.isnotnull("order_id")).withColumn("status", code_word(empty_as_null("status")))
         return self._start(normalised.select(*_UPDATES.names), self._update)
 
-    def statuses(self) -> DataFrame:
+    def result(self) -> DataFrame:
         return self._table().read().drop("last_batch", "id_range")
 
     def _update(self, updates: DataFrame, batch: int) -> None:
@@ -91,7 +91,7 @@ class OrderBursts(StreamJob):
         placed = self._with_valid_time(orders.dropna(subset=["order_id", "customer_id"]), "order_date")
         return self._start(placed.withColumn("day", F.to_date("order_date")).to(_PLACED_ORDERS), self._update)
 
-    def bursts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The sessions with at least two different orders."""
         return _standing(self._sessions().read()).where(F.col("order_count") > 1)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.functions.bitmaps import bit_of, word_of
 from orderlake.functions.money import ratio
 from orderlake.functions.text import code_word, empty_as_null, folded
 from orderlake.operators.intervals import count_following
@@ -22,8 +23,6 @@ _ORDER_EVENTS = schema_of(order_id=LONG, time=TIME, payment_id=LONG)
 _MATCHES = schema_of(order_id=LONG, order_date=TIME, paid_payments=LONG, first_paid_at=TIME)
 _PAYMENT_BITMAPS = schema_of(window_start=TIME, payment_method=TEXT, word=LONG, attempted=LONG, failed=LONG)
 
-_WORD_BITS = 6
-
 
 @dataclass(frozen=True)
 class OrderPaymentMatch(StreamJob):
@@ -46,7 +45,7 @@ class OrderPaymentMatch(StreamJob):
         )
         return self._start(self._with_valid_time(events.where(F.isnotnull("order_id")), "time"), self._match)
 
-    def orders(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Each order with the number of its timely payments and the time of the first."""
         # A batch can only add payments to an order, so its best finding so far is the right one.
         findings = self._matches().read().groupBy("order_id", "order_date")
@@ -82,14 +81,13 @@ class PaymentFailureRates(StreamJob):
     slide: str = "6 hours"
 
     def start(self, payments: DataFrame) -> StreamingQuery:
-        place_in_word = F.pmod("payment_id", F.lit(1 << _WORD_BITS)).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place_in_word)
+        bit = bit_of("payment_id")
         bitmaps = (
             self._with_valid_time(payments.where(F.isnotnull("payment_id")), "payment_date")
             .select(
                 F.window("payment_date", self.window, self.slide)["start"].alias("window_start"),
                 code_word(empty_as_null("payment_method")).alias("payment_method"),
-                F.shiftright("payment_id", _WORD_BITS).alias("word"),
+                word_of("payment_id").alias("word"),
                 bit.alias("attempted"),
                 F.when(folded("payment_status") == "failed", bit).otherwise(0).alias("failed"),
             )
@@ -98,7 +96,7 @@ class PaymentFailureRates(StreamJob):
         )
         return self._start_stateful(bitmaps, lambda changed, batch: self._bitmaps().write(batch, changed))
 
-    def rates(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Payments, failures and the failure rate of every window and method with a payment."""
         window = "window_start", "payment_method"
         words = self._bitmaps().read().groupBy(*window, "word")

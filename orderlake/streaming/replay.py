@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.sources.files import FileStore
+from orderlake.sources.files import FileStore, file_stream
 from orderlake.workspace import scratch_folder
 
-MAX_BYTES_PER_BATCH = 64 << 30
-
 
 def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = 3) -> None:
     """Deliver all rows of the tables as files, running the job to a stop after each delivery.
@@ -46,5 +44,4 @@ class _Inbox:
             self._files.move(held, f"{self._watched}/{delivery}")
 
     def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH).parquet(self._watched)
+        return file_stream(self._spark).schema(self._schema).parquet(self._watched, recursiveFileLookup=True)

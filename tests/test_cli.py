@@ -8,7 +8,9 @@ import pytest
 from orderlake.cli import main, ready_made_queries
 from orderlake.queries.shop import new_warehouse
 from orderlake.sources.database import session_database
+from orderlake.sources.landing import land_lines
 from orderlake.sources.raw_zone import RawZone
+from orderlake.sources.zones import CleanZone
 from tests.comparison import rows_of
 
 AS_OF = "--as-of=2025-06-30T12:00:00"
@@ -55,6 +57,23 @@ def test_a_load_of_dirty_data_reports_failure_and_can_be_refreshed(spark, shop,
     assert (9,) in rows_of(warehouse.table("customer_sales").select("customer_id"))
 
 
+@pytest.mark.parametrize("job", ["ingest", "daily-sales", "order-status", "payment-match"])
+def test_a_stream_works_off_the_landed_files_and_a_second_run_changes_nothing(spark, shop, tmp_path, run, capsys, job):
+    if job == "order-status":
+        shop.order_updates().write.parquet(str(tmp_path / "input"))
+    else:
+        land_lines(shop.landed_lines(), RawZone(spark, str(tmp_path / "input")))
+    if job == "daily-sales":
+        CleanZone(spark, str(tmp_path / "lookups")).store(shop.clean_tables())
+
+    def shown_rows() -> list[str]:
+        assert run(f"stream {job} --input --state --lookups") == 0
+        _header, *rows = (line for line in capsys.readouterr().out.splitlines() if line.startswith("|"))
+        return sorted(rows)
+
+    assert [] != shown_rows() == shown_rows()
+
+
 def test_a_ready_made_query_is_run_by_name(spark, awkward_dir, tmp_path, run):
     assert run("query validate_source --out", f"--data={awkward_dir}") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6

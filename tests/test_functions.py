@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from orderlake.functions import dates, money, text
@@ -38,8 +39,19 @@ def test_sums_are_exact_at_any_partitioning(spark, partitions):
     assert rows_of(dimes.agg(money.sum_amount())) == [(10_000.1,)]
 
 
+def test_a_total_beyond_the_exact_range_fails_instead_of_wrapping_around(spark):
+    huge = spark.range(2).select(money.to_cents(F.lit(9e16)).alias("cents"))
+    with pytest.raises(ArithmeticException, match="overflow"):
+        huge.agg(money.sum_amount()).collect()
+
+
+def test_a_line_of_any_size_has_an_amount(spark):
+    lines = frame(spark, [(3, 3.35), (1, 1.005), (1, 1e14 + 0.25), (2, 1e300)], "quantity int, unit_price double")
+    assert rows_of(lines.select(money.line_amount())) == [(10.05,), (1.01,), (1e14 + 0.25,), (2e300,)]
+
+
 def test_a_mean_on_half_a_cent_goes_up(spark):
-    mean = money.mean_amount(F.lit(2005).cast(money.CENTS), F.col("v"))
+    mean = money.mean_amount(F.lit(2005), F.col("v"))
     assert evaluate(spark, mean, [2, 3, 0], "long") == [10.03, 6.68, None]
 
 

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import graph, timeline
-from orderlake.operators.dedup import least_per_key
+from orderlake.operators.dedup import flag_repeats, least_per_key, least_per_key_by_bitmap
 from orderlake.operators.intervals import count_following
 from orderlake.operators.itemsets import frequent_itemsets
-from orderlake.operators.ranking import running_totals
+from orderlake.operators.ranking import running_totals, with_rank
 from orderlake.operators.reshape import repeat_rows
 from orderlake.session import temporary_settings
 from tests import brute_force
@@ -49,15 +49,30 @@ def test_the_least_row_survives_with_nan_above_numbers_and_null_last(spark):
     assert_same_rows(survivors, [(1, "b", "NaN"), (2, "a", 9.0)])
 
 
-def test_running_totals_carry_over_from_range_to_range(spark, draw):
+def test_every_repeated_id_is_flagged_and_a_plain_pair_flags_no_neighbour(spark):
+    copies = {-HUGE_ID - 1: 2, -1: 3, 0: 1, 1: 2, 63: 2, 64: 4, 128: 3, 129: 2, 192: 1, HUGE_ID: 5, None: 2}
+    rows = frame(spark, [(number,) for number, times in copies.items() for _ in range(times)], "id long")
+    flagged = rows_of(flag_repeats(rows, "id"))
+    assert Counter(number for number, _ in flagged) == copies
+    assert {number for number, may_repeat in flagged if not may_repeat} == {0, 192, None}
+
+
+@pytest.mark.parametrize("max_words", [1_000, 0], ids=["broadcast", "too large"])
+def test_the_bitmap_changes_no_survivor(spark, draw, max_words):
+    ids = [draw.choice([None, 7, *(draw.randrange(-3_000, 3_000) for _ in range(3))]) for _ in range(2_000)]
+    rows = frame(spark, [(number, draw.choice([None, NAN, 1.0, 2.0])) for number in ids], "id long, price double")
+    assert_same_rows(least_per_key_by_bitmap(rows, "id", max_words), least_per_key(rows, "id"))
+
+
+def test_ranks_and_running_totals_carry_over_from_range_to_range(spark, draw):
     rows = [(number, draw.choice([5, draw.randrange(100)])) for number in range(500)]
-    ranked = sorted(rows, key=lambda row: (-row[1], row[0]))
-    sums = list(accumulate(value for _, value in ranked))
+    in_order = sorted(rows, key=lambda row: (-row[1], row[0]))
+    sums = list(accumulate(value for _, value in in_order))
+    table, order = frame(spark, rows, "id long, value long"), [F.desc("value"), "id"]
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        terms = {"rank": F.lit(1), "sum": F.col("value")}
-        totals = running_totals(frame(spark, rows, "id long, value long"), [F.desc("value"), "id"], terms)
-    expected = [(row[0], rank, total, sums[-1]) for rank, (row, total) in enumerate(zip(ranked, sums), 1)]
-    assert_same_rows(totals.select("id", "rank", "sum", "sum_overall"), expected)
+        ranks, totals = with_rank(table, order, "rank"), running_totals(table, order, {"sum": F.col("value")})
+    assert_same_rows(ranks, [(*row, rank) for rank, row in enumerate(in_order, 1)])
+    assert_same_rows(totals, [(*row, total, sums[-1]) for row, total in zip(in_order, sums)])
 
 
 def test_rows_are_repeated_across_chunks(spark):

@@ -60,7 +60,7 @@ def test_a_late_version_of_an_item_replaces_and_then_withdraws_its_line(spark, s
 
     def mart_after(*rows):
         job.start(items(*rows)).awaitTermination()
-        return sorted(rows_of(job.mart().read()))
+        return sorted(rows_of(job.result()))
 
     assert mart_after((1, 101, 10, 3, 2.0), (2, 101, 10, 1, 1.0)) == [(2025, 1, 1, 1, 4, 7.0, 7.0)]
     assert mart_after((1, 100, 10, 1, 5.0)) == [(2024, 12, 31, 1, 1, 5.0, 5.0), (2025, 1, 1, 1, 1, 1.0, 1.0)]
@@ -72,7 +72,7 @@ def test_a_late_order_joins_two_bursts(spark, tmp_path):
 
     def bursts_after(*times):
         job.start(orders(*((next(ids), 1, f"2025-01-{time}:00.0", None, None) for time in times))).awaitTermination()
-        return sorted(rows_of(job.bursts().drop("customer_id")))
+        return sorted(rows_of(job.result().drop("customer_id")))
 
     assert bursts_after("01 23:00", "02 01:00") == []
     before_and_after = [(at("01 23:00"), at("01 23:30"), 2), (at("02 00:30"), at("02 01:00"), 2)]
@@ -87,11 +87,11 @@ def test_a_payment_may_arrive_before_or_after_its_order(spark, tmp_path):
     job.start(orders(), payments((1, 7, "cash", "paid", "2025-01-02 10:00:00.0", 1.0))).awaitTermination()
     placed = [(order, 1, "2025-01-01 10:00:00.0", None, None) for order in (7, 8)]
     job.start(orders(*placed), payments()).awaitTermination()
-    assert_same_rows(job.orders().drop("order_date"), [(7, 1, at("02 10:00")), (8, 0, None)])
+    assert_same_rows(job.result().drop("order_date"), [(7, 1, at("02 10:00")), (8, 0, None)])
 
     paid = [(2, 7, "cash", "PAID", "2025-01-01 10:00:00.0", 1.0), (3, 8, "cash", "paid", "2025-01-02 10:00:00.1", 1.0)]
     job.start(orders(), payments(*paid)).awaitTermination()
-    assert_same_rows(job.orders().drop("order_date"), [(7, 2, at("01 10:00")), (8, 0, None)])
+    assert_same_rows(job.result().drop("order_date"), [(7, 2, at("01 10:00")), (8, 0, None)])
 
 
 def test_failure_rates_survive_a_stop_before_the_batch_was_committed(spark, tmp_path):
@@ -106,4 +106,4 @@ def test_failure_rates_survive_a_stop_before_the_batch_was_committed(spark, tmp_
     for file in (tmp_path / "checkpoint" / "commits").glob("*1*"):
         file.unlink()
     run((63, "paid"), (0, "paid"))
-    assert_same_rows(job.rates().drop("window_start"), [("cash", 4, 1, 0.25)] * 4)
+    assert_same_rows(job.result().drop("window_start"), [("cash", 4, 1, 0.25)] * 4)
