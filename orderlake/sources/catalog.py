@@ -3,12 +3,16 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources.files import FileStore
 from orderlake.sources.tables import ParquetTable
 
+# All threads of a session share its current database.
+_CURRENT_DATABASE_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -62,12 +66,13 @@ class Warehouse:
     def sql(self, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL that names this database's tables without a prefix, and binds `:name` parameters."""
         catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(_identifier(self.database))
-        try:
-            return self.spark.sql(text, args=dict(parameters or {}))
-        finally:
-            catalog.setCurrentDatabase(previous)
+        with _CURRENT_DATABASE_LOCK:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(_identifier(self.database))
+            try:
+                return self.spark.sql(text, args=dict(parameters or {}))
+            finally:
+                catalog.setCurrentDatabase(previous)
 
     def qualified(self, name: str) -> str:
         return f"{_identifier(self.database)}.{_identifier(name)}"
