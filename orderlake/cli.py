@@ -23,7 +23,7 @@ from orderlake.operators.reshape import union_labelled
 from orderlake.plans.history import valid_order_updates
 from orderlake.plans.sales import Sales
 from orderlake.schemas import ORDER_UPDATES, SOURCE_TABLES
-from orderlake.session import build_session
+from orderlake.session import build_session, fit_shuffles
 from orderlake.sources.catalog import Warehouse
 from orderlake.sources.database import Database
 from orderlake.sources.files import file_stream
@@ -91,7 +91,9 @@ def _validate(spark: SparkSession, args: Arguments) -> int:
         read = _database(spark, args.source, args.connections).read
     else:
         read = RawZone(spark, args.source, args.multiline).read
-    report = AnalyticsZone(spark, args.analytics).validation_report()
+    zone = AnalyticsZone(spark, args.analytics)
+    fit_shuffles(spark, zone.table("fact_sales").size())
+    report = zone.validation_report()
     return _verdict(validate({name: read(name) for name in SOURCE_TABLES}, _warehouse(spark, args), report, args.as_of))
 
 
@@ -105,16 +107,18 @@ def _full_load(spark: SparkSession, args: Arguments) -> int:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Apply the order updates since the last load to the fact table and all marts."""
-    sales, zone = Sales.from_tables(CleanZone(spark, args.clean).read), AnalyticsZone(spark, args.analytics)
+    clean, zone = CleanZone(spark, args.clean), AnalyticsZone(spark, args.analytics)
+    fit_shuffles(spark, clean.table("order_items").size())
     updates = valid_order_updates(spark.read.schema(ORDER_UPDATES).parquet(args.updates), args.as_of)
-    refresh.refresh_analytics(zone, Warehouse(spark, args.database), sales, updates)
+    refresh.refresh_analytics(zone, Warehouse(spark, args.database), Sales.from_tables(clean.read), updates)
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """Store the raw rows that cleaning drops, and count them by table and reason."""
-    raw = RawZone(spark, args.raw, args.multiline).read_all()
-    rejected = union_labelled(quarantine_rejected_rows(spark, raw, args.quarantine, args.as_of), "table_name")
-    _show(rejected.groupBy("table_name", "reason").count().orderBy("table_name", "reason"))
+    raw = RawZone(spark, args.raw, args.multiline)
+    fit_shuffles(spark, raw.size())
+    stored = quarantine_rejected_rows(spark, raw.read_all(), args.quarantine, args.as_of)
+    _show(union_labelled(stored, "table_name").groupBy("table_name", "reason").count().orderBy("table_name", "reason"))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:

@@ -9,8 +9,8 @@ from orderlake.functions.bitmaps import bit_of, word_of
 from orderlake.functions.text import or_default
 from orderlake.workspace import materialize
 
-# Two 8-byte numbers each, so 64 MB in all.
-_MAX_BROADCAST_WORDS = 4_000_000
+# Two 8-byte numbers each, so 32 MB in all.
+_MAX_BROADCAST_WORDS = 2_000_000
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:

@@ -87,19 +87,24 @@ def monthly_sales_with_archive(order_totals: DataFrame, archived_lines: DataFram
 def sales_cube(lines: DataFrame) -> DataFrame:
     """Lines, distinct orders and revenue for every subset of country, category and status.
 
-    Lines are merged per order before the cube multiplies the rows by eight.
+    `grouping_level` has a bit for each dimension that is left out. Spark's own `cube` would shuffle
+    eight copies of every row to count the orders. Here an order's lines are merged and brought
+    together first, so its copies are made and told apart within one task.
     """
-    dimensions = "country", "category", "status"
-    per_order = lines.groupBy(*dimensions, "order_id").agg(F.count("*").alias("lines"), sum_cents().alias("cents"))
+    bits = {"country": 4, "category": 2, "status": 1}
+    level = F.col("grouping_level")
     return (
-        per_order.cube(*dimensions)
+        lines.groupBy(*bits, "order_id")
+        .agg(F.count("*").alias("lines"), sum_cents().alias("cents"))
+        .repartition("order_id")
+        .withColumn("grouping_level", F.explode(F.lit(list(range(1 << len(bits))))))
+        .withColumns({name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()})
+        .groupBy(level, *bits)
         .agg(
-            F.grouping_id().cast("int").alias("grouping_level"),
             F.sum("lines").alias("line_count"),
             F.count_distinct("order_id").alias("total_orders"),
             sum_amount().alias("total_sales"),
         )
-        .select("grouping_level", *dimensions, "line_count", "total_orders", "total_sales")
     )
 
 

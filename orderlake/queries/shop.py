@@ -23,7 +23,7 @@ AS_OF = datetime(2025, 6, 30, 12, tzinfo=timezone.utc)
 SEED = 2025
 
 # A smaller table is sorted faster than its bitmap is built, and a larger one's bitmap is too big to broadcast.
-_BITMAP_TABLE_BYTES = range(16 << 20, 4 << 30)
+_BITMAP_TABLE_BYTES = range(16 << 20, 2 << 30)
 
 
 class Shop:

@@ -1,5 +1,6 @@
 """Session settings that the library depends on."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import RLock
@@ -83,13 +84,12 @@ def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
         if input_bytes <= int(spark.conf.get(_LARGEST_INPUT, "0")):
             return
         spark.conf.set(_LARGEST_INPUT, str(input_bytes))
-        shuffled = input_bytes * _SHUFFLED_BYTES_PER_STORED_BYTE
-        per_core = shuffled // spark.sparkContext.defaultParallelism
+        shuffled, cores = input_bytes * _SHUFFLED_BYTES_PER_STORED_BYTE, spark.sparkContext.defaultParallelism
         for key in _TASK_SIZES:
-            _suggest(spark, key, str(min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)))
+            _suggest(spark, key, str(min(max(shuffled // cores, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)))
         partitions = min(shuffled // _MOST_TASK_BYTES, _MAX_PARTITIONS)
         if partitions > shuffle_partitions(spark):
-            _suggest(spark, _INITIAL_PARTITIONS, str(partitions))
+            _suggest(spark, _INITIAL_PARTITIONS, str(math.ceil(partitions / cores) * cores))
 
 
 def _suggest(spark: SparkSession, key: str, value: str) -> None:

@@ -54,7 +54,7 @@ class FileStore:
             raise OSError(f"could not move {source} to {target}")
 
     def can_concatenate(self, folder: str) -> bool:
-        """Whether the store can join files on its own side, as HDFS can and object stores cannot."""
+        """Whether the store can join files. HDFS relinks their blocks, a mounted disk copies them, S3 cannot."""
         return self._without_checksums().hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
     def concatenate(self, parts: list[str], target: str) -> None:

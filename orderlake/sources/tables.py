@@ -55,6 +55,10 @@ class ParquetTable:
         self._write(self._laid_out(rows), _WHOLE_TABLE)
         return self
 
+    def size(self) -> int:
+        """Bytes in the table's files."""
+        return self._files().size(self.path)
+
     def mark(self, label: str) -> None:
         """Label the table as it stands. The label is void once the table is rewritten or damaged."""
         self._files().touch(self._marker(label))
@@ -150,7 +154,7 @@ class ParquetTable:
         return writer if self.partition_by is None else writer.partitionBy(self.partition_by)
 
     def _marker(self, label: str) -> str:
-        return f"{self.path}/_{label}-{self._files().size(self.path)}-bytes"
+        return f"{self.path}/_{label}-{self.size()}-bytes"
 
     def _journal(self) -> str:
         parent, name = posixpath.split(self.path.rstrip("/"))

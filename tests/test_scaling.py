@@ -12,7 +12,7 @@ from orderlake.operators.joins import lookup
 from orderlake.queries import cleaning, marts, quality, warehouse
 from orderlake.session import temporary_settings
 from orderlake.sources import database
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -53,6 +53,13 @@ def test_the_sales_join_reads_each_table_once_and_forces_no_broadcast(spark, sma
     assert not re.search("Broadcast|Cartesian|Python|Expand", plan)
 
 
+def test_tables_of_the_size_for_a_bitmap_give_the_same_sales(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("orderlake.queries.shop._BITMAP_TABLE_BYTES", range(1 << 30))
+    lines = marts.sales_join(spark, awkward_dir)
+    assert "repeated_ids" in plan_of(lines)
+    assert_same_rows(lines, run_sql(marts.SALES_JOIN_SQL, awkward_dir))
+
+
 def test_all_fact_rules_share_one_scan_of_the_columns_they_need(spark, small_dir):
     plan = plan_of(quality.check_fact_rules(spark, small_dir))
     assert plan.count("FileScan") == 1 and "category" not in plan
@@ -71,8 +78,9 @@ def test_shuffles_grow_with_the_input_and_never_shrink(spark):
         return session.shuffle_partitions(own), int(own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
 
     assert fitted_to(1 << 20) == (8, 4 << 20)
-    assert fitted_to(1 << 40) == fitted_to(1 << 20) == (32_768, 64 << 20)
-    assert session.fixed_task_count(own) == 32_768
+    cores = spark.sparkContext.defaultParallelism
+    assert fitted_to(cores << 34) == fitted_to(1 << 20) == (512 * cores, 64 << 20)
+    assert session.fixed_task_count(own) == 512 * cores
 
 
 def test_defaults_yield_to_the_callers_settings_but_the_time_zone_does_not(spark):
