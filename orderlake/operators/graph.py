@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.text import or_default
 from orderlake.operators.dedup import first_per_key
 from orderlake.operators.joins import lookup
-from orderlake.workspace import materialize
+from orderlake.workspace import materialize, release
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        previous, edges = edges, materialize(_small_star(_large_star(edges)), "edges")
+        release(previous)
     return edges.toDF("node", "component")
 
 
@@ -66,6 +67,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float
     # A node's strength is also the weight of what it receives, so each aggregation yields it anew.
     base = even_share
     scores = nodes.where(F.isnotnull("degree")).select("node", "strength", F.lit(base).alias("score"))
+    checkpoints = []
     for iteration in range(1, iterations + 1):
         base = (1 - damping + damping * base * (total - linked)) * even_share
         offers = scores.select("node", (F.col("score") / F.col("strength")).alias("per_weight"))
@@ -77,6 +79,8 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float
         )
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
+            release(*checkpoints)
+            checkpoints = [scores]
 
     return nodes.join(scores.select("node", "score"), "node", "left").select(
         "node", or_default("degree", 0).alias("degree"), F.coalesce("score", F.lit(base)).alias("score")
@@ -107,5 +111,7 @@ def bipartite_communities(links: DataFrame, sweeps: int) -> DataFrame:
 
     lefts = choose(left, right, degrees[right].withColumn("community", F.col(right)))
     for _ in range(sweeps):
-        lefts = choose(left, right, choose(right, left, lefts))
+        rights = choose(right, left, lefts)
+        previous, lefts = lefts, choose(left, right, rights)
+        release(previous, rights)
     return lefts.select(left, "community")

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.bitmaps import bit_of, word_of
+from orderlake.workspace import materialize
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` that has few rows per key.
@@ -17,3 +20,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """
     keys = [on] if isinstance(on, str) else list(on)
     return rows.join(table.withColumns({key: F.least(key, key) for key in keys}), keys, how)
+
+
+def semi_join_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose integer `key` occurs in the same column of `ids`.
+
+    The ids are stored as a bitmap, which takes up to 64 times fewer rows. So Spark can broadcast
+    them for that much longer before it has to shuffle the wide `rows`.
+    """
+    words = ids.groupBy(word_of(key).alias("word")).agg(F.bit_or(bit_of(key)).alias("bits"))
+    bitmap = materialize(words, "id_bitmap")
+    return rows.join(bitmap, (word_of(key) == bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit_of(key)) != 0), "semi")

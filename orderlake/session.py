@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let adaptive execution size the last shuffle of a cached table too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Python workers live outside the JVM's heap, so wide rows must reach them in small batches.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # These can only be chosen before the session starts.

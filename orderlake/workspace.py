@@ -3,12 +3,15 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.session import is_local
 from orderlake.sources.files import NewFolder
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -29,9 +32,13 @@ def output_folder(spark: SparkSession, label: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that is removed when the application ends."""
+    return _new_scratch(spark, label).path
+
+
+def _new_scratch(spark: SparkSession, label: str) -> NewFolder:
     folder = NewFolder(spark, f"{shared_folder(spark)}/orderlake-scratch", label)
     folder.remove_at_exit()
-    return folder.path
+    return folder
 
 
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
@@ -41,9 +48,17 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     share one computation, and gives the optimizer a measured size in place of an estimate.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_scratch(spark, label)
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of results of `materialize` that nothing will read again."""
+    for table in tables:
+        _MATERIALIZED.pop(table).remove()
 
 
 @contextmanager
