@@ -9,9 +9,6 @@ from orderlake.functions.bitmaps import bit_of, word_of
 from orderlake.functions.text import or_default
 from orderlake.workspace import materialize
 
-# Two 8-byte numbers each, so 32 MB in all.
-_MAX_BROADCAST_WORDS = 2_000_000
-
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first `k` rows of each key in the given order, numbered from 1 in the column `rank`.
@@ -38,23 +35,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return first_per_key(rows, keys, [F.desc_nulls_last(name) for name in version])
 
 
-def least_per_key_by_bitmap(rows: DataFrame, key: str, max_words: int = _MAX_BROADCAST_WORDS) -> DataFrame:
-    """`least_per_key` for a table that is cheap to scan three times and whose numeric ids seldom repeat.
-
-    If the bitmap of repeated ids is small enough to broadcast, all other rows pass through in their
-    order without a sort or a shuffle. Otherwise every row takes the ordinary way.
-    """
-    repeats = _repeat_bitmap(rows, key)
-    if repeats.count() > max_words:
-        return least_per_key(rows, key)
-    flagged = _flag(rows.where(F.isnotnull(key)), key, F.broadcast(repeats))
-    single, repeated = (flagged.where(F.col("may_repeat") == flag).select(*rows.columns) for flag in (False, True))
-    return single.union(least_per_key(repeated, key))
-
-
 def flag_repeats(rows: DataFrame, key: str) -> DataFrame:
     """Add `may_repeat`: true for every row whose numeric id occurs again, and for some of their neighbours."""
-    return _flag(rows, key, _repeat_bitmap(rows, key))
+    may_repeat = or_default(F.col("_repeats").bitwiseAND(bit_of(key)), 0) != 0
+    with_word = rows.join(_repeat_bitmap(rows, key), word_of(key) == F.col("_word"), "left")
+    return with_word.select(*rows.columns, may_repeat.alias("may_repeat"))
 
 
 def _repeat_bitmap(rows: DataFrame, key: str) -> DataFrame:
@@ -69,9 +54,3 @@ def _repeat_bitmap(rows: DataFrame, key: str) -> DataFrame:
     words = rows.where(F.isnotnull(key)).groupBy(word_of(key).alias("_word"))
     bitmap = words.agg(F.when(accounted_for, paired).otherwise(present).alias("_repeats"))
     return materialize(bitmap.where(F.col("_repeats") != 0), "repeated_ids")
-
-
-def _flag(rows: DataFrame, key: str, repeats: DataFrame) -> DataFrame:
-    may_repeat = or_default(F.col("_repeats").bitwiseAND(bit_of(key)), 0) != 0
-    with_word = rows.join(repeats, word_of(key) == F.col("_word"), "left")
-    return with_word.select(*rows.columns, may_repeat.alias("may_repeat"))

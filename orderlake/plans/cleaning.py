@@ -5,7 +5,6 @@ Deduplication comes first, so an id whose surviving version is invalid disappear
 declared once and serve both the clean tables and the account of what was rejected.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import lru_cache, reduce
@@ -22,8 +21,6 @@ from orderlake.operators.reshape import repeat_rows
 from orderlake.schemas import KEYS
 from orderlake.workspace import materialize
 
-Deduplicator = Callable[[DataFrame, str], DataFrame]
-
 
 @dataclass(frozen=True)
 class Requirement:
@@ -139,9 +136,9 @@ def without_empty_text(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*(f"nullif({name}, '') AS {name}" if kind == "string" else name for name, kind in raw.dtypes))
 
 
-def clean(table: str, raw: DataFrame, as_of: datetime, deduplicate: Deduplicator = least_per_key) -> DataFrame:
+def clean(table: str, raw: DataFrame, as_of: datetime) -> DataFrame:
     """One valid, normalised row per id of a raw source table."""
-    return rules_for(table, as_of).apply(deduplicate(without_empty_text(raw), KEYS[table]))
+    return rules_for(table, as_of).apply(least_per_key(without_empty_text(raw), KEYS[table]))
 
 
 def verdicts(table: str, raw: DataFrame, as_of: datetime) -> DataFrame:

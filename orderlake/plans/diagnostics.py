@@ -16,6 +16,7 @@ from orderlake.operators.joins import lookup
 from orderlake.operators.reshape import union_labelled
 from orderlake.plans import cleaning
 from orderlake.schemas import KEYS, MONEY, RAW_SCHEMAS, SOURCE_TABLES, TEXT
+from orderlake.workspace import materialize
 
 # One field and the comma that ends it: either quoted, with backslash escapes, or plain.
 _CSV_FIELD = r'(?s)("(?:[^"\\]++|\\.)*+"|[^,]*+),'
@@ -202,8 +203,12 @@ def heavy_products(items: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def audit_sample(orders: DataFrame, seed: int, rate: float = 0.02, least_expected: int = 50) -> DataFrame:
-    """A repeatable sample of orders, at a rate that is raised for rare statuses so that all appear."""
-    strata = orders.groupBy("status").agg(F.count("*").alias("stratum_orders"))
+    """A repeatable sample of orders, at a rate that is raised for rare statuses so that all appear.
+
+    The strata are stored, so that Spark knows their small size before it would shuffle orders by status.
+    """
+    orders = materialize(orders, "orders")
+    strata = materialize(orders.groupBy("status").agg(F.count("*").alias("stratum_orders")), "strata")
     sampling_rate = F.least(F.lit(1.0), F.greatest(F.lit(rate), least_expected / F.col("stratum_orders")))
     return (
         lookup(orders, strata.withColumn("sampling_rate", sampling_rate), "status")

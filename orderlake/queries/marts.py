@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.jobs.transform import store_mart
 from orderlake.plans import marts
 from orderlake.queries import sql
 from orderlake.queries.cleaning import WITH_CLEAN_TABLES
@@ -29,9 +28,7 @@ WITH_LINES = f"{WITH_CLEAN_TABLES}, lines AS ({lines_sql('clean_orders')})"
 
 def _stored(name: str, rows: DataFrame) -> DataFrame:
     """Store a mart and read it back in order."""
-    zone = new_analytics_zone(rows.sparkSession)
-    store_mart(name, rows, zone)
-    return marts.in_reading_order(name, zone.read(name))
+    return marts.in_reading_order(name, new_analytics_zone(rows.sparkSession).table(name).overwrite(rows).read())
 
 
 def sales_join(spark: SparkSession, data_dir: str) -> DataFrame:

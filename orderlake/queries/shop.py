@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
-from orderlake.concurrency import run_for_each
-from orderlake.operators.dedup import least_per_key, least_per_key_by_bitmap
 from orderlake.plans import cleaning, history
 from orderlake.plans.sales import Sales, booked_lines
 from orderlake.session import configure, fit_shuffles
@@ -22,9 +20,6 @@ from orderlake.workspace import output_folder, scratch_folder
 AS_OF = datetime(2025, 6, 30, 12, tzinfo=timezone.utc)
 SEED = 2025
 
-# A smaller table is sorted faster than its bitmap is built, and a larger one's bitmap is too big to broadcast.
-_BITMAP_TABLE_BYTES = range(16 << 20, 2 << 30)
-
 
 class Shop:
     """Reads the tables under `data_dir` with their declared schemas."""
@@ -33,7 +28,6 @@ class Shop:
         self.spark = configure(spark)
         self._data_dir = data_dir
         self._files = FileStore(spark, data_dir)
-        self._sizes: dict[str, int] = {}
 
     def raw(self, table: str) -> DataFrame:
         return self._read(f"raw_{table}", schemas.RAW_SCHEMAS[table])
@@ -42,12 +36,11 @@ class Shop:
         return {table: self.raw(table) for table in tables}
 
     def clean(self, table: str) -> DataFrame:
-        by_bitmap = self._size(f"raw_{table}") in _BITMAP_TABLE_BYTES
-        return cleaning.clean(table, self.raw(table), AS_OF, least_per_key_by_bitmap if by_bitmap else least_per_key)
+        return cleaning.clean(table, self.raw(table), AS_OF)
 
     def clean_tables(self, tables: Iterable[str] = schemas.SOURCE_TABLES) -> dict[str, DataFrame]:
         """Tables that are cleaned on the fly: for queries that pass over them once."""
-        return run_for_each(self.spark, self.clean, tables)
+        return {table: self.clean(table) for table in tables}
 
     def stored_clean_tables(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Tables that are cleaned once and stored: for queries that come back to them."""
@@ -78,16 +71,9 @@ class Shop:
         return self._read("landed_lines", schemas.LANDED_LINES)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        fit_shuffles(self.spark, self._size(name))
-        return self.spark.read.schema(schema).parquet(self._path(name))
-
-    def _size(self, name: str) -> int:
-        if name not in self._sizes:
-            self._sizes[name] = self._files.size(self._path(name))
-        return self._sizes[name]
-
-    def _path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+        path = f"{self._data_dir}/{name}.parquet"
+        fit_shuffles(self.spark, self._files.size(path))
+        return self.spark.read.schema(schema).parquet(path)
 
 
 def new_analytics_zone(spark: SparkSession) -> AnalyticsZone:

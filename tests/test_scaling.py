@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from orderlake import session, workspace
 from orderlake.operators.dedup import least_per_key
 from orderlake.operators.joins import lookup
-from orderlake.queries import cleaning, marts, quality, warehouse
+from orderlake.queries import cleaning, diagnostics, marts, quality, warehouse
 from orderlake.session import temporary_settings
 from orderlake.sources import database
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from orderlake.sources.files import FileStore
+from tests.comparison import assert_same_rows, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -39,25 +40,30 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_several_tasks(spark, how):
     assert sum(tasks) == total and max(tasks) < total / 6
 
 
-def test_copies_are_dropped_before_the_only_shuffle(spark, small_dir):
-    after, before = plan_of(cleaning.clean_order_items(spark, small_dir)).split("Exchange")
+@pytest.fixture(params=[1 << 20, 1 << 28, 1 << 46], ids=["1 MB", "256 MB", "64 TB"])
+def sized(request, spark, monkeypatch):
+    """A session of its own, to which every table seems to have this size."""
+    monkeypatch.setattr(FileStore, "size", lambda *_: request.param)
+    return spark.newSession()
+
+
+def test_copies_are_dropped_before_the_only_shuffle(sized, small_dir):
+    after, before = plan_of(cleaning.clean_order_items(sized, small_dir)).split("Exchange")
     assert re.search(r"WindowGroupLimit.*Partial", before) and "PushedFilters: [IsNotNull(order_item_id)]" in before
     assert re.search(r"WindowGroupLimit.*Final", after)
 
 
 @pytest.mark.parametrize("query", [marts.sales_join, marts.sales_summary])
-def test_the_sales_join_reads_each_table_once_and_forces_no_broadcast(spark, small_dir, query):
-    with temporary_settings(spark, NO_BROADCASTS):
-        plan = plan_of(query(spark, small_dir))
+def test_the_sales_join_reads_each_table_once_and_forces_no_broadcast(sized, small_dir, query):
+    with temporary_settings(sized, NO_BROADCASTS):
+        plan = plan_of(query(sized, small_dir))
     assert plan.count("FileScan") == 4
     assert not re.search("Broadcast|Cartesian|Python|Expand", plan)
 
 
-def test_tables_of_the_size_for_a_bitmap_give_the_same_sales(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("orderlake.queries.shop._BITMAP_TABLE_BYTES", range(1 << 30))
-    lines = marts.sales_join(spark, awkward_dir)
-    assert "repeated_ids" in plan_of(lines)
-    assert_same_rows(lines, run_sql(marts.SALES_JOIN_SQL, awkward_dir))
+def test_the_audit_sample_cleans_orders_once_and_does_not_shuffle_them_by_status(spark, small_dir):
+    plan = plan_of(diagnostics.audit_sample_orders(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and not re.search("hashpartitioning|Window", plan)
 
 
 def test_all_fact_rules_share_one_scan_of_the_columns_they_need(spark, small_dir):
