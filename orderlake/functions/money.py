@@ -1,16 +1,19 @@
-"""Exact money arithmetic.
+"""Exact money arithmetic that no amount can overflow.
 
-Tables store money as doubles, but a sum of doubles depends on the order of its terms, and so on
-the partitioning. Amounts are therefore added up as whole cents, in 64-bit integers, and turned back
-into doubles only when they are published. That is exact up to 9e16, a thousand times more than a
-double can hold to the cent; a larger total raises an overflow error.
+Tables store money as doubles, but a plain sum of doubles depends on the order of its terms, and so
+on the partitioning. Amounts are therefore turned into whole cents and added by `exact_sum`. The cents
+are doubles too: they hold every amount that a table can state to the cent, and an absurdly large
+one as closely as the table does.
 """
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # From here on, neighbouring doubles are more than a cent apart.
 _COARSER_THAN_CENTS = float(1 << 46)
+_CENTS_PER_BUNDLE = 1024.0
 
 
 def to_cents(amount: Column) -> Column:
@@ -22,13 +25,13 @@ def to_cents(amount: Column) -> Column:
     scaled = amount * 100
     nearest = F.rint(scaled)
     unambiguous = (F.abs(scaled) < 1e13) & (F.abs(scaled - nearest) < 0.49)
-    by_decimal_form = amount.cast("decimal(19, 2)") * 100
-    return F.when(unambiguous, nearest.cast("long")).otherwise(by_decimal_form.cast("long"))
+    by_decimal_form = (amount.try_cast("decimal(30, 2)") * 100).cast("double")
+    return F.when(unambiguous, nearest + 0.0).when(F.abs(amount) < math.inf, F.coalesce(by_decimal_form, scaled))
 
 
 def to_amount(cents: Column | str) -> Column:
     """Whole cents as the double that tables publish."""
-    return (F.col(cents) if isinstance(cents, str) else cents).cast("double") / 100
+    return (F.col(cents) if isinstance(cents, str) else cents) / 100
 
 
 def line_cents(price: str = "unit_price") -> Column:
@@ -42,9 +45,20 @@ def line_amount() -> Column:
     return F.when(F.abs(value) < _COARSER_THAN_CENTS, to_amount(to_cents(value))).otherwise(value)
 
 
+def exact_sum(cents: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum of whole cents, or null if there are none. Up to 9e18 cents it is rounded only once, at the end.
+
+    Bundles of 1,024 cents and the cents left over are added apart, so both sums stay whole numbers.
+    """
+    cents = F.col(cents) if isinstance(cents, str) else cents
+    bundled = F.rint(cents / _CENTS_PER_BUNDLE) * _CENTS_PER_BUNDLE
+    bundles, rest = (F.sum(part) if over is None else F.sum(part).over(over) for part in (bundled, cents - bundled))
+    return bundles + F.nanvl(rest, F.lit(0.0))
+
+
 def sum_cents(cents: str = "cents", where: Column | None = None) -> Column:
     """The exact sum over the rows for which `where` holds; zero if there is nothing to add."""
-    return F.coalesce(F.sum(cents if where is None else F.when(where, F.col(cents))), F.lit(0))
+    return F.coalesce(exact_sum(cents if where is None else F.when(where, F.col(cents))), F.lit(0.0))
 
 
 def sum_amount(cents: str = "cents", where: Column | None = None) -> Column:
@@ -55,9 +69,10 @@ def sum_amount(cents: str = "cents", where: Column | None = None) -> Column:
 def mean_amount(cents: Column, count: Column) -> Column:
     """A non-negative total divided by `count`, rounded half-up to cents. Null if `count` is zero.
 
-    Integer division avoids the double rounding of a decimal quotient.
+    Taking off the remainder first makes the division exact.
     """
-    return to_amount(F.call_function("div", cents + F.shiftright(count, 1), F.nullif(count, F.lit(0))))
+    raised = cents + F.shiftright(count, 1)
+    return to_amount(F.try_divide(raised - F.try_mod(raised, count), count))
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import first_label
-from orderlake.functions.money import line_cents, ratio, sum_cents, to_amount, to_cents
+from orderlake.functions.money import exact_sum, line_cents, ratio, sum_cents, to_amount, to_cents
 from orderlake.functions.text import code_word, or_default
 from orderlake.operators.joins import lookup
 from orderlake.operators.ranking import with_rank
@@ -57,7 +57,7 @@ def _with_order_context(payments: DataFrame, orders: DataFrame, items: DataFrame
     context = (
         union_all(entries)
         .groupBy("order_id")
-        .agg(F.max("order_date").alias("order_date"), F.sum("due").alias("due"), sum_cents().alias("paid"))
+        .agg(F.max("order_date").alias("order_date"), exact_sum("due").alias("due"), sum_cents().alias("paid"))
     )
     return lookup(payments, context, "order_id", "left")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import MICROS_PER_DAY, calendar, instant, month_number, month_start
-from orderlake.functions.money import ratio, sum_amount, to_amount, to_cents
+from orderlake.functions.money import exact_sum, ratio, sum_amount, to_amount, to_cents
 from orderlake.functions.text import or_default
 from orderlake.operators.graph import connected_components
 from orderlake.operators.joins import lookup
@@ -39,7 +39,7 @@ def top_spenders(customer_sales: DataFrame, limit: int = 20) -> DataFrame:
             "country",
             "total_orders",
             "total_spending",
-            ratio(spending, customer_sales.select(F.sum(spending)).scalar()).alias("revenue_share"),
+            ratio(spending, customer_sales.select(exact_sum(spending)).scalar()).alias("revenue_share"),
         )
     )
 
@@ -104,7 +104,7 @@ def cohort_retention(sales: Sales) -> DataFrame:
 
 def _monthly_spending(orders: DataFrame) -> DataFrame:
     by_month = orders.groupBy("customer_id", month_start("order_date").alias("sales_month"))
-    return by_month.agg(F.sum("cents").alias("cents"))
+    return by_month.agg(exact_sum("cents").alias("cents"))
 
 
 def new_and_returning(order_totals: DataFrame, archive: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from orderlake.operators.dedup import first_per_key, flag_repeats
 from orderlake.operators.joins import lookup
 from orderlake.operators.reshape import union_labelled
 from orderlake.plans import cleaning
+from orderlake.plans.sales import additive_measures
 from orderlake.schemas import KEYS, MONEY, RAW_SCHEMAS, SOURCE_TABLES, TEXT
 from orderlake.workspace import materialize
 
@@ -64,11 +65,17 @@ def _first_bad_number(table: str) -> Column:
 
 
 def repeated_lines_by_file(lines: DataFrame) -> DataFrame:
-    """Each landed file with the number and share of its lines that are not the first of their text in the table."""
+    """Each landed file with the number and share of its lines that an earlier file of its table already held.
+
+    A file arrives with its first line; files that arrive together are ordered by name.
+    """
     file = ["table_name", "file_name"]
     sizes = lines.groupBy(*file).agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("line_count"))
-    new_lines = first_per_key(lines, ["line_text", "table_name"], ["landed_at", "file_name"]).groupBy(*file).count()
-    repeated = F.col("line_count") - or_default("count", 0)
+    sizes = materialize(sizes, "landed_files")
+    texts = lookup(lines.groupBy(*file, "line_text").count(), sizes, file)
+    firsts = first_per_key(texts, ["line_text", "table_name"], ["landed_at", "file_name"])
+    new_lines = firsts.groupBy(*file).agg(F.sum("count").alias("new_lines"))
+    repeated = F.col("line_count") - or_default("new_lines", 0)
     return sizes.join(new_lines, file, "left").select(
         *sizes.columns, repeated.alias("repeated_lines"), ratio(repeated, F.col("line_count")).alias("repeated_share")
     )
@@ -167,7 +174,7 @@ def join_losses(items: DataFrame, raw: Mapping[str, DataFrame], as_of: datetime)
         return lookup(rows, judged, key, "left").withColumn(f"{table}_loss", loss).drop("valid")
 
     def summed(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("items", "quantity", "cents")))
+        return rows.groupBy(*keys).agg(F.sum("items").alias("items"), *additive_measures())
 
     items = checked(items, "products").withColumns({"items": F.lit(1), "cents": line_cents()})
     orders = checked(summed(items, "order_id", "products_loss"), "orders", "customer_id")

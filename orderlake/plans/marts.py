@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import calendar
-from orderlake.functions.money import mean_amount, sum_amount, to_amount
+from orderlake.functions.money import exact_sum, mean_amount, sum_amount, to_amount
 from orderlake.functions.text import full_name, or_default
 from orderlake.schemas import WAREHOUSE_TABLES
 
@@ -16,7 +16,7 @@ DAY = ("year", "month", "day")
 
 
 def daily_sales(order_totals: DataFrame) -> DataFrame:
-    average = mean_amount(F.sum("cents"), F.sum("orders")).alias("average_order_value")
+    average = mean_amount(exact_sum("cents"), F.sum("orders")).alias("average_order_value")
     return _sales_by_period(order_totals, DAY, average)
 
 
@@ -74,11 +74,11 @@ def sales_summary(customer_totals: DataFrame) -> DataFrame:
     """One row of overall figures. Without sales the counts are zero and the rest is null."""
     orders = or_default(F.sum("orders"), 0)
     return customer_totals.agg(
-        to_amount(F.sum("cents")).alias("total_sales"),
+        to_amount(exact_sum("cents")).alias("total_sales"),
         F.sum("quantity").alias("total_quantity_sold"),
         orders.alias("number_of_orders"),
         F.count("*").alias("number_of_customers"),
-        mean_amount(F.sum("cents"), orders).alias("average_order_value"),
+        mean_amount(exact_sum("cents"), orders).alias("average_order_value"),
     )
 
 

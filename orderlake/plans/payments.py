@@ -1,15 +1,18 @@
 """Payment reports: money collected by method, failed attempts, and payments set against what orders cost."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import first_label
-from orderlake.functions.dates import MICROS_PER_DAY, month_start
-from orderlake.functions.money import line_cents, ratio, sum_amount, sum_cents, to_amount, to_cents
-from orderlake.functions.text import code_word
+from orderlake.functions.dates import MICROS_PER_DAY, instant, month_start
+from orderlake.functions.money import exact_sum, line_cents, ratio, sum_amount, sum_cents, to_amount, to_cents
+from orderlake.functions.text import code_word, or_default
 from orderlake.operators.dedup import first_per_key
 from orderlake.operators.joins import lookup
 from orderlake.operators.reshape import union_all
+from orderlake.workspace import materialize
 
 
 def has_status(status: str) -> Column:
@@ -68,59 +71,80 @@ def reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) ->
 
 
 def double_charges(items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Amounts that were paid several times for one order, with the `excess_amount` to give back.
+    """Amounts that were paid several times for one order, with the `excess_amount` still to give back.
 
-    Equal instalments are not double charges: a repeat counts only if the order's items were paid for without it.
+    A repeat counts only if the order's items stay paid for without it, so equal instalments do not.
+    What is paid is the sum of all the order's paid payments, less all its refunded ones. Where several
+    amounts repeat, the larger ones are given back first. Only amounts above zero are money that moved.
     """
     cents, charges = F.col("cents"), F.col("charge_count")
-    repeated = (
-        payments.where(has_status("paid"))
+    by_amount = (
+        payments.where(has_status("paid") | has_status("refunded"))
         .groupBy("order_id", to_cents(F.col("amount")).alias("cents"))
-        .agg(F.count("*").alias("charge_count"), F.max("payment_date").alias("last_charged_at"))
-        .where((cents > 0) & (charges > 1))
+        .agg(
+            F.count_if(has_status("paid")).alias("charge_count"),
+            F.count_if(has_status("refunded")).alias("refund_count"),
+            F.max(F.when(has_status("paid"), F.col("payment_date"))).alias("last_charged_at"),
+        )
     )
-    dues = items.groupBy("order_id").agg(F.sum(line_cents()).alias("due"))
-    needed = F.greatest(F.call_function("div", F.col("due") + cents - 1, cents), F.lit(1))
+    by_amount = materialize(by_amount.where(cents > 0), "payments_by_amount")
+    entries = [
+        items.select("order_id", line_cents().alias("due")),
+        by_amount.select("order_id", ((charges - F.col("refund_count")) * cents).alias("kept")),
+    ]
+    accounts = union_all(entries).groupBy("order_id").agg(*(exact_sum(name).alias(name) for name in ("due", "kept")))
+
+    def repeats_within(surplus: Column) -> Column:
+        return F.greatest(F.least((charges - 1) * cents, surplus - surplus % cents), F.lit(0.0))
+
+    overpaid = F.col("kept") - F.col("due")
+    larger = Window.partitionBy("order_id").orderBy(cents.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    excess = repeats_within(overpaid - or_default(exact_sum(repeats_within(overpaid), larger), 0))
     return (
-        lookup(repeated, dues, "order_id")
-        .where(charges > needed)
+        lookup(by_amount.where(charges > 1), accounts, "order_id")
+        .where(overpaid >= cents)
         .select(
             "order_id",
             to_amount(cents).alias("amount"),
             "charge_count",
             "last_charged_at",
             to_amount("due").alias("due_amount"),
-            to_amount((charges - needed) * cents).alias("excess_amount"),
+            to_amount(excess).alias("excess_amount"),
         )
+        .where(F.col("excess_amount") > 0)
     )
 
 
-def recovery_after_failure(payments: DataFrame) -> DataFrame:
-    """By the method of an order's first failed payment: how many such orders were paid afterwards, and how soon.
+def recovery_after_failure(payments: DataFrame, as_of: datetime) -> DataFrame:
+    """By the method of an order's first failed payment: how many such orders were paid all the same, and how soon.
 
-    `lost_amount` adds up the failed amounts of the other orders. Payments without a time are left out.
+    An order with a paid payment is recovered, whatever its time says. `lost_amount` adds up the first
+    failed amounts of the others, if above zero. A time that is missing or after `as_of` is unknown: it
+    comes last, and `mean_wait_days` covers only the waits from a known failure to a known, later payment.
     """
-    timed = payments.where(F.isnotnull("payment_date"))
-    failures = first_per_key(timed.where(has_status("failed")), ["order_id"], ["payment_date", "payment_id"]).select(
+    known_time = F.when(F.col("payment_date") <= instant(as_of), F.unix_micros("payment_date"))
+    attempts = payments.where(has_status("failed") | has_status("paid")).withColumn("at", known_time)
+    failures = first_per_key(attempts.where(has_status("failed")), ["order_id"], [F.asc_nulls_last("at"), "payment_id"])
+    failures = failures.select(
         "order_id",
         code_word("payment_method").alias("payment_method"),
-        F.col("payment_date").alias("failed_at"),
+        F.col("at").alias("failed_at"),
         to_cents(F.col("amount")).alias("cents"),
     )
+    failures, wait = materialize(failures, "first_failures"), F.col("at") - F.col("failed_at")
     recoveries = (
-        lookup(timed.where(has_status("paid")), failures.select("order_id", "failed_at"), "order_id")
-        .where(F.col("payment_date") >= F.col("failed_at"))
+        lookup(attempts.where(has_status("paid")), failures.select("order_id", "failed_at"), "order_id")
         .groupBy("order_id")
-        .agg(F.min(F.unix_micros("payment_date") - F.unix_micros("failed_at")).alias("wait"))
+        .agg(F.count("*").alias("paid"), F.min(F.when(wait >= 0, wait)).alias("wait"))
     )
     return (
         failures.join(recoveries, "order_id", "left")
         .groupBy("payment_method")
         .agg(
             F.count("*").alias("failed_orders"),
-            F.count("wait").alias("recovered_orders"),
-            ratio(F.count("wait"), F.count("*")).alias("recovery_rate"),
+            F.count("paid").alias("recovered_orders"),
+            ratio(F.count("paid"), F.count("*")).alias("recovery_rate"),
             (F.avg("wait") / MICROS_PER_DAY).alias("mean_wait_days"),
-            sum_amount(where=F.isnull("wait")).alias("lost_amount"),
+            sum_amount(where=F.isnull("paid") & (F.col("cents") > 0)).alias("lost_amount"),
         )
     )

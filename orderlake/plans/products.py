@@ -93,9 +93,13 @@ def abc_classes(product_totals: DataFrame) -> DataFrame:
         order=[F.desc("cents"), "product_id"],
         terms={"sales_rank": F.lit(1), "so_far": F.col("cents")},
     )
-    wide = "decimal(22, 0)"
-    ahead, overall = (F.col("so_far") - F.col("cents")).cast(wide), F.col("so_far_overall").cast(wide)
-    classes = {name: ahead * 100 < overall * percent for name, percent in ABC_LIMITS.items()}
+    ahead, overall = F.col("so_far") - F.col("cents"), F.col("so_far_overall")
+
+    def is_under(percent: int) -> Column:
+        exactly = ahead.try_cast("decimal(30, 0)") * 100 < overall.try_cast("decimal(30, 0)") * percent
+        return F.coalesce(exactly, ahead < overall / 100 * percent)
+
+    classes = {name: is_under(percent) for name, percent in ABC_LIMITS.items()}
     return ranked.select(
         "product_id",
         to_amount("cents").alias("total_sales"),

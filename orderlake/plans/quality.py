@@ -19,6 +19,8 @@ LINE_KEY = ("order_id", "product_id")
 RECONCILED_MARTS = ("daily_sales", "customer_sales", "product_sales")
 CHECKED_TABLES = ("fact_sales", *RECONCILED_MARTS)
 
+# Totals too large for a double to hold to the cent can only agree to about this share.
+_DOUBLE_PRECISION = 1e-15
 _REQUIRED_COLUMNS = ("order_id", "customer_id", "product_id", "order_date")
 _POSITIVE_COLUMNS = {"bad_quantity": "quantity", "bad_unit_price": "unit_price", "bad_total": "total_amount"}
 
@@ -167,7 +169,8 @@ def validation_report(source: DataFrame, warehouse: DataFrame, as_of: datetime)
     fact_total = F.max(F.when(check == "fact_sales_total", observed)).over(Window.partitionBy("layer"))
     must_be_zero = check.isin("orphan_orders", *fact_rules(as_of))
     must_match_fact = check.isin([f"{mart}_total" for mart in RECONCILED_MARTS])
-    close_enough = F.abs(to_cents(observed) - to_cents(expected)) <= round(TOLERANCE * 100)
+    allowed = F.greatest(F.lit(round(TOLERANCE * 100)), F.abs(to_cents(expected)) * _DOUBLE_PRECISION)
+    close_enough = (observed == expected) | (F.abs(to_cents(observed) - to_cents(expected)) <= allowed)
     return (
         union_labelled({"source": source, "warehouse": warehouse}, "layer")
         .withColumn("expected", F.when(must_be_zero, 0.0).when(must_match_fact, fact_total))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import clamp_non_negative
 from orderlake.functions.dates import calendar
-from orderlake.functions.money import ratio, sum_amount, sum_cents, to_amount
+from orderlake.functions.money import exact_sum, ratio, sum_amount, sum_cents, to_amount
 from orderlake.operators.reshape import union_labelled
 
 ORDER_STATUSES = ("completed", "shipped", "pending", "cancelled")
@@ -34,9 +34,9 @@ def daily_trend(order_totals: DataFrame) -> DataFrame:
     return series.select(
         "sales_date",
         to_amount("cents").alias("total_sales"),
-        (to_amount(F.sum("cents").over(week)) / F.count("*").over(week)).alias("average_7_days"),
-        to_amount(F.sum("cents").over(so_far.partitionBy(F.year("sales_date")))).alias("year_to_date_sales"),
-        to_amount(F.sum("cents").over(so_far)).alias("running_sales"),
+        (to_amount(exact_sum("cents", week)) / F.count("*").over(week)).alias("average_7_days"),
+        to_amount(exact_sum("cents", so_far.partitionBy(F.year("sales_date")))).alias("year_to_date_sales"),
+        to_amount(exact_sum("cents", so_far)).alias("running_sales"),
     )
 
 
@@ -55,7 +55,7 @@ def cross_border_flows(order_totals: DataFrame) -> DataFrame:
     flows = order_totals.groupBy("country", F.trim("shipping_country").alias("shipping_country")).agg(
         F.count("*").alias("total_orders"), sum_amount().alias("total_sales"), sum_cents().alias("cents")
     )
-    home_total = F.sum("cents").over(Window.partitionBy("country"))
+    home_total = exact_sum("cents", Window.partitionBy("country"))
     return flows.withColumn("country_share", ratio(F.col("cents"), home_total)).drop("cents")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import instant
-from orderlake.functions.money import line_amount, line_cents, to_cents
+from orderlake.functions.money import exact_sum, line_amount, line_cents, to_cents
 from orderlake.functions.text import or_default
 from orderlake.operators.joins import lookup
 from orderlake.schemas import FACT_SCHEMA, SALES_TABLES
@@ -21,7 +21,7 @@ from orderlake.schemas import FACT_SCHEMA, SALES_TABLES
 
 def additive_measures() -> list[Column]:
     """Units and revenue, summed under their own names so that they can be summed again."""
-    return [F.sum("quantity").alias("quantity"), F.sum("cents").alias("cents")]
+    return [F.sum("quantity").alias("quantity"), exact_sum("cents").alias("cents")]
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.plans import payments
 from orderlake.queries import sql
 from orderlake.queries.cleaning import WITH_CLEAN_TABLES
-from orderlake.queries.shop import Shop
+from orderlake.queries.shop import AS_OF, Shop
 
 
 def payment_method_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,34 +57,45 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DOUBLE_CHARGES_SQL = f"""{WITH_CLEAN_TABLES},
     dues AS (SELECT order_id, sum({sql.cents("quantity * unit_price")}) AS due FROM clean_order_items GROUP BY 1),
-    charges AS (
-        SELECT *, row_number() OVER (PARTITION BY order_id, cents) - 1 AS earlier
-        FROM (SELECT *, {sql.cents("amount")} AS cents FROM clean_payments WHERE payment_status = 'paid' AND cents > 0)
+    moved AS (
+        SELECT *, {sql.cents("amount")} AS cents, payment_status = 'paid' AS is_paid FROM clean_payments
+        WHERE payment_status IN ('paid', 'refunded') AND cents > 0
+    ),
+    balances AS (
+        SELECT order_id, due, sum(if(is_paid, cents, -cents)) - due AS overpaid FROM moved JOIN dues USING (order_id)
+        GROUP BY order_id, due
+    ),
+    repeats AS (
+        SELECT order_id, cents, due, overpaid, count(*) AS charge_count, max(payment_date) AS last_charged_at,
+            least(charge_count - 1, overpaid // cents) * cents AS claim
+        FROM moved JOIN balances USING (order_id) WHERE is_paid AND overpaid > 0 GROUP BY 1, 2, 3, 4
     )
-    SELECT order_id, cents / 100 AS amount, count(*) AS charge_count, max(payment_date) AS last_charged_at,
-        due / 100 AS due_amount, {sql.total(where="earlier > 0 AND earlier * cents >= due")} AS excess_amount
-    FROM charges JOIN dues USING (order_id) GROUP BY order_id, cents, due HAVING excess_amount > 0
+    SELECT order_id, cents / 100 AS amount, charge_count, last_charged_at, due / 100 AS due_amount,
+        least(claim, unclaimed // cents * cents) / 100 AS excess_amount
+    FROM (
+        SELECT *, overpaid + claim - sum(claim) OVER (PARTITION BY order_id ORDER BY cents DESC) AS unclaimed
+        FROM repeats
+    ) WHERE excess_amount > 0
 """
 
 
 def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payment method, how many orders were still paid after a failed attempt, and the money that was not."""
-    return payments.recovery_after_failure(Shop(spark, data_dir).clean("payments"))
+    return payments.recovery_after_failure(Shop(spark, data_dir).clean("payments"), AS_OF)
 
 
 RECOVERY_AFTER_FAILURE_SQL = f"""{WITH_CLEAN_TABLES},
+    attempts AS (SELECT *, if(payment_date <= {sql.NOW}, epoch_us(payment_date), NULL) AS made_at FROM clean_payments),
+    paid AS (SELECT * FROM attempts WHERE payment_status = 'paid'),
     failures AS (
-        SELECT * FROM clean_payments WHERE payment_status = 'failed' AND payment_date IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY payment_date, payment_id) = 1
+        SELECT *, order_id IN (SELECT order_id FROM paid) AS is_recovered,
+            (SELECT min(made_at) FROM paid WHERE order_id = f.order_id AND made_at >= f.made_at) - made_at AS wait
+        FROM attempts AS f WHERE payment_status = 'failed'
+        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY made_at NULLS LAST, payment_id) = 1
     )
     SELECT coalesce(lower(trim(payment_method, ' ')), 'unknown') AS payment_method, count(*) AS failed_orders,
-        count(paid_at) AS recovered_orders, recovered_orders / failed_orders AS recovery_rate,
-        avg(epoch_us(paid_at) - epoch_us(payment_date)) / 86400e6 AS mean_wait_days,
-        {sql.total(sql.cents("amount"), "paid_at IS NULL")} AS lost_amount
-    FROM (
-        SELECT *, (
-            SELECT min(p.payment_date) FROM clean_payments AS p
-            WHERE p.order_id = f.order_id AND p.payment_status = 'paid' AND p.payment_date >= f.payment_date
-        ) AS paid_at FROM failures AS f
-    ) GROUP BY 1
+        count(*) FILTER (is_recovered) AS recovered_orders, recovered_orders / failed_orders AS recovery_rate,
+        avg(wait) / 86400e6 AS mean_wait_days,
+        {sql.total(sql.cents("amount"), "NOT is_recovered AND amount > 0")} AS lost_amount
+    FROM failures GROUP BY 1
 """

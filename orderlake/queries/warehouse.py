@@ -134,7 +134,8 @@ PARTITION_SIZES_SQL = """
 _MARKET_REPORT = """
     SELECT year(order_date) AS year, month(order_date) AS month, category,
         count(DISTINCT order_id) AS total_orders, count(*) AS line_count,
-        CAST(sum(CAST(total_amount AS DECIMAL(28, 2))) AS DOUBLE) AS total_sales
+        CAST(sum(CAST(if(total_amount < 1e20, total_amount, 0) AS DECIMAL(28, 2))) AS DOUBLE)
+            + sum(if(total_amount < 1e20, 0, total_amount)) AS total_sales
     FROM fact_sales
     WHERE country = :country AND status = :status AND order_date <= :as_of
         AND total_amount >= 0.01 AND total_amount < double('infinity')

@@ -13,7 +13,7 @@ from orderlake.operators.dedup import least_per_key
 from orderlake.operators.joins import lookup
 from orderlake.plans import cleaning, marts
 from orderlake.plans.sales import additive_measures
-from orderlake.schemas import DATE, INT, LONG, RAW_SCHEMAS, WAREHOUSE_TABLES, schema_of, types_of
+from orderlake.schemas import DATE, INT, LONG, NUMBER, RAW_SCHEMAS, WAREHOUSE_TABLES, schema_of, types_of
 from orderlake.sources.tables import ParquetTable
 from orderlake.streaming.batch_log import BatchLog, KeyedBatchLog
 from orderlake.streaming.job import StreamJob
@@ -21,8 +21,8 @@ from orderlake.workspace import cached
 
 _ITEM = RAW_SCHEMAS["order_items"]
 _ITEM_CHANGES = schema_of(**types_of(_ITEM), sign=INT)
-_ORDER_CHANGES = schema_of(order_id=LONG, order_date=DATE, lines=LONG, quantity=LONG, cents=LONG)
-_DAY_CHANGES = schema_of(order_date=DATE, orders=LONG, quantity=LONG, cents=LONG)
+_ORDER_CHANGES = schema_of(order_id=LONG, order_date=DATE, lines=LONG, quantity=LONG, cents=NUMBER)
+_DAY_CHANGES = schema_of(order_date=DATE, orders=LONG, quantity=LONG, cents=NUMBER)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,6 @@ from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from orderlake.functions import dates, money, text
@@ -26,7 +25,7 @@ def test_cents_follow_the_shortest_decimal_form(spark):
     amounts = [1.005, -1.005, 2.675, 0.005, 0.0049999, 1e15 + 0.5, 123456789012.345, 0.0]
     amounts += [draw.randrange(-(10**digits), 10**digits) / 1000 for digits in range(2, 16) for _ in range(200)]
     expected = [(Decimal(repr(amount)) * 100).quantize(Decimal(1), ROUND_HALF_UP) for amount in amounts]
-    assert evaluate(spark, money.to_cents(F.col("v")), amounts, "double") == expected
+    assert evaluate(spark, money.to_cents(F.col("v")), amounts, "double") == list(map(float, expected))
 
 
 def test_amounts_that_are_not_finite_have_no_cents(spark):
@@ -39,10 +38,16 @@ def test_sums_are_exact_at_any_partitioning(spark, partitions):
     assert rows_of(dimes.agg(money.sum_amount())) == [(10_000.1,)]
 
 
-def test_a_total_beyond_the_exact_range_fails_instead_of_wrapping_around(spark):
-    huge = spark.range(2).select(money.to_cents(F.lit(9e16)).alias("cents"))
-    with pytest.raises(ArithmeticException, match="overflow"):
-        huge.agg(money.sum_amount()).collect()
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_single_cents_are_not_lost_beside_a_total_that_a_double_cannot_hold_to_the_cent(spark, partitions):
+    cents = F.when(F.col("id") == 0, 4e18).otherwise(1.0)
+    assert rows_of(spark.range(0, 102_401, numPartitions=partitions).agg(money.exact_sum(cents))) == [(4e18 + 102_400,)]
+
+
+@pytest.mark.parametrize("amount", [9e16, 1e20, 1e40, 1e300, 1.7e308])
+def test_no_finite_amount_stops_a_sum_or_is_left_out_of_it(spark, amount):
+    huge = spark.range(2).select(money.to_cents(F.lit(amount)).alias("cents"))
+    assert rows_of(huge.agg(money.sum_amount())) == [(pytest.approx(2 * amount, rel=1e-15),)]
 
 
 def test_a_line_of_any_size_has_an_amount(spark):

@@ -193,3 +193,13 @@ def test_planted_payments_lead_the_anomaly_ranking(spark):
     assert list(ranking.review_rank) == [n + 1 for n in ids]
     assert list(ranking.payment_id[:3]) == [7, 8, 9] and (ranking.anomaly_score[3:] == 0).all()
     assert list(ranking.main_reason[1:3]) == ["delay: before the order", "method: barter"]
+
+
+def test_an_absurd_payment_is_ranked_first_instead_of_stopping_the_model(spark):
+    placed, ids = datetime(2025, 1, 1), range(50)
+    scored = anomalies.score_payments(
+        frame(spark, [(n, n, "cash", "paid", placed, 1e20 if n == 7 else 2.0) for n in ids], CLEAN_SCHEMAS["payments"]),
+        frame(spark, [(n, 1, placed, "completed", "UMT") for n in ids], CLEAN_SCHEMAS["orders"]),
+        frame(spark, [(n, n, 1, 2, 1.0) for n in ids], CLEAN_SCHEMAS["order_items"]),
+    )
+    assert_same_rows(scored.where("review_rank = 1").select("payment_id", "amount"), [(7, 1e20)])
