@@ -114,7 +114,8 @@ def _costs(model: ModelProto) -> _Costs:
         raise ValueError("expected a unigram or BPE model")
 
     def extend(merges: Column, edge: Column) -> Column:
-        return F.sort_array(F.concat(merges, F.transform(edge["cost"], lambda merge: merge + edge["start"])))
+        placed = F.transform(edge["cost"], lambda merge: merge + edge["start"])
+        return F.when(F.size(edge["cost"]) == 0, merges).otherwise(F.sort_array(F.concat(merges, placed)))
 
     rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
     ranks = {piece: rank_of[score] for piece, score in scores.items()}

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +19,9 @@ from orderlake.llm.arrays import offsets_of, small_batches
 from orderlake.llm.tables import store, whole_text
 from orderlake.llm.words import Words, merge_words
 from orderlake.operators.joins import lookup
+from orderlake.workspace import release
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 32 << 20
 _BLOCK_COLUMNS = "documents binary, slots binary, words array<string>, counts array<long>"
 
 
@@ -65,8 +67,10 @@ def join_words(blocks: DataFrame, table: DataFrame) -> DataFrame:
         return pa.table({"block": [key[0].as_py()], "entries": [_pack(entries)]})
 
     wanted = blocks.select("block", F.posexplode_outer("words").alias("slot", "word"))
-    found = lookup(wanted, table, "word", "left").drop("word")
+    # Stored in between, the shuffle by word is freed before the one by block takes up its space.
+    found = store(lookup(wanted, table, "word", "left").drop("word"), "found_words")
     entries = store(found.groupBy("block").applyInArrow(gather, "block long, entries binary"), "block_entries")
+    release(found)
     return blocks.join(entries, "block").select("documents", "slots", "entries")
 
 
@@ -81,8 +85,10 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 
 def _block_row(doc_ids: list[int | None], words: Words) -> pa.RecordBatch:
     # With frequent words first and each byte of a slot in a column of its own, slots shrink to a third.
+    # Equally frequent words are put in alphabetical order, in which they compress best.
     counts = np.bincount(words.slots, minlength=len(words.distinct))
-    by_frequency = np.argsort(-counts, kind="stable")
+    alphabetical = pc.sort_indices(words.distinct).to_numpy()
+    by_frequency = alphabetical[np.argsort(-counts[alphabetical], kind="stable")]
     planes = np.argsort(by_frequency).astype("<i4")[words.slots].view(np.uint8).reshape(-1, 4)
     documents = pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "length": np.diff(words.offsets)})
     return pa.record_batch(
