@@ -51,7 +51,7 @@ def embedding_duplicates(
     copied = lookup(rows, distinct.where(F.col("copies") > 1), ["label", "embedding"], "left")
     nodes = copied.select("vec_id", F.coalesce("node", "vec_id").alias("node"), "copies")
 
-    def by_cosine(tile: pa.Table):
+    def by_cosine(tile: pa.RecordBatch):
         units, spaces = _unit_rows(tile["embedding"]), tile["space"].to_numpy()
         linked = (units @ units.T >= cosine) & (spaces[:, None] == spaces)
         return lambda row, others: linked[row, others]

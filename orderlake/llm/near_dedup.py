@@ -84,9 +84,9 @@ def _components(docs: DataFrame, similarity: Similarity, part_rows: int) -> Data
         part_rows,
         unlinkable=lambda crowd: _too_original(semi_join_ids(texts, crowd, "node"), similarity),
     )
-    suspects = component_members(clusters).join(distinct.select("node", "bytes"), "node")
+    suspects = store(component_members(clusters).join(distinct.select("node", "bytes"), "node"), "suspects")
     links = linked_components(suspects, semi_join_ids(texts, suspects, "node"), _by_shingles(similarity), part_rows)
-    release(sketches)
+    release(sketches, suspects)
     kept = F.col("doc_id") == F.col("component")
     return with_components(nodes, links).select(
         "doc_id", "n_shingles", F.col("component").alias("component_id"), kept.alias("kept")
@@ -150,16 +150,16 @@ def _bands(sketches: DataFrame, rows: int) -> DataFrame:
 
 
 def _by_estimate(least: float) -> Matcher:
-    def matcher(tile: pa.Table):
-        registers, sizes = _registers(tile["registers"].combine_chunks()), tile["n_shingles"].to_numpy()
+    def matcher(tile: pa.RecordBatch):
+        registers, sizes = _registers(tile["registers"]), tile["n_shingles"].to_numpy()
         return lambda row, others: may_reach(least, registers[row], sizes[row], registers[others], sizes[others])
 
     return matcher
 
 
 def _by_shingles(similarity: Similarity) -> Matcher:
-    def matcher(tile: pa.Table):
-        hashes, offsets = _shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
+    def matcher(tile: pa.RecordBatch):
+        hashes, offsets = _shingle_sets(tile["text"], similarity.shingle_words)
         shingles, sizes = pa.array(hashes).dictionary_encode().indices.to_numpy(), np.diff(offsets)
 
         def matches(row: int, others: np.ndarray) -> np.ndarray:

@@ -11,12 +11,20 @@ _THRIFTY_WRITE = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+_LEAST_TASK_BYTES = 4 << 20
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """`materialize` for tables as large as a corpus: tightly compressed, and with their shuffle files freed."""
-    with temporary_settings(rows.sparkSession, _THRIFTY_WRITE):
-        return materialize(rows, label)
+    """`materialize` for a job whose tables range from a few ids to a whole corpus.
+
+    Files are tightly compressed and the shuffles behind them are freed. Shuffles are sized for the corpus,
+    so a step that reads little runs its partitions in fewer tasks instead of leaving a tiny file for each.
+    """
+    spark, inputs = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    tasks = min(max(size // _LEAST_TASK_BYTES, 2 * spark.sparkContext.defaultParallelism), 1 << 30)
+    with temporary_settings(spark, _THRIFTY_WRITE):
+        return materialize(rows.coalesce(tasks), label)
 
 
 def whole_text(column: Column | str = "text") -> Column:

@@ -5,7 +5,8 @@ know about the node. A group is dealt into parts of bounded size, and a task see
 two parts. It returns a few rows per node, never one per pair.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,13 @@ from orderlake.operators.joins import lookup
 from orderlake.workspace import release
 
 # Given a tile's rows, a test of which of some other rows are linked to one row.
-Matcher = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
+Matcher = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
 PART_ROWS = 512
 _PART_BYTES = 4 << 20
 _ANCHORS = 16
+_LINKS_AT_ONCE = 1 << 20
+_LINK_COLUMNS = "node long, component long"
 
 
 def linked_components(
@@ -51,20 +54,21 @@ def linked_components(
     is_anchor = F.pmod(F.xxhash64("group", "node"), F.col("size")) < _ANCHORS
     tiles = F.when(is_anchor, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(_part_among("parts")))
     seats = members.select("group", "node", F.col("node").alias("component"), F.explode(tiles).alias("tile"))
-    components = connected_components(_spanning_links(seats, payloads, matcher))
+    components = _components(_spanning_links(seats, payloads, matcher))
 
     divided = members.where(F.col("parts") > 1).select("group", "node", "bytes")
     if not divided.isEmpty():
         if unlinkable:
             divided = divided.join(unlinkable(divided.select("node")), "node", "anti")
         divided = store(with_components(divided, components), "divided_groups")
-        sizes = divided.groupBy("group", "component").count()
-        largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-        marked = lookup(divided, largest, "group").withColumn("in_core", F.col("component") == F.col("largest"))
-        seats = store(rim_tiles(marked, part_rows).select("group", "node", "component", "tile"), "seats")
-        if not seats.isEmpty():
-            components = connected_components(components.union(_spanning_links(seats, payloads, matcher)))
-        release(divided, seats)
+        sizes = divided.groupBy("group", "component").count().groupBy("group")
+        cores = sizes.agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
+        cores = store(cores.where(F.col("components") > 1), "cores")
+        if not cores.isEmpty():
+            marked = lookup(divided, cores, "group").withColumn("in_core", F.col("component") == F.col("largest"))
+            further = _spanning_links(rim_tiles(marked, part_rows), payloads, matcher)
+            components = _components(components.union(further))
+        release(divided, cores)
     release(members)
     return components
 
@@ -108,12 +112,62 @@ def _part_among(parts: str) -> Column:
 
 
 def _spanning_links(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
-    def span(tile: pa.Table) -> pa.Table:
-        known = tile["component"].to_numpy()
-        merged = _flood(known, matcher(tile))
-        return pa.table({"node": known[merged != known], "component": merged[merged != known]})
+    """Links that connect what is connected in each tile. Most tiles are tiny, so a task streams through them."""
+
+    def span(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in _whole_tiles(batches):
+            known = rows["component"].to_numpy()[: bounds[-1]]
+            merged = np.concatenate([_flood(known[a:b], matcher(rows[a:b])) for a, b in pairwise(bounds)])
+            yield pa.record_batch({"node": known[merged != known], "component": merged[merged != known]})
+
+    filled = seats.select(F.xxhash64("group", "tile").alias("tile"), "node", "component").join(payloads, "node")
+    return filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(span, _LINK_COLUMNS)
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Sorted rows with the bounds of their complete tiles. A batch's last tile waits for the next batch."""
+    rows = None
+    for batch in batches:
+        rows = batch if rows is None else pa.concat_batches([rows, batch])
+        tiles = rows["tile"].to_numpy()
+        bounds = [0, *(np.flatnonzero(tiles[1:] != tiles[:-1]) + 1).tolist()]
+        if len(bounds) > 1:
+            yield rows, bounds
+            rows = rows[bounds[-1] :]
+    if rows is not None:
+        yield rows, [0, len(rows)]
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """`connected_components`, in fewer rounds: tasks first turn bounded portions of the links into stars."""
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.empty((0, 2), np.int64)
+        for batch in batches:
+            if len(pairs) >= _LINKS_AT_ONCE:
+                yield _stars(pairs)
+                pairs = pairs[:0]
+            pairs = np.vstack([pairs, np.column_stack([column.to_numpy() for column in batch.columns])])
+        yield _stars(pairs)
+
+    links = store(links, "links")
+    portions = links.coalesce(links.count() // _LINKS_AT_ONCE + 1)
+    components = connected_components(portions.mapInArrow(contract, _LINK_COLUMNS))
+    release(links)
+    return components
+
 
-    return seats.join(payloads, "node").groupBy("group", "tile").applyInArrow(span, "node long, component long")
+def _stars(pairs: np.ndarray) -> pa.RecordBatch:
+    """Link each node to the least that these pairs connect it with, by hooking roots and halving paths."""
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(-1, 2)
+    while len(ends):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    return pa.record_batch({"node": nodes, "component": nodes[roots]})
 
 
 def _flood(known: np.ndarray, matches: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
