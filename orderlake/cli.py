@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import queries
-from orderlake.jobs import refresh, source
+from orderlake.jobs import source
 from orderlake.jobs.full_load import STAGES, FullLoad
+from orderlake.jobs.new_files import load_new_files
 from orderlake.jobs.publish import inventory, publish
 from orderlake.jobs.quarantine import quarantine_rejected_rows
+from orderlake.jobs.refresh import Refresh
 from orderlake.jobs.transform import transform
 from orderlake.jobs.validate import validate
 from orderlake.operators.reshape import union_labelled
 from orderlake.plans.history import valid_order_updates
-from orderlake.plans.sales import Sales
-from orderlake.schemas import ORDER_UPDATES, SOURCE_TABLES
+from orderlake.schemas import CUSTOMER_VERSIONS, ORDER_UPDATES, SOURCE_TABLES
 from orderlake.session import build_session, fit_shuffles
 from orderlake.sources.catalog import Warehouse
 from orderlake.sources.database import Database
@@ -70,7 +71,7 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 
 def _manifest(spark: SparkSession, args: Arguments) -> None:
     """List the files of the raw zone with their sizes and line counts."""
-    _show(RawZone(spark, args.raw).manifest().orderBy("table_name", "file_name"))
+    _deliver(RawZone(spark, args.raw).manifest().orderBy("table_name", "file_name"), args.out)
 
 
 def _transform(spark: SparkSession, args: Arguments) -> None:
@@ -93,8 +94,7 @@ def _validate(spark: SparkSession, args: Arguments) -> int:
         read = RawZone(spark, args.source, args.multiline).read
     zone = AnalyticsZone(spark, args.analytics)
     fit_shuffles(spark, zone.table("fact_sales").size())
-    report = zone.validation_report()
-    return _verdict(validate({name: read(name) for name in SOURCE_TABLES}, _warehouse(spark, args), report, args.as_of))
+    return _verdict(validate({name: read(name) for name in SOURCE_TABLES}, _warehouse(spark, args), zone, args.as_of))
 
 
 def _full_load(spark: SparkSession, args: Arguments) -> int:
@@ -105,12 +105,35 @@ def _full_load(spark: SparkSession, args: Arguments) -> int:
     return _verdict(analytics.validation_report().read()) if args.stop_after == "validate" else 0
 
 
+def _load_new(spark: SparkSession, args: Arguments) -> None:
+    """Carry the files that have landed since the last run through to the clean zone, the fact table and the marts."""
+    raw, zone = RawZone(spark, args.raw, args.multiline), AnalyticsZone(spark, args.analytics)
+    fit_shuffles(spark, raw.size())
+    load_new_files(raw, CleanZone(spark, args.clean), zone, args.as_of)
+    publish(zone, Warehouse(spark, args.database))
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Apply the order updates since the last load to the fact table and all marts."""
+    """Apply a batch of order updates or customer versions to the fact table and all marts."""
+    if not args.updates and not args.versions:
+        raise SystemExit("refresh needs --updates or --versions")
     clean, zone = CleanZone(spark, args.clean), AnalyticsZone(spark, args.analytics)
     fit_shuffles(spark, clean.table("order_items").size())
-    updates = valid_order_updates(spark.read.schema(ORDER_UPDATES).parquet(args.updates), args.as_of)
-    refresh.refresh_analytics(zone, Warehouse(spark, args.database), Sales.from_tables(clean.read), updates)
+    refresh = Refresh(clean.read, zone)
+    if args.updates:
+        updates = spark.read.schema(ORDER_UPDATES).parquet(args.updates)
+        refresh.apply_order_updates(valid_order_updates(updates, args.as_of))
+    if args.versions:
+        refresh.apply_customer_versions(spark.read.schema(CUSTOMER_VERSIONS).parquet(args.versions))
+    publish(zone, Warehouse(spark, args.database))
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the fact table's small files into full ones, each with its own range of orders."""
+    zone = AnalyticsZone(spark, args.analytics, args.rows_per_file)
+    fit_shuffles(spark, zone.table("fact_sales").size())
+    zone.table("fact_sales").compact()
+    publish(zone, Warehouse(spark, args.database))
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -136,12 +159,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     tables = {name: CleanZone(spark, args.lookups).read(name) for name in lookups}
     job = kind(spark, args.state, interval=args.interval, **tables)
     job.start(*map(stream_of, inputs)).awaitTermination()
-    _show(job.result())
+    _deliver(job.result(), args.out)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a statement over the warehouse tables."""
-    _show(_warehouse(spark, args).sql(args.statement))
+    _deliver(_warehouse(spark, args).sql(args.statement), args.out)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -149,11 +172,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     available = ready_made_queries()
     if args.name not in available:
         raise SystemExit(f"unknown query {args.name!r}; choose from: {', '.join(sorted(available))}")
-    result = available[args.name](spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        _show(result)
+    _deliver(available[args.name](spark, args.data), args.out)
 
 
 _OPTIONS = {
@@ -169,11 +188,13 @@ _OPTIONS = {
     "--analytics": {"required": True, "help": "root of the analytics zone"},
     "--quarantine": {"required": True, "help": "folder for the rejected rows"},
     "--database": {"default": "orderlake", "help": "name of the warehouse database"},
-    "--updates": {"required": True, "help": "Parquet table of order updates"},
+    "--updates": {"help": "Parquet table of order updates"},
+    "--versions": {"help": "Parquet table of customer versions"},
+    "--rows-per-file": {"type": int, "default": AnalyticsZone.rows_per_file},
     "--stop-after": {"choices": STAGES, "default": STAGES[-1]},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has an offset; now by default"},
     "--data": {"required": True, "help": "folder of the input Parquet tables"},
-    "--out": {"help": "new folder for the result as Parquet"},
+    "--out": {"help": f"new folder for the whole result as Parquet; without it, {_SHOWN_ROWS} rows are shown"},
     "--input": {"required": True, "help": "root of the raw zone; for order-status, a folder of Parquet updates"},
     "--state": {"required": True, "help": "folder for the job's checkpoint and tables"},
     "--lookups": {"help": "root of the clean zone, for daily-sales"},
@@ -187,15 +208,17 @@ _COMMANDS = {
     "generate": (_generate, "--tables --orders --seed --as-of"),
     "load": (_load, "--tables --jdbc-url --connections"),
     "extract": (_extract, "--jdbc-url --connections --raw"),
-    "manifest": (_manifest, "--raw"),
+    "manifest": (_manifest, "--raw --out"),
     "transform": (_transform, "--raw --multiline --clean --analytics --as-of"),
     "publish": (_publish, "--analytics --database"),
     "validate": (_validate, "--source --connections --multiline --analytics --database --as-of"),
     "full-load": (_full_load, "--raw --multiline --clean --analytics --database --as-of --stop-after"),
-    "refresh": (_refresh, "--updates --clean --analytics --database --as-of"),
+    "load-new": (_load_new, "--raw --multiline --clean --analytics --database --as-of"),
+    "refresh": (_refresh, "--updates --versions --clean --analytics --database --as-of"),
+    "compact": (_compact, "--analytics --database --rows-per-file"),
     "quarantine": (_quarantine, "--raw --multiline --quarantine --as-of"),
-    "stream": (_stream, "job --input --multiline --state --lookups --interval"),
-    "sql": (_sql, "statement --analytics --database"),
+    "stream": (_stream, "job --input --multiline --state --lookups --interval --out"),
+    "sql": (_sql, "statement --analytics --database --out"),
     "query": (_query, "name --data --out"),
 }
 
@@ -243,5 +266,12 @@ def _verdict(report: DataFrame) -> int:
     return 0 if report.where(F.col("status") == "fail").isEmpty() else 1
 
 
+def _deliver(rows: DataFrame, out: str | None) -> None:
+    if out:
+        rows.write.parquet(out)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)

@@ -7,9 +7,10 @@ from datetime import datetime
 from orderlake.concurrency import run_for_each
 from orderlake.functions.dates import in_utc
 from orderlake.jobs.publish import publish
-from orderlake.jobs.transform import store_analytics
+from orderlake.jobs.transform import store_analytics, store_clean
 from orderlake.jobs.validate import validate
-from orderlake.plans import cleaning
+from orderlake.operators.reshape import union_all
+from orderlake.plans import quality
 from orderlake.plans.sales import Sales
 from orderlake.schemas import SOURCE_TABLES, WAREHOUSE_TABLES
 from orderlake.session import fit_shuffles
@@ -55,7 +56,9 @@ class FullLoad:
         def store(name: str) -> None:
             table = self.clean.table(name)
             if not table.is_marked(label):
-                table.overwrite(cleaning.clean(name, self.raw.read(name), self.as_of)).mark(label)
+                raw_rows = store_clean(name, self.raw.read(name), self.clean, self.as_of)
+                self.clean.audit(name).overwrite(quality.table_audit(name, raw_rows, table.read()))
+                table.mark(label)
 
         run_for_each(self.clean.spark, store, SOURCE_TABLES)
 
@@ -68,4 +71,9 @@ class FullLoad:
                 table.mark(label)
 
     def _validate(self) -> None:
-        validate(self.raw.read_all(), self.warehouse, self.analytics.validation_report(), self.as_of)
+        """Save the validation report, and beside it the load's audit."""
+        validate(self.raw.read_all(), self.warehouse, self.analytics, self.as_of)
+        cleaning = union_all(self.clean.audit(name).read() for name in SOURCE_TABLES)
+        audit = quality.load_audit(cleaning, self.analytics.read("fact_sales"), self.analytics.repeated_pairs().read())
+        for figure in self.analytics.load_audit().overwrite(audit).read().where("order_id IS NULL").collect():
+            log.info("%s: %s %d", figure.table_name, figure.measure, figure.observed)

@@ -1,89 +1,145 @@
-"""Bring stored tables up to date with later order extractions, without rebuilding them.
+"""Bring the stored fact table and marts up to date, batch by batch, without rebuilding them.
 
-All these jobs take updates that have passed `plans.history.valid_order_updates`, and running one
-again with the same updates changes nothing.
+Each batch comes down to a set of affected orders. Their lines are joined again and replace the old ones
+in the fact files that hold them, and each mart takes the difference between the old lines and the new.
+All of that is committed together with the batch's own record, so a batch that is stopped and repeated,
+or delivered twice, counts exactly once.
 """
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.jobs.publish import publish
-from orderlake.jobs.transform import store_marts
+from orderlake.concurrency import run_for_each, run_together
+from orderlake.jobs.transform import marts_of
 from orderlake.operators.joins import lookup
-from orderlake.plans import marts
-from orderlake.plans.history import UPDATE_VERSION, latest_order_updates, updated_orders
+from orderlake.plans import history, marts
+from orderlake.plans.history import COUNTRY_VERSION, UPDATE_VERSION
 from orderlake.plans.sales import Sales
-from orderlake.schemas import CLEAN_SCHEMAS, FLAG, INT, LONG, TIME, WAREHOUSE_TABLES, schema_of, types_of
-from orderlake.sources.catalog import Warehouse
-from orderlake.sources.tables import ParquetTable, id_range
+from orderlake.schemas import CLEAN_SCHEMAS, FLAG, LONG, TEXT, TIME, WAREHOUSE_TABLES, schema_of, types_of
+from orderlake.sources.journal import Change
+from orderlake.sources.tables import ParquetTable
 from orderlake.sources.zones import AnalyticsZone
 from orderlake.workspace import materialize
 
-VERSIONED_ORDERS = schema_of(**types_of(CLEAN_SCHEMAS["orders"]), extracted_at=TIME, update_id=LONG, id_range=INT)
+VERSIONED_ORDERS = schema_of(**types_of(CLEAN_SCHEMAS["orders"]), extracted_at=TIME, update_id=LONG)
+VERSIONED_COUNTRIES = schema_of(customer_id=LONG, country=TEXT, extracted_at=TIME, version_id=LONG)
 RESTATED_DAILY_SALES = schema_of(**types_of(WAREHOUSE_TABLES["daily_sales"].schema), restated=FLAG)
 
 
 class OrderStore:
-    """The current version of every order, partitioned by id range so that a merge rewrites little.
+    """The current version of every order, clustered by id so that a merge rewrites little.
 
     Each row remembers the update it came from, which lets an older update that arrives later lose.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = ParquetTable(spark, path, VERSIONED_ORDERS, partition_by="id_range")
+        self._table = ParquetTable(spark, path, VERSIONED_ORDERS, cluster_by="order_id")
 
     def initialise(self, clean_orders: DataFrame) -> None:
-        unversioned = clean_orders.withColumns({name: F.lit(None) for name in UPDATE_VERSION})
-        self._table.overwrite(unversioned.withColumn("id_range", id_range("order_id")))
+        self._table.overwrite(clean_orders.withColumns({name: F.lit(None) for name in UPDATE_VERSION}))
 
     def merge(self, updates: DataFrame) -> None:
-        self._table.upsert(updates.withColumn("id_range", id_range("order_id")), ["order_id"], UPDATE_VERSION)
+        with self._table.changing() as change:
+            self._table.upsert(change, updates, "order_id", UPDATE_VERSION)
 
     def read(self) -> DataFrame:
         """The orders with the `extracted_at` of their winning update, null if there is none."""
-        return self._table.read().drop("update_id", "id_range")
+        return self._table.read().drop("update_id")
 
 
-def refresh_fact(fact: ParquetTable, sales: Sales, updates: DataFrame) -> None:
-    """Replace the lines of updated orders in the stored fact table.
+@dataclass(frozen=True)
+class Refresh:
+    """Keeps the named `tables` of a zone current. `loaded` reads the clean tables that they were built from.
 
-    `sales` holds the clean tables that the fact was built from, and `updates` all updates since.
-    Only the updated orders are joined again, and only the countries they leave or enter are rewritten.
+    The winning updates since are kept with the first of the tables, and are forgotten when it is rebuilt.
     """
-    changed = materialize(latest_order_updates(updates).select(*sales.orders.columns), "changed_orders")
-    fact.replace_keys(changed.select("order_id"), sales.of_orders(changed).fact())
-
-
-def refresh_analytics(zone: AnalyticsZone, warehouse: Warehouse, sales: Sales, updates: DataFrame) -> None:
-    """Refresh the fact table, derive all marts from it again so that none lags behind, and publish them."""
-    refresh_fact(zone.table("fact_sales"), sales, updates)
-    store_marts(sales, zone)
-    publish(zone, warehouse)
 
-
-def refresh_daily(spark: SparkSession, path: str, sales: Sales, updates: DataFrame) -> DataFrame:
-    """Recompute the days that updated orders leave or enter in the daily mart at `path`, and return it.
-
-    `sales` and `updates` are as for `refresh_fact`. The mart gains the column `restated`, which
-    stays true for a new or altered day until the mart is next rebuilt.
-    """
-    mart = ParquetTable(spark, path, RESTATED_DAILY_SALES)
-    mart.recover()
-    updates = materialize(updates, "updates")
-    sales_date = F.to_date("order_date")
-
-    before = lookup(sales.orders, updates.select("order_id").distinct(), "order_id", "left_semi")
-    days = before.select(sales_date).union(updates.select(sales_date)).distinct().toDF("sales_date")
-    days = materialize(days, "touched_days")
-    orders = updated_orders(sales.orders, updates).withColumn("sales_date", sales_date)
-    orders = materialize(lookup(orders, days, "sales_date", "left_semi"), "touched_orders")
-    recomputed = marts.daily_sales(sales.of_orders(orders).order_totals())
-
-    stored = mart.read().fillna({"restated": False})
-    figures = F.struct("total_orders", "total_quantity", "total_sales")
-    earlier = stored.select(*marts.DAY, figures.alias("earlier"), "restated")
-    restated = ~figures.eqNullSafe(F.col("earlier")) | F.col("restated")
-    fresh = recomputed.join(earlier, list(marts.DAY), "left").withColumn("restated", restated).drop("earlier")
-    untouched = stored.join(days, F.make_date(*marts.DAY) == F.col("sales_date"), "left_anti")
-    mart.rewrite(untouched.unionByName(fresh))
-    return mart.read()
+    loaded: Callable[[str], DataFrame]
+    zone: AnalyticsZone
+    tables: tuple[str, ...] = tuple(WAREHOUSE_TABLES)
+
+    def apply_order_updates(self, updates: DataFrame) -> None:
+        """Apply one batch of `history.valid_order_updates`. Batches may overlap and come in any order."""
+        with self.changing() as change:
+            before = self.with_updates(Sales.from_tables(self.loaded))
+            newer = self._updated_orders().upsert(change, updates, "order_id", UPDATE_VERSION)
+            after = before.with_orders(newer.select(*before.orders.columns))
+            self.restate(change, newer.select("order_id"), before, after)
+
+    def apply_customer_versions(self, versions: DataFrame) -> None:
+        """Move the sales of customers whose latest version, in this batch or before, names another country."""
+        with self.changing() as change:
+            before = self.with_updates(Sales.from_tables(self.loaded))
+            stated = history.stated_countries(versions)
+            newer = self._updated_countries().upsert(change, stated, "customer_id", COUNTRY_VERSION)
+            moved = newer.join(before.customers, ["customer_id", "country"], "left_anti")
+            orders = materialize(lookup(before.orders, moved, "customer_id", "left_semi"), "moved_orders")
+            before = before.with_orders(orders)
+            after = replace(before, customers=history.with_countries(before.customers, newer))
+            self.restate(change, orders.select("order_id"), before, after)
+
+    def daily_sales(self) -> DataFrame:
+        """The daily mart with `restated`: whether a day is new or differs from the mart as it was built."""
+        return self._table("daily_sales").read().fillna({"restated": False})
+
+    def changing(self) -> AbstractContextManager[Change]:
+        return self.zone.table(self.tables[0]).changing()
+
+    def with_updates(self, loaded: Sales) -> Sales:
+        """The clean tables with the updates that have been applied so far."""
+        updated = self._updated_orders().read().select(*loaded.orders.columns)
+        orders = loaded.orders.join(updated, "order_id", "left_anti").unionByName(updated)
+        customers = history.with_countries(loaded.customers, self._updated_countries().read())
+        return replace(loaded, orders=orders, customers=customers)
+
+    def restate(self, change: Change, order_ids: DataFrame, before: Sales, after: Sales) -> None:
+        """Take the lines of the distinct, stored `order_ids` from what they were `before` to what they are `after`."""
+        spark, names = self.zone.spark, [name for name in self.tables if name != "fact_sales"]
+
+        def joined(sales: Sales) -> DataFrame:
+            orders = materialize(sales.orders.join(order_ids, "order_id", "left_semi"), "affected_orders")
+            return materialize(sales.of_orders(orders).fact(), "affected_lines")
+
+        if "fact_sales" in self.tables:
+            fact = self._table("fact_sales")
+            files, new = run_together(spark, lambda: fact.files_with(order_ids), lambda: joined(after))
+            old = lookup(fact.read(files), order_ids, "order_id", "left_semi")
+            steps = [lambda: fact.replace_keys(change, order_ids, new, files)]
+        else:
+            old, new = run_together(spark, lambda: joined(before), lambda: joined(after))
+            steps = []
+        steps += [lambda: marts_of(old, before, names), lambda: marts_of(new, after, names)]
+        *_, removed, added = run_together(spark, *steps)
+
+        def adjust(name: str) -> None:
+            table = self._table(name)
+            rows = marts.adjusted(name, self.zone.read(name), removed[name], added[name])
+            rows = self._flag_restated(change, rows) if name == "daily_sales" else rows
+            table.rewrite(change, marts.in_reading_order(name, rows))
+
+        run_for_each(spark, adjust, names)
+
+    def _flag_restated(self, change: Change, days: DataFrame) -> DataFrame:
+        mart = self.zone.table("daily_sales")
+        kept = mart.companion("as_built", mart.schema)
+        as_built = kept.read()
+        if not as_built.inputFiles():
+            as_built = mart.read()
+            kept.rewrite(change, as_built)
+        figures = F.struct("total_orders", "total_quantity", "total_sales")
+        compared = days.join(as_built.select(*marts.DAY, figures.alias("as_built")), list(marts.DAY), "left")
+        return compared.withColumn("restated", ~figures.eqNullSafe(F.col("as_built")))
+
+    def _table(self, name: str) -> ParquetTable:
+        table = self.zone.table(name).created()
+        return replace(table, schema=RESTATED_DAILY_SALES) if name == "daily_sales" else table
+
+    def _updated_orders(self) -> ParquetTable:
+        return self.zone.table(self.tables[0]).companion("orders", VERSIONED_ORDERS, "order_id")
+
+    def _updated_countries(self) -> ParquetTable:
+        return self.zone.table(self.tables[0]).companion("countries", VERSIONED_COUNTRIES, "customer_id")

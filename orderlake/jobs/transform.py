@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.concurrency import run_for_each, run_together
+from orderlake.operators.counting import count_during
+from orderlake.operators.reshape import union_all
 from orderlake.plans import cleaning, marts, quality
 from orderlake.plans.sales import Sales, fact_by_customer_and_by_day, fact_by_product
-from orderlake.schemas import MARTS
+from orderlake.schemas import MARTS, SOURCE_TABLES
 from orderlake.session import fit_shuffles
 from orderlake.sources.raw_zone import RawZone
 from orderlake.sources.zones import AnalyticsZone, CleanZone
@@ -39,12 +41,12 @@ def transform(
     """Rebuild the clean and analytics zones from the raw zone. See `RawZone` for `multiline`."""
     raw_zone = RawZone(spark, raw_root, multiline)
     fit_shuffles(spark, raw_zone.size())
-    raw, analytics = raw_zone.read_all(), AnalyticsZone(spark, analytics_root)
-    clean = CleanZone(spark, clean_root).store({name: cleaning.clean(name, rows, as_of) for name, rows in raw.items()})
+    clean, analytics = CleanZone(spark, clean_root), AnalyticsZone(spark, analytics_root)
+    raw_rows = run_for_each(spark, lambda name: store_clean(name, raw_zone.read(name), clean, as_of), SOURCE_TABLES)
     counts, summary = run_together(
         spark,
-        lambda: quality.cleaning_audit(raw, clean).collect(),
-        lambda: store_analytics(Sales.from_tables(clean.get), analytics),
+        lambda: union_all(quality.table_audit(name, raw_rows[name], clean.read(name)) for name in raw_rows).collect(),
+        lambda: store_analytics(Sales.from_tables(clean.read), analytics),
     )
     report = TransformReport(counts, *run_together(spark, analytics.read("fact_sales").count, summary.first))
     for table in report.cleaning:
@@ -53,44 +55,47 @@ def transform(
     return report
 
 
+def store_clean(name: str, raw: DataFrame, zone: CleanZone, as_of: datetime) -> int:
+    """Clean and store a raw table, and return its number of raw rows, which the same scan has counted."""
+    return count_during(raw, lambda rows: zone.table(name).overwrite(cleaning.clean(name, rows, as_of)))
+
+
 def store_mart(name: str, rows: DataFrame, zone: AnalyticsZone) -> None:
     zone.table(name).overwrite(marts.in_reading_order(name, rows))
 
 
 def store_analytics(sales: Sales, zone: AnalyticsZone, names: Collection[str] = MARTS) -> DataFrame:
     """Store the fact table and the named marts, and return the overall sales summary."""
-    zone.table("fact_sales").overwrite(sales.fact())
-    return store_marts(sales, zone, names)
+    fact = zone.table("fact_sales").overwrite(sales.fact()).read()
+    built = marts_of(fact, sales, [*names, "sales_summary"])
+    run_for_each(zone.spark, lambda name: store_mart(name, built[name], zone), names)
+    return built["sales_summary"]
 
 
-def store_marts(sales: Sales, zone: AnalyticsZone, names: Collection[str] = MARTS) -> DataFrame:
-    """Rebuild the named marts from the stored fact table, and return the overall sales summary.
+def marts_of(fact: DataFrame, sales: Sales, names: Collection[str]) -> dict[str, DataFrame]:
+    """At least the named marts, or the `sales_summary`, of stored fact rows.
 
     The fact is read twice: by product, and by order on the way to customers and days. All marts come
     from those two much smaller tables, and `sales` only supplies the names of products and customers.
     """
-    spark, fact = zone.spark, zone.read("fact_sales")
-
-    def store(**built: DataFrame) -> None:
-        run_for_each(spark, lambda name: store_mart(name, built[name], zone), built.keys() & set(names))
 
-    def by_product() -> None:
+    def by_product() -> dict[str, DataFrame]:
         products = materialize(fact_by_product(fact), "product_totals")
         named = products.join(sales.products.select("product_id", "product_name"), "product_id")
-        store(product_sales=marts.product_sales(named), sales_by_category=marts.sales_by_category(products))
+        return {"product_sales": marts.product_sales(named), "sales_by_category": marts.sales_by_category(products)}
 
-    def by_order() -> DataFrame:
+    def by_order() -> dict[str, DataFrame]:
         totals = materialize(fact_by_customer_and_by_day(fact), "order_totals")
         customers, days = totals.where(F.isnotnull("customer_id")), totals.where(F.isnotnull("order_date"))
         named = customers.join(sales.customers.select("customer_id", "first_name", "last_name"), "customer_id")
-        store(
-            customer_sales=marts.customer_sales(named),
-            sales_by_country=marts.sales_by_country(customers),
-            daily_sales=marts.daily_sales(days),
-            monthly_sales=marts.monthly_sales(days),
-            yearly_sales=marts.yearly_sales(days),
-        )
-        return marts.sales_summary(customers)
-
-    summary, _ = run_together(spark, by_order, by_product)
-    return summary
+        return {
+            "customer_sales": marts.customer_sales(named),
+            "sales_by_country": marts.sales_by_country(customers),
+            "daily_sales": marts.daily_sales(days),
+            "monthly_sales": marts.monthly_sales(days),
+            "yearly_sales": marts.yearly_sales(days),
+            "sales_summary": marts.sales_summary(customers),
+        }
+
+    passes = {by_product if name in ("product_sales", "sales_by_category") else by_order for name in names}
+    return {name: rows for built in run_together(fact.sparkSession, *passes) for name, rows in built.items()}

@@ -1,6 +1,5 @@
 """Validate the source tables and the published warehouse, and keep the report."""
 
-import logging
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -8,22 +7,19 @@ from pyspark.sql import DataFrame
 
 from orderlake.plans import quality
 from orderlake.sources.catalog import Warehouse
-from orderlake.sources.tables import ParquetTable
+from orderlake.sources.zones import AnalyticsZone
 from orderlake.workspace import materialize
 
-log = logging.getLogger(__name__)
 
-
-def check_warehouse(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """The checks of the published tables, read by name. The twenty most repeated pairs go to the log."""
+def check_warehouse(warehouse: Warehouse, zone: AnalyticsZone, as_of: datetime) -> DataFrame:
+    """The checks of the published tables, read by name. The twenty most repeated pairs are saved in the zone."""
     tables = {name: warehouse.table(name) for name in quality.CHECKED_TABLES}
     repeated = materialize(quality.repeated_keys(tables["fact_sales"]), "repeated_pairs")
-    for pair in quality.most_repeated(repeated).collect():
-        log.info("order %s has product %s on %d lines", *pair)
+    zone.repeated_pairs().overwrite(quality.most_repeated(repeated))
     return quality.warehouse_checks(tables, repeated, as_of)
 
 
-def validate(source: Mapping[str, DataFrame], warehouse: Warehouse, report: ParquetTable, as_of: datetime) -> DataFrame:
-    """Run the checks of both layers and replace the saved report. A failed check stops nothing."""
-    checks = quality.validation_report(quality.source_checks(source), check_warehouse(warehouse, as_of), as_of)
-    return report.overwrite(checks).read()
+def validate(source: Mapping[str, DataFrame], warehouse: Warehouse, zone: AnalyticsZone, as_of: datetime) -> DataFrame:
+    """Run the checks of both layers and replace the zone's report. A failed check stops nothing."""
+    checks = quality.validation_report(quality.source_checks(source), check_warehouse(warehouse, zone, as_of), as_of)
+    return zone.validation_report().overwrite(checks).read()

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField
 from orderlake.functions.conditions import first_label
 from orderlake.functions.draws import Draws
 from orderlake.functions.money import line_cents, ratio, sum_amount
+from orderlake.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER
 from orderlake.functions.text import is_blank, or_default
 from orderlake.operators.dedup import first_per_key, flag_repeats
 from orderlake.operators.joins import lookup
@@ -21,8 +22,8 @@ from orderlake.workspace import materialize
 
 # One field and the comma that ends it: either quoted, with backslash escapes, or plain.
 _CSV_FIELD = r'(?s)("(?:[^"\\]++|\\.)*+"|[^,]*+),'
-_WHOLE_NUMBER = r'\A("?)[+-]?[0-9]+\1\z'
-_DECIMAL_NUMBER = r'\A("?)[+-]?[0-9]+(\.[0-9]+)?\1\z'
+_WHOLE_NUMBER = rf'\A("?){WHOLE_NUMBER}\1\z'
+_DECIMAL_NUMBER = rf'\A("?){DECIMAL_NUMBER}\1\z'
 
 _SKETCH_MERGERS = 256
 

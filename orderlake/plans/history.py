@@ -16,6 +16,7 @@ from orderlake.plans.sales import additive_measures
 
 # Which of an order's updates is the latest: the extraction time decides, then the order of arrival.
 UPDATE_VERSION = ("extracted_at", "update_id")
+COUNTRY_VERSION = ("extracted_at", "version_id")
 
 _TRACKED = ("email", "country", "city")
 
@@ -52,6 +53,18 @@ def status_transitions(orders: DataFrame, valid_updates: DataFrame) -> DataFrame
     )
 
 
+def stated_countries(versions: DataFrame) -> DataFrame:
+    """The normalised country of every version that names a customer."""
+    country = place_name(empty_as_null("country")).alias("country")
+    return versions.where(F.isnotnull("customer_id")).select("customer_id", country, *COUNTRY_VERSION)
+
+
+def with_countries(customers: DataFrame, countries: DataFrame) -> DataFrame:
+    """Clean customers with the one country that `countries` gives them, if any, in place of their own."""
+    joined = customers.join(countries.select("customer_id", F.col("country").alias("stated")), "customer_id", "left")
+    return joined.withColumn("country", F.coalesce("stated", "country")).drop("stated")
+
+
 def customer_states(versions: DataFrame) -> DataFrame:
     """Each customer's normalised email, country and city at every time they were extracted."""
     states = versions.where(F.isnotnull("customer_id")).select(

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import calendar
-from orderlake.functions.money import exact_sum, mean_amount, sum_amount, to_amount
+from orderlake.functions.money import exact_sum, mean_amount, sum_amount, to_amount, to_cents
 from orderlake.functions.text import full_name, or_default
+from orderlake.operators.reshape import union_all
 from orderlake.schemas import WAREHOUSE_TABLES
 
 DAY = ("year", "month", "day")
@@ -82,6 +83,22 @@ def sales_summary(customer_totals: DataFrame) -> DataFrame:
     )
 
 
+def adjusted(mart: str, stored: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """A stored mart less the mart of some whole orders and plus that of others. Rows left without a line go."""
+    layout, sign = WAREHOUSE_TABLES[mart], F.col("sign")
+    cents, orders = exact_sum(sign * to_cents(F.col(layout.revenue))), F.sum(sign * F.col("total_orders"))
+    measures = {
+        "total_orders": orders,
+        "total_quantity": F.sum(sign * F.col("total_quantity")),
+        layout.revenue: to_amount(cents),
+        "average_order_value": mean_amount(cents, orders),
+    }
+    signed = (rows.withColumn("sign", F.lit(value)) for rows, value in ((stored, 1), (removed, -1), (added, 1)))
+    groups = union_all(signed).groupBy(*(name for name in layout.schema.names if name not in measures))
+    totals = groups.agg(*(measures[name].alias(name) for name in layout.schema.names if name in measures))
+    return totals.where(F.col("total_quantity") > 0)
+
+
 def key_of(mart: str) -> list[str]:
     """The columns that identify a row of a mart."""
     columns = WAREHOUSE_TABLES[mart].schema.names

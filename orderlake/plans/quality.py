@@ -6,13 +6,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.conditions import first_label
+from orderlake.functions.conditions import clamp_non_negative, first_label
 from orderlake.functions.dates import instant
 from orderlake.functions.money import sum_amount, sum_cents, to_amount, to_cents
 from orderlake.functions.text import or_default
 from orderlake.operators.reshape import union_all, union_labelled
 from orderlake.plans.sales import fact_lines
-from orderlake.schemas import FOREIGN_KEYS, KEYS, WAREHOUSE_TABLES
+from orderlake.schemas import CLEANING_AUDIT, FOREIGN_KEYS, KEYS, WAREHOUSE_TABLES
 
 TOLERANCE = 0.01
 LINE_KEY = ("order_id", "product_id")
@@ -42,6 +42,22 @@ def cleaning_audit(raw: Mapping[str, DataFrame], clean: Mapping[str, DataFrame])
     )
 
 
+def table_audit(name: str, raw_rows: int, clean: DataFrame) -> DataFrame:
+    """One table's row of the `cleaning_audit`, where its raw rows are already counted."""
+    raw, kept = F.lit(raw_rows).cast("long"), F.count("*")
+    return clean.agg(F.lit(name), raw, kept, raw - kept).toDF(*CLEANING_AUDIT.names)
+
+
+def load_audit(cleaning: DataFrame, fact: DataFrame, repeated_pairs: DataFrame) -> DataFrame:
+    """The evidence of a load, one figure per row: the cleaning audit, the joined rows and the most repeated pairs."""
+    of_fact = {
+        "joined_rows": fact.agg(F.count("*").alias("observed")),
+        "repeated_pair": repeated_pairs.withColumnRenamed("dup_count", "observed"),
+    }
+    counts = cleaning.unpivot("table_name", CLEANING_AUDIT.names[1:], "measure", "observed")
+    return union_all([counts, union_labelled(of_fact, "measure").withColumn("table_name", F.lit("fact_sales"))])
+
+
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, units and revenue of warehouse tables. The last two are the same in all of a sound set."""
 
@@ -59,6 +75,24 @@ def _with_revenue_cents(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn("cents", to_cents(F.col(WAREHOUSE_TABLES[name].revenue)))
 
 
+def row_digests(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `table_name` and a `digest` of every row, by which to tell later what has changed."""
+    digest = F.md5(F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})).alias("digest")
+    return union_labelled({name: rows.select(digest) for name, rows in tables.items()}, "table_name")
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The `added_rows` and `removed_rows` of each table between two `row_digests`. An altered row is both."""
+    signed, gain = before.withColumn("gain", F.lit(-1)).union(after.withColumn("gain", F.lit(1))), F.col("gain")
+    return (
+        signed.groupBy("table_name", "digest")
+        .agg(F.sum(gain).alias("gain"))
+        .groupBy("table_name")
+        .agg(F.sum(clamp_non_negative(gain)), F.sum(clamp_non_negative(-gain)))
+        .toDF("table_name", "added_rows", "removed_rows")
+    )
+
+
 def compare_copy(source: DataFrame, copy: DataFrame, ids_per_range: int = 1 << 16) -> DataFrame:
     """Row counts of a table and of its copy by range of ids, and whether the rows are the same.
 

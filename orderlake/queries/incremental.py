@@ -1,21 +1,25 @@
 """Tables that follow later extractions, and reports that reach back into history."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import instant
-from orderlake.jobs.refresh import OrderStore, refresh_analytics, refresh_daily, refresh_fact
-from orderlake.jobs.transform import store_mart
+from orderlake.jobs.publish import publish
+from orderlake.jobs.refresh import OrderStore, Refresh
+from orderlake.jobs.transform import store_analytics, store_mart
+from orderlake.operators.dedup import first_per_key
 from orderlake.plans import history, marts, quality, revenue
+from orderlake.plans.sales import Sales
 from orderlake.queries import sql
 from orderlake.queries.cleaning import valid_orders_sql
 from orderlake.queries.marts import WITH_LINES, daily_sales_sql, fact_sql, lines_sql
 from orderlake.queries.shop import AS_OF, Shop, new_analytics_zone, new_warehouse
 from orderlake.queries.warehouse import table_totals_sql
+from orderlake.schemas import SALES_TABLES, WAREHOUSE_TABLES
 from orderlake.sources.tables import store
-from orderlake.workspace import output_folder
+from orderlake.workspace import materialize, output_folder
 
 # The start of a WITH clause that adds the `current_orders` and `current_lines` after all updates.
 WITH_UPDATES = f"""{WITH_LINES},
@@ -27,28 +31,36 @@ WITH_UPDATES = f"""{WITH_LINES},
 """
 
 
+def _in_two_batches(extractions: DataFrame, first_until: datetime) -> list[DataFrame]:
+    is_early = F.col("extracted_at") <= instant(first_until)
+    return [extractions.where(is_early), extractions.where(~is_early)]
+
+
+def _weekly_updates(shop: Shop) -> list[DataFrame]:
+    return _in_two_batches(shop.valid_order_updates(), AS_OF + timedelta(weeks=1))
+
+
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean orders, merge in the first week's updates and then the rest, and read the result."""
     shop = Shop(spark, data_dir)
     orders = OrderStore(spark, f"{output_folder(spark, 'current')}/orders")
     orders.initialise(shop.clean("orders"))
-    updates = shop.valid_order_updates()
-    in_first_week = F.col("extracted_at") <= instant(AS_OF + timedelta(weeks=1))
-    orders.merge(updates.where(in_first_week))
-    orders.merge(updates.where(~in_first_week))
+    for updates in _weekly_updates(shop):
+        orders.merge(updates)
     return orders.read()
 
 
 CURRENT_ORDERS_SQL = f"{WITH_UPDATES} SELECT * FROM current_orders"
 
 
-def refresh_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact table, replace the lines of changed and late orders in it, and read the result."""
-    shop = Shop(spark, data_dir)
-    sales = shop.stored_sales()
-    fact = new_analytics_zone(spark).table("fact_sales").overwrite(sales.fact())
-    refresh_fact(fact, sales, shop.valid_order_updates())
-    return fact.read()
+def refresh_fact_sales(spark: SparkSession, data_dir: str, rows_per_file: int = 50_000) -> DataFrame:
+    """Store the fact table, replace the lines of changed and late orders in it week by week, and read the result."""
+    shop, zone = Shop(spark, data_dir), new_analytics_zone(spark, rows_per_file)
+    loaded = shop.stored_clean_tables(SALES_TABLES)
+    zone.table("fact_sales").overwrite(Sales(**loaded).fact())
+    for updates in _weekly_updates(shop):
+        Refresh(loaded.get, zone, ("fact_sales",)).apply_order_updates(updates)
+    return zone.read("fact_sales")
 
 
 REFRESHED_FACT_SALES_SQL = WITH_UPDATES + fact_sql("current_lines")
@@ -56,11 +68,12 @@ REFRESHED_FACT_SALES_SQL = WITH_UPDATES + fact_sql("current_lines")
 
 def refresh_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily mart, recompute the days that updates touch, and flag those whose figures changed."""
-    shop = Shop(spark, data_dir)
-    sales = shop.stored_sales()
-    zone = new_analytics_zone(spark)
-    store_mart("daily_sales", marts.daily_sales(sales.order_totals()), zone)
-    return refresh_daily(spark, zone.table("daily_sales").path, sales, shop.valid_order_updates())
+    shop, zone = Shop(spark, data_dir), new_analytics_zone(spark)
+    loaded = shop.stored_clean_tables(SALES_TABLES)
+    store_mart("daily_sales", marts.daily_sales(Sales(**loaded).order_totals()), zone)
+    refresh = Refresh(loaded.get, zone, ("daily_sales",))
+    refresh.apply_order_updates(shop.valid_order_updates())
+    return refresh.daily_sales()
 
 
 REFRESHED_DAILY_SALES_SQL = f"""{WITH_UPDATES}
@@ -72,15 +85,72 @@ REFRESHED_DAILY_SALES_SQL = f"""{WITH_UPDATES}
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact table, carry the order updates through to it and all marts, and measure the published tables."""
-    shop = Shop(spark, data_dir)
-    sales, zone, warehouse = shop.stored_sales(), new_analytics_zone(spark), new_warehouse(spark)
-    zone.table("fact_sales").overwrite(sales.fact())
-    refresh_analytics(zone, warehouse, sales, shop.valid_order_updates())
-    return quality.table_totals({name: warehouse.table(name) for name in warehouse.table_names()})
+    """Build all eight tables, carry each week's order updates through to them, and measure the published tables.
+
+    Besides its totals, each table reports how many of its rows the refresh has added and removed.
+    """
+    shop, zone, warehouse = Shop(spark, data_dir), new_analytics_zone(spark), new_warehouse(spark)
+    loaded = shop.stored_clean_tables(SALES_TABLES)
+    store_analytics(Sales(**loaded), zone)
+    built = materialize(quality.row_digests({name: zone.read(name) for name in WAREHOUSE_TABLES}), "as_built")
+    for updates in _weekly_updates(shop):
+        Refresh(loaded.get, zone).apply_order_updates(updates)
+    publish(zone, warehouse)
+    published = {name: warehouse.table(name) for name in warehouse.table_names()}
+    changes = quality.changed_rows(built, quality.row_digests(published))
+    return quality.table_totals(published).join(changes, "table_name", "left").fillna(0, changes.columns[1:])
+
+
+_UNITS_REVENUE = "sum(quantity), sum(cents)"
+_ORDERS_UNITS_REVENUE = f"count(DISTINCT order_id), {_UNITS_REVENUE}"
+# Each mart's key and figures, in terms of the sales lines.
+_TABLE_CONTENTS = {
+    "daily_sales": f"CAST(order_date AS DATE), {_ORDERS_UNITS_REVENUE}",
+    "monthly_sales": f"date_trunc('month', order_date), {_ORDERS_UNITS_REVENUE}",
+    "yearly_sales": f"year(order_date), {_ORDERS_UNITS_REVENUE}",
+    "customer_sales": f"customer_id, {_ORDERS_UNITS_REVENUE}",
+    "product_sales": f"product_id, {_UNITS_REVENUE}",
+    "sales_by_country": f"country, {_UNITS_REVENUE}",
+    "sales_by_category": f"category, {_UNITS_REVENUE}",
+}
+
+
+def _changed_rows_sql(table: str) -> str:
+    old, new = (
+        fact_sql(lines) if table == "fact_sales" else f"SELECT {_TABLE_CONTENTS[table]} FROM {lines} GROUP BY 1"
+        for lines in ("lines", "current_lines")
+    )
+    return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM ({new} EXCEPT ALL {old})) AS added_rows,
+        (SELECT count(*) FROM ({old} EXCEPT ALL {new})) AS removed_rows"""
 
 
-REFRESHED_TABLE_TOTALS_SQL = f"{WITH_UPDATES} SELECT * FROM ({table_totals_sql('current_lines')})"
+REFRESHED_TABLE_TOTALS_SQL = f"""{WITH_UPDATES}
+    SELECT * FROM ({table_totals_sql("current_lines")})
+        JOIN ({sql.union_all(map(_changed_rows_sql, WAREHOUSE_TABLES))}) USING (table_name)
+"""
+
+
+def refresh_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales under each customer's first known country, move them as later versions say, and read them."""
+    shop, zone, names = Shop(spark, data_dir), new_analytics_zone(spark), ("sales_by_country", "customer_sales")
+    versions, loaded = shop.customer_versions(), shop.stored_clean_tables(SALES_TABLES)
+    firsts = first_per_key(history.stated_countries(versions), ["customer_id"], history.COUNTRY_VERSION)
+    firsts = materialize(firsts, "first_versions")
+    loaded["customers"] = materialize(history.with_countries(loaded["customers"], firsts), "first_homes")
+    store_analytics(Sales(**loaded), zone, names)
+    for batch in _in_two_batches(versions.join(firsts, "version_id", "left_anti"), AS_OF - timedelta(days=180)):
+        Refresh(loaded.get, zone, ("fact_sales", *names)).apply_customer_versions(batch)
+    return zone.read("fact_sales")
+
+
+MOVED_FACT_SALES_SQL = f"""{WITH_LINES},
+    homes AS (
+        SELECT customer_id, {sql.place_name("country")} AS home FROM customer_versions
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC, version_id DESC) = 1
+    ),
+    moved AS (SELECT * REPLACE (coalesce(home, country) AS country) FROM lines LEFT JOIN homes USING (customer_id))
+    {fact_sql("moved")}
+"""
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

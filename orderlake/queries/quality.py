@@ -74,7 +74,8 @@ MOST_REPEATED_PAIRS_SQL = """
 
 def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the warehouse and check it: row counts, fact rules, revenue totals and repeated pairs."""
-    return check_warehouse(published_warehouse(Shop(spark, data_dir), quality.RECONCILED_MARTS), AS_OF)
+    warehouse = published_warehouse(Shop(spark, data_dir), quality.RECONCILED_MARTS)
+    return check_warehouse(warehouse, new_analytics_zone(spark), AS_OF)
 
 
 _WAREHOUSE_MEASURES = {
@@ -94,9 +95,8 @@ WAREHOUSE_CHECKS_SQL = f"""{WITH_LINES},
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the source and warehouse checks, and save and return one report with a verdict for each."""
-    shop = Shop(spark, data_dir)
-    report = new_analytics_zone(spark).validation_report()
-    return validate(shop.raw_tables(), published_warehouse(shop, quality.RECONCILED_MARTS), report, AS_OF)
+    shop, zone = Shop(spark, data_dir), new_analytics_zone(spark)
+    return validate(shop.raw_tables(), published_warehouse(shop, quality.RECONCILED_MARTS), zone, AS_OF)
 
 
 VALIDATION_REPORT_SQL = f"""

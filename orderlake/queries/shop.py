@@ -76,8 +76,8 @@ class Shop:
         return self.spark.read.schema(schema).parquet(path)
 
 
-def new_analytics_zone(spark: SparkSession) -> AnalyticsZone:
-    return AnalyticsZone(spark, output_folder(spark, "analytics"))
+def new_analytics_zone(spark: SparkSession, rows_per_file: int = AnalyticsZone.rows_per_file) -> AnalyticsZone:
+    return AnalyticsZone(spark, output_folder(spark, "analytics"), rows_per_file)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

@@ -1,23 +1,30 @@
 """Building, publishing and querying the warehouse."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import instant
 from orderlake.functions.text import or_default
+from orderlake.jobs import new_files
 from orderlake.jobs.full_load import FullLoad
 from orderlake.jobs.publish import inventory, publish
 from orderlake.jobs.transform import store_analytics, transform
+from orderlake.operators.joins import lookup
 from orderlake.operators.reshape import union_labelled
 from orderlake.plans import quality
 from orderlake.queries import sql
+from orderlake.queries.cleaning import CLEANING_AUDIT_SQL
 from orderlake.queries.ingestion import PARSED_LINES_SQL, landed_files
 from orderlake.queries.marts import DAILY_SALES_SQL, WITH_LINES
 from orderlake.queries.shop import AS_OF, Shop, new_analytics_zone, new_warehouse
 from orderlake.schemas import MARTS, RAW_SCHEMAS, SOURCE_TABLES, WAREHOUSE_TABLES
 from orderlake.sources.catalog import Warehouse
+from orderlake.sources.landing import land_lines
 from orderlake.sources.raw_zone import RawZone
 from orderlake.sources.zones import AnalyticsZone, CleanZone
-from orderlake.workspace import output_folder
+from orderlake.workspace import materialize, output_folder
 
 
 def published_warehouse(shop: Shop, marts: tuple[str, ...] = MARTS) -> Warehouse:
@@ -42,7 +49,11 @@ def transform_raw_to_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_folder(spark, "lake")
     raw = RawZone(spark, f"{root}/raw").land(tables)
     clean, analytics = CleanZone(spark, f"{root}/clean"), AnalyticsZone(spark, f"{root}/analytics")
-    transform(spark, raw.root, clean.root, analytics.root, AS_OF, raw.multiline)
+    transform(spark, raw.root, clean.root, analytics.root, AS_OF)
+    return _stored_sizes(clean, analytics)
+
+
+def _stored_sizes(clean: CleanZone, analytics: AnalyticsZone) -> DataFrame:
     zones = {
         "clean": quality.row_counts({name: clean.read(name) for name in SOURCE_TABLES}),
         "analytics": quality.table_totals({name: analytics.read(name) for name in WAREHOUSE_TABLES}),
@@ -97,14 +108,18 @@ _INVENTORY = sql.union_all(
 WAREHOUSE_INVENTORY_SQL = f"{WITH_LINES} SELECT * FROM ({_INVENTORY})"
 
 
-def full_load_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed files in two runs, the first ending after cleaning, and read the published daily mart."""
-    raw = landed_files(Shop(spark, data_dir))
-    root, warehouse = output_folder(spark, "lake"), new_warehouse(spark)
-    load = FullLoad(raw, CleanZone(spark, f"{root}/clean"), AnalyticsZone(spark, f"{root}/analytics"), warehouse, AS_OF)
+def _restarted_load(shop: Shop) -> FullLoad:
+    """Load the landed files in two runs, the first ending after cleaning."""
+    clean = CleanZone(shop.spark, output_folder(shop.spark, "clean"))
+    load = FullLoad(landed_files(shop), clean, new_analytics_zone(shop.spark), new_warehouse(shop.spark), AS_OF)
     load.run(stop_after="clean")
     load.run()
-    return warehouse.table("daily_sales")
+    return load
+
+
+def full_load_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files with a stop after cleaning, and read the published daily mart."""
+    return _restarted_load(Shop(spark, data_dir)).warehouse.table("daily_sales")
 
 
 _PARSED_AS_RAW_TABLES = ", ".join(
@@ -116,6 +131,62 @@ LANDED_DAILY_SALES_SQL = f"""
 """
 
 
+def full_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence that a restarted load saves: its cleaning counts, joined rows and twenty most repeated pairs."""
+    return _restarted_load(Shop(spark, data_dir)).analytics.load_audit().read()
+
+
+LOAD_AUDIT_SQL = f"""
+    WITH parsed AS ({PARSED_LINES_SQL}), {_PARSED_AS_RAW_TABLES}, sold AS ({WITH_LINES} FROM lines)
+    SELECT table_name, measure, CAST(NULL AS BIGINT) AS order_id, CAST(NULL AS BIGINT) AS product_id, observed
+    FROM ({CLEANING_AUDIT_SQL}) UNPIVOT (observed FOR measure IN (raw_rows, clean_rows, dropped_rows))
+    UNION ALL SELECT 'fact_sales', 'joined_rows', NULL, NULL, count(*) FROM sold
+    UNION ALL (
+        SELECT 'fact_sales', 'repeated_pair', order_id, product_id, count(*) AS observed FROM sold
+        GROUP BY order_id, product_id HAVING observed > 1 ORDER BY observed DESC, order_id, product_id LIMIT 20
+    )
+"""
+
+# Each run of the recurring load finds the files that have arrived by then.
+_RUN_TIMES = (AS_OF + timedelta(minutes=30), AS_OF + timedelta(minutes=45), None)
+
+
+def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the recurring load three times while files land, and measure the thirteen stored tables after each run."""
+    lines, root = Shop(spark, data_dir).landed_lines(), output_folder(spark, "lake")
+    raw, clean = RawZone(spark, f"{root}/raw"), CleanZone(spark, f"{root}/clean")
+    analytics, file = AnalyticsZone(spark, f"{root}/analytics"), ["table_name", "file_name"]
+    run = 1 + sum((F.min("landed_at") > instant(time)).cast("int") for time in _RUN_TIMES if time)
+    runs, sizes = materialize(lines.groupBy(*file).agg(run.alias("run")), "file_arrivals"), {}
+    for number in range(1, len(_RUN_TIMES) + 1):
+        land_lines(lookup(lines, runs.where(F.col("run") == number), file, "left_semi"), raw)
+        new_files.load_new_files(raw, clean, analytics, AS_OF)
+        sizes[number] = materialize(_stored_sizes(clean, analytics), "stored_sizes")
+    return union_labelled(sizes, "run_number")
+
+
+def _sizes_after_run_sql(number: int, time: datetime | None) -> str:
+    in_time = f"min(landed_at) <= TIMESTAMP '{time:%Y-%m-%d %H:%M:%S}'" if time else "true"
+    return f"""
+        WITH arrived AS (SELECT table_name, file_name FROM landed_lines GROUP BY 1, 2 HAVING {in_time}),
+            parsed AS (FROM ({PARSED_LINES_SQL}) SEMI JOIN arrived USING (table_name, file_name)),
+            {_PARSED_AS_RAW_TABLES}
+        SELECT {number} AS run_number, * FROM ({STORED_TABLE_SIZES_SQL})
+    """
+
+
+SIZES_AFTER_EACH_RUN_SQL = sql.union_all(_sizes_after_run_sql(*run) for run in enumerate(_RUN_TIMES, 1))
+
+
+def compact_fact_table(spark: SparkSession, data_dir: str, rows_per_file: int = 50_000, loads: int = 4) -> DataFrame:
+    """Append the archive in several loads, compact its small files, and return each row with the name of its file."""
+    archive, fact = Shop(spark, data_dir).fact_archive(), new_analytics_zone(spark, rows_per_file).table("fact_sales")
+    for load in range(loads):
+        fact.append(archive.where(F.pmod(F.hash(F.to_date("order_date")), F.lit(loads)) == load))
+    fact.compact()
+    return fact.read().select("*", "_metadata.file_name")
+
+
 def recover_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register existing country folders as a table, and measure each partition through the catalog."""
     fact = _published_archive(Shop(spark, data_dir)).table("fact_sales")

@@ -65,6 +65,7 @@ class WarehouseTable:
 
     schema: StructType
     partition_by: str | None = None
+    cluster_by: str | None = None
     revenue: str = "total_sales"
     quantity: str = "total_quantity"
 
@@ -86,6 +87,7 @@ WAREHOUSE_TABLES = {
             country=TEXT,
         ),
         partition_by="country",
+        cluster_by="order_id",
         revenue="total_amount",
         quantity="quantity",
     ),
@@ -116,3 +118,6 @@ FACT_SCHEMA = WAREHOUSE_TABLES["fact_sales"].schema
 MARTS = tuple(name for name in WAREHOUSE_TABLES if name != "fact_sales")
 
 VALIDATION_REPORT = schema_of(layer=TEXT, check_name=TEXT, observed=NUMBER, expected=NUMBER, status=TEXT)
+REPEATED_PAIRS = schema_of(order_id=LONG, product_id=LONG, dup_count=LONG)
+CLEANING_AUDIT = schema_of(table_name=TEXT, raw_rows=LONG, clean_rows=LONG, dropped_rows=LONG)
+LOAD_AUDIT = schema_of(table_name=TEXT, measure=TEXT, order_id=LONG, product_id=LONG, observed=LONG)

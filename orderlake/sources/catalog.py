@@ -61,7 +61,7 @@ class Warehouse:
         description = self.spark.sql(f"DESCRIBE TABLE {self.qualified(name)}").collect()
         if all(line.col_name != "# Partition Information" for line in description):
             return 0
-        return len(self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect())
+        return self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").count()
 
     def sql(self, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL that names this database's tables without a prefix, and binds `:name` parameters."""

@@ -68,6 +68,11 @@ class Database:
     connections: int = 8
     batch_size: int = 5_000
 
+    def __post_init__(self):
+        # Spark has no dialect for this scheme, and would quote names in a way that MariaDB reads as text.
+        if self.url.lower().startswith("jdbc:mariadb:"):
+            raise ValueError("address MariaDB as jdbc:mysql://host/database?permitMysqlScheme instead")
+
     def load_keyed(self, table: str, rows: DataFrame) -> None:
         """Recreate a table with its primary key and insert `rows`, whose ids are distinct and not null.
 

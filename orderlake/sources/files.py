@@ -1,5 +1,6 @@
 """Files and folders on any store that Spark can read, through the Hadoop file system API."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,7 @@ class FileStore:
     """The file system that holds `location`, configured like the session's readers and writers."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._gateway = spark.sparkContext._gateway
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -50,25 +50,18 @@ class FileStore:
         """Rename a file or folder. An existing target is never replaced."""
         if self.exists(target):
             raise FileExistsError(target)
+        self._fs.mkdirs(self._path(target).getParent())
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def can_concatenate(self, folder: str) -> bool:
-        """Whether the store can join files. HDFS relinks their blocks, a mounted disk copies them, S3 cannot."""
-        return self._without_checksums().hasPathCapability(self._path(folder), "fs.capability.paths.concat")
-
-    def concatenate(self, parts: list[str], target: str) -> None:
-        """Join `parts` into the new file `target`, which must lie in the same folder."""
-        sources = self._gateway.new_array(self._path, len(parts))
-        for index, part in enumerate(parts):
-            sources[index] = self._path(part)
-        fs = self._without_checksums()
-        if not fs.createNewFile(self._path(target)):
-            raise FileExistsError(target)
-        fs.concat(self._path(target), sources)
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
 
-    def _without_checksums(self):
-        return self._fs.getRawFileSystem() if self._fs.getUri().getScheme() == "file" else self._fs
+    def read_text(self, path: str) -> str:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
 
 class NewFolder(FileStore):

@@ -3,54 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.concurrency import run_for_each
 from orderlake.schemas import SOURCE_TABLES
-from orderlake.sources.files import FileStore, NewFolder
-from orderlake.sources.raw_zone import RawZone
+from orderlake.sources.journal import changing
+from orderlake.sources.raw_zone import PART_SEPARATOR, RawZone
 
 _FILE = ("table_name", "file_name")
 
 
-def land_lines(lines: DataFrame, zone: RawZone) -> RawZone:
-    """Write each `file_name` of a known table as one file, its lines in `line_id` order.
+def land_lines(lines: DataFrame, zone: RawZone, whole_files: bool = False) -> RawZone:
+    """Write the lines of each `file_name` of a known table, in `line_id` order.
 
-    Tasks write the text into a hidden folder, and a file takes its place in the zone by a rename,
-    so readers never see half of one. A file that has landed before is left as it is.
-
-    Where the store can concatenate files, the lines are range-partitioned and a very large file is
-    sorted and written in parts by many tasks. Elsewhere each file needs a single writer.
+    Tasks write the text into a hidden folder, and it takes its place in the zone by renames, so no
+    content passes through the driver. A large file is written by many tasks, in parts that carry its
+    name; with `whole_files` each has a single writer. A file that has landed before is left as it is.
     """
     zone.make_folders()
-    staging = NewFolder(zone.spark, zone.root, "_landing")
     known = lines.where(F.col("table_name").isin(*SOURCE_TABLES)).select(*_FILE, "line_id", "line_text")
-    if staging.can_concatenate(staging.path):
-        spread = known.repartitionByRange(*_FILE, "line_id")
-    else:
-        spread = known.repartition(*_FILE)
-    try:
-        in_order = spread.sortWithinPartitions(*_FILE, "line_id").drop("line_id")
+    spread = known.repartition(*_FILE) if whole_files else known.repartitionByRange(*_FILE, "line_id")
+    in_order = spread.sortWithinPartitions(*_FILE, "line_id").drop("line_id")
+    with changing(zone.spark, f"{zone.root}/_journal") as change:
+        staging = change.staging_folder(zone.root)
         in_order.write.mode("append").partitionBy(*_FILE).option("maxRecordsPerFile", 0).text(staging.path)
-        folders = [
-            f"{staging.path}/{table}/{file}"
-            for table in staging.children(staging.path)
-            for file in staging.children(f"{staging.path}/{table}")
-        ]
-        run_for_each(zone.spark, lambda folder: _move_into_zone(staging, folder, zone), folders)
-    finally:
-        staging.remove()
+        for table in staging.children(staging.path):
+            for file in staging.children(f"{staging.path}/{table}"):
+                # The names stay as Spark escaped them for the folder, so none can point outside the zone.
+                target = staging.qualify(f"{zone.folder(table.partition('=')[2])}/{file.partition('=')[2]}")
+                folder = staging.qualify(f"{staging.path}/{table}/{file}")
+                parts = [] if staging.exists(target) else staging.children(folder)
+                for number, part in enumerate(sorted(parts, key=lambda name: int(name.split("-")[1]))):
+                    suffix = f"{PART_SEPARATOR}{number:06}" if number else ""
+                    change.incoming.append((f"{folder}/{part}", target + suffix))
     return zone
-
-
-def _move_into_zone(files: FileStore, folder: str, zone: RawZone) -> None:
-    # The names stay as Spark escaped them for the folder, so none can point outside the zone.
-    table, name = (level.partition("=")[2] for level in folder.split("/")[-2:])
-    target = f"{zone.folder(table)}/{name}"
-    if files.exists(target):
-        return
-    by_task = sorted(files.children(folder), key=lambda part: int(part.split("-")[1]))
-    parts = [f"{folder}/{part}" for part in by_task]
-    whole = parts[0]
-    if len(parts) > 1:
-        whole = f"{folder}/whole"
-        files.concatenate(parts, whole)
-    files.move(whole, target)

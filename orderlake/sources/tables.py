@@ -1,60 +1,73 @@
-"""Plain Parquet tables that can be replaced whole or updated in place."""
+"""Plain Parquet tables that can be replaced whole or updated file by file."""
 
+import math
 import posixpath
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Iterator
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.functions.bitmaps import bit_of, word_of
 from orderlake.operators.dedup import latest_per_key
 from orderlake.operators.joins import lookup
-from orderlake.sources.files import FileStore, NewFolder
-from orderlake.workspace import cached
+from orderlake.operators.ranking import with_rank
+from orderlake.sources import journal
+from orderlake.sources.files import FileStore
+from orderlake.sources.journal import Change
+from orderlake.workspace import cached, materialize
 
-Partitions = Collection | None
 Combiner = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Markers beside a staged copy: what it replaces once it is complete, and that it is done with.
-_WHOLE_TABLE, _SOME_PARTITIONS, _SETTLED = "table", "partitions", "settled"
-
-
-def id_range(id_column: str, ids_per_range: int = 1 << 24, folders: int = 1_024) -> Column:
-    """A partition value shared by neighbouring ids.
-
-    Changes to recent ids touch few partitions, and even scattered ids cannot make more than
-    `folders` of them.
-    """
-    return F.pmod(F.call_function("div", F.col(id_column), F.lit(ids_per_range)), F.lit(folders)).cast("int")
+_FILE = "_metadata.file_path"
+_CLUSTER_BLOCK_BITS = 20
 
 
 @dataclass(frozen=True)
 class ParquetTable:
     """A Parquet folder with a declared schema, optionally split into one folder per value of a column.
 
-    An update first writes the new content of the partitions it touches to a journal folder beside
-    the table, and only then overwrites them. If it is cut short in between, the next update
-    finishes it from that copy, so no row is ever lost. A table has one writer at a time.
+    With `cluster_by`, neighbouring values of that id share files, so that a change to recent ids touches
+    few of them. An update writes the files that it touches once more, and swaps them in through the
+    journal. The old ones stay in `_replaced` beside the table. A table has one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
+    cluster_by: str | None = None
+    rows_per_file: int = 4_000_000
 
-    def read(self, partitions: Partitions = None) -> DataFrame:
-        """All rows, or those of the given partitions. An empty partition value reads back as null."""
+    def read(self, files: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those in the given files. An empty partition value reads back as null."""
         rows = self.spark.read.schema(self.schema).parquet(self.path)
-        return rows if partitions is None else rows.where(self._is_in(partitions))
+        # `inputFiles` spells an address without a host with three slashes, and the metadata column with one.
+        return rows if files is None else rows.where(F.col(_FILE).isin([file.replace(":///", ":/") for file in files]))
 
     def overwrite(self, rows: DataFrame) -> "ParquetTable":
-        """Replace the whole table, so that nothing of an earlier version remains."""
-        for staged, _ in self._unfinished_updates():
-            self._files().touch(f"{staged}.{_SETTLED}")
-        self._write(self._laid_out(rows), _WHOLE_TABLE)
+        """Replace the whole table, so that nothing of an earlier version, or of an unfinished update, remains."""
+        writer = self._writer(self._laid_out(rows))
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        return self
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in files of their own, all or none."""
+        with self.changing() as change:
+            self.replace_files(change, [], rows)
+
+    def created(self) -> "ParquetTable":
+        """The table, made empty if it does not exist yet."""
+        self._files().make_folder(self.path)
         return self
 
+    def companion(self, name: str, schema: StructType, cluster_by: str | None = None) -> "ParquetTable":
+        """A hidden table of facts about this one, which starts afresh whenever this one is overwritten."""
+        return ParquetTable(self.spark, f"{self.path}/_companions/{name}", schema, cluster_by=cluster_by).created()
+
     def size(self) -> int:
         """Bytes in the table's files."""
         return self._files().size(self.path)
@@ -67,103 +80,129 @@ class ParquetTable:
         files = self._files()
         return files.exists(self.path) and files.exists(self._marker(label))
 
-    def merge(self, rows: DataFrame, key: Sequence[str], combine: Combiner) -> None:
-        """Merge `rows` into the table by a key that fixes their partition.
+    def changing(self) -> AbstractContextManager[Change]:
+        """A change through the journal that this table shares with those in the same folder."""
+        return journal.changing(self.spark, posixpath.dirname(self.created()._beside("_journal")))
+
+    def files_with(self, keys: DataFrame) -> list[str]:
+        """The files that hold one of the ids in the only column of `keys`. Ids are shuffled as bitmaps."""
+        (key,) = keys.columns
+        word, bits = word_of(key).alias("word"), F.bit_or(bit_of(key))
+        held = self.read().groupBy(F.col(_FILE).alias("file"), word).agg(bits.alias("held"))
+        both = held.join(keys.groupBy(word).agg(bits.alias("wanted")), "word")
+        return _listed(both.where(F.col("held").bitwiseAND(F.col("wanted")) != 0).select("file").distinct())
+
+    def replace_files(self, change: Change, files: Collection[str], rows: DataFrame) -> None:
+        """Put `rows` in place of the given files."""
+        self._stage(change, files, self._laid_out(rows))
 
-        `combine` gets the stored rows that have one of the incoming keys, and the incoming rows. What
+    def replace_keys(self, change: Change, keys: DataFrame, rows: DataFrame, files: list[str] | None = None) -> None:
+        """Put `rows` in place of those with one of the distinct `keys`, whose `files` may already be known."""
+        files = self.files_with(keys) if files is None else files
+        kept = lookup(self.read(files), keys, keys.columns, "left_anti")
+        self.replace_files(change, files, kept.unionByName(rows.to(self.schema)))
+
+    def rewrite(self, change: Change, rows: DataFrame) -> None:
+        """Replace the whole table by rows that may be computed from it."""
+        self.replace_files(change, self.read().inputFiles(), rows)
+
+    def merge(self, rows: DataFrame, key: str, combine: Combiner) -> None:
+        """Merge `rows` into the table by an id.
+
+        `combine` gets the stored rows that have one of the incoming ids, and the incoming rows. What
         it returns takes the place of both.
         """
-        self.recover()
-        with cached(rows.to(self.schema)) as incoming:
-            partitions = self._partitions_of(incoming)
-            stored, keys = self.read(partitions), incoming.select(*key).distinct()
-            merged = combine(lookup(stored, keys, key, "left_semi"), incoming)
-            self._rewrite(partitions, lookup(stored, keys, key, "left_anti").unionByName(self._laid_out(merged)))
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
-        """Keep the greatest `version` of each key, so batches can arrive in any order and any number of times."""
-        self.merge(rows, key, lambda stored, incoming: latest_per_key(stored.unionByName(incoming), key, version))
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match one of the distinct `keys`, in whatever partition, and add `rows`."""
-        self.recover()
-        key = keys.columns
-        with cached(rows.to(self.schema)) as incoming:
-            locations = self.read().select(*key, *filter(None, [self.partition_by])).distinct()
-            leaving = lookup(locations, keys, key, "left_semi")
-            partitions = self._partitions_of(incoming.unionByName(leaving, allowMissingColumns=True))
-            kept = lookup(self.read(partitions), keys, key, "left_anti")
-            self._rewrite(partitions, kept.unionByName(self._laid_out(incoming)))
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by rows that were computed from it. Call `recover` before reading it."""
-        self._rewrite(None, rows)
-
-    def recover(self) -> None:
-        """Finish an update that was cut short, and create the table's folder if there is none."""
+        with self.changing() as change, cached(rows.to(self.schema)) as incoming:
+            keys = incoming.select(key).distinct()
+            files = self.files_with(keys)
+            self.replace_keys(change, keys, combine(lookup(self.read(files), keys, key, "left_semi"), incoming), files)
+
+    def upsert(self, change: Change, rows: DataFrame, key: str, version: Collection[str]) -> DataFrame:
+        """Keep the greatest `version` of each id, and return the incoming rows that won.
+
+        Batches can therefore arrive in any order and any number of times. A null version is the oldest.
+        """
+        latest = materialize(latest_per_key(rows.to(self.schema), [key], version), "latest_versions")
+        files = self.files_with(latest.select(key))
+        stored = self.read(files).select(key, F.struct(*version).alias("stored"))
+        newer = latest.join(stored, key, "left").where(F.isnull("stored") | (F.struct(*version) > F.col("stored")))
+        newer = materialize(newer.drop("stored"), "newer_versions") if files else latest
+        self.replace_keys(change, newer.select(key), newer, files)
+        return newer
+
+    def compact(self) -> None:
+        """Rewrite the untidy folders of a partitioned, clustered table into full files of consecutive ids.
+
+        A folder is left untouched if none of its files is too large, they are half full on average, and
+        their ranges of ids do not overlap.
+        """
+        with self.changing() as change:
+            files = self._untidy_files()
+            if not files:
+                return
+            # The last key only spreads the rows of one huge id over several ranges.
+            rows = self.read(files).withColumn("_row", F.xxhash64(_FILE, "_metadata.row_index"))
+            ranked = with_rank(rows, [self.partition_by, self.cluster_by, "_row"], "_rank")
+            ranked = ranked.withColumn("_folder", F.struct(self.partition_by))
+            firsts = materialize(ranked.groupBy("_folder").agg(F.min("_rank").alias("_first")), "folder_starts")
+            file = F.floor((F.col("_rank") - F.col("_first")) / self.rows_per_file)
+            dealt = lookup(ranked, firsts, "_folder").repartition(self.partition_by, file)
+            self._stage(change, files, dealt.sortWithinPartitions(self.partition_by, self.cluster_by, "_rank"))
+
+    def _untidy_files(self) -> list[str]:
+        files = self.read().groupBy(self.partition_by, F.col(_FILE).alias("file"))
+        files = files.agg(F.count("*"), F.min(self.cluster_by), F.max(self.cluster_by))
+        files, folder = files.toDF("folder", "file", "rows", "least", "greatest"), Window.partitionBy("folder")
+        overlaps = F.lag("greatest").over(folder.orderBy("least", "greatest")) > F.col("least")
+        allowed = F.ceil(F.sum("rows").over(folder) / math.ceil(self.rows_per_file / 2))
+        is_faulty = overlaps | (F.col("rows") > self.rows_per_file) | (F.count("*").over(folder) > allowed)
+        judged = files.withColumn("faulty", is_faulty).withColumn("untidy", F.bool_or("faulty").over(folder))
+        return _listed(judged.where("untidy"))
+
+    def _stage(self, change: Change, files: Collection[str], rows: DataFrame) -> None:
+        staging, replaced = change.staging_folder(self.path), f"{self._beside('_replaced')}/{change.name}"
+        self._writer(rows).mode("append").parquet(staging.path)
+        path, staged = staging.qualify(self.path), staging.qualify(staging.path)
+        change.incoming += [(f"{staged}/{name}", f"{path}/{name}") for name in self._file_names(staged)]
+        for file in files:
+            name = "/".join(unquote(file).split("/")[-2 if self.partition_by else -1 :])
+            change.outgoing.append((f"{path}/{name}", f"{replaced}/{name}"))
+            if folder := posixpath.dirname(name):
+                change.emptied.append((f"{path}/{folder}", f"{replaced}/_emptied/{folder}"))
+
+    def _file_names(self, root: str) -> Iterator[str]:
         files = self._files()
-        for staged, scope in self._unfinished_updates():
-            self._write(replace(self, path=staged).read(), scope)
-            files.touch(f"{staged}.{_SETTLED}")
-        if not files.exists(self.path):
-            files.make_folder(self.path)
-
-    def _rewrite(self, partitions: Partitions, rows: DataFrame) -> None:
-        """Make `rows` the content of `partitions`, by way of the journal."""
-        if partitions is not None and not partitions:
-            return
-        folder = NewFolder(self.spark, self._journal(), "update")
-        staged = replace(self, path=folder.path)
-        staged._writer(rows).mode("append").parquet(staged.path)
-        scope = _WHOLE_TABLE if partitions is None else _SOME_PARTITIONS
-        if partitions and len(folder.children(staged.path)) < len(partitions):
-            # Overwriting partitions would leave an emptied one as it was; overwriting the table does not.
-            staged._writer(self.read().where(~self._is_in(partitions))).mode("append").parquet(staged.path)
-            scope = _WHOLE_TABLE
-        folder.touch(f"{staged.path}.{scope}")
-        self.recover()
-        folder.remove()
-
-    def _unfinished_updates(self) -> list[tuple[str, str]]:
-        """The folder and scope of every complete staged copy that is not yet in the table."""
-        journal = self._journal()
-        markers = {tuple(name.split(".")) for name in self._files().children(journal) if "." in name}
-        return [(f"{journal}/{name}", scope) for name, scope in markers if (name, _SETTLED) not in markers]
-
-    def _partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions that `rows` belong to: one value per folder. None stands for the whole table."""
-        if self.partition_by is None:
-            return None
-        return {None if value == "" else value for (value,) in rows.select(self.partition_by).distinct().collect()}
-
-    def _is_in(self, partitions: Collection) -> Column:
-        value = F.col(self.partition_by)
-        named = value.isin([partition for partition in partitions if partition is not None])
-        return (value.isNull() | named) if None in partitions else (value.isNotNull() & named)
+        for name in files.children(root):
+            yield from (f"{name}/{file}" for file in files.children(f"{root}/{name}")) if self.partition_by else [name]
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Group rows by folder into evenly sized tasks, so that a dominant value has many writers."""
-        return rows if self.partition_by is None else rows.hint("rebalance", self.partition_by)
-
-    def _write(self, rows: DataFrame, scope: str) -> None:
-        mode = "static" if scope == _WHOLE_TABLE else "dynamic"
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+        """Group rows by folder and block of ids into evenly sized tasks, so that a dominant one has many writers."""
+        folder = [self.partition_by] if self.partition_by else []
+        if not self.cluster_by:
+            return rows.hint("rebalance", *folder) if folder else rows
+        blocks = rows.withColumn("_block", F.shiftright(self.cluster_by, _CLUSTER_BLOCK_BITS))
+        return blocks.hint("rebalance", *folder, "_block").sortWithinPartitions(*folder, self.cluster_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.to(self.schema).write
+        writer = rows.to(self.schema).write.option("maxRecordsPerFile", self.rows_per_file)
         return writer if self.partition_by is None else writer.partitionBy(self.partition_by)
 
     def _marker(self, label: str) -> str:
         return f"{self.path}/_{label}-{self.size()}-bytes"
 
-    def _journal(self) -> str:
-        parent, name = posixpath.split(self.path.rstrip("/"))
-        return posixpath.join(parent, f"_{name}_journal")
+    def _beside(self, folder: str) -> str:
+        parent, name = posixpath.split(self._files().qualify(self.path))
+        return posixpath.join(parent, folder, name)
 
     def _files(self) -> FileStore:
         return FileStore(self.spark, self.path)
 
 
+def _listed(files: DataFrame) -> list[str]:
+    """Names of files, of which the driver holds the whole list anyway to plan a scan."""
+    return files.select("file").toArrow()["file"].to_pylist()
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the unpartitioned table at `path` with `rows`, and read it back."""
     return ParquetTable(rows.sparkSession, path, rows.schema).overwrite(rows).read()

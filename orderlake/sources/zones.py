@@ -6,7 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.concurrency import run_for_each
-from orderlake.schemas import CLEAN_SCHEMAS, VALIDATION_REPORT, WAREHOUSE_TABLES
+from orderlake.schemas import (
+    CLEAN_SCHEMAS,
+    CLEANING_AUDIT,
+    LOAD_AUDIT,
+    REPEATED_PAIRS,
+    VALIDATION_REPORT,
+    WAREHOUSE_TABLES,
+)
 from orderlake.sources.tables import ParquetTable
 
 
@@ -23,6 +30,10 @@ class CleanZone:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def audit(self, name: str) -> ParquetTable:
+        """The raw, clean and dropped rows of a table's last full load."""
+        return ParquetTable(self.spark, f"{self.root}/_audit/{name}", CLEANING_AUDIT)
+
     def store(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several tables side by side, in place of earlier ones, and read them back."""
         return run_for_each(self.spark, lambda name: self.table(name).overwrite(tables[name]).read(), tables)
@@ -30,17 +41,24 @@ class CleanZone:
 
 @dataclass(frozen=True)
 class AnalyticsZone:
-    """The fact table, the seven marts and the latest validation report."""
+    """The fact table, the seven marts and the latest reports on them."""
 
     spark: SparkSession
     root: str
+    rows_per_file: int = ParquetTable.rows_per_file
 
     def table(self, name: str) -> ParquetTable:
-        layout = WAREHOUSE_TABLES[name]
-        return ParquetTable(self.spark, f"{self.root}/{name}", layout.schema, layout.partition_by)
+        layout, path = WAREHOUSE_TABLES[name], f"{self.root}/{name}"
+        return ParquetTable(self.spark, path, layout.schema, layout.partition_by, layout.cluster_by, self.rows_per_file)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
     def validation_report(self) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/validation_report", VALIDATION_REPORT)
+
+    def repeated_pairs(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.root}/repeated_pairs", REPEATED_PAIRS)
+
+    def load_audit(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.root}/load_audit", LOAD_AUDIT)

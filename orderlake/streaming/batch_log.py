@@ -6,22 +6,22 @@ leaves the same table however often it is repeated.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from orderlake.operators.dedup import least_per_key
 from orderlake.operators.joins import lookup
-from orderlake.schemas import LONG, schema_of, types_of
-from orderlake.sources.files import FileStore
+from orderlake.schemas import INT, LONG, schema_of, types_of
+from orderlake.sources.tables import ParquetTable
+from orderlake.streaming.slots import SLOT, Slots
 
-_BLOCK_BITS = 20
-_MAX_BLOCKS_IN_FILTER = 4_096
+_BATCHES_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A Parquet table with one folder per batch."""
+    """A Parquet table with one folder per batch, or per run of batches once those are merged."""
 
     spark: SparkSession
     path: str
@@ -33,15 +33,26 @@ class BatchLog:
         self._laid_out(rows.to(self.schema)).write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one."""
-        return self._scan(before)
+    def read(self) -> DataFrame:
+        return self._table().read().select(*self.schema.names)
 
-    def _scan(self, before: int | None, **extra_columns: DataType) -> DataFrame:
-        FileStore(self.spark, self.path).make_folder(self.path)
-        schema = schema_of(**types_of(self.schema), **extra_columns, batch=LONG)
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+    def compact(self, batch: int) -> None:
+        """Before every 16th batch merge the 16 last ones into one folder, before every 256th the last 256, and so on.
+
+        So the number of folders, and how often a row is rewritten, grow only with the logarithm of the batches.
+        """
+        span = 1
+        while batch and batch % (span * _BATCHES_PER_MERGE) == 0:
+            span *= _BATCHES_PER_MERGE
+        if span == 1:
+            return
+        table = self._table()
+        with table.changing() as change:
+            files = [file for file in table.read().inputFiles() if batch - span <= _batch_of(file) < batch]
+            table.replace_files(change, files, table.read(files).withColumn("batch", F.lit(batch - 1)))
+
+    def _table(self) -> ParquetTable:
+        return ParquetTable(self.spark, self.path, schema_of(**types_of(self.schema), batch=LONG), "batch").created()
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -49,33 +60,33 @@ class BatchLog:
 
 @dataclass(frozen=True)
 class KeyedBatchLog(BatchLog):
-    """A log in which earlier rows are looked up by the id column `key`.
-
-    Rows are stored with the number of their block of neighbouring ids. A batch mostly holds recent
-    ids, so Parquet's statistics on that column let a lookup skip most of the history.
-    """
+    """A log in which a batch looks up earlier rows by key, reading little of the rest."""
 
-    key: str
+    slots: Slots
 
     def earlier_rows_near(self, batch: int, wanted: DataFrame) -> DataFrame:
-        """Rows of the batches before `batch`: at least all those whose id occurs in `wanted`."""
-        rows = self._scan(batch, id_block=LONG)
-        blocks = wanted.select(self._block()).dropna().distinct().take(_MAX_BLOCKS_IN_FILTER + 1) if batch else []
-        if len(blocks) <= _MAX_BLOCKS_IN_FILTER:
-            rows = rows.where(F.col("id_block").isin([block for (block,) in blocks]))
-        return rows.drop("id_block")
+        """Rows of the batches before `batch`: at least all those whose key occurs in `wanted`."""
+        earlier = self._table().read().where(F.col("batch") < batch)
+        return (self.slots.near(earlier, wanted) if batch else earlier).select(*self.schema.names)
 
     def earlier_rows(self, batch: int, wanted: DataFrame) -> DataFrame:
-        """The rows of the batches before `batch` whose id occurs in `wanted`, which has each id once."""
-        return lookup(self.earlier_rows_near(batch, wanted), wanted.select(self.key), self.key, "left_semi")
+        """The rows of the batches before `batch` whose key occurs in `wanted`, which has each key once."""
+        key = self.slots.key
+        return lookup(self.earlier_rows_near(batch, wanted), wanted.select(*key), key, "left_semi")
 
     def write_unseen(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store and return one row for each non-null id that no earlier batch has stored."""
-        seen = self.earlier_rows_near(batch, rows).select(self.key)
-        return self.write(batch, least_per_key(rows, self.key).join(seen, self.key, "left_anti"))
+        (key,) = self.slots.key
+        seen = self.earlier_rows_near(batch, rows).select(key)
+        return self.write(batch, least_per_key(rows, key).join(seen, key, "left_anti"))
+
+    def _table(self) -> ParquetTable:
+        schema = schema_of(**types_of(self.schema), **{SLOT: INT}, batch=LONG)
+        return ParquetTable(self.spark, self.path, schema, "batch", cluster_by=SLOT).created()
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("id_block", self._block()).sortWithinPartitions("id_block")
+        return self.slots.laid_out(rows)
+
 
-    def _block(self) -> Column:
-        return F.shiftright(self.key, _BLOCK_BITS)
+def _batch_of(file: str) -> int:
+    return int(file.split("/")[-2].removeprefix("batch="))

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from orderlake.functions.money import line_cents
 from orderlake.functions.text import or_default
@@ -17,12 +19,15 @@ from orderlake.schemas import DATE, INT, LONG, NUMBER, RAW_SCHEMAS, WAREHOUSE_TA
 from orderlake.sources.tables import ParquetTable
 from orderlake.streaming.batch_log import BatchLog, KeyedBatchLog
 from orderlake.streaming.job import StreamJob
+from orderlake.streaming.slots import SLOT, Slots
 from orderlake.workspace import cached
 
 _ITEM = RAW_SCHEMAS["order_items"]
 _ITEM_CHANGES = schema_of(**types_of(_ITEM), sign=INT)
 _ORDER_CHANGES = schema_of(order_id=LONG, order_date=DATE, lines=LONG, quantity=LONG, cents=NUMBER)
 _DAY_CHANGES = schema_of(order_date=DATE, orders=LONG, quantity=LONG, cents=NUMBER)
+_KNOWN_ORDERS = schema_of(order_id=LONG, order_date=DATE, **{SLOT: INT})
+_KNOWN_PRODUCTS = schema_of(product_id=LONG, **{SLOT: INT})
 
 
 @dataclass(frozen=True)
@@ -33,6 +38,8 @@ class LiveDailySales(StreamJob):
     or withdraw a line that was already counted. Each batch is therefore turned into signed changes,
     first of items, then of orders, then of days, and the mart is the sum of the day changes. The
     changes of a batch depend only on earlier batches, which makes repeating one harmless.
+
+    The first start stores its own copy of the lookups, laid out so that a batch reads only its part of them.
     """
 
     orders: DataFrame
@@ -40,7 +47,10 @@ class LiveDailySales(StreamJob):
     customers: DataFrame
 
     def start(self, items: DataFrame) -> StreamingQuery:
-        self._mart().recover()
+        self._mart().created()
+        orders = lookup(self.orders, self.customers.select("customer_id"), "customer_id", "left_semi")
+        self._lookup("order_id", _KNOWN_ORDERS).keep(orders.withColumn("order_date", F.to_date("order_date")))
+        self._lookup("product_id", _KNOWN_PRODUCTS).keep(self.products)
         return self._start(items, self._update)
 
     def result(self) -> DataFrame:
@@ -49,11 +59,18 @@ class LiveDailySales(StreamJob):
     def _mart(self) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/daily_sales", WAREHOUSE_TABLES["daily_sales"].schema)
 
-    def _update(self, items: DataFrame, batch: int) -> None:
-        item_log = KeyedBatchLog(self.spark, f"{self.root}/item_changes", _ITEM_CHANGES, "order_item_id")
-        order_log = KeyedBatchLog(self.spark, f"{self.root}/order_changes", _ORDER_CHANGES, "order_id")
-        day_log = BatchLog(self.spark, f"{self.root}/day_changes", _DAY_CHANGES)
+    def _lookup(self, key: str, schema: StructType) -> "_Lookup":
+        return _Lookup(ParquetTable(self.spark, f"{self.root}/lookups/{key}", schema), Slots.by_id(key))
 
+    def _logs(self) -> tuple[KeyedBatchLog, KeyedBatchLog, BatchLog]:
+        return (
+            KeyedBatchLog(self.spark, f"{self.root}/item_changes", _ITEM_CHANGES, Slots.by_id("order_item_id")),
+            KeyedBatchLog(self.spark, f"{self.root}/order_changes", _ORDER_CHANGES, Slots.by_id("order_id")),
+            BatchLog(self.spark, f"{self.root}/day_changes", _DAY_CHANGES),
+        )
+
+    def _update(self, items: DataFrame, batch: int) -> None:
+        item_log, order_log, day_log = self._logs()
         with cached(least_per_key(items, "order_item_id")) as arrived:
             changed_items = item_log.write(batch, _item_changes(arrived, item_log.earlier_rows(batch, arrived)))
         changed_orders = order_log.write(batch, self._order_changes(changed_items))
@@ -64,15 +81,27 @@ class LiveDailySales(StreamJob):
         """The lines, units and revenue that each order gains or loses."""
         sign = F.col("sign")
         valid = cleaning.rules_for("order_items", self.as_of or datetime.now(timezone.utc)).apply(changed_items)
-        changes = (
-            lookup(valid, self.products.select("product_id"), "product_id", "left_semi")
+        products = self._lookup("product_id", _KNOWN_PRODUCTS).near(valid)
+        return (
+            lookup(valid, products, "product_id", "left_semi")
             .withColumns({"cents": line_cents() * sign, "quantity": F.col("quantity") * sign})
             .groupBy("order_id")
             .agg(F.sum(sign).alias("lines"), *additive_measures())
-            .join(self.orders, "order_id")
+            .join(self._lookup("order_id", _KNOWN_ORDERS).near(valid), "order_id")
         )
-        known = lookup(changes, self.customers.select("customer_id"), "customer_id", "left_semi")
-        return known.withColumn("order_date", F.to_date("order_date"))
+
+
+class _Lookup(NamedTuple):
+    table: ParquetTable
+    slots: Slots
+
+    def keep(self, rows: DataFrame) -> None:
+        """Store the rows, unless an earlier start has done so."""
+        if not self.table.is_marked("complete"):
+            self.table.overwrite(self.slots.laid_out(rows.repartitionByRange(*self.slots.key))).mark("complete")
+
+    def near(self, wanted: DataFrame) -> DataFrame:
+        return self.slots.near(self.table.read(), wanted)
 
 
 def _item_changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from orderlake.schemas import KEYS, LONG, RAW_SCHEMAS, SOURCE_TABLES, schema_of
 from orderlake.sources.raw_zone import parse_lines
 from orderlake.streaming.batch_log import BatchLog, KeyedBatchLog
 from orderlake.streaming.job import StreamJob
+from orderlake.streaming.slots import Slots
 from orderlake.workspace import cached
 
 _LINE_COUNTS = schema_of(line_count=LONG, null_id_lines=LONG)
@@ -59,8 +60,11 @@ class RawIngest(StreamJob):
         with cached(lines):
             run_for_each(self.spark, store, SOURCE_TABLES)
 
+    def _logs(self) -> list[BatchLog]:
+        return [*map(self._rows, SOURCE_TABLES), *map(self._counts, SOURCE_TABLES)]
+
     def _rows(self, name: str) -> KeyedBatchLog:
-        return KeyedBatchLog(self.spark, f"{self.root}/{name}", RAW_SCHEMAS[name], KEYS[name])
+        return KeyedBatchLog(self.spark, f"{self.root}/{name}", RAW_SCHEMAS[name], Slots.by_id(KEYS[name]))
 
     def _counts(self, name: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.root}/line_counts/{name}", _LINE_COUNTS)

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a home folder, a checkpoint, a trigger and a clock."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.dates import instant, parse_timestamp
 from orderlake.session import fixed_task_count, temporary_settings
+from orderlake.streaming.batch_log import BatchLog
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -45,10 +46,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has found in the batches so far, read from its stored tables."""
 
+    @abstractmethod
+    def _logs(self) -> Sequence[BatchLog]:
+        """The logs that gain a folder with every batch."""
+
     def _start(self, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Hand the new or changed rows of every batch to `handle`, with the number of the batch."""
+
+        def compact_and_handle(batch_rows: DataFrame, batch: int) -> None:
+            for log in self._logs():
+                log.compact(batch)
+            handle(batch_rows, batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        writer = rows.writeStream.outputMode("update").foreachBatch(compact_and_handle).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
 
     def _start_stateful(self, aggregates: DataFrame, handle: BatchHandler) -> StreamingQuery:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,18 +12,17 @@ from orderlake.operators.joins import lookup
 from orderlake.operators.timeline import in_shared_sessions
 from orderlake.plans.history import UPDATE_VERSION
 from orderlake.schemas import DATE, FLAG, INT, LONG, TEXT, TIME, schema_of, types_of
-from orderlake.sources.tables import ParquetTable, id_range
-from orderlake.streaming.batch_log import BatchLog, KeyedBatchLog
+from orderlake.sources.tables import ParquetTable
+from orderlake.streaming.batch_log import KeyedBatchLog
 from orderlake.streaming.job import StreamJob
+from orderlake.streaming.slots import Slots
 from orderlake.workspace import cached
 
 _UPDATES = schema_of(order_id=LONG, update_id=LONG, extracted_at=TIME, status=TEXT)
-_STATUSES = schema_of(
-    **types_of(_UPDATES), first_seen_at=TIME, update_count=LONG, ever_cancelled=FLAG, last_batch=LONG, id_range=INT
-)
+_STATUSES = schema_of(**types_of(_UPDATES), first_seen_at=TIME, update_count=LONG, ever_cancelled=FLAG, last_batch=LONG)
 _PLACED_ORDERS = schema_of(customer_id=LONG, order_id=LONG, order_date=TIME, day=DATE)
 _SESSION = schema_of(customer_id=LONG, first_order_at=TIME, last_order_at=TIME, order_count=LONG)
-_SESSION_CHANGES = schema_of(**types_of(_SESSION), last_day=DATE, sign=INT)
+_SESSION_CHANGES = schema_of(**types_of(_SESSION), day=DATE, sign=INT)
 
 
 class LatestOrderStatus(StreamJob):
@@ -34,16 +33,16 @@ class LatestOrderStatus(StreamJob):
     """
 
     def start(self, updates: DataFrame) -> StreamingQuery:
-        self._table().recover()
+        self._table().created()
         normalised = updates.where(F.isnotnull("order_id")).withColumn("status", code_word(empty_as_null("status")))
         return self._start(normalised.select(*_UPDATES.names), self._update)
 
     def result(self) -> DataFrame:
-        return self._table().read().drop("last_batch", "id_range")
+        return self._table().read().drop("last_batch")
 
     def _update(self, updates: DataFrame, batch: int) -> None:
-        unseen = KeyedBatchLog(self.spark, f"{self.root}/updates", _UPDATES, "update_id").write_unseen(batch, updates)
-        statuses = unseen.withColumns(
+        (seen,) = self._logs()
+        statuses = seen.write_unseen(batch, updates).withColumns(
             {
                 "first_seen_at": F.col("extracted_at"),
                 "update_count": F.lit(1),
@@ -57,10 +56,13 @@ class LatestOrderStatus(StreamJob):
             done = stored.where(F.col("last_batch") == batch)
             return _combined_statuses(stored.unionByName(incoming.join(done, "order_id", "left_anti")))
 
-        self._table().merge(_combined_statuses(statuses), ["order_id"], fold)
+        self._table().merge(_combined_statuses(statuses), "order_id", fold)
+
+    def _logs(self) -> list[KeyedBatchLog]:
+        return [KeyedBatchLog(self.spark, f"{self.root}/updates", _UPDATES, Slots.by_id("update_id"))]
 
     def _table(self) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.root}/statuses", _STATUSES, partition_by="id_range")
+        return ParquetTable(self.spark, f"{self.root}/statuses", _STATUSES, cluster_by="order_id")
 
 
 def _combined_statuses(statuses: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def _combined_statuses(statuses: DataFrame) -> DataFrame:
         F.bool_or("ever_cancelled").alias("ever_cancelled"),
         F.max("last_batch").alias("last_batch"),
     )
-    return combined.select("*", "latest.*", id_range("order_id").alias("id_range")).drop("latest")
+    return combined.select("*", "latest.*").drop("latest")
 
 
 @dataclass(frozen=True)
@@ -80,9 +82,9 @@ class OrderBursts(StreamJob):
     """Keeps track of sessions: runs of a customer's orders that are at most `gap` apart.
 
     Spark's session windows need a watermark, which would drop late rows, and put a whole customer
-    into one task. Instead, each batch withdraws its customers' sessions from their earliest new
-    order on and works those out again from a log of orders. Older sessions are not touched, and an
-    order that stands alone, as most do, is not stored as a session.
+    into one task. Instead, each batch withdraws its customers' sessions of the days that its orders
+    can reach, and works those out again from a log of orders. Both are stored by customer and day, a
+    session once for each of its days. An order that stands alone, as most do, is not stored as a session.
     """
 
     gap: timedelta = timedelta(minutes=30)
@@ -93,21 +95,20 @@ class OrderBursts(StreamJob):
 
     def result(self) -> DataFrame:
         """The sessions with at least two different orders."""
-        return _standing(self._sessions().read()).where(F.col("order_count") > 1)
+        _, sessions = self._logs()
+        return _standing(sessions.read()).where(F.col("order_count") > 1)
 
     def _update(self, orders: DataFrame, batch: int) -> None:
-        log, sessions = BatchLog(self.spark, f"{self.root}/orders", _PLACED_ORDERS), self._sessions()
-        reach = log.write(batch, orders).select("customer_id", (F.col("order_date") - self.gap).alias("since"))
-        since = F.col("since")
-
-        recent = _standing(_from_first_day(sessions.read(before=batch), "last_day", reach))
-        reopened = lookup(recent, _earliest(reach), "customer_id").where(F.col("last_order_at") >= since)
-        with cached(reopened.select(*_SESSION.names)) as withdrawn:
-            reach = reach.union(withdrawn.select("customer_id", "first_order_at"))
-            history = lookup(_from_first_day(log.read(), "day", reach), _earliest(reach), "customer_id")
-            renewed = self._summarise(history.where(F.col("order_date") >= since))
-            changes = withdrawn.withColumn("sign", F.lit(-1)).unionByName(renewed.withColumn("sign", F.lit(1)))
-            sessions.write(batch, changes.withColumn("last_day", F.to_date("last_order_at")))
+        log, sessions = self._logs()
+        arrived, time = log.write(batch, orders), F.col("order_date")
+        with cached(arrived.select("customer_id", _days(time - self.gap, time + self.gap)).distinct()) as touched:
+            with cached(_by_day(_standing(sessions.earlier_rows(batch, touched)))) as withdrawn:
+                reach = touched.union(withdrawn.select(*touched.columns)).distinct()
+                found = _by_day(self._summarise(log.earlier_rows(batch, reach).unionByName(arrived)))
+                # Any other session on the days that were read is unchanged, and may be incomplete here.
+                renewed = found.join(touched, touched.columns, "left_semi").select(*_SESSION.names).distinct()
+                added = _by_day(renewed).withColumn("sign", F.lit(1))
+                sessions.write(batch, withdrawn.withColumn("sign", F.lit(-1)).unionByName(added))
 
     def _summarise(self, orders: DataFrame) -> DataFrame:
         return (
@@ -116,8 +117,12 @@ class OrderBursts(StreamJob):
             .agg(F.max("order_date").alias("last_order_at"), F.count_distinct("order_id").alias("order_count"))
         )
 
-    def _sessions(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.root}/session_changes", _SESSION_CHANGES)
+    def _logs(self) -> tuple[KeyedBatchLog, KeyedBatchLog]:
+        slots = Slots.by_id_and_day("customer_id", "day")
+        return (
+            KeyedBatchLog(self.spark, f"{self.root}/orders", _PLACED_ORDERS, slots),
+            KeyedBatchLog(self.spark, f"{self.root}/session_changes", _SESSION_CHANGES, slots),
+        )
 
 
 def _standing(changes: DataFrame) -> DataFrame:
@@ -125,11 +130,9 @@ def _standing(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*_SESSION.names).agg(F.sum("sign").alias("sign")).where(F.col("sign") > 0).drop("sign")
 
 
-def _earliest(reach: DataFrame) -> DataFrame:
-    return reach.groupBy("customer_id").agg(F.min("since").alias("since"))
+def _days(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(F.to_date(first), F.to_date(last))).alias("day")
 
 
-def _from_first_day(stored: DataFrame, day: str, reach: DataFrame) -> DataFrame:
-    """The stored rows from the first day that the batch reaches back to; older files are skipped."""
-    (first_day,) = reach.agg(F.unix_date(F.to_date(F.min("since")))).first()
-    return stored.where(F.col(day) >= F.date_from_unix_date(F.lit(first_day)))
+def _by_day(sessions: DataFrame) -> DataFrame:
+    return sessions.select("*", _days(F.col("first_order_at"), F.col("last_order_at")))

@@ -16,6 +16,7 @@ from orderlake.operators.reshape import union_all
 from orderlake.schemas import LONG, TEXT, TIME, schema_of
 from orderlake.streaming.batch_log import BatchLog, KeyedBatchLog
 from orderlake.streaming.job import StreamJob
+from orderlake.streaming.slots import Slots
 from orderlake.workspace import cached
 
 # The placing of an order is an event without a payment id.
@@ -52,7 +53,7 @@ class OrderPaymentMatch(StreamJob):
         return findings.agg(F.max("paid_payments"), F.min("first_paid_at")).toDF(*_MATCHES.names)
 
     def _match(self, events: DataFrame, batch: int) -> None:
-        log = KeyedBatchLog(self.spark, f"{self.root}/events", _ORDER_EVENTS, "order_id")
+        log = self._events()
         arrived = log.write(batch, events)
         spans = arrived.groupBy("order_id").agg(
             (F.min("time") - self.deadline).alias("since"), (F.max("time") + self.deadline).alias("until")
@@ -64,6 +65,12 @@ class OrderPaymentMatch(StreamJob):
             matches = count_following(placed, nearby.where(F.isnotnull("payment_id")), self.deadline)
             self._matches().write(batch, matches.toDF(*_MATCHES.names))
 
+    def _logs(self) -> list[BatchLog]:
+        return [self._events(), self._matches()]
+
+    def _events(self) -> KeyedBatchLog:
+        return KeyedBatchLog(self.spark, f"{self.root}/events", _ORDER_EVENTS, Slots.by_id("order_id"))
+
     def _matches(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.root}/matches", _MATCHES)
 
@@ -107,5 +114,8 @@ class PaymentFailureRates(StreamJob):
             .withColumn("failure_rate", ratio(F.col("failed_count"), F.col("payment_count")))
         )
 
+    def _logs(self) -> list[BatchLog]:
+        return [self._bitmaps()]
+
     def _bitmaps(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.root}/bitmaps", _PAYMENT_BITMAPS)

@@ -33,7 +33,7 @@ def run(tmp_path, warehouse):
     return lambda command, *verbatim: main([*map(with_value, command.split()), *verbatim])
 
 
-def test_generated_rows_arrive_in_the_warehouse_without_loss(spark, warehouse, run, capsys):
+def test_generated_rows_arrive_in_the_warehouse_without_loss(spark, tmp_path, warehouse, run, capsys):
     with session_database(spark) as source:
         assert run(f"generate --tables --orders=200 {AS_OF}") == 0
         assert run("load --tables", f"--jdbc-url={source.url}") == 0
@@ -45,6 +45,9 @@ def test_generated_rows_arrive_in_the_warehouse_without_loss(spark, warehouse, r
     capsys.readouterr()
     assert run("sql --analytics --database", "SELECT concat(count(*), ' lines') FROM fact_sales") == 0
     assert "800 lines" in capsys.readouterr().out
+    assert run("compact --analytics --database --rows-per-file=50") == 0
+    assert run("sql --analytics --database --out", "SELECT * FROM fact_sales") == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 800
 
 
 def test_a_load_of_dirty_data_reports_failure_and_can_be_refreshed(spark, shop, awkward_dir, tmp_path, warehouse, run):

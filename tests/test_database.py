@@ -78,3 +78,9 @@ def test_an_extract_that_misses_rows_fails(shop, database, tmp_path, monkeypatch
     monkeypatch.setattr(RawZone, "write", lambda self, table, rows: write(self, table, rows.limit(12)))
     with pytest.raises(source.IncompleteExtract, match="12 rows landed"):
         source.extract(database, str(tmp_path))
+
+
+def test_an_address_that_spark_would_quote_wrongly_is_refused_before_connecting(spark):
+    with pytest.raises(ValueError, match="jdbc:mysql:"):
+        Database(spark, "jdbc:mariadb://shop.example/source")
+    assert Database(spark, "jdbc:mysql://shop.example/source?permitMysqlScheme")._quoted("order_id") == "`order_id`"

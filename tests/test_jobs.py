@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from orderlake.jobs import refresh
 from orderlake.jobs.full_load import FullLoad
+from orderlake.jobs.new_files import load_new_files
 from orderlake.jobs.publish import publish
-from orderlake.jobs.transform import store_mart, transform
+from orderlake.jobs.transform import store_analytics, store_mart, transform
 from orderlake.jobs.validate import validate
-from orderlake.plans import marts
+from orderlake.plans import history, marts
+from orderlake.plans.sales import Sales
 from orderlake.queries import incremental
 from orderlake.queries.shop import AS_OF, new_warehouse
-from orderlake.schemas import FACT_SCHEMA
+from orderlake.schemas import FACT_SCHEMA, SALES_TABLES, SOURCE_TABLES, WAREHOUSE_TABLES
 from orderlake.sources.raw_zone import RawZone
 from orderlake.sources.zones import AnalyticsZone, CleanZone
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.frames import frame
+from tests.stops import stopping_at_move
 
 # A made-up shop, with lines that are damaged on purpose.
 FILES = {
@@ -68,7 +71,7 @@ def load(spark, tmp_path):
     return FullLoad(*zones, new_warehouse(spark), AS_OF)
 
 
-def data_files(root: str, table: str = "*") -> set[Path]:
+def data_files(root: str, table: str = "[!_]*") -> set[Path]:
     return set(Path(root).glob(f"{table}/**/*.parquet"))
 
 
@@ -102,6 +105,17 @@ def test_a_restart_keeps_finished_tables_and_rebuilds_a_half_written_one(load):
     for name, expected in MARTS.items():
         assert_same_rows(load.warehouse.table(name), expected)
     assert set(rows_of(load.analytics.validation_report().read().select("status"))) == {("pass",), ("info",)}
+    audit = load.analytics.load_audit().read().where("table_name IN ('order_items', 'fact_sales')").drop("table_name")
+    counts = [("raw_rows", 9), ("clean_rows", 7), ("dropped_rows", 2), ("joined_rows", 4)]
+    assert_same_rows(audit, [*((name, None, None, rows) for name, rows in counts), ("repeated_pair", 100, 10, 2)])
+
+
+def test_an_absurd_price_goes_through_and_other_totals_stay_exact(load):
+    (Path(load.raw.folder("order_items")) / "absurd").write_text("9,100,10,1,99999999999999999999\n")
+    load.run()
+    expected = [(2024, 12, 31, 1, 4, 1e20, 1e20), MARTS["daily_sales"][1]]
+    assert_same_rows(load.warehouse.table("daily_sales"), expected)
+    assert load.analytics.validation_report().read().where("status = 'fail'").isEmpty()
 
 
 def test_a_file_that_lands_after_a_stop_is_not_missed(load):
@@ -118,11 +132,11 @@ def test_every_check_fires_on_its_planted_defect(spark, load):
         (100, 1, 10, AS_OF.replace(year=2030), 1, 1.0, 1.0, "Home", "completed", "Veloria"),
     ]
     fact = load.analytics.table("fact_sales")
-    fact.rewrite(fact.read().union(frame(spark, defects, FACT_SCHEMA)))
+    fact.append(frame(spark, defects, FACT_SCHEMA))
     publish(load.analytics, load.warehouse)
     source = load.raw.read_all() | {"customers": load.raw.read("customers").where("customer_id <> 2")}
 
-    report = validate(source, load.warehouse, load.analytics.validation_report(), AS_OF)
+    report = validate(source, load.warehouse, load.analytics, AS_OF)
     assert dict(rows_of(report.groupBy("status").count())) == {"fail": 13, "info": 11}
 
 
@@ -134,15 +148,68 @@ def test_order_updates_can_be_merged_in_any_order_and_more_than_once(spark, shop
     assert_same_rows(orders.read(), run_sql(incremental.CURRENT_ORDERS_SQL, awkward_dir))
 
 
-def test_refreshes_can_follow_each_other_and_be_repeated(spark, shop, awkward_dir, tmp_path):
-    sales, zone, updates = shop.stored_sales(), AnalyticsZone(spark, str(tmp_path)), shop.valid_order_updates()
-    fact = zone.table("fact_sales").overwrite(sales.fact())
-    store_mart("daily_sales", marts.daily_sales(sales.order_totals()), zone)
-    for so_far in (updates.where(F.dayofmonth("extracted_at") == 1), updates, updates):
-        refresh.refresh_fact(fact, sales, so_far)
-        days = refresh.refresh_daily(spark, zone.table("daily_sales").path, sales, so_far)
-    assert_same_rows(fact.read(), run_sql(incremental.REFRESHED_FACT_SALES_SQL, awkward_dir))
-    # The first refresh moves the only order of 2024 to another day and the second moves it back.
-    ever_restated = f"""SELECT * REPLACE (restated OR year = 2024 AS restated)
-        FROM ({incremental.REFRESHED_DAILY_SALES_SQL})"""
-    assert_same_rows(days, run_sql(ever_restated, awkward_dir))
+def assert_same_tables(actual, expected, names) -> None:
+    for name in names:
+        assert_same_rows(actual.read(name), expected.read(name))
+
+
+@pytest.mark.parametrize("days", [(1, 12), (12, 1)], ids=["in order", "older updates last"])
+def test_separate_batches_in_any_order_equal_a_rebuild_of_all_eight_tables(spark, shop, tmp_path, days):
+    loaded, updates = shop.stored_clean_tables(SALES_TABLES), shop.valid_order_updates()
+    zone, rebuilt = (AnalyticsZone(spark, str(tmp_path / name)) for name in ("refreshed", "rebuilt"))
+    store_analytics(Sales(**loaded), zone)
+    job = refresh.Refresh(loaded.get, zone)
+    first, second = (updates.where(F.dayofmonth("extracted_at") == day) for day in days)
+    with stopping_at_move(6):
+        job.apply_order_updates(first)
+    job.apply_order_updates(second)
+
+    store_analytics(Sales(**loaded).with_orders(history.updated_orders(loaded["orders"], updates)), rebuilt)
+    assert_same_tables(zone, rebuilt, WAREHOUSE_TABLES)
+
+
+def test_a_day_that_is_back_at_its_first_figures_is_not_restated(spark, shop, awkward_dir, tmp_path):
+    loaded, zone = shop.stored_clean_tables(SALES_TABLES), AnalyticsZone(spark, str(tmp_path))
+    store_mart("daily_sales", marts.daily_sales(Sales(**loaded).order_totals()), zone)
+    job = refresh.Refresh(loaded.get, zone, ("daily_sales",))
+    # The first batch moves the only order of 2024 to another day, the second moves it back, and is then repeated.
+    for day in (1, 12, 12):
+        job.apply_order_updates(shop.valid_order_updates().where(F.dayofmonth("extracted_at") == day))
+    assert_same_rows(job.daily_sales(), run_sql(incremental.REFRESHED_DAILY_SALES_SQL, awkward_dir))
+
+
+def test_customers_take_their_sales_along_and_an_older_version_moves_nothing(spark, shop, tmp_path):
+    loaded, names = shop.stored_clean_tables(SALES_TABLES), ("sales_by_country", "customer_sales")
+    zone, rebuilt = (AnalyticsZone(spark, str(tmp_path / name)) for name in ("refreshed", "rebuilt"))
+    store_analytics(Sales(**loaded), zone, names)
+    for batch in ("version_id >= 6", "version_id <= 6"):
+        job = refresh.Refresh(loaded.get, zone, ("fact_sales", *names))
+        job.apply_customer_versions(shop.customer_versions().where(batch))
+
+    homes = frame(spark, [(1, "UMT"), (7, "")], "customer_id long, country string")
+    store_analytics(Sales(**loaded | {"customers": history.with_countries(loaded["customers"], homes)}), rebuilt, names)
+    assert_same_tables(zone, rebuilt, job.tables)
+    assert not list(tmp_path.glob("refreshed/fact_sales/country=?eloria"))
+
+
+def test_loading_only_new_files_equals_a_full_load_even_after_a_stop(spark, load, tmp_path):
+    raw, held = Path(load.raw.root), tmp_path / "held"
+    (raw / "orders" / "extract").rename(held)
+    load_new_files(load.raw, load.clean, load.analytics, AS_OF)
+    assert load.analytics.read("fact_sales").isEmpty()
+
+    # The orders follow their items, with lesser versions that rename, recategorise, move and withdraw.
+    held.rename(raw / "orders" / "late [1]")
+    (raw / "customers" / "late").write_text("2,Al,,,UMT,,2023-01-01\n")
+    (raw / "products" / "late").write_text("10,Lamp,Light,20.00,5\n12,Gift,Home,9,1\n")
+    (raw / "order_items" / "late").write_text("4,101,11,2,5.00\n2,100,10,0,19.99\n")
+    full = CleanZone(spark, str(tmp_path / "all_clean")), AnalyticsZone(spark, str(tmp_path / "all_analytics"))
+    transform(spark, load.raw.root, full[0].root, full[1].root, AS_OF)
+
+    # A loaded file is never read again, so tampering with one has no effect.
+    (raw / "order_items" / "extract").write_text("0,100,10,9,9.99\n")
+    with stopping_at_move(9):
+        load_new_files(load.raw, load.clean, load.analytics, AS_OF)
+    load_new_files(load.raw, load.clean, load.analytics, AS_OF)
+    assert_same_tables(load.clean, full[0], SOURCE_TABLES)
+    assert_same_tables(load.analytics, full[1], WAREHOUSE_TABLES)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import graph, timeline
+from orderlake.operators.counting import count_during
 from orderlake.operators.dedup import flag_repeats, least_per_key
 from orderlake.operators.intervals import count_following
 from orderlake.operators.itemsets import frequent_itemsets
@@ -165,3 +166,9 @@ def test_communities_pool_buyers_but_never_mix_two_tastes_that_share_a_best_sell
     sizes = Counter(community for _, community in found)
     assert sizes.total() == 40 and min(sizes.values()) >= 10
     assert len({(buyer % 2, community) for buyer, community in found}) == len(sizes)
+
+
+def test_rows_are_counted_by_the_scan_that_reads_them(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 1_000, numPartitions=5).select((F.col("id") % 7).alias("key"), "id")
+    monkeypatch.setattr(type(rows), "count", lambda _: pytest.fail("the rows were scanned again"))
+    assert count_during(rows, lambda seen: least_per_key(seen, "key").write.parquet(str(tmp_path / "out"))) == 1_000

@@ -10,9 +10,8 @@ from orderlake.plans.quality import compare_copy
 from orderlake.queries.ingestion import raw_zone_manifest
 from orderlake.schemas import LANDED_LINES, RAW_SCHEMAS, SOURCE_TABLES
 from orderlake.session import temporary_settings
-from orderlake.sources.files import FileStore
 from orderlake.sources.landing import land_lines
-from orderlake.sources.raw_zone import RawZone, parse_lines
+from orderlake.sources.raw_zone import RawZone, file_name, parse_lines
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.frames import frame
 
@@ -25,7 +24,7 @@ def test_all_five_tables_read_back_unchanged_even_if_landed_twice(spark, shop, t
         assert_same_rows(zone.read(name), without_empty_text(raw[name]))
 
 
-def test_any_text_survives_a_landing(spark, tmp_path):
+def test_any_text_survives_a_landing_and_its_reader_needs_no_flag(spark, tmp_path):
     # Made-up text from the characters that CSV finds hardest.
     draw, characters = random.Random(3), ",\"\\\n\r\t #'aé\U0001f600\ufeff\u00a0\x00"
 
@@ -33,8 +32,8 @@ def test_any_text_survives_a_landing(spark, tmp_path):
         return "".join(draw.choices(characters, k=draw.randrange(5))) or None
 
     rows = [(draw.choice([number, None]), *(text() for _ in range(6))) for number in range(3_000)]
-    zone = RawZone(spark, str(tmp_path)).land({"customers": frame(spark, rows, RAW_SCHEMAS["customers"])})
-    assert_same_rows(zone.read("customers"), rows)
+    RawZone(spark, str(tmp_path)).land({"customers": frame(spark, rows, RAW_SCHEMAS["customers"])})
+    assert_same_rows(RawZone(spark, str(tmp_path)).read("customers"), rows)
 
 
 def test_a_comparison_finds_lost_doubled_and_altered_rows_in_their_ranges(spark):
@@ -46,15 +45,32 @@ def test_a_comparison_finds_lost_doubled_and_altered_rows_in_their_ranges(spark)
     assert_same_rows(compare_copy(source, copy, ids_per_range=10), expected)
 
 
-@pytest.mark.parametrize("can_concatenate", [True, False])
-def test_a_file_holds_its_lines_in_order_however_many_tasks_wrote_it(spark, tmp_path, monkeypatch, can_concatenate):
-    monkeypatch.setattr(FileStore, "can_concatenate", lambda *_: can_concatenate)
+@pytest.mark.parametrize("whole_files", [True, False])
+def test_a_file_holds_its_lines_in_order_however_many_tasks_wrote_it(spark, tmp_path, whole_files):
     numbers = random.Random(1).sample(range(500), 500)
     lines = frame(spark, [(n, "orders", "big", None, f"é{n}") for n in numbers], LANDED_LINES)
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        land_lines(lines, RawZone(spark, str(tmp_path)))
-    assert (tmp_path / "orders" / "big").read_text("utf-8") == "".join(f"é{n}\n" for n in range(500))
-    assert sorted(entry.name for entry in tmp_path.iterdir()) == sorted(SOURCE_TABLES)
+        for _ in range(2):
+            zone = land_lines(lines, RawZone(spark, str(tmp_path)), whole_files)
+    parts = sorted((tmp_path / "orders").glob("big*"))
+    assert len(parts) == (1 if whole_files else 8) and not any(part.suffix for part in parts)
+    assert "".join(part.read_text("utf-8") for part in parts) == "".join(f"é{n}\n" for n in range(500))
+    assert_same_rows(zone.read("orders").select(file_name()), [("big",)] * 500)
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["_journal", *sorted(SOURCE_TABLES)]
+
+
+def test_a_price_with_a_java_suffix_is_null_in_every_reader(spark, tmp_path):
+    # The first four prices are corrupted on purpose.
+    prices = {"12.5f": None, "7d": None, "0x1p3": None, "1.": None, "-12.5": -12.5, "1.0E7": 1e7}
+    texts = [f"1,Lamp,Home,{price},1" for price in prices]
+    (tmp_path / "products").mkdir()
+    (tmp_path / "products" / "file").write_text("\n".join(texts))
+    zone, streamed = RawZone(spark, str(tmp_path)), str(tmp_path / "streamed")
+    stream = zone.stream("products").writeStream.trigger(availableNow=True)
+    stream.start(streamed, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    parsed = parse_lines("products", frame(spark, [(text,) for text in texts], "line_text string"))
+    for rows in (zone.read("products"), spark.read.parquet(streamed), parsed):
+        assert_same_rows(rows.select("price"), [(price,) for price in prices.values()])
 
 
 def test_lines_parse_alike_from_files_and_from_a_table(spark, shop, tmp_path):

@@ -7,11 +7,14 @@ import pytest
 
 from orderlake.queries import streams
 from orderlake.queries.shop import AS_OF
-from orderlake.schemas import RAW_SCHEMAS
+from orderlake.schemas import DATE, LONG, RAW_SCHEMAS, schema_of
+from orderlake.streaming import batch_log
+from orderlake.streaming.batch_log import KeyedBatchLog
 from orderlake.streaming.daily_sales import LiveDailySales
 from orderlake.streaming.job import StreamJob
 from orderlake.streaming.orders import OrderBursts
 from orderlake.streaming.payments import OrderPaymentMatch, PaymentFailureRates
+from orderlake.streaming.slots import Slots
 from tests.comparison import assert_same_result, assert_same_rows, rows_of, run_sql
 from tests.frames import frame
 
@@ -44,13 +47,14 @@ def at(time: str) -> datetime:
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_handling_every_batch_twice_changes_nothing(spark, awkward_dir, monkeypatch, query, definition):
+def test_handling_batches_twice_and_merging_logs_changes_nothing(spark, awkward_dir, monkeypatch, query, definition):
     start = StreamJob._start
 
     def start_stuttering(job, rows, handle):
         return start(job, rows, lambda *batch: [handle(*batch), handle(*batch)])
 
     monkeypatch.setattr(StreamJob, "_start", start_stuttering)
+    monkeypatch.setattr(batch_log, "_BATCHES_PER_MERGE", 2)
     assert_same_result(query(spark, awkward_dir).toArrow(), run_sql(definition, awkward_dir))
 
 
@@ -107,3 +111,31 @@ def test_failure_rates_survive_a_stop_before_the_batch_was_committed(spark, tmp_
         file.unlink()
     run((63, "paid"), (0, "paid"))
     assert_same_rows(job.result().drop("window_start"), [("cash", 4, 1, 0.25)] * 4)
+
+
+def rows_scanned(rows) -> int:
+    """How many rows Parquet had to decode for a plain, filtered scan."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("slots", [Slots.by_id("id"), Slots.by_id_and_day("id", "day")], ids=["id", "id and day"])
+def test_a_small_batch_after_many_reads_little_of_the_history_even_with_a_late_row(spark, tmp_path, monkeypatch, slots):
+    monkeypatch.setattr(batch_log, "_BATCHES_PER_MERGE", 2)
+    log, size = KeyedBatchLog(spark, str(tmp_path / "log"), schema_of(id=LONG, day=DATE), slots), 150_000
+
+    def rows(first: int, last: int):
+        return spark.range(first, last, numPartitions=1).selectExpr("id", "date_from_unix_date(int(id / 999)) AS day")
+
+    for batch in range(6):
+        log.compact(batch)
+        log.write(batch, rows(batch * size, (batch + 1) * size))
+    assert sorted(folder.name for folder in tmp_path.glob("log/batch=*")) == ["batch=3", "batch=4", "batch=5"]
+    assert log.read().count() == 6 * size
+
+    wanted = rows(7, 8).union(rows(6 * size - 100, 6 * size + 100))
+    assert log.earlier_rows(6, wanted).count() == 101
+    assert rows_scanned(log.earlier_rows_near(6, wanted)) < 6 * size / 10
+    scattered = rows(0, 6 * size).where("id % 9000 = 0")
+    assert_same_rows(log.earlier_rows(6, scattered), scattered)

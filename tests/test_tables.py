@@ -1,14 +1,19 @@
 """Stored Parquet tables, their updates, and the catalog over them."""
 
+from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.queries.shop import new_warehouse
+from orderlake.queries.warehouse import compact_fact_table
 from orderlake.schemas import LONG, TEXT, schema_of
 from orderlake.sources.tables import ParquetTable
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.frames import frame
+from tests.stops import stopping_at_move
 
 SCHEMA = schema_of(id=LONG, version=LONG, country=TEXT)
 ROWS = [(1, 1, "Orr/Tamm Isles"), (2, 1, "São Tervin"), (3, 1, "007"), (4, 1, None)]
@@ -21,13 +26,22 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    return ParquetTable(spark, str(tmp_path / "it's a table"), SCHEMA, "country").overwrite(rows(*ROWS))
+    return ParquetTable(spark, str(tmp_path / "it's a table"), SCHEMA, "country", "id").overwrite(rows(*ROWS))
 
 
 def folders(table: ParquetTable) -> list[str]:
     return sorted(folder.name for folder in Path(table.path).glob("country=*"))
 
 
+def files(table: ParquetTable) -> set[Path]:
+    return set(Path(table.path).glob("country=*/*.parquet"))
+
+
+def replace_ids(table: ParquetTable, new_rows) -> None:
+    with table.changing() as change:
+        table.replace_keys(change, new_rows.select("id"), new_rows)
+
+
 def test_an_overwrite_leaves_no_stale_folder_and_keeps_values_as_text(table, rows):
     assert_same_rows(table.read(), ROWS)
     table.overwrite(rows((5, 1, "007")))
@@ -38,41 +52,65 @@ def test_an_overwrite_leaves_no_stale_folder_and_keeps_values_as_text(table, row
 def test_an_upsert_keeps_the_newest_version_and_leaves_other_partitions_alone(table, rows):
     untouched = set(Path(table.path).glob("country=007/*"))
     for version in (3, 2, 3):
-        table.upsert(rows((4, version, None), (5, version, "UMT")), ["id"], ["version"])
+        with table.changing() as change:
+            table.upsert(change, rows((4, version, None), (5, version, "UMT")), "id", ["version"])
     assert_same_rows(table.read(), [*ROWS[:3], (4, 3, None), (5, 3, "UMT")])
     assert set(Path(table.path).glob("country=007/*")) == untouched
 
 
 def test_rows_that_move_away_take_their_folder_with_them(table, rows):
-    moved = rows((3, 2, "São Tervin"), (1, 2, ""))
-    table.replace_keys(moved.select("id"), moved)
+    replace_ids(table, rows((3, 2, "São Tervin"), (1, 2, "")))
     assert_same_rows(table.read(), [(1, 2, None), (2, 1, "São Tervin"), (3, 2, "São Tervin"), (4, 1, None)])
     assert len(folders(table)) == 2
 
 
-@pytest.fixture
-def half_updated(table, rows, monkeypatch):
-    """The table after an update that died having cleared the old files but written no new ones."""
-
-    def die(self, _rows, _scope):
-        rows().write.mode("overwrite").parquet(self.path)
-        raise ConnectionError
-
-    moved = rows((3, 2, "UMT"))
-    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(ParquetTable, "_write", die)
-        table.replace_keys(moved.select("id"), moved)
-    return table
-
-
-def test_an_update_that_was_cut_short_is_finished_from_its_journal(half_updated):
-    half_updated.recover()
-    assert_same_rows(half_updated.read(), [*ROWS[:2], (3, 2, "UMT"), ROWS[3]])
-
-
-def test_a_rebuild_voids_an_unfinished_update(half_updated, rows):
-    half_updated.overwrite(rows((9, 9, "UMT"))).recover()
-    assert_same_rows(half_updated.read(), [(9, 9, "UMT")])
+def test_untouched_files_inside_a_touched_folder_survive(table, rows):
+    stored = [(number * 7 % 100, 1, "UMT") for number in range(100)]
+    table = replace(table, rows_per_file=10).overwrite(rows(*stored))
+    before = files(table)
+    replace_ids(table, rows((91, 2, "UMT"), (98, 2, "UMT")))
+    assert (len(before), len(before & files(table))) == (10, 9)
+    assert_same_rows(table.read(), [(number, 1 + (number in (91, 98)), "UMT") for number in range(100)])
+
+
+@pytest.mark.parametrize("move", [1, 2, 3, 4, 5])
+def test_an_update_that_was_cut_short_is_either_void_or_finished_from_its_journal(table, rows, move):
+    with stopping_at_move(move):
+        replace_ids(table, rows((3, 2, "UMT")))
+    with table.changing():
+        assert_same_rows(table.read(), ROWS if move == 1 else [*ROWS[:2], (3, 2, "UMT"), ROWS[3]])
+    assert len(folders(table)) == 4
+
+
+def test_a_rebuild_voids_an_unfinished_update(table, rows):
+    with stopping_at_move(3):
+        replace_ids(table, rows((3, 2, "UMT")))
+    with table.overwrite(rows((9, 9, "007"))).changing():
+        assert_same_rows(table.read(), [(9, 9, "007")])
+
+
+def test_a_compaction_survives_a_stop_and_leaves_tidy_folders_alone(table, rows):
+    table.append(rows((7, 1, "007"), (1, 1, "007")))
+    tidy = {file for file in files(table) if "country=007" not in file.parts}
+    with stopping_at_move(3):
+        table.compact()
+    table.compact()
+    assert_same_rows(table.read(), [*ROWS, (7, 1, "007"), (1, 1, "007")])
+    assert tidy < files(table) and len(files(table)) == 4
+
+
+@pytest.mark.parametrize(("data", "size"), [("small_dir", 100), ("awkward_dir", 2), ("empty_dir", 2)])
+def test_compacted_files_are_few_and_have_their_own_ranges_of_orders(request, spark, data, size):
+    data_dir = request.getfixturevalue(data)
+    stored = compact_fact_table(spark, data_dir, rows_per_file=size)
+    archive = run_sql("SELECT * REPLACE (nullif(country, '') AS country) FROM fact_archive", data_dir)
+    assert_same_rows(stored.drop("file_name"), archive)
+    found = rows_of(stored.groupBy("country", "file_name").agg(F.count("*"), F.min("order_id"), F.max("order_id")))
+    for country in {file[0] for file in found}:
+        sizes = [file[2] for file in found if file[0] == country]
+        assert max(sizes) <= size and len(sizes) <= -(-2 * sum(sizes) // size)
+        ranges = sorted(file[3:] for file in found if file[0] == country and file[3] is not None)
+        assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
 
 
 def test_a_mark_is_void_once_a_file_is_missing(table):
