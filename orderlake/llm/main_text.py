@@ -16,29 +16,40 @@ from orderlake.workspace import release
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 _PATHS_PER_BALLOT = 16
+_BALLOT = pa.list_(pa.struct({"path": pa.string(), "own": pa.int64(), "best": pa.int64()}))
+# On fewer pages than this, equal text may just be copies of one article.
+_LEAST_REPEATS = 5
 
 
 def host_paths(pages: DataFrame, least_votes: int = 2, least_share: float = 0.02) -> DataFrame:
-    """The winning `paths` of each `host`, the most trusted first.
+    """The winning `paths` of each `host`, the most trusted first, and the paths whose text is `fixed`.
 
-    A path needs `least_votes` and `least_share` of its host's votes, so a host has at most 1 / `least_share`.
-    Trust is how often a path wins where it is on the ballot, which lets a host have several templates.
+    Trust is how often a path wins where it is on the ballot, which lets a host have several templates. A
+    fixed path, such as a notice, says the same beside different articles. Either kind needs `least_votes`
+    pages and `least_share` of its host's, which bounds how many a host can have.
     """
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<struct<path: string, own: long, best: long>>")
     def ballots(pages: pa.Array) -> pa.Array:
-        return pa.array([_ballot(Outline(html.as_py())) for html in pages], pa.list_(pa.string()))
+        return pa.array([_ballot(Outline(html.as_py())) for html in pages], _BALLOT)
 
     voters = pages.select(_host().alias("host"), whole_text("html").alias("html")).where(F.isnotnull("host"))
-    entries = voters.select("host", F.posexplode_outer(ballots("html")).alias("place", "path"))
-    tally = entries.groupBy("host", "path").agg(F.count_if(F.col("place") == 0).alias("votes"), F.count("*").alias("n"))
-    tally = store(tally.where(F.col("votes") > 0), "path_votes")
-
-    turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
+    entries = voters.select("host", F.posexplode_outer(ballots("html")).alias("place", "entry"))
+    tally = entries.groupBy("host", "entry.path").agg(
+        F.count_if(F.col("place") == 0).alias("votes"),
+        F.count("*").alias("listed"),
+        ((F.min("entry.own") == F.max("entry.own")) & (F.min("entry.best") < F.max("entry.best"))).alias("is_fixed"),
+    )
+    votes, listed, is_fixed = map(F.col, ("votes", "listed", "is_fixed"))
+    tally = store(tally.where((votes > 0) | is_fixed), "path_votes")
+
+    turnout = tally.groupBy("host").agg(F.sum(votes).alias("turnout"))
     quorum = F.greatest(F.lit(least_votes), least_share * F.col("turnout"))
-    winners = lookup(tally, turnout, "host").where(F.col("votes") >= quorum)
-    by_trust = F.sort_array(F.collect_list(F.struct(-F.col("votes") / (F.col("n") + 1), "path")))
-    paths = store(winners.groupBy("host").agg(by_trust["path"].alias("paths")), "host_paths")
+    winner = F.when(~is_fixed & (votes >= quorum), F.struct(-votes / (listed + 1), "path"))
+    fixed = F.when(is_fixed & (listed >= F.greatest(quorum, F.lit(_LEAST_REPEATS))), F.col("path"))
+    paths = lookup(tally, turnout, "host").groupBy("host")
+    paths = paths.agg(F.sort_array(F.collect_list(winner))["path"].alias("paths"), F.collect_list(fixed).alias("fixed"))
+    paths = store(paths, "host_paths")
     release(tally)
     return paths
 
@@ -52,25 +63,30 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     """
 
     @F.arrow_udf("string")
-    def read(pages: pa.Array, paths: pa.Array) -> pa.Array:
-        texts = [_main_text(Outline(html.as_py()), own or []) for html, own in zip(pages, paths.to_pylist())]
-        return pa.array(texts, pa.string())
+    def read(pages: pa.Array, paths: pa.Array, fixed: pa.Array) -> pa.Array:
+        return pa.array([_main_text(*(cell.as_py() for cell in row)) for row in zip(pages, paths, fixed)], pa.string())
 
     hosted = pages.select("page_id", "url", "html", _host().alias("host"))
     guided = lookup(hosted, host_paths(pages) if paths is None else paths, "host", "left")
-    return guided.select("page_id", "url", read(whole_text("html"), "paths").alias("text"))
+    return guided.select("page_id", "url", read(whole_text("html"), "paths", "fixed").alias("text"))
 
 
 def _host() -> Column:
     return F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
 
 
-def _ballot(outline: Outline) -> list[str]:
-    """The page's paths, best first. A page without prose abstains."""
-    paths = list(dict.fromkeys(container.path for container in outline.containers))
-    return [">".join(path) for path in paths[:_PATHS_PER_BALLOT]] if outline.containers[0].score else []
+def _ballot(outline: Outline) -> list[tuple[str, int, int]]:
+    """The page's paths, best first, each with a checksum of its text and of the best. One without prose abstains."""
+    if not outline.containers[0].score:
+        return []
+    checksums = {}
+    for container in outline.containers:
+        if container.path not in checksums and len(checksums) < _PATHS_PER_BALLOT:
+            checksums[container.path] = outline.checksum(container)
+    return [(path, own, checksums[outline.containers[0].path]) for path, own in checksums.items()]
 
 
-def _main_text(outline: Outline, paths: list[str]) -> str:
-    trust = {path: place for place, path in enumerate(paths)}
-    return outline.text(min(outline.containers, key=lambda found: trust.get(">".join(found.path), len(trust))))
+def _main_text(html: str, paths: list[str] | None, fixed: list[str] | None) -> str:
+    outline, trust, fixed = Outline(html), {path: place for place, path in enumerate(paths or [])}, set(fixed or [])
+    chosen = min(outline.containers, key=lambda found: trust.get(found.path, len(trust) + (found.path in fixed)))
+    return outline.text(chosen, fixed)

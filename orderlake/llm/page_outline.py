@@ -1,7 +1,9 @@
 """One web page as its text-bearing containers, each with a score and a generalised path."""
 
 import re
+import zlib
 from collections import defaultdict
+from collections.abc import Collection
 from html import unescape
 from itertools import groupby
 from operator import attrgetter, itemgetter
@@ -16,13 +18,16 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that describe an element's state or topic, such as `has-sidebar`, do not say what it is.
+_DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by the part they play in a page.
 _VOID = set("area base body br col embed head hr html img input link meta param source track wbr".split())
 _CONTAINERS = set("article center div form main section td".split())
 _FURNITURE = set("aside audio button canvas dialog footer header menu nav object select svg video".split())
-_PROSE = set("address blockquote caption dd details dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("address blockquote caption dd details dt figcaption li p pre summary th".split())
 _BLOCKS = _CONTAINERS | _PROSE | set("aside dialog dl fieldset figure footer header hr menu nav ol table tr ul".split())
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -38,7 +43,8 @@ _FURNITURE_WORDS = set(
 )
 _TAG_WEIGHTS = {"article": 2.5, "main": 1.5}
 _HEADLINE_WEIGHT, _PARENT_SHARE = 2.2, 0.5
-_PATH_STEPS, _STEP_CHARACTERS = 8, 80
+# A longer path is known by its end.
+_PATH_CHARACTERS = 300
 
 
 class Element:
@@ -46,7 +52,7 @@ class Element:
 
     chars = link_chars = links = prose = score = 0
     has_headline = is_furniture = False
-    names, path = "", ()
+    names = path = ""
 
     def __init__(self, tag: str, parent: "Element | None", first_run: int):
         self.tag, self.parent, self.first_run, self.last_run = tag, parent, first_run, first_run
@@ -59,7 +65,7 @@ class Outline:
 
     def __init__(self, html: str):
         root = self._current = Element("body", None, 0)
-        root.path = ("body",)
+        root.path = "body"
         self._elements, self._open, self._runs, self._block = [root], defaultdict(list), [], 0
         parts = _MARKUP.split(html)
         self._add_text(parts[0])
@@ -75,15 +81,24 @@ class Outline:
         root.last_run = len(self._runs)
         self.containers = sorted(self._score(), key=attrgetter("score"), reverse=True)
 
-    def text(self, container: Element) -> str:
-        """The blocks of a container and of its siblings of the same class, without the furniture in them."""
+    def text(self, container: Element, without: Collection[str] = ()) -> str:
+        """The blocks of a container and of its siblings of the same class, less furniture and the paths `without`."""
         likeness = attrgetter("parent", "tag", "names")
         parts = [other for other in self.containers if likeness(other) == likeness(container)]
         parts = sorted(parts, key=attrgetter("first_run")) if container.names else [container]
-        runs = (run for part in parts for run in self._runs[part.first_run : part.last_run] if not run[1].is_furniture)
-        blocks = (" ".join("".join(map(itemgetter(2), own)).split()) for _, own in groupby(runs, itemgetter(0)))
+        runs = (
+            (block, text)
+            for part in parts
+            for block, owner, text in self._runs[part.first_run : part.last_run]
+            if not owner.is_furniture and (owner.container is part or owner.container.path not in without)
+        )
+        blocks = (" ".join("".join(map(itemgetter(1), own)).split()) for _, own in groupby(runs, itemgetter(0)))
         return "\n\n".join(filter(None, blocks))
 
+    def checksum(self, container: Element) -> int:
+        """A number by which to tell whether a container says the same on another page."""
+        return zlib.crc32("".join(map(itemgetter(2), self._runs[container.first_run : container.last_run])).encode())
+
     def _add_text(self, text: str) -> None:
         self._runs.append((self._block, self._current, _decode(text)))
         self._current.chars += len(text.strip())
@@ -106,7 +121,7 @@ class Outline:
             _read_attributes(element, attributes)
         if element.container is element:
             step = ".".join([tag, *sorted(set(_SERIAL_NUMBER.sub("*", element.names).split()))])
-            element.path = (*element.parent.container.path[1 - _PATH_STEPS :], step[:_STEP_CHARACTERS])
+            element.path = f"{element.parent.container.path}>{step}"[-_PATH_CHARACTERS:]
 
     def _end_tag(self, tag: str) -> None:
         self._block += tag in _BLOCKS
@@ -155,9 +170,11 @@ class Outline:
 def _read_attributes(element: Element, source: str) -> None:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     element.names = values.get("class") or values.get("id", "")
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    labels = _DESCRIPTION.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    # A heading is named after its subject, and a span of source code after its syntax.
+    names_its_role = element.tag not in _HEADINGS and element.block.tag != "pre"
     element.is_furniture |= (
-        not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(labels)))
+        (names_its_role and not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(labels))))
         or "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_INVISIBLE.search(values.get("style", "")))

@@ -27,7 +27,8 @@ def own_text(html: str) -> str:
         f"<article><h1>Flood</h1><p>{STORY}</p></article>",
         f"<main><div class='post'><h1>Flood</h1><div class='body'><p>{STORY}</p></div></div></main>",
         f"<ARTICLE><H1>Flood</H1><section><P><b>{STORY}<br></section></ARTICLE>",
-        f"<form><div class='has-sidebar'><div><h1>Flood</h1>{STORY}{' ' * 9}<i hidden>{STORY * 4}</i></div></div></form>",
+        f"<form><div class='sidebar-left'><div><h1>Flood</h1>{STORY}<i hidden>{STORY * 4}</i></div></div></form>",
+        f"<div class='has-sidebar'><h2 id='related'>Flood</h2><pre><span class='comment'>{STORY}</span></pre></div>",
         f"<table><tr><td><a href=a>One</a> <a href=b>Two</a><td><h2>Flood</h2><p>{STORY}</table>",
         f"<article><h1>Flood</h1><div class='ad'>Buy</div><script>a='</p>'</script><!-- <p> --><p>{STORY}</article>",
         f"<article><h1 title='a > b'>Fl<em>ood</em></h1><p>{STORY}<ul><li><a>Next</a><li><a>Last</a></ul></article>",
@@ -50,9 +51,11 @@ def test_no_markup_is_too_broken_or_too_deep_to_read():
 
 def test_a_hosts_pages_overrule_one_whose_chatter_outweighs_its_article(spark):
     def page(number: int, story: str, chatter: str) -> str:
-        return f"<div class='entry entry-{number}'><p>{story}</p></div><div class='talk'><p>{chatter}</p></div>"
+        plea = "<div class='x7'>Donate!</div>"
+        return f"<div class='entry entry-{number}'><p>{story}</p>{plea}</div><div class='talk'><p>{chatter}</p></div>"
 
-    misleading, other_template = page(0, "Short.", STORY), f"<div class='entry entry-1'>Teaser</div><main>{STORY}</main>"
+    misleading = page(0, "Short.", STORY)
+    other_template = f"<div class='entry entry-1'>Teaser</div><main>{STORY}</main>"
     cases = [
         *((number, f"https://news.example/{number}", page(number, STORY, "Yes."), STORY) for number in range(4)),
         *[(4, "http://news.example/long", other_template, STORY)] * 2,
