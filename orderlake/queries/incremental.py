@@ -53,13 +53,12 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENT_ORDERS_SQL = f"{WITH_UPDATES} SELECT * FROM current_orders"
 
 
-def refresh_fact_sales(spark: SparkSession, data_dir: str, rows_per_file: int = 50_000) -> DataFrame:
-    """Store the fact table, replace the lines of changed and late orders in it week by week, and read the result."""
-    shop, zone = Shop(spark, data_dir), new_analytics_zone(spark, rows_per_file)
+def refresh_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table, replace the lines of changed and late orders in it, and read the result."""
+    shop, zone = Shop(spark, data_dir), new_analytics_zone(spark)
     loaded = shop.stored_clean_tables(SALES_TABLES)
     zone.table("fact_sales").overwrite(Sales(**loaded).fact())
-    for updates in _weekly_updates(shop):
-        Refresh(loaded.get, zone, ("fact_sales",)).apply_order_updates(updates)
+    Refresh(loaded.get, zone, ("fact_sales",)).apply_order_updates(shop.valid_order_updates())
     return zone.read("fact_sales")
 
 

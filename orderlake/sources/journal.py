@@ -6,7 +6,6 @@ Replaced files are not deleted, only moved out of their table.
 """
 
 import json
-import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.text import code_word, empty_as_null
-from orderlake.operators.joins import lookup
 from orderlake.operators.timeline import in_shared_sessions
 from orderlake.plans.history import UPDATE_VERSION
 from orderlake.schemas import DATE, FLAG, INT, LONG, TEXT, TIME, schema_of, types_of
