@@ -26,21 +26,27 @@ from orderlake.llm.word_blocks import join_words, read_blocks, store_blocks
 from orderlake.llm.words import Words, cut_words
 from orderlake.workspace import release
 
-# A merge is numbered by its rank times this, plus the place in the word where it ends.
+# A merge or piece is numbered by its rank or id times this, plus its place in the word.
 _PLACES = 256
 # Each character becomes a few wide edges, which one task has to sort.
 _CHARACTERS_PER_TASK = 300_000
 _WORDS_PER_BATCH = 1 << 18
+# How much more than the rarest piece an unknown character costs in SentencePiece's unigram model.
+_UNKNOWN_PENALTY = 10
 
 
-class _Costs(NamedTuple):
-    """The cost of each usable piece, of an unknown character and of the empty path, and how a path's cost grows."""
+class _Paths(NamedTuple):
+    """Paths as flat arrays of numbers, which sort by cost and hold a number for each of their `pieces`.
 
-    of_piece: dict[str, float | list[int]]
-    type: pa.DataType
-    of_unknown: Column
-    of_nothing: Column
-    extend: Callable[[Column, Column], Column]
+    `of_piece` and `of_unknown` are the paths of one edge at the start of a word. `extend` adds an edge further on.
+    """
+
+    type: str
+    empty: list
+    of_piece: dict[str, list]
+    of_unknown: list
+    extend: Callable[[Column, Column, Column], Column]
+    pieces: Callable[[Column], Column]
 
 
 def encode(docs: DataFrame, model: ModelProto) -> DataFrame:
@@ -52,7 +58,10 @@ def encode(docs: DataFrame, model: ModelProto) -> DataFrame:
     kinds = {entry.type for entry in model.pieces}
     if not model.trainer_spec.byte_fallback or kinds & {model.SentencePiece.USER_DEFINED, model.SentencePiece.UNUSED}:
         raise ValueError("expected a model with byte fallback and without user-defined or unused pieces")
-    costs, cuts = _costs(model), unspanned_pairs(text_pieces(model))
+    paths_of = {TrainerSpec.UNIGRAM: _unigram_paths, TrainerSpec.BPE: _bpe_paths}.get(model.trainer_spec.model_type)
+    if paths_of is None:
+        raise ValueError("expected a unigram or BPE model")
+    paths, cuts = paths_of(model), unspanned_pairs(text_pieces(model))
     processor = SentencePieceProcessor(model_proto=model.SerializeToString())
 
     def split(texts: pa.Array) -> Words:
@@ -62,7 +71,7 @@ def encode(docs: DataFrame, model: ModelProto) -> DataFrame:
     blocks = store_blocks(docs, split)
     words = store(blocks.select(F.explode("words").alias("word")).distinct(), "words")
     fits = F.length("word") < _PLACES
-    folded = _viterbi(_lattices(words.where(fits), model, costs), costs)
+    folded = _viterbi(_lattices(words.where(fits), paths), model, paths)
     lexicon = store(folded.union(_encode_unbroken_runs(words.where(~fits), model)), "lexicon")
     joined = join_words(blocks, lexicon)
     release(words, lexicon)
@@ -105,24 +114,37 @@ def _surface(entry: ModelProto.SentencePiece, model: ModelProto) -> bytes:
     return b"" if entry.type == entry.CONTROL else entry.piece.replace(SPACE_MARK, " ").encode()
 
 
-def _costs(model: ModelProto) -> _Costs:
-    scores = {piece: model.pieces[index].score for piece, index in text_pieces(model).items()}
-    if model.trainer_spec.model_type == TrainerSpec.UNIGRAM:
-        of_piece, of_unknown = {piece: -score for piece, score in scores.items()}, F.lit(10 - min(scores.values()))
-        return _Costs(of_piece, pa.float64(), of_unknown, F.lit(0.0), lambda cost, edge: cost + edge["cost"])
-    if model.trainer_spec.model_type != TrainerSpec.BPE:
-        raise ValueError("expected a unigram or BPE model")
+def _unigram_paths(model: ModelProto) -> _Paths:
+    """A path is its cost, followed by its pieces."""
+
+    def pieces(path: Column) -> Column:
+        return F.slice(path, 2, _PLACES)
+
+    def extend(path: Column, edge: Column, start: Column) -> Column:
+        return F.concat(F.array(path[0] + edge[0], edge[1] + start), pieces(path))
+
+    of_piece = {piece: [-model.pieces[index].score, index * _PLACES] for piece, index in text_pieces(model).items()}
+    unknown = [max(of_piece.values())[0] + _UNKNOWN_PENALTY, len(model.pieces) * _PLACES]
+    return _Paths("array<double>", [0], of_piece, unknown, extend, lambda path: pieces(path).cast("array<int>"))
 
-    def extend(merges: Column, edge: Column) -> Column:
-        placed = F.transform(edge["cost"], lambda merge: merge + edge["start"])
-        return F.when(F.size(edge["cost"]) == 0, merges).otherwise(F.sort_array(F.concat(merges, placed)))
 
-    rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-    ranks = {piece: rank_of[score] for piece, score in scores.items()}
-    reachable = {piece: merges for piece in ranks if len(merges := _merges(piece, ranks)) == len(piece) - 1}
-    # A last entry later than any merge makes a path with one more merge the lesser.
-    after_all = F.array(F.lit(len(rank_of) * _PLACES))
-    return _Costs(reachable, pa.list_(pa.int32()), F.array().cast("array<int>"), after_all, extend)
+def _bpe_paths(model: ModelProto) -> _Paths:
+    """A path is its merges in order, followed by its pieces as greater numbers. So one more merge makes it less."""
+    ids = text_pieces(model)
+    scores = sorted({model.pieces[index].score for index in ids.values()}, reverse=True)
+    rank_of, after_merges = {score: rank for rank, score in enumerate(scores)}, len(scores) * _PLACES
+    ranks = {piece: rank_of[model.pieces[index].score] for piece, index in ids.items()}
+
+    def pieces(path: Column) -> Column:
+        return F.transform(F.filter(path, lambda number: number >= after_merges), lambda number: number - after_merges)
+
+    def extend(path: Column, edge: Column, start: Column) -> Column:
+        merged = F.sort_array(F.concat(path, F.transform(edge, lambda number: number + start)))
+        return F.when(F.size(edge) == 1, F.array_append(path, edge[0] + start)).otherwise(merged)
+
+    own = {piece: [*_merges(piece, ranks), after_merges + index * _PLACES] for piece, index in ids.items()}
+    reachable = {piece: path for piece, path in own.items() if len(path) == len(piece)}
+    return _Paths("array<int>", [], reachable, [after_merges + len(model.pieces) * _PLACES], extend, pieces)
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int]:
@@ -138,56 +160,46 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int]:
         cuts.remove(cut)
 
 
-def _lattices(words: DataFrame, model: ModelProto, costs: _Costs) -> DataFrame:
-    """The `edges` of each `word`. A character that is no piece is an edge of byte pieces."""
-    spark, ids = words.sparkSession, text_pieces(model)
-    columns = {
-        "piece": list(costs.of_piece),
-        "id": pa.array([ids[piece] for piece in costs.of_piece], pa.int32()),
-        "cost": pa.array(costs.of_piece.values(), costs.type),
-    }
+def _lattices(words: DataFrame, paths: _Paths) -> DataFrame:
+    """The `edges` of each `word`. Every character is an edge, even if it is no piece."""
+    spark = words.sparkSession
+    table = spark.createDataFrame(pa.table({"piece": list(paths.of_piece), "path": list(paths.of_piece.values())}))
     characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
     tasks = max(characters // _CHARACTERS_PER_TASK, spark.sparkContext.defaultParallelism)
 
     start, end = F.col("start"), F.col("end")
-    furthest = F.least(F.length("word"), start + max(map(len, ids)))
+    furthest = F.least(F.length("word"), start + max(map(len, paths.of_piece)))
     substrings = (
         words.repartition(tasks, "word")
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
         .withColumn("end", F.explode(F.sequence(start + 1, furthest)))
         .withColumn("piece", F.substr("word", start + 1, end - start))
     )
-    matched = substrings.join(F.broadcast(spark.createDataFrame(pa.table(columns))), "piece", "left")
-    # Until the path is known, an unknown character is carried as the negated place where it ends.
-    edge = F.struct(start, end, F.coalesce("id", -end).alias("id"), F.coalesce("cost", costs.of_unknown).alias("cost"))
-    edges = matched.where(F.isnotnull("id") | (end == start + 1)).select("word", edge.alias("edge"))
-    first_byte = next(index for index, entry in enumerate(model.pieces) if entry.type == entry.BYTE)
-    return edges.groupBy("word").agg(F.collect_list("edge").alias("edges"), F.lit(first_byte).alias("first_byte"))
+    matched = substrings.join(F.broadcast(table.withColumn("path", F.col("path").cast(paths.type))), "piece", "left")
+    edge = F.struct(start, end, F.coalesce("path", F.lit(paths.of_unknown).cast(paths.type)).alias("path"))
+    edges = matched.where(F.isnotnull("path") | (end == start + 1))
+    return edges.groupBy("word").agg(F.collect_list(edge).alias("edges"))
 
 
-def _viterbi(lattices: DataFrame, costs: _Costs) -> DataFrame:
+def _viterbi(lattices: DataFrame, model: ModelProto, paths: _Paths) -> DataFrame:
     """Fold over a word's characters. The state lists the best path to each place so far."""
+    unknown, first_byte = len(model.pieces), [entry.type for entry in model.pieces].index(model.SentencePiece.BYTE)
 
     def advance(best: Column, place: Column) -> Column:
-        def offer(edge: Column) -> Column:
-            cost = costs.extend(best[edge["start"]]["cost"], edge)
-            return F.struct(cost.alias("cost"), edge["start"].alias("start"), edge["id"].alias("id"))
-
-        def path(winner: Column) -> Column:
-            ids = F.concat(best[winner["start"]]["ids"], F.array(winner["id"]))
-            return F.struct(winner["cost"].alias("cost"), ids.alias("ids"))
-
-        offers = F.transform(F.filter("edges", lambda edge: edge["end"] == place), offer)
-        return F.concat(best, F.transform(F.array(F.array_min(offers)), path))
-
-    def spell_out(piece: Column) -> Column:
-        octets = F.regexp_extract_all(F.hex(F.substr("word", -piece, F.lit(1))), F.lit(".."), 0)
-        byte_ids = F.transform(octets, lambda octet: F.col("first_byte") + F.conv(octet, 16, 10).cast("int"))
-        return F.when(piece >= 0, F.array(piece)).otherwise(byte_ids)
-
-    empty_path = F.struct(costs.of_nothing.alias("cost"), F.array().cast("array<int>").alias("ids"))
-    paths = F.aggregate(F.sequence(F.lit(1), F.length("word")), F.array(empty_path), advance)
-    return lattices.select("word", F.flatten(F.transform(F.element_at(paths, -1)["ids"], spell_out)).alias("ids"))
+        arriving = F.filter("edges", lambda edge: edge["end"] == place)
+        offers = F.transform(arriving, lambda edge: paths.extend(best[edge["start"]], edge["path"], edge["start"]))
+        return F.array_append(best, F.array_min(offers))
+
+    def ids_of(piece: Column) -> Column:
+        index = (piece / _PLACES).cast("int")
+        octets = F.regexp_extract_all(F.hex(F.substr("word", piece % _PLACES + 1, F.lit(1))), F.lit(".."), 0)
+        byte_ids = F.transform(octets, lambda octet: first_byte + F.conv(octet, 16, 10).cast("int"))
+        return F.when(index == unknown, byte_ids).otherwise(F.array(index))
+
+    at_start = F.lit([paths.empty]).cast(f"array<{paths.type}>")
+    best = F.aggregate(F.sequence(F.lit(1), F.length("word")), at_start, advance)
+    in_order = F.array_sort(paths.pieces(F.element_at(best, -1)), lambda a, b: a % _PLACES - b % _PLACES)
+    return lattices.select("word", F.flatten(F.transform(in_order, ids_of)).alias("ids"))
 
 
 def _encode_unbroken_runs(words: DataFrame, model: ModelProto) -> DataFrame:
