@@ -3,22 +3,23 @@
 import json
 import os
 import string
+from array import array
 from collections.abc import Callable
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from orderlake.llm.arrays import concatenate_lists
+from orderlake.llm.arrays import concatenate_lists, offsets_of, utf8_bytes
 from orderlake.llm.words import WordCache, cut_words
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # The first bytes of all white space beyond ASCII.
 _UNICODE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 64
 
 
 class ByteBpe:
@@ -37,6 +38,10 @@ class ByteBpe:
         if not is_plain or splitter["add_prefix_space"] or settings["normalizer"] or looks_around:
             raise ValueError("expected a byte-level tokenizer that neither normalises nor adds or strips spaces")
         self._added = [token["content"].encode() for token in added]
+        # The vocabulary spells each byte as one character.
+        sizes = {index: len(token) for token, index in settings["model"]["vocab"].items()}
+        sizes |= {token["id"]: len(spelling) for token, spelling in zip(added, self._added)}
+        self._token_bytes = np.array([sizes.get(index, 0) for index in range(max(sizes) + 1)], np.int32)
 
     def token_texts(self) -> list[str]:
         """The text of each id."""
@@ -53,17 +58,27 @@ class ByteBpe:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        between, before = self._sure_cuts()
+        token_bytes = self._token_bytes
 
         def encode_words(words: pa.Array) -> pa.Array:
-            ids = []
-            for some in batched(words.to_pylist(), _WORDS_PER_CALL):
-                ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            return pa.array(ids, pa.list_(pa.int32()))
-
-        ids_of, cuts = WordCache(encode_words), self._sure_cuts()
+            # A call costs more than a word, so words are strung together wherever they are sure to be cut apart.
+            data, offsets = utf8_bytes(words)
+            starts = offsets[:-1]
+            continues = (np.diff(offsets) > 1) & before[data[starts], data.take(starts + 1, mode="clip")]
+            continues[::_WORDS_PER_CALL] = False
+            ids = array("i")
+            for first, last in pairwise([*starts[~continues].tolist(), len(data)]):
+                text = data[first:last].tobytes().decode()
+                ids.extend(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            ids = np.array(ids, np.int32)
+            bounds = np.searchsorted(offsets_of(token_bytes[ids]), offsets)
+            return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
+        ids_of = WordCache(encode_words)
 
         def encode(texts: pa.Array) -> pa.ListArray:
-            words = cut_words(texts, *cuts)
+            words = cut_words(texts, between, before)
             return concatenate_lists(ids_of(words.distinct), words.slots, words.offsets)
 
         return encode
