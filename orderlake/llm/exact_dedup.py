@@ -18,7 +18,7 @@ from orderlake.workspace import release
 Normaliser = Callable[[Column], Column]
 
 _WHITE_SPACE = " \t\n\v\f\r"
-_FIRST_DIGIT_BYTES, _DIGIT_GROWTH, _WIDEST_DIGIT_BYTES = 128, 16, 1 << 20
+_FIRST_DIGIT_BYTES, _DIGIT_GROWTH, _WIDEST_DIGIT_BYTES = 128, 16, 1 << 30
 
 
 def without_white_space(text: Column) -> Column:
