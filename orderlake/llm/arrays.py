@@ -1,6 +1,7 @@
 """Ragged data inside a task: flat values, with offsets that say where each row starts and ends."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,18 @@ import pyarrow.compute as pc
 _TEXT_BYTES_AT_ONCE = 2 << 20
 
 
+def frees_memory(task: Callable[[Iterable], Iterator]) -> Callable[[Iterable], Iterator]:
+    """Hand a task's working memory back to the system, which its idle worker would otherwise hold on to."""
+
+    @wraps(task)
+    def run(batches):
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

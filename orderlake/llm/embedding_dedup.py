@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import list_values, ranges
+from orderlake.llm.arrays import frees_memory, list_values, ranges
 from orderlake.llm.e8 import LatticeHash
 from orderlake.llm.tables import one_row_per_id, store
 from orderlake.llm.tiles import PART_ROWS, component_members, linked_components, rim_tiles, with_components
@@ -94,6 +94,7 @@ def _of_one_size(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cells(payloads: DataFrame, lattice: LatticeHash) -> DataFrame:
+    @frees_memory
     def hash_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _of_one_size(batches):
             units = _unit_rows(batch["embedding"])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import offsets_of, portions, ranges, row_sums
+from orderlake.llm.arrays import frees_memory, offsets_of, portions, ranges, row_sums
 from orderlake.llm.tables import store
 from orderlake.llm.word_blocks import Block, join_words, read_blocks, store_blocks, word_counts
 from orderlake.llm.words import Words, split_words
@@ -87,6 +87,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     chain, symbol_counts = model.chain, np.maximum(model.symbol_counts, 1)
     smoothed_total = model.train_tokens + model.distinct_tokens + 1
 
+    @frees_memory
     def score_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
             counts = block.entries["count"].fill_null(0).to_numpy()
@@ -148,6 +149,7 @@ def _corpus_expectations(sequences: DataFrame, chain: Chain) -> Chain:
     states, shape = len(chain.start), np.vstack(chain).shape
     columns = [f"state_{state}" for state in range(states)]
 
+    @frees_memory
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
         for block in read_blocks(batches):

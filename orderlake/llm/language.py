@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import offsets_of, portions, ranges, row_sums, small_batches, text_portions, utf8_bytes
+from orderlake.llm.arrays import (
+    frees_memory,
+    offsets_of,
+    portions,
+    ranges,
+    row_sums,
+    small_batches,
+    text_portions,
+    utf8_bytes,
+)
 from orderlake.llm.piece_model import unspanned_pairs
 from orderlake.llm.tables import store, whole_text
 from orderlake.llm.words import WordCache, Words, cut_words
@@ -149,6 +158,7 @@ def identify(text: Column | str, profiles: LanguageProfiles) -> Column:
         return pa.FixedSizeListArray.from_arrays(logs.ravel(), len(languages))
 
     @F.arrow_udf("lang string, score double")
+    @frees_memory
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         likelihoods_of, names = WordCache(likelihoods), pa.array([*languages, UNDETERMINED])
         for texts in columns:
@@ -180,6 +190,7 @@ def _has_letter(words: pa.Array) -> np.ndarray:
 
 
 def _word_counts(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    @frees_memory
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             distinct, slots, offsets = vocabulary.words(batch["text"])
@@ -197,6 +208,7 @@ def _word_counts(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _expected_pieces(words: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> np.ndarray:
     """How often each language uses each piece, averaged over all segmentations of its words."""
 
+    @frees_memory
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(weights.size)
         for batch in batches:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import offsets_of, ranges, row_sums, scramble, small_batches, utf8_bytes
+from orderlake.llm.arrays import frees_memory, offsets_of, ranges, row_sums, scramble, small_batches, utf8_bytes
 from orderlake.llm.hyper_minhash import BUCKETS, band_keys, may_reach, rows_per_band, sketch
 from orderlake.llm.tables import one_row_per_id, store, whole_text
 from orderlake.llm.tiles import PART_ROWS, Matcher, component_members, linked_components, with_components
@@ -119,6 +119,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketches(texts: DataFrame, width: int) -> DataFrame:
+    @frees_memory
     def sketch_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             hashes, offsets = _shingle_sets(batch["text"], width)
@@ -140,6 +141,7 @@ def _registers(column: pa.Array) -> np.ndarray:
 
 
 def _bands(sketches: DataFrame, rows: int) -> DataFrame:
+    @frees_memory
     def band(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = band_keys(_registers(batch["registers"]), rows)
@@ -179,6 +181,7 @@ def _too_original(texts: DataFrame, similarity: Similarity) -> DataFrame:
     This thins out, in linear time, the crowded bands of documents that merely quote the same passage.
     """
 
+    @frees_memory
     def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             hashes, offsets = _shingle_sets(batch["text"], similarity.shingle_words)

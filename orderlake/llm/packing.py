@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import list_values, offsets_of, ranges, small_batches
+from orderlake.llm.arrays import frees_memory, list_values, offsets_of, ranges, small_batches
 from orderlake.llm.byte_bpe import ByteBpe
 from orderlake.llm.tables import store, whole_text
 from orderlake.operators.ranking import running_totals
@@ -60,6 +60,7 @@ def pack(docs: DataFrame, tokenizer: ByteBpe, packing: Packing = Packing()) -> D
     docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     first_ids = _first_ids_of_shards(docs, packing.shard_bytes)
 
+    @frees_memory
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoder()
         for batch in small_batches(batches):
@@ -69,6 +70,7 @@ def pack(docs: DataFrame, tokenizer: ByteBpe, packing: Packing = Packing()) -> D
             columns = [shards.astype(np.int32), batch["doc_id"], _as_binary(ended, offsets + np.arange(len(offsets)))]
             yield pa.record_batch(columns, ["shard", "doc_id", "ids"])
 
+    @frees_memory
     def pack_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for shard, documents in groupby(rows, itemgetter("shard")):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
-from orderlake.llm.arrays import concatenate_lists, list_values, portions, utf8_bytes
+from orderlake.llm.arrays import concatenate_lists, frees_memory, list_values, portions, utf8_bytes
 from orderlake.llm.piece_model import SPACE_MARK, text_pieces, unspanned_pairs
 from orderlake.llm.tables import store
 from orderlake.llm.word_blocks import join_words, read_blocks, store_blocks
@@ -30,7 +30,7 @@ from orderlake.workspace import release
 _PLACES = 256
 # Each character becomes a few wide edges, which one task has to sort.
 _CHARACTERS_PER_TASK = 300_000
-_WORDS_PER_BATCH = 1 << 18
+_WORDS_PER_BATCH = 1 << 17
 # How much more than the rarest piece an unknown character costs in SentencePiece's unigram model.
 _UNKNOWN_PENALTY = 10
 
@@ -92,7 +92,6 @@ def decode(ids: Column | str, model: ModelProto) -> Column:
     openings = [s.removeprefix(prefix) if e.type == e.NORMAL else s for s, e in zip(surfaces, model.pieces)]
     table = pa.array(surfaces + openings, pa.large_binary())
 
-    @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
         pieces, offsets = list_values(lists)
         pieces = np.where((pieces >= 0) & (pieces < size), pieces, unknown).astype(np.int32)
@@ -103,7 +102,12 @@ def decode(ids: Column | str, model: ModelProto) -> Column:
         buffers = [None, pa.py_buffer(bounds[offsets]), pa.py_buffer(data)]
         return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
 
-    return F.make_valid_utf8(spell(ids).cast("string"))
+    @F.arrow_udf("binary")
+    @frees_memory
+    def spell_all(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(spell, columns)
+
+    return F.make_valid_utf8(spell_all(ids).cast("string"))
 
 
 def _surface(entry: ModelProto.SentencePiece, model: ModelProto) -> bytes:
@@ -215,6 +219,7 @@ def _encode_unbroken_runs(words: DataFrame, model: ModelProto) -> DataFrame:
     return words.mapInArrow(encode_runs, "word string, ids array<int>")
 
 
+@frees_memory
 def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in read_blocks(batches):
         ids = block.entries["ids"].combine_chunks()

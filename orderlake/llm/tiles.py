@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.arrays import frees_memory
 from orderlake.llm.tables import store
 from orderlake.operators.dedup import first_per_key
 from orderlake.operators.graph import connected_components
@@ -114,6 +115,7 @@ def _part_among(parts: str) -> Column:
 def _spanning_links(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     """Links that connect what is connected in each tile. Most tiles are tiny, so a task streams through them."""
 
+    @frees_memory
     def span(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in _whole_tiles(batches):
             known = rows["component"].to_numpy()[: bounds[-1]]

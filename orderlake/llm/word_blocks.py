@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import offsets_of, small_batches
+from orderlake.llm.arrays import frees_memory, offsets_of, small_batches
 from orderlake.llm.tables import store, whole_text
 from orderlake.llm.words import Words, merge_words
 from orderlake.operators.joins import lookup
@@ -37,6 +37,7 @@ class Block(NamedTuple):
 def store_blocks(docs: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
     """Split the documents into words and store them, one row per `block`."""
 
+    @frees_memory
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, parts, size = [], [], 0
         for batch in small_batches(batches):
