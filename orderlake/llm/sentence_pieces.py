@@ -9,6 +9,8 @@ word, and Spark's `aggregate` folds them into the cheapest path. What a path cos
   rank and a place, is lexicographically least. Viterbi over such lists finds exactly that path.
 """
 
+import base64
+import json
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -19,9 +21,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
-from orderlake.llm.arrays import concatenate_lists, frees_memory, list_values, portions, utf8_bytes
+from orderlake.llm.arrays import concatenate_lists, frees_memory, portions
 from orderlake.llm.piece_model import SPACE_MARK, text_pieces, unspanned_pairs
-from orderlake.llm.tables import store
+from orderlake.llm.tables import store, whole_text
 from orderlake.llm.word_blocks import join_words, read_blocks, store_blocks
 from orderlake.llm.words import Words, cut_words
 from orderlake.workspace import release
@@ -84,30 +86,14 @@ def decode(ids: Column | str, model: ModelProto) -> Column:
     A null array is empty, control pieces vanish, null and foreign ids read as the unknown piece, and
     bytes that are no UTF-8 become U+FFFD.
     """
-    unknown = next(index for index, entry in enumerate(model.pieces) if entry.type == entry.UNKNOWN)
-    surfaces = [_surface(entry, model) for entry in model.pieces]
-    prefix = b" " if model.normalizer_spec.add_dummy_prefix else b""
-    size, is_silent = len(surfaces), np.array([not surface for surface in surfaces])
-    # A text's first piece is looked up in a second table, without the space that encoding put before it.
-    openings = [s.removeprefix(prefix) if e.type == e.NORMAL else s for s, e in zip(surfaces, model.pieces)]
-    table = pa.array(surfaces + openings, pa.large_binary())
-
-    def spell(lists: pa.Array) -> pa.Array:
-        pieces, offsets = list_values(lists)
-        pieces = np.where((pieces >= 0) & (pieces < size), pieces, unknown).astype(np.int32)
-        audible = np.append(np.flatnonzero(~is_silent[pieces]), len(pieces))
-        firsts = audible[np.searchsorted(audible, offsets[:-1])]
-        pieces[firsts[firsts < offsets[1:]]] += size
-        data, bounds = utf8_bytes(table.take(pieces))
-        buffers = [None, pa.py_buffer(bounds[offsets]), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
-
-    @F.arrow_udf("binary")
-    @frees_memory
-    def spell_all(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(spell, columns)
-
-    return F.make_valid_utf8(spell_all(ids).cast("string"))
+    # One constant holds the bytes of all pieces. They are only checked once joined, as a character may span several.
+    surfaces = json.dumps([base64.b64encode(_surface(entry, model)).decode() for entry in model.pieces])
+    table, unknown = F.from_json(F.lit(surfaces), "array<binary>").cast("array<string>"), model.trainer_spec.unk_surface
+    pieces = F.transform(ids, lambda index: F.coalesce(F.get(table, index), F.lit(unknown)))
+    text = whole_text(F.array_join(pieces, ""))
+    if model.normalizer_spec.add_dummy_prefix:
+        text = F.regexp_replace(text, f"^{SPACE_MARK}", "")
+    return F.replace(text, F.lit(SPACE_MARK), F.lit(" "))
 
 
 def _surface(entry: ModelProto.SentencePiece, model: ModelProto) -> bytes:
@@ -115,7 +101,7 @@ def _surface(entry: ModelProto.SentencePiece, model: ModelProto) -> bytes:
         return bytes([int(entry.piece.strip("<>"), 16)])
     if entry.type == entry.UNKNOWN:
         return model.trainer_spec.unk_surface.encode()
-    return b"" if entry.type == entry.CONTROL else entry.piece.replace(SPACE_MARK, " ").encode()
+    return b"" if entry.type == entry.CONTROL else entry.piece.encode()
 
 
 def _unigram_paths(model: ModelProto) -> _Paths:
