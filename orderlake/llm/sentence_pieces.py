@@ -74,9 +74,12 @@ def encode(docs: DataFrame, model: ModelProto) -> DataFrame:
     words = store(blocks.select(F.explode("words").alias("word")).distinct(), "words")
     fits = F.length("word") < _PLACES
     folded = _viterbi(_lattices(words.where(fits), paths), model, paths)
-    lexicon = store(folded.union(_encode_unbroken_runs(words.where(~fits), model)), "lexicon")
+    encoded = folded.union(_encode_unbroken_runs(words.where(~fits), model))
+    narrow_ids = F.col("ids").cast("array<short>" if len(model.pieces) <= 1 << 15 else "array<int>")
+    lexicon = store(encoded.withColumn("ids", narrow_ids), "lexicon")
+    release(words)
     joined = join_words(blocks, lexicon)
-    release(words, lexicon)
+    release(lexicon)
     return joined.mapInArrow(_assemble, "doc_id long, ids array<int>")
 
 
@@ -208,7 +211,7 @@ def _encode_unbroken_runs(words: DataFrame, model: ModelProto) -> DataFrame:
 @frees_memory
 def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in read_blocks(batches):
-        ids = block.entries["ids"].combine_chunks()
+        ids = block.entries["ids"].combine_chunks().cast(pa.list_(pa.int32()))
         for rows in portions(np.diff(block.offsets), _WORDS_PER_BATCH):
             offsets = block.offsets[rows.start : rows.stop + 1]
             joined = concatenate_lists(ids, block.slots[offsets[0] : offsets[-1]], offsets - offsets[0])
