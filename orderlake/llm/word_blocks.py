@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +65,10 @@ def join_words(blocks: DataFrame, table: DataFrame) -> DataFrame:
     """Give each block the rows of `table` for its words, for `read_blocks`. A missing `word` gets nulls."""
 
     def gather(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        entries = rows.sort_by("slot").drop_columns(["block", "slot"])
-        return pa.table({"block": [key[0].as_py()], "entries": [_pack(entries)]})
+        # Parquet holds short lists in a third less space than Arrow's own format.
+        entries, sink = rows.sort_by("slot").drop_columns(["block", "slot"]), pa.BufferOutputStream()
+        pq.write_table(entries, sink, compression="zstd", use_dictionary=False)
+        return pa.table({"block": [key[0].as_py()], "entries": [sink.getvalue().to_pybytes()]})
 
     wanted = blocks.select("block", F.posexplode_outer("words").alias("slot", "word"))
     # Stored in between, the shuffle by word is freed before the one by block takes up its space.
@@ -77,8 +80,9 @@ def join_words(blocks: DataFrame, table: DataFrame) -> DataFrame:
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for row in zip(batch["documents"], batch["slots"], batch["entries"]):
-            documents, planes, entries = (pa.ipc.open_stream(cell.as_py()).read_all() for cell in row)
+        for *packed, found in zip(batch["documents"], batch["slots"], batch["entries"]):
+            documents, planes = (pa.ipc.open_stream(cell.as_py()).read_all() for cell in packed)
+            entries = pq.ParquetFile(pa.BufferReader(found.as_py())).read(use_threads=False)
             slots = np.column_stack([plane.to_numpy() for plane in planes.columns]).view("<i4").ravel()
             offsets = offsets_of(documents["length"].to_numpy())
             yield Block(documents["doc_id"].combine_chunks(), offsets, slots, entries)
