@@ -16,6 +16,7 @@ from orderlake.llm.main_text import extract_main_text
 from orderlake.llm.near_dedup import Similarity, near_duplicates
 from orderlake.llm.packing import Packing, pack
 from orderlake.llm.piece_model import load_model, text_pieces
+from orderlake.llm.tables import one_row_per_id
 from orderlake.session import configure, fit_shuffles
 from orderlake.sources.files import FileStore
 
@@ -48,8 +49,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of texts that differ only in white space, with a digest to look the text up by."""
-    docs = read_table(spark, data_dir, "documents")
+    """Every document's group of texts that differ only in white space, with a digest to look the text up by.
+
+    Rows that share an id are one document, and its digest is that of the text by which it was grouped.
+    """
+    docs = one_row_per_id(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id", "text")
     digests = docs.select("doc_id", F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256"))
     return exact_duplicates(docs).join(digests, "doc_id")
 

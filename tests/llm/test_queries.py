@@ -1,9 +1,11 @@
 """The ready-made queries and the pipeline on the sample tables and on empty ones."""
 
+import hashlib
 import html
 import re
 import zlib
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -53,6 +55,14 @@ def test_duplicate_groups_match_their_sql(results, small_dir):
     assert_same_result(results[queries.near_duplicate_groups], run_sql(queries.NEAR_DUPLICATE_GROUPS_SQL, small_dir))
 
 
+def test_a_repeated_id_has_one_row_with_the_digest_of_its_group(spark, tmp_path):
+    docs = pa.table({"doc_id": [1, 1, 2, 2, 3], "text": ["b", "a", " a", " a", None]})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    of_a, of_nothing = (hashlib.sha256(text).hexdigest() for text in (b"a", b""))
+    expected = [(1, 2, 2, False, of_a), (2, 2, 2, True, of_a), (3, 3, 1, True, of_nothing)]
+    assert_same_rows(queries.exact_duplicate_groups(spark, str(tmp_path)), expected)
+
+
 def test_vector_groups_match_brute_force(results, small_dir):
     vectors = rows_of(run_sql("SELECT vec_id, embedding, label FROM embeddings", small_dir))
     assert_same_rows(results[queries.embedding_duplicate_groups], by_all_pairs(vectors))
