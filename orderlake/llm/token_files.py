@@ -5,6 +5,7 @@ for that id. A prefix scan over the blocks then tells each how many documents ca
 the last of them ended, so a document may span any number of blocks and a file may have any size.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
@@ -67,7 +68,12 @@ def count_tokens(
 
 def locate(path: str) -> tuple[FileSystem, str]:
     """The Arrow file system of a path as Spark spells it, and the path within it."""
-    return FileSystem.from_uri(quote(path, safe="/:@"))
+    return FileSystem.from_uri(arrow_uri(path))
+
+
+def arrow_uri(path: str) -> str:
+    """A path as Arrow spells it: escaped, and with `s3` for the schemes of Hadoop's S3 connectors."""
+    return quote(re.sub(r"^s3[an]://", "s3://", path), safe="/:@")
 
 
 def _read_ids(file: str, first: int, last: int, id_type: np.dtype) -> np.ndarray:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm.token_files import count_tokens
+from orderlake.llm.token_files import arrow_uri, count_tokens
 from tests.comparison import assert_same_rows
 
 END = 0x0101
@@ -37,3 +37,8 @@ def test_a_folder_without_files_has_no_documents(spark, tmp_path):
 def test_an_end_id_that_the_files_cannot_hold_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="not an id"):
         count_tokens(spark, str(tmp_path), 70_000)
+
+
+def test_sparks_paths_are_respelled_for_arrow():
+    assert arrow_uri("s3a://example/run 1/100%.bin") == "s3://example/run%201/100%25.bin"
+    assert arrow_uri("hdfs://example:8020/s3a/0.bin") == "hdfs://example:8020/s3a/0.bin"
