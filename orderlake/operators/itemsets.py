@@ -18,7 +18,7 @@ from orderlake.functions.text import or_default
 from orderlake.operators.joins import lookup
 from orderlake.operators.reshape import union_all
 from orderlake.session import fixed_task_count
-from orderlake.workspace import materialize
+from orderlake.workspace import materialize, release
 
 _MAX_SET_ASIDE = 63
 
@@ -30,23 +30,29 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int, tile
     stored. The result has the sorted array `items` and the count `baskets`.
     """
     occurrences = _item_occurrences(contents, min_baskets, tile_size)
-    levels, prefix = [], []
+    levels, prefix, stored = [], [], []
     for size in range(2, max_size + 1):
         candidates = _extend(occurrences, prefix, f"item_{size - 1}")
         prefix = [*prefix, f"item_{size - 1}"]
         members = [*prefix, "item"]
-        frequent = (
-            candidates.groupBy(*members)
-            .agg((F.count("*") + F.bit_count(F.max("in_largest"))).alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
         if size < max_size:
-            frequent = materialize(frequent, "itemsets")
-            occurrences = materialize(lookup(candidates, frequent, members, "left_semi"), "occurrences")
+            # Both the count and the next level read these, so they are expanded once and stored.
+            candidates = materialize(candidates, "candidates")
+            release(*stored)
+            stored = [candidates]
+            frequent = materialize(_frequent(candidates, members, min_baskets), "itemsets")
+            occurrences = lookup(candidates, frequent, members, "left_semi")
+        else:
+            frequent = _frequent(candidates, members, min_baskets)
         levels.append(frequent.select(F.sort_array(F.array(*members)).alias("items"), "baskets"))
     return union_all(levels)
 
 
+def _frequent(candidates: DataFrame, members: list[str], min_baskets: int) -> DataFrame:
+    baskets = F.count("*") + F.bit_count(F.max("in_largest"))
+    return candidates.groupBy(*members).agg(baskets.alias("baskets")).where(F.col("baskets") >= min_baskets)
+
+
 def _item_occurrences(contents: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
     """The frequent items of all baskets but the largest.
 
