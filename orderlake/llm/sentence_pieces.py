@@ -90,13 +90,25 @@ def decode(ids: Column | str, model: ModelProto) -> Column:
     bytes that are no UTF-8 become U+FFFD.
     """
     # One constant holds the bytes of all pieces. They are only checked once joined, as a character may span several.
-    surfaces = json.dumps([base64.b64encode(_surface(entry, model)).decode() for entry in model.pieces])
-    table, unknown = F.from_json(F.lit(surfaces), "array<binary>").cast("array<string>"), model.trainer_spec.unk_surface
-    pieces = F.transform(ids, lambda index: F.coalesce(F.get(table, index), F.lit(unknown)))
-    text = whole_text(F.array_join(pieces, ""))
+    surfaces = [base64.b64encode(_surface(entry, model)).decode() for entry in model.pieces]
+    table, unknown = _constant(surfaces, "array<binary>").cast("array<string>"), model.trainer_spec.unk_surface
+    text = F.array_join(F.transform(ids, lambda index: F.get(table, index)), "", unknown)
     if model.normalizer_spec.add_dummy_prefix:
-        text = F.regexp_replace(text, f"^{SPACE_MARK}", "")
-    return F.replace(text, F.lit(SPACE_MARK), F.lit(" "))
+        text = F.substr(text.cast("binary"), F.when(_opens_with_space_mark(ids, model), 2).otherwise(1)).cast("string")
+    return whole_text(text)
+
+
+def _opens_with_space_mark(ids: Column | str, model: ModelProto) -> Column:
+    """Whether the first piece that is no control starts with `▁`. It is only searched for after a control."""
+    controls = [index for index, entry in enumerate(model.pieces) if entry.type == entry.CONTROL]
+    after_controls = F.get(F.filter(ids, lambda index: F.isnull(index) | ~index.isin(controls)), 0)
+    first = F.when(F.get(ids, 0).isin(controls), after_controls).otherwise(F.get(ids, 0))
+    return F.get(_constant([entry.piece.startswith(SPACE_MARK) for entry in model.pieces], "array<boolean>"), first)
+
+
+def _constant(values: list, array_type: str) -> Column:
+    """A long array as one literal, where `lit` would make an expression of every element."""
+    return F.from_json(F.lit(json.dumps(values)), array_type)
 
 
 def _surface(entry: ModelProto.SentencePiece, model: ModelProto) -> bytes:
@@ -104,7 +116,7 @@ def _surface(entry: ModelProto.SentencePiece, model: ModelProto) -> bytes:
         return bytes([int(entry.piece.strip("<>"), 16)])
     if entry.type == entry.UNKNOWN:
         return model.trainer_spec.unk_surface.encode()
-    return b"" if entry.type == entry.CONTROL else entry.piece.encode()
+    return b"" if entry.type == entry.CONTROL else entry.piece.replace(SPACE_MARK, " ").encode()
 
 
 def _unigram_paths(model: ModelProto) -> _Paths:

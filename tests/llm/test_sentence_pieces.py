@@ -44,6 +44,8 @@ def test_any_ids_can_be_decoded(spark):
     model = load_model()
     words = processor_of(model).encode("two words")
     plain = [[], [1, *words, 2], [0, *words], [3 + 0x20, *words], [3 + 0xFF]]
+    plain += [[1, 2], [1, 1, *words], [1, 0, *words], [1, 3 + 0x20, *words], processor_of(model).encode("  é")]
+    plain += [[*words, *(3 + octet for octet in "▁".encode())]]
     rows = frame(spark, [(ids,) for ids in [*plain, None, [None], [-1], [32_000]]], "ids array<int>")
     expected = [*map(processor_of(model).decode, plain), "", *[processor_of(model).decode([0])] * 3]
     assert [text for (text,) in rows_of(rows.select(decode("ids", model)))] == expected
