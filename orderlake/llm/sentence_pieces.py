@@ -166,34 +166,36 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int]:
 
 
 def _lattices(words: DataFrame, paths: _Paths) -> DataFrame:
-    """The `edges` of each `word`. Every character is an edge, even if it is no piece."""
+    """The `edges` of each `word`, in the order of their ends. Every character is an edge, even if it is no piece."""
     spark = words.sparkSession
     table = spark.createDataFrame(pa.table({"piece": list(paths.of_piece), "path": list(paths.of_piece.values())}))
+    table = table.withColumn("path", F.col("path").cast(paths.type))
     characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
     tasks = max(characters // _CHARACTERS_PER_TASK, spark.sparkContext.defaultParallelism)
 
     start, end = F.col("start"), F.col("end")
-    furthest = F.least(F.length("word"), start + max(map(len, paths.of_piece)))
+    earliest = F.greatest(F.lit(0), end - max(map(len, paths.of_piece)))
     substrings = (
         words.repartition(tasks, "word")
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, furthest)))
-        .withColumn("piece", F.substr("word", start + 1, end - start))
+        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
+        .withColumn("substring", F.substr("word", start + 1, end - start))
     )
-    matched = substrings.join(F.broadcast(table.withColumn("path", F.col("path").cast(paths.type))), "piece", "left")
-    edge = F.struct(start, end, F.coalesce("path", F.lit(paths.of_unknown).cast(paths.type)).alias("path"))
+    # Spark probes a table of numbers faster than one of strings, so the spelling is only compared on a hit.
+    hits = substrings.join(F.broadcast(table), F.xxhash64("substring") == F.xxhash64("piece"), "left")
+    matched = hits.withColumn("path", F.when(F.col("piece") == F.col("substring"), F.col("path")))
+    edge = F.struct(end, start, F.coalesce("path", F.lit(paths.of_unknown).cast(paths.type)).alias("path"))
     edges = matched.where(F.isnotnull("path") | (end == start + 1))
-    return edges.groupBy("word").agg(F.collect_list(edge).alias("edges"))
+    return edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
 
 def _viterbi(lattices: DataFrame, model: ModelProto, paths: _Paths) -> DataFrame:
-    """Fold over a word's characters. The state lists the best path to each place so far."""
+    """Fold over a word's edges. The state lists the best path to each place so far."""
     unknown, first_byte = len(model.pieces), [entry.type for entry in model.pieces].index(model.SentencePiece.BYTE)
 
-    def advance(best: Column, place: Column) -> Column:
-        arriving = F.filter("edges", lambda edge: edge["end"] == place)
-        offers = F.transform(arriving, lambda edge: paths.extend(best[edge["start"]], edge["path"], edge["start"]))
-        return F.array_append(best, F.array_min(offers))
+    def advance(best: Column, edge: Column) -> Column:
+        offer = paths.extend(best[edge["start"]], edge["path"], edge["start"])
+        return F.array_append(F.slice(best, 1, edge["end"]), F.least(F.get(best, edge["end"]), offer))
 
     def ids_of(piece: Column) -> Column:
         index = (piece / _PLACES).cast("int")
@@ -202,7 +204,7 @@ def _viterbi(lattices: DataFrame, model: ModelProto, paths: _Paths) -> DataFrame
         return F.when(index == unknown, byte_ids).otherwise(F.array(index))
 
     at_start = F.lit([paths.empty]).cast(f"array<{paths.type}>")
-    best = F.aggregate(F.sequence(F.lit(1), F.length("word")), at_start, advance)
+    best = F.aggregate("edges", at_start, advance)
     in_order = F.array_sort(paths.pieces(F.element_at(best, -1)), lambda a, b: a % _PLACES - b % _PLACES)
     return lattices.select("word", F.flatten(F.transform(in_order, ids_of)).alias("ids"))
 
