@@ -10,9 +10,11 @@ from orderlake.functions.conditions import clamp_non_negative, first_label
 from orderlake.functions.dates import instant
 from orderlake.functions.money import sum_amount, sum_cents, to_amount, to_cents
 from orderlake.functions.text import or_default
+from orderlake.operators.joins import lookup
 from orderlake.operators.reshape import union_all, union_labelled
 from orderlake.plans.sales import fact_lines
 from orderlake.schemas import CLEANING_AUDIT, FOREIGN_KEYS, KEYS, WAREHOUSE_TABLES
+from orderlake.workspace import materialize, release
 
 TOLERANCE = 0.01
 LINE_KEY = ("order_id", "product_id")
@@ -99,8 +101,8 @@ def compare_copy(source: DataFrame, copy: DataFrame, ids_per_range: int = 1 << 1
     The id is the first column; null ids form a range of their own. Each range is reduced to a sum of
     row hashes before the shuffle, so a damaged value is found without moving any rows.
     """
-    key, columns = F.col(source.columns[0]), source.columns
-    first_id = (key - F.pmod(key, F.lit(ids_per_range))).alias("first_id")
+    columns = source.columns
+    first_id = _range_start(columns[0], ids_per_range).alias("first_id")
     # A hash skips nulls, so where they are is hashed as well.
     row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)").alias("hash")
     is_source = F.col("side") == "source"
@@ -115,6 +117,67 @@ def compare_copy(source: DataFrame, copy: DataFrame, ids_per_range: int = 1 << 1
     )
 
 
+def _range_start(key: str, ids_per_range: int) -> Column:
+    return F.col(key) - F.pmod(F.col(key), F.lit(ids_per_range))
+
+
+def copy_differences(source: DataFrame, copy: DataFrame, ids_per_range: int = 1 << 10) -> DataFrame:
+    """Each `row_id` whose rows in the copy are not exactly those of the source, with the first `problem` that applies.
+
+    - `lost`: none of its rows was copied.
+    - `unexpected`: the source lacks the id.
+    - `altered`: the copy has a row that the source lacks. In `altered_columns` it has a value new to that id.
+    - `incomplete`: a row occurs less often than in the source.
+    - `repeated`: a row occurs more often.
+
+    Rows without an id cannot be paired, so they are counted together and have no `altered_columns`.
+    """
+    versions = _versions_in_damaged_ranges(source, copy, ids_per_range)
+    in_source, in_copy = F.col("in_source"), F.col("in_copy")
+    missing, surplus = (F.sum(clamp_non_negative(gap)) for gap in (in_source - in_copy, in_copy - in_source))
+    problems = {
+        "lost": F.sum(in_copy) == 0,
+        "unexpected": F.sum(in_source) == 0,
+        "altered": F.min(in_source) == 0,
+        "incomplete": missing > 0,
+        "repeated": surplus > 0,
+    }
+    ids = versions.groupBy("row_id").agg(
+        first_label(problems).alias("problem"),
+        F.sum(in_source).alias("source_rows"),
+        F.sum(in_copy).alias("copied_rows"),
+        missing.alias("missing_rows"),
+        surplus.alias("surplus_rows"),
+    )
+    faulty = materialize(ids.where(F.isnotnull("problem")), "faulty_ids")
+    altered = lookup(versions, faulty.where(F.col("problem") == "altered"), "row_id", "left_semi")
+    return faulty.join(_altered_columns(altered, source.columns[1:]), "row_id", "left")
+
+
+def _versions_in_damaged_ranges(source: DataFrame, copy: DataFrame, ids_per_range: int) -> DataFrame:
+    """How often each distinct row is `in_source` and `in_copy`. Rows of ranges with equal checksums are not moved."""
+    ranges = compare_copy(source, copy, ids_per_range)
+    damaged = materialize(ranges.where(~F.col("is_identical")).select("first_id"), "damaged_ranges")
+    (key, *others), is_source = source.columns, F.col("side") == "source"
+    versions = (
+        union_labelled({"source": source, "copy": copy}, "side")
+        .join(damaged, _range_start(key, ids_per_range).eqNullSafe(damaged["first_id"]), "left_semi")
+        .groupBy(F.col(key).alias("row_id"), *others)
+        .agg(F.count_if(is_source).alias("in_source"), F.count_if(~is_source).alias("in_copy"))
+    )
+    versions = materialize(versions, "row_versions")
+    release(damaged)
+    return versions
+
+
+def _altered_columns(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = F.posexplode(F.array(*(F.col(name).cast("string") for name in columns))).alias("place", "value")
+    cells = versions.select("row_id", "in_source", values).groupBy("row_id", "place", "value")
+    new_values = cells.agg(F.sum("in_source").alias("in_source")).where(F.col("in_source") == 0)
+    names = (F.when(F.bool_or(F.col("place") == place), name) for place, name in enumerate(columns))
+    return new_values.groupBy("row_id").agg(F.concat_ws(",", *names).alias("altered_columns"))
+
+
 def orphans(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Each value of `key`, null included, that no parent row has, and how many rows refer to it."""
     referred = rows.groupBy(key).agg(F.count("*").alias("row_count"))

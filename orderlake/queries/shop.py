@@ -70,6 +70,10 @@ class Shop:
     def landed_lines(self) -> DataFrame:
         return self._read("landed_lines", schemas.LANDED_LINES)
 
+    def outlet(self, table: str) -> DataFrame:
+        """A source table of the second shop, from which the `landed_lines` were extracted."""
+        return self._read(f"outlet_{table}", schemas.RAW_SCHEMAS[table])
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         path = f"{self._data_dir}/{name}.parquet"
         fit_shuffles(self.spark, self._files.size(path))

@@ -16,6 +16,7 @@ HUGE_ID = 2**63 - 1
 
 _SCHEMAS = {
     **{f"raw_{table}": schema for table, schema in schemas.RAW_SCHEMAS.items()},
+    **{f"outlet_{table}": schema for table, schema in schemas.RAW_SCHEMAS.items()},
     "order_updates": schemas.ORDER_UPDATES,
     "customer_versions": schemas.CUSTOMER_VERSIONS,
     "fact_archive": schemas.FACT_SCHEMA,
@@ -202,6 +203,19 @@ LANDED_LINES = [
     for line_id, (table, file, text) in enumerate((*file, text) for file, texts in _LINES.items() for text in texts)
 ]
 
+# What the landed lines were extracted from.
+OUTLET = {
+    "customers": [
+        (1, " Ada ", 'Stone, "Jr."', "ada@shop.example", "São Tervin", "", "2022-01-15"),
+        (2, "Bo", "Reed", None, None, None, "2022-01-16"),
+        (None, "No", "Key", None, None, None, None),
+    ],
+    "products": [(10, "Lamp, tall", "Home", 20.0, 5), (11, "Ball", None, NAN, None), (12, "cable", "Home", INF, 0)],
+    "orders": [(100, 1, "2024-12-31 23:59:59.0", "completed", "UMT")] * 2 + [(-HUGE_ID, None, None, None, None)],
+    "order_items": [(1, 100, 10, 2, 19.99), (2, 100, 12, 1, 4.01)],
+    "payments": [(HUGE_ID, 100, "cash", "paid", None, -0.0)],
+}
+
 TABLES = {
     "raw_customers": CUSTOMERS,
     "raw_products": PRODUCTS,
@@ -212,11 +226,12 @@ TABLES = {
     "customer_versions": CUSTOMER_VERSIONS,
     "fact_archive": FACT_ARCHIVE,
     "landed_lines": LANDED_LINES,
+    **{f"outlet_{table}": rows for table, rows in OUTLET.items()},
 }
 
 
 def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write all nine input tables into `folder`; those not given are empty."""
+    """Write all input tables into `folder`; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in _SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), schema, zoned=False), folder / f"{name}.parquet")

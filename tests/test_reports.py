@@ -73,6 +73,40 @@ def test_only_lines_of_an_earlier_file_are_redelivered(spark):
     assert_same_rows(found, [("z", 3, 0, 0.0), ("b", 4, 2, 0.5), ("c", 1, 1, 1.0), ("d", 1, 0, 0.0)])
 
 
+def test_every_way_in_which_a_copy_differs_is_named_and_faithful_ids_are_not(spark):
+    source_and_copy = {
+        1: ([("a", 1.0), ("a", 1.0), ("b", float("nan"))], [("b", float("nan")), ("a", 1.0), ("a", 1.0)]),
+        2: ([("a", 1.0)], []),
+        3: ([], [("a", 1.0)]),
+        4: ([("a", 1.0)], [("a ", 1.01)]),
+        5: ([("a", 1.0), ("b", 1.0)], [("a", 1.0), ("b", 1.0), ("b", None)]),
+        6: ([("a", 1.0), ("b", 2.0)], [("a", 1.0), ("a", 1.0)]),
+        7: ([("a", 1.0)], [("a", 1.0)] * 3),
+        # These two trade a value, which leaves every count and total of their range as it was.
+        8: ([("a", 1.0)], [("a", 2.0)]),
+        9: ([("a", 2.0)], [("a", 1.0)]),
+        12: ([(None, None)], [(None, None)]),
+        None: ([("a", 1.0)], [("A", 1.0)]),
+    }
+
+    def table(side: int):
+        rows = [(key, *row) for key, sides in source_and_copy.items() for row in sides[side]]
+        return frame(spark, rows, "id long, name string, price double")
+
+    expected = [
+        (2, "lost", 1, 0, 1, 0, None),
+        (3, "unexpected", 0, 1, 0, 1, None),
+        (4, "altered", 1, 1, 1, 1, "name,price"),
+        (5, "altered", 2, 3, 0, 1, "price"),
+        (6, "incomplete", 2, 2, 1, 1, None),
+        (7, "repeated", 1, 3, 0, 2, None),
+        (8, "altered", 1, 1, 1, 1, "price"),
+        (9, "altered", 1, 1, 1, 1, "price"),
+        (None, "altered", 1, 1, 1, 1, None),
+    ]
+    assert_same_rows(quality.copy_differences(table(0), table(1), ids_per_range=4), expected)
+
+
 def test_status_transitions_follow_extraction_time_and_skip_repeats(spark):
     orders = frame(spark, [(order, 1, day(1), "pending", "UMT") for order in (1, 2)], CLEAN_SCHEMAS["orders"])
     seen = [(1, 1, "completed", 6), (2, 1, "Shipped", 2), (2, 1, "Shipped", 2), (3, 1, "shipped", 3)]
