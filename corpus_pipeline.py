@@ -19,8 +19,8 @@ from orderlake.workspace import release
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, then drop the texts that are not probably in one of them.
 
-    Null, empty and letterless texts go. A row without a label is judged by its text like any other,
-    but if no row has one, no language is known and nothing stays.
+    Null, empty and letterless texts go, and so do those that no learned language explains better than chance.
+    A row without a label is judged by its text like any other, but if no row has one, nothing stays.
     """
     configure(spark)
     return language.keep_languages(docs, language.train(docs, text_pieces(load_model())))

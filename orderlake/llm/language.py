@@ -3,6 +3,9 @@
 Each language has its own probabilities for the pieces. A text's likelihood is the sum over all ways
 to spell it with them, found by the forward algorithm, so no tokenizer's choice favours a language.
 That sum factors at every place that no piece spans, and so it is worked out once per distinct word.
+
+One of the learned languages always fits best, even a text in none of them. So they are also held against
+a background model in which all pieces are equally likely, and which explains foreign text better.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -39,6 +42,9 @@ _WORD_END = (1 << _CHARACTER_BITS) - 1
 _CELLS_AT_ONCE = 1 << 18
 # The weight, in every language, of the distribution of all languages together.
 _SHARED_WEIGHT = 0.01
+# The odds that a word comes from the background instead. They limit what one name, address or key can count.
+_STRAY_WORD_ODDS = 1e-3
+_VERDICT_FIELDS = ["lang", "score", "familiarity"]
 
 
 class Lattice(NamedTuple):
@@ -144,33 +150,39 @@ def train(
 def identify(text: Column | str, profiles: LanguageProfiles) -> Column:
     """A struct of the likeliest `lang`, the first by name among equals, and its posterior probability as `score`.
 
-    Only words with a letter are evidence. Without any, or without learned languages, it is `und` with score 0.
+    `familiarity` is the probability of that language against the background, which is near 0 for a text in
+    none of the learned ones. Only words with a letter are evidence. Without any, as in a null or empty text,
+    or without learned languages, the verdict is `und` with both figures 0.
     """
     vocabulary, languages, priors, piece_weights = profiles
     if not languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        return F.struct(*(F.lit(value).alias(name) for name, value in zip(_VERDICT_FIELDS, (UNDETERMINED, 0.0, 0.0))))
+    weights = np.column_stack([piece_weights, np.full(vocabulary.size, -np.log(vocabulary.size))])
 
-    def likelihoods(words: pa.Array) -> pa.Array:
+    def likelihood_ratios(words: pa.Array) -> pa.Array:
         logs = np.empty((len(words), len(languages)))
-        for rows, lattice in vocabulary.lattices(words, len(languages)):
-            logs[rows] = lattice.path_sums(piece_weights.take(lattice.pieces, axis=0))[lattice.offsets[1:] - 1]
+        for rows, lattice in vocabulary.lattices(words, weights.shape[1]):
+            sums = lattice.path_sums(weights.take(lattice.pieces, axis=0))[lattice.offsets[1:] - 1]
+            logs[rows] = np.logaddexp(sums[:, :-1] - sums[:, -1:], np.log(_STRAY_WORD_ODDS))
         logs[~_has_letter(words)] = 0
         return pa.FixedSizeListArray.from_arrays(logs.ravel(), len(languages))
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, familiarity double")
     @frees_memory
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        likelihoods_of, names = WordCache(likelihoods), pa.array([*languages, UNDETERMINED])
+        ratios_of, names = WordCache(likelihood_ratios), pa.array([*languages, UNDETERMINED])
         for texts in columns:
             evidence = np.empty((len(texts), len(languages)))
             for rows in text_portions(texts):
                 distinct, slots, offsets = vocabulary.words(texts[rows])
-                by_language = likelihoods_of(distinct).flatten().to_numpy().reshape(-1, len(languages)).T.copy()
+                by_language = ratios_of(distinct).flatten().to_numpy().reshape(-1, len(languages)).T.copy()
                 evidence[rows] = np.column_stack([row_sums(logs[slots], offsets) for logs in by_language])
             joint, determined = evidence + priors, evidence.any(axis=1)
             posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-            best = np.where(determined, joint.argmax(axis=1), len(languages))
-            yield pa.StructArray.from_arrays([names.take(best), pa.array(posterior * determined)], ["lang", "score"])
+            best = joint.argmax(axis=1)
+            familiarity = np.exp(-np.logaddexp(0, -evidence[np.arange(len(texts)), best]))
+            found = names.take(np.where(determined, best, len(languages)))
+            yield pa.StructArray.from_arrays([found, posterior * determined, familiarity * determined], _VERDICT_FIELDS)
 
     # Otherwise the optimizer would copy the call into a filter on its result and score every text twice.
     return predict.asNondeterministic()(whole_text(text))
@@ -179,10 +191,13 @@ def identify(text: Column | str, profiles: LanguageProfiles) -> Column:
 def keep_languages(
     docs: DataFrame, profiles: LanguageProfiles, wanted: Iterable[str] | None = None, least_score: float = 0.5
 ) -> DataFrame:
-    """The rows, with all their columns, that are probably in a `wanted` language: by default, any learned one."""
+    """The rows, with all their columns, that are probably in a `wanted` language: by default, any learned one.
+
+    Both the `score` and the `familiarity` of `identify` must reach `least_score`.
+    """
     judged = docs.select(F.struct("*").alias("row"), identify("text", profiles).alias("found"))
     is_wanted = F.col("found.lang").isin(list(profiles.languages if wanted is None else wanted))
-    return judged.where(is_wanted & (F.col("found.score") >= least_score)).select("row.*")
+    return judged.where(is_wanted & (F.least("found.score", "found.familiarity") >= least_score)).select("row.*")
 
 
 def _has_letter(words: pa.Array) -> np.ndarray:

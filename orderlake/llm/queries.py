@@ -123,7 +123,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
     profiles = language.train(docs.where(~held_out), text_pieces(load_model()))
     judged = docs.select("doc_id", held_out.alias("held_out"), language.identify("text", profiles).alias("found"))
-    return judged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+    return judged.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ LESSONS = [
     (3, None, "de"),
     (None, "le chat dort", None),
 ]
+NO_VERDICT = {"lang": "und", "score": 0, "familiarity": 0}
 
 
 def trained_on(spark, rows):
@@ -54,7 +55,7 @@ def test_every_odd_row_gets_a_language_unless_it_has_no_letter(spark, profiles):
         if any(map(str.isalpha, text or "")):
             assert verdict["lang"] in ("de", "en") and 0.5 <= verdict["score"] <= 1
         else:
-            assert verdict == {"lang": "und", "score": 0}
+            assert verdict == NO_VERDICT
     assert [dict(found)[rows[index][1]]["lang"] for index in (4, -2, -1)] == ["en", "de", "de"]
     assert math.isclose(np.exp(profiles.piece_weights).sum(), 2)
 
@@ -65,6 +66,15 @@ def test_only_rows_in_a_wanted_language_stay_and_they_stay_whole(spark, profiles
     assert_same_rows(language.keep_languages(docs, profiles, ["de"]), documents(spark, wanted))
 
 
+def test_a_text_in_no_learned_language_goes_but_a_few_stray_words_do_no_harm(spark, profiles):
+    # The jumble stands for a key or a piece of encoded data, and is made up like the sentences.
+    jumble = "".join(np.random.default_rng(2).choice(list("aeinrst"), 400))
+    foreign = ["кошка спит на ковре", "猫はマットの上で寝ている", "kissa nukkuu pehmeällä tyynyllä", jumble]
+    familiar = [f"the cat sat on the mat {jumble}", "the dog was with кошка and the cat", "der Hund ist müde"]
+    kept = language.keep_languages(documents(spark, list(enumerate([*familiar, *foreign]))), profiles)
+    assert_same_rows(kept.select("doc_id", "text"), list(enumerate(familiar)))
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     verdict = language.identify("text", trained_on(spark, LESSONS[-1:]))
-    assert rows_of(documents(spark, [(1, "the dog")]).select(verdict)) == [({"lang": "und", "score": 0},)]
+    assert rows_of(documents(spark, [(1, "the dog")]).select(verdict)) == [(NO_VERDICT,)]

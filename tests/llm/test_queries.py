@@ -115,6 +115,7 @@ def test_each_stage_of_the_pipeline_removes_what_it_is_for(spark):
         5: (5, "12345", "en"),
         6: (6, None, None),
         7: (None, "the dog", "en"),
+        8: (8, "кошка спит на ковре", None),
     }
 
     def table(*numbers: int):
