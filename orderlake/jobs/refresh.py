@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.concurrency import run_for_each, run_together
 from orderlake.jobs.transform import marts_of
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import IdSet, lookup
 from orderlake.plans import history, marts
 from orderlake.plans.history import COUNTRY_VERSION, UPDATE_VERSION
 from orderlake.plans.sales import Sales
@@ -98,22 +98,26 @@ class Refresh:
 
     def restate(self, change: Change, order_ids: DataFrame, before: Sales, after: Sales) -> None:
         """Take the lines of the distinct, stored `order_ids` from what they were `before` to what they are `after`."""
-        spark, names = self.zone.spark, [name for name in self.tables if name != "fact_sales"]
+        spark, ids = self.zone.spark, IdSet(order_ids)
 
         def joined(sales: Sales) -> DataFrame:
-            orders = materialize(sales.orders.join(order_ids, "order_id", "left_semi"), "affected_orders")
-            return materialize(sales.of_orders(orders).fact(), "affected_lines")
+            orders = materialize(ids.within(sales.orders), "affected_orders")
+            affected = replace(sales, order_items=ids.within(sales.order_items))
+            return materialize(affected.of_orders(orders).fact(), "affected_lines")
 
         if "fact_sales" in self.tables:
             fact = self._table("fact_sales")
-            files, new = run_together(spark, lambda: fact.files_with(order_ids), lambda: joined(after))
-            old = lookup(fact.read(files), order_ids, "order_id", "left_semi")
-            steps = [lambda: fact.replace_keys(change, order_ids, new, files)]
+            (old, files), new = run_together(spark, lambda: fact.rows_with(ids), lambda: joined(after))
+            steps = [lambda: fact.replace_ids(change, ids, new, files)]
         else:
             old, new = run_together(spark, lambda: joined(before), lambda: joined(after))
             steps = []
-        steps += [lambda: marts_of(old, before, names), lambda: marts_of(new, after, names)]
-        *_, removed, added = run_together(spark, *steps)
+        run_together(spark, *steps, lambda: self._adjust_marts(change, old, before, new, after))
+
+    def _adjust_marts(self, change: Change, old: DataFrame, before: Sales, new: DataFrame, after: Sales) -> None:
+        """Take the `old` lines of some whole orders out of the marts, and put the `new` ones in."""
+        spark, names = self.zone.spark, [name for name in self.tables if name != "fact_sales"]
+        removed, added = run_together(spark, lambda: marts_of(old, before, names), lambda: marts_of(new, after, names))
 
         def adjust(name: str) -> None:
             table = self._table(name)

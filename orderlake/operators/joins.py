@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.bitmaps import bit_of, word_of
 from orderlake.workspace import materialize
 
+# 32 MB of words and their bits, which hold between 2 and 134 million ids.
+MAX_BROADCAST_WORDS = 1 << 21
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` that has few rows per key.
@@ -31,3 +34,27 @@ def semi_join_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     words = ids.groupBy(word_of(key).alias("word")).agg(F.bit_or(bit_of(key)).alias("bits"))
     bitmap = materialize(words, "id_bitmap")
     return rows.join(bitmap, (word_of(key) == bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit_of(key)) != 0), "semi")
+
+
+class IdSet:
+    """The integer ids in the only column of `ids`, stored once as a bitmap that filters several large tables.
+
+    A bitmap that is measured to be small `is_broadcast`, and the filtered rows then stay in their tasks and
+    in their order. A larger one is joined through a shuffle.
+    """
+
+    def __init__(self, ids: DataFrame):
+        (key,) = ids.columns
+        words = ids.groupBy(word_of(key).alias("_word")).agg(F.bit_or(bit_of(key)).alias("_bits"))
+        bitmap = materialize(words, "id_bitmap")
+        self.is_broadcast = bitmap.count() <= MAX_BROADCAST_WORDS
+        self._bitmap = F.broadcast(bitmap) if self.is_broadcast else bitmap
+        self._matches = (word_of(key) == F.col("_word")) & (F.col("_bits").bitwiseAND(bit_of(key)) != 0)
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the ids."""
+        return rows.join(self._bitmap, self._matches, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """All other rows, also those without an id."""
+        return rows.join(self._bitmap, self._matches, "left_anti")

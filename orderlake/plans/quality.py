@@ -10,7 +10,7 @@ from orderlake.functions.conditions import clamp_non_negative, first_label
 from orderlake.functions.dates import instant
 from orderlake.functions.money import sum_amount, sum_cents, to_amount, to_cents
 from orderlake.functions.text import or_default
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import IdSet, lookup
 from orderlake.operators.reshape import union_all, union_labelled
 from orderlake.plans.sales import fact_lines
 from orderlake.schemas import CLEANING_AUDIT, FOREIGN_KEYS, KEYS, WAREHOUSE_TABLES
@@ -26,6 +26,8 @@ _DOUBLE_PRECISION = 1e-15
 _REQUIRED_COLUMNS = ("order_id", "customer_id", "product_id", "order_date")
 _POSITIVE_COLUMNS = {"bad_quantity": "quantity", "bad_unit_price": "unit_price", "bad_total": "total_amount"}
 
+_DIGEST = ("digest_high", "digest_low")
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `row_count` of every table, empty ones included."""
@@ -78,16 +80,37 @@ def _with_revenue_cents(name: str, rows: DataFrame) -> DataFrame:
 
 
 def row_digests(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The `table_name` and a `digest` of every row, by which to tell later what has changed."""
-    digest = F.md5(F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})).alias("digest")
-    return union_labelled({name: rows.select(digest) for name, rows in tables.items()}, "table_name")
+    """The `table_name` and a 128-bit digest of every row, in two halves, by which to tell later what has changed.
+
+    Rows that agree in their first column, like the lines of an order, share a `family`.
+    """
+
+    def digests(name: str, rows: DataFrame) -> DataFrame:
+        first, kind = rows.dtypes[0]
+        # The hash skips nulls, so without the flags a value could move into a null column unnoticed.
+        values = [F.lit(name), *rows.columns, *map(F.isnull, rows.columns)]
+        return rows.select(
+            (or_default(first, 0) if kind == "bigint" else F.xxhash64(first)).alias("family"),
+            *(F.xxhash64(F.lit(seed), *values).alias(half) for seed, half in enumerate(_DIGEST)),
+        )
+
+    return union_labelled({name: digests(name, rows) for name, rows in tables.items()}, "table_name")
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The `added_rows` and `removed_rows` of each table between two `row_digests`. An altered row is both."""
+    """The `added_rows` and `removed_rows` of each table between two `row_digests`. An altered row is both.
+
+    All digests are first added up by family, in quarters that cannot overflow. Only the families whose
+    sums differ are then shuffled and compared row by row.
+    """
     signed, gain = before.withColumn("gain", F.lit(-1)).union(after.withColumn("gain", F.lit(1))), F.col("gain")
+    quarters = [F.shiftright(half, bits).bitwiseAND(0xFFFFFFFF) for half in _DIGEST for bits in (0, 32)]
+    differs = F.greatest(*(F.sum(gain * quarter) != 0 for quarter in quarters))
+    families = signed.groupBy("family").agg(differs.alias("differs"))
     return (
-        signed.groupBy("table_name", "digest")
+        IdSet(families.where("differs").select("family"))
+        .within(signed)
+        .groupBy("table_name", *_DIGEST)
         .agg(F.sum(gain).alias("gain"))
         .groupBy("table_name")
         .agg(F.sum(clamp_non_negative(gain)), F.sum(clamp_non_negative(-gain)))

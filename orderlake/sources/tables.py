@@ -3,7 +3,7 @@
 import math
 import posixpath
 from collections.abc import Callable, Collection, Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.concurrency import run_together
 from orderlake.functions.bitmaps import bit_of, word_of
 from orderlake.operators.dedup import latest_per_key
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import IdSet, lookup
 from orderlake.operators.ranking import with_rank
+from orderlake.schemas import LONG, MONEY, TIME
+from orderlake.session import temporary_settings
 from orderlake.sources import journal
 from orderlake.sources.files import FileStore
 from orderlake.sources.journal import Change
@@ -24,6 +27,12 @@ Combiner = Callable[[DataFrame, DataFrame], DataFrame]
 
 _FILE = "_metadata.file_path"
 _CLUSTER_BLOCK_BITS = 20
+_COPY_SETTINGS = {
+    # A task may write to this many folders before Spark has to sort its rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Only small files are merged, so that the others keep their own ranges of ids.
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
 
 
 @dataclass(frozen=True)
@@ -92,6 +101,11 @@ class ParquetTable:
         both = held.join(keys.groupBy(word).agg(bits.alias("wanted")), "word")
         return _listed(both.where(F.col("held").bitwiseAND(F.col("wanted")) != 0).select("file").distinct())
 
+    def rows_with(self, ids: IdSet) -> tuple[DataFrame, list[str]]:
+        """A stored copy of the rows that have one of the `ids`, and the files that hold them, from one scan."""
+        found = materialize(ids.within(self.read().withColumn("_file", F.col(_FILE))), "found_rows")
+        return found.drop("_file"), _listed(found.select(F.col("_file").alias("file")).distinct())
+
     def replace_files(self, change: Change, files: Collection[str], rows: DataFrame) -> None:
         """Put `rows` in place of the given files."""
         self._stage(change, files, self._laid_out(rows))
@@ -99,8 +113,27 @@ class ParquetTable:
     def replace_keys(self, change: Change, keys: DataFrame, rows: DataFrame, files: list[str] | None = None) -> None:
         """Put `rows` in place of those with one of the distinct `keys`, whose `files` may already be known."""
         files = self.files_with(keys) if files is None else files
-        kept = lookup(self.read(files), keys, keys.columns, "left_anti")
-        self.replace_files(change, files, kept.unionByName(rows.to(self.schema)))
+        if files:
+            self.replace_ids(change, IdSet(keys), rows, files)
+        else:
+            self.replace_files(change, [], rows.to(self.schema))
+
+    def replace_ids(self, change: Change, ids: IdSet, rows: DataFrame, files: Collection[str]) -> None:
+        """Put `rows` in place of those with one of the `ids`, which all lie in the given files.
+
+        The other rows of those files are laid out already. Unless finding them takes a shuffle, they are
+        copied as they lie, and only `rows` are shuffled and sorted, into files of their own.
+        """
+        kept, rows = ids.outside(self.read(files)), rows.to(self.schema)
+        if not ids.is_broadcast:
+            self.replace_files(change, files, kept.unionByName(rows))
+            return
+
+        def copy_kept() -> None:
+            with temporary_settings(self.spark, _COPY_SETTINGS) if self.partition_by else nullcontext():
+                self._stage(change, files, kept)
+
+        run_together(self.spark, copy_kept, lambda: self.replace_files(change, [], rows))
 
     def rewrite(self, change: Change, rows: DataFrame) -> None:
         """Replace the whole table by rows that may be computed from it."""
@@ -185,6 +218,10 @@ class ParquetTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.to(self.schema).write.option("maxRecordsPerFile", self.rows_per_file)
+        if self.cluster_by:
+            # Updates write these files again and again, and a dictionary of ids, times or amounts is slow to build.
+            varied = (field.name for field in self.schema if field.dataType in (LONG, TIME, MONEY))
+            writer = writer.options(**{f"parquet.enable.dictionary#{name}": "false" for name in varied})
         return writer if self.partition_by is None else writer.partitionBy(self.partition_by)
 
     def _marker(self, label: str) -> str:
