@@ -3,19 +3,23 @@
 Windows here run over rows that are already aggregated by day or month, so the calendar bounds them.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.bitmaps import bit_of, word_of
 from orderlake.functions.conditions import clamp_non_negative
 from orderlake.functions.dates import calendar
 from orderlake.functions.money import exact_sum, ratio, sum_amount, sum_cents, to_amount
+from orderlake.functions.text import or_default
 from orderlake.operators.reshape import union_labelled
 
 ORDER_STATUSES = ("completed", "shipped", "pending", "cancelled")
 
 _QUANTILE_ACCURACY = 2_000
+_CUBE_LINES_PER_TASK = 250_000
 
 
 def daily_trend(order_totals: DataFrame) -> DataFrame:
@@ -88,21 +92,25 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     """Lines, distinct orders and revenue for every subset of country, category and status.
 
     `grouping_level` has a bit for each dimension that is left out. Spark's own `cube` would shuffle
-    eight copies of every row to count the orders. Here an order's lines are merged and brought
-    together first, so its copies are made and told apart within one task.
+    eight copies of every row to count the orders. Here the lines of neighbouring orders are merged into
+    bitmaps and brought together first, so their copies are made and told apart within one task. Spark
+    would size those tasks by their bytes before the copies are made, so their number follows the lines.
     """
     bits = {"country": 4, "category": 2, "status": 1}
     level = F.col("grouping_level")
+    tasks = max(math.ceil(lines.count() / _CUBE_LINES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
     return (
-        lines.groupBy(*bits, "order_id")
-        .agg(F.count("*").alias("lines"), sum_cents().alias("cents"))
-        .repartition("order_id")
+        lines.groupBy(*bits, word_of("order_id").alias("word"))
+        .agg(F.count("*").alias("lines"), sum_cents().alias("cents"), F.bit_or(bit_of("order_id")).alias("orders"))
+        .repartition(tasks, "word")
         .withColumn("grouping_level", F.explode(F.lit(list(range(1 << len(bits))))))
         .withColumns({name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()})
+        .groupBy(level, *bits, "word")
+        .agg(F.sum("lines").alias("lines"), sum_cents().alias("cents"), F.bit_or("orders").alias("orders"))
         .groupBy(level, *bits)
         .agg(
             F.sum("lines").alias("line_count"),
-            F.count_distinct("order_id").alias("total_orders"),
+            or_default(F.sum(F.bit_count("orders")), 0).alias("total_orders"),
             sum_amount().alias("total_sales"),
         )
     )
