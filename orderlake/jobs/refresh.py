@@ -2,6 +2,7 @@
 
 Each batch comes down to a set of affected orders. Their lines are joined again and replace the old ones
 in the fact files that hold them, and each mart takes the difference between the old lines and the new.
+Lines that only move to another country are taken from the fact table instead of being joined again.
 All of that is committed together with the batch's own record, so a batch that is stopped and repeated,
 or delivered twice, counts exactly once.
 """
@@ -77,6 +78,9 @@ class Refresh:
             stated = history.stated_countries(versions)
             newer = self._updated_countries().upsert(change, stated, "customer_id", COUNTRY_VERSION)
             moved = newer.join(before.customers, ["customer_id", "country"], "left_anti")
+            if "fact_sales" in self.tables:
+                self._move_lines(change, materialize(moved.select("customer_id", "country"), "new_homes"), before)
+                return
             orders = materialize(lookup(before.orders, moved, "customer_id", "left_semi"), "moved_orders")
             before = before.with_orders(orders)
             after = replace(before, customers=history.with_countries(before.customers, newer))
@@ -114,6 +118,18 @@ class Refresh:
             steps = []
         run_together(spark, *steps, lambda: self._adjust_marts(change, old, before, new, after))
 
+    def _move_lines(self, change: Change, homes: DataFrame, sales: Sales) -> None:
+        """Give the stored lines of some customers the country of their `homes`. No order or item is read for that."""
+        fact, ids = self._table("fact_sales"), IdSet(homes.select("customer_id"))
+        old, files = fact.rows_with(ids)
+        new = lookup(old.drop("country"), homes, "customer_id")
+        movers = replace(sales, customers=ids.within(sales.customers))
+        run_together(
+            self.zone.spark,
+            lambda: fact.replace_ids(change, ids, new, files),
+            lambda: self._adjust_marts(change, old, movers, new, movers),
+        )
+
     def _adjust_marts(self, change: Change, old: DataFrame, before: Sales, new: DataFrame, after: Sales) -> None:
         """Take the `old` lines of some whole orders out of the marts, and put the `new` ones in."""
         spark, names = self.zone.spark, [name for name in self.tables if name != "fact_sales"]

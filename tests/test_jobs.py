@@ -192,6 +192,19 @@ def test_customers_take_their_sales_along_and_an_older_version_moves_nothing(spa
     assert not list(tmp_path.glob("refreshed/fact_sales/country=?eloria"))
 
 
+def test_stored_lines_move_to_another_country_without_their_orders_and_items(spark, shop, tmp_path):
+    loaded, names = shop.stored_clean_tables(SALES_TABLES), ("sales_by_country", "customer_sales")
+    zone, rebuilt = (AnalyticsZone(spark, str(tmp_path / name)) for name in ("refreshed", "rebuilt"))
+    store_analytics(Sales(**loaded), zone, names)
+    withheld = loaded | {name: loaded[name].limit(0) for name in ("orders", "order_items")}
+    job = refresh.Refresh(withheld.get, zone, ("fact_sales", *names))
+    job.apply_customer_versions(shop.customer_versions())
+
+    homes = frame(spark, [(1, "UMT"), (7, "")], "customer_id long, country string")
+    store_analytics(Sales(**loaded | {"customers": history.with_countries(loaded["customers"], homes)}), rebuilt, names)
+    assert_same_tables(zone, rebuilt, job.tables)
+
+
 def test_loading_only_new_files_equals_a_full_load_even_after_a_stop(spark, load, tmp_path):
     raw, held = Path(load.raw.root), tmp_path / "held"
     (raw / "orders" / "extract").rename(held)
