@@ -3,7 +3,7 @@
 import math
 import posixpath
 from collections.abc import Callable, Collection, Iterator
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -17,7 +17,7 @@ from orderlake.operators.dedup import latest_per_key
 from orderlake.operators.joins import IdSet, lookup
 from orderlake.operators.ranking import with_rank
 from orderlake.schemas import LONG, MONEY, TIME
-from orderlake.session import temporary_settings
+from orderlake.session import temporary_settings, with_own_settings
 from orderlake.sources import journal
 from orderlake.sources.files import FileStore
 from orderlake.sources.journal import Change
@@ -27,12 +27,11 @@ Combiner = Callable[[DataFrame, DataFrame], DataFrame]
 
 _FILE = "_metadata.file_path"
 _CLUSTER_BLOCK_BITS = 20
-_COPY_SETTINGS = {
-    # A task may write to this many folders before Spark has to sort its rows by folder.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
-    # Only small files are merged, so that the others keep their own ranges of ids.
-    "spark.sql.files.maxPartitionBytes": "16m",
-}
+# Only small files are merged, so that the others keep their own ranges of ids.
+_COPY_SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
+# A task may write to this many folders before Spark has to sort its rows by folder. A write fails if
+# this is taken back between its planning and its start, so it must not be set on a shared session.
+_COPY_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 @dataclass(frozen=True)
@@ -130,8 +129,11 @@ class ParquetTable:
             return
 
         def copy_kept() -> None:
-            with temporary_settings(self.spark, _COPY_SETTINGS) if self.partition_by else nullcontext():
+            if not self.partition_by:
                 self._stage(change, files, kept)
+                return
+            with temporary_settings(self.spark, _COPY_SCAN_SETTINGS):
+                self._stage(change, files, with_own_settings(kept, _COPY_WRITE_SETTINGS))
 
         run_together(self.spark, copy_kept, lambda: self.replace_files(change, [], rows))
 

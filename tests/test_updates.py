@@ -39,6 +39,19 @@ def test_rows_that_stay_are_copied_without_a_shuffle(spark, tmp_path, monkeypatc
     assert "hashpartitioning" not in copy and "Sort" not in copy
 
 
+def test_only_the_copy_may_write_unsorted_rows_to_many_folders(spark, tmp_path, monkeypatch):
+    setting, writers, stage = "spark.sql.maxConcurrentOutputFileWriters", {}, ParquetTable._stage
+
+    def recording_stage(table, change, files, rows):
+        if files:
+            writers.update(copy=rows.sparkSession.conf.get(setting), other_jobs=spark.conf.get(setting))
+        stage(table, change, files, rows)
+
+    monkeypatch.setattr(ParquetTable, "_stage", recording_stage)
+    assert_same_rows(update(spark, tmp_path).read(), KEPT + NEW)
+    assert writers == {"copy": "32", "other_jobs": "0"}
+
+
 def test_too_many_ids_are_not_broadcast_and_give_the_same_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_WORDS", 2)
     assert_same_rows(update(spark, tmp_path).read(), KEPT + NEW)
